@@ -1,10 +1,19 @@
 """From raw text to words, and from words to the terms that are counted."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from paperpulse.functions.arrays import let
 
+_WHITE_SPACE = r" \t\n\x0B\f\r"
+
+
+def _keep_only(text: Column, characters: str, between: str) -> Column:
+    # Java matches long runs of listed characters much faster than it hunts for the others.
+    return F.concat_ws(between, F.regexp_extract_all(text, F.lit(f"[{characters}]+"), 0))
+
 
 def _lower(text: Column) -> Column:
     return F.lower(F.coalesce(text, F.lit("")))
@@ -16,7 +25,8 @@ def ascii_words(text: Column) -> Column:
     Punctuation is deleted rather than spaced, so ``Higgs-boson`` is one word. Pieces can be
     empty; the cleaner drops those together with one-letter words.
     """
-    return F.split(F.regexp_replace(_lower(text), r"[^a-z\s]", ""), r"\s")
+    letters = _keep_only(_lower(text), string.ascii_lowercase + _WHITE_SPACE, between="")
+    return F.split(_keep_only(letters, string.ascii_lowercase + " ", between=" "), " ")
 
 
 def unicode_words(text: Column) -> Column:

@@ -6,8 +6,6 @@ in turn with the nodes, until modularity stops growing. See Blondel et al. (2008
 Halappanavar and Kalyanaraman, "Parallel Heuristics for Scalable Community Detection" (2015).
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,18 +41,18 @@ def find_communities(links: DataFrame) -> DataFrame:
 def _optimise(edges: DataFrame) -> DataFrame:
     """``(node, strength, community)`` with the highest modularity that was reached."""
     strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
-    members = materialize(strengths.withColumn("community", F.col("node")))
+    members = materialize(strengths.selectExpr("*", "node AS community", "node AS dice"))
     total = members.select(F.sum("strength")).first()[0]
     if total is None:
         return members
 
     # A weightless loop makes staying one of every node's choices.
     edges = edges.unionByName(members.selectExpr("node", "node AS neighbour", "0L AS weight"))
-    sweeps = count()
+    may_move = F.pmod("dice", 100) < _MOVING_PERCENT
 
     def sweep(current: DataFrame) -> DataFrame:
-        may_move = F.pmod(F.xxhash64("node", F.lit(next(sweeps))), 100) < _MOVING_PERCENT
-        return materialize(_best_moves(edges, _with_mass(current), total, may_move))
+        moved = _best_moves(edges, _with_mass(current), total, may_move)
+        return materialize(moved.withColumn("dice", F.xxhash64("dice")))
 
     for _ in range(_OPENING_SWEEPS):
         members = sweep(members)
@@ -87,7 +85,7 @@ def _best_moves(edges: DataFrame, members: DataFrame, total: int, may_move: Colu
         .agg(F.sum("weight").alias("pull"))
         .join(members, "node")
         .where(stays | (may_move & is_allowed))
-        .groupBy("node", "strength")
+        .groupBy("node", "strength", "dice")
         .agg(F.max_by("target", F.struct(gain, stays, "target")).alias("community"))
     )
 
@@ -114,11 +112,11 @@ def _merge(between: DataFrame, members: DataFrame, total: int) -> DataFrame:
     communities = (
         between.groupBy("node")
         .agg(F.sum("weight").alias("strength"))
-        .selectExpr("*", "node AS community", "strength AS mass")
+        .selectExpr("*", "node AS community", "strength AS mass", "0L AS dice")
         .hint("rebalance")
     )
     outer = between.withColumn("weight", F.expr("if(node = neighbour, 0, weight)"))
     moves = _best_moves(outer, communities, total, F.lit(True))
     renamed = moves.selectExpr("node AS community", "community AS merged")
     merged = join_per_key(members, renamed, "community")
-    return materialize(merged.selectExpr("node", "strength", "merged AS community"))
+    return materialize(merged.selectExpr("node", "strength", "dice", "merged AS community"))

@@ -5,8 +5,7 @@ A walk along undirected links has real eigenvalues, so Chebyshev iteration appli
 the edges as plain power iteration does.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,26 +40,34 @@ def long_run_scores(
     more than ``tolerance * jump``, every score is within ``tolerance`` of its limit.
     """
     follow = 1 - jump
-    # Going across and back again has no negative eigenvalues, which narrows the spectrum.
-    lowest_eigenvalue = 0.0 if len(hops) == 2 else -1.0
-    state = nodes.select(
-        "node", (jump + follow * relative_degree).alias("score"), F.lit(0.0).alias("change")
+    # The equations' eigenvalues lie in this interval. Going across a network and back again has
+    # no negative eigenvalues, which halves it.
+    lowest, highest = jump, 1.0 if len(hops) == 2 else 1 + follow
+    centre, radius = (highest + lowest) / 2, (highest - lowest) / 2
+    # The step length is a column, not a literal, so that every step reuses the same compiled code.
+    rate = F.col("rate")
+    next_rate = F.when(rate == 1 / centre, 1 / (centre - radius**2 / (2 * centre))).otherwise(
+        1 / (centre - rate * radius**2 / 4)
     )
-    for momentum, rate in islice(_chebyshev(jump, 1 - follow * lowest_eigenvalue), _MAX_STEPS):
+    change = (rate * centre - 1) * F.col("change") + rate * F.col("residual")
+    residual = jump + follow * F.sum("inflow") - F.max("score")
+
+    guess = (jump + follow * relative_degree).alias("score")
+    state = nodes.select("node", guess, F.lit(0.0).alias("change"), F.lit(1 / centre).alias("rate"))
+    for _ in range(_MAX_STEPS):
         state = materialize(
             state.unionByName(_inflows(state, hops), allowMissingColumns=True)
             .groupBy("node")
             .agg(
-                F.max("score").alias("score"),
-                F.max("change").alias("change"),
-                (jump + follow * F.sum("inflow") - F.max("score")).alias("residual"),
+                *(F.max(kept).alias(kept) for kept in ("score", "change", "rate")),
+                residual.alias("residual"),
             )
         )
         if state.where(F.abs("residual") > tolerance * jump).isEmpty():
             return nodes.join(state.selectExpr("node", "score + residual AS score"), "node")
-        change = momentum * F.col("change") + rate * F.col("residual")
-        state = state.select("node", (F.col("score") + change).alias("score"), change.alias("change"))
-    raise RuntimeError(f"The walk has not converged in {_MAX_STEPS} steps; is the network undirected?")
+        updates = {"score": F.col("score") + change, "change": change, "rate": next_rate}
+        state = state.withColumns(updates).drop("residual")
+    raise RuntimeError(f"No convergence in {_MAX_STEPS} steps; is the network undirected?")
 
 
 def _inflows(state: DataFrame, hops: Sequence[DataFrame]) -> DataFrame:
@@ -70,13 +77,3 @@ def _inflows(state: DataFrame, hops: Sequence[DataFrame]) -> DataFrame:
         arrived = flows.selectExpr(*carried).groupBy("node").sum("inflow").toDF("source", "amount")
         flows = join_per_key(hop, arrived, "source")
     return flows.selectExpr(*carried)
-
-
-def _chebyshev(low: float, high: float) -> Iterator[tuple[float, float]]:
-    """The weights of the last change and of the residual, for eigenvalues from low to high."""
-    centre, radius = (high + low) / 2, (high - low) / 2
-    yield 0.0, 1 / centre
-    ratio = radius / centre
-    while True:
-        previous, ratio = ratio, 1 / (2 * centre / radius - ratio)
-        yield ratio * previous, 2 * ratio / radius

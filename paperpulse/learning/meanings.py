@@ -8,26 +8,29 @@ TACL 2015), and it needs only counts and joins: no model has to fit in one machi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperpulse.functions.text import is_bigram, words_and_bigrams
+from paperpulse.functions.text import is_bigram
 from paperpulse.operators.sizing import join_per_key
 from paperpulse.sources.workspace import materialize
 
 WINDOW = 2
-MIN_OCCURRENCES = 5
+MIN_OCCURRENCES = 2
 _CONTEXT_SMOOTHING = 0.75
 
+# A term with fewer contexts than this can resemble any other by chance.
+_MIN_CONTEXTS = 5
+
 
 def context_vectors(texts: DataFrame, min_occurrences: int = MIN_OCCURRENCES) -> DataFrame:
-    """``(term, context, weight)`` for the words and bigrams of ``tokens`` that occur often enough."""
-    terms = texts.select(F.explode(words_and_bigrams(F.col("tokens"))).alias("term"))
-    known = materialize(terms.groupBy("term").count().where(F.col("count") >= min_occurrences))
+    """``(term, context, weight)`` for the words and bigrams of ``tokens``.
+
+    A neighbour that was seen fewer than ``min_occurrences`` times beside a term is taken for chance.
+    """
     counts = materialize(
-        texts.select(F.inline(F.concat(_in_context(1), _in_context(2))))
-        .join(known, "term", "left_semi")
-        .select("term", F.explode("contexts").alias("context"))
-        .where("context IS NOT NULL")
+        _in_context(texts, 1)
+        .unionByName(_in_context(texts, 2))
         .groupBy("term", "context")
         .count()
+        .where(F.col("count") >= min_occurrences)
     )
     per_term = counts.groupBy("term").agg(F.sum("count").alias("term_count"))
     per_context = materialize(
@@ -44,7 +47,8 @@ def similar_terms(vectors: DataFrame, queries: DataFrame) -> DataFrame:
 
     Words are compared with words and bigrams with bigrams, and only ever with a query.
     """
-    norms = materialize(vectors.groupBy("term").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")))
+    norm = F.sqrt(F.sum(F.col("weight") ** 2))
+    norms = materialize(vectors.groupBy("term").agg(norm.alias("norm"), F.count("*").alias("size")))
     wanted = norms.join(queries.select(F.col("query").alias("term")), "term", "left_semi")
     asked = vectors.join(wanted, "term").selectExpr("term AS query", "context", "weight / norm AS share")
     products = (
@@ -53,16 +57,24 @@ def similar_terms(vectors: DataFrame, queries: DataFrame) -> DataFrame:
         .groupBy("query", "term")
         .agg(F.sum(F.col("share") * F.col("weight")).alias("product"))
     )
-    return products.join(norms, "term").selectExpr("query", "term", "product / norm AS similarity")
+    candidates = norms.where(F.col("size") >= _MIN_CONTEXTS)
+    return products.join(candidates, "term").selectExpr("query", "term", "product / norm AS similarity")
 
 
-def _in_context(length: int) -> Column:
-    """Each run of ``length`` tokens as a ``term``, with the ``contexts`` on either side of it."""
-    offsets = [*range(-WINDOW, 0), *range(length, length + WINDOW)]
+def _in_context(texts: DataFrame, length: int) -> DataFrame:
+    """Each run of ``length`` tokens as a ``term``, once with each ``context`` word around it."""
 
-    def placed(_: Column, start: Column) -> Column:
-        term = F.concat_ws(" ", *(F.get("tokens", start + offset) for offset in range(length)))
-        contexts = F.array(*(F.get("tokens", start + offset) for offset in offsets))
-        return F.struct(term.alias("term"), contexts.alias("contexts"))
+    def token(offset: int) -> Column:
+        return F.get("tokens", F.col("start") + offset)
 
-    return F.transform(F.slice("tokens", length, F.size("tokens")), placed)
+    around = [*range(-WINDOW, 0), *range(length, length + WINDOW)]
+    return (
+        texts.where(F.size("tokens") >= length)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("tokens") - length)))
+        .select(
+            F.concat_ws(" ", *map(token, range(length))).alias("term"),
+            F.array(*map(token, around)).alias("contexts"),
+        )
+        .select("term", F.explode_outer("contexts").alias("context"))
+        .where("context IS NOT NULL")
+    )

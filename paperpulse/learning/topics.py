@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import combinations
 
 import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperpulse.functions.arrays import constant
 from paperpulse.sources.workspace import materialize
 
 # A topic word is neither a one-off nor boilerplate. The vocabulary also bounds the model's size.
@@ -19,7 +20,7 @@ MAX_VOCABULARY = 2**16
 LEADING_WORDS = 10
 
 _ALWAYS_TOPICAL_DOCUMENTS = 100
-_MAX_ITERATIONS = 15
+_MAX_ITERATIONS = 8
 _SEED = 7
 
 
@@ -34,22 +35,24 @@ class WordVectors:
     def of(cls, documents: DataFrame) -> "WordVectors":
         """Weigh the distinct ``tokens`` of at least one document."""
         commonest = max(MAX_DOCUMENT_SHARE * documents.count(), _ALWAYS_TOPICAL_DOCUMENTS)
-        # The faint constant gives a direction to a document without topic words, which cosines need.
-        documents = documents.withColumn("constant", F.lit(1e-3))
-        stages = [
-            CountVectorizer(
-                inputCol="tokens",
-                outputCol="present",
-                minDF=MIN_DOCUMENTS,
-                maxDF=commonest,
-                vocabSize=MAX_VOCABULARY,
-            ),
-            IDF(inputCol="present", outputCol="weighted"),
-            VectorAssembler(inputCols=["weighted", "constant"], outputCol="features"),
-        ]
-        fitted = Pipeline(stages=stages).fit(documents)
-        rows = fitted.transform(documents).drop("tokens", "present", "weighted", "constant")
-        return cls(materialize(rows), fitted.stages[0].vocabulary)
+        counter = CountVectorizer(
+            inputCol="tokens",
+            outputCol="present",
+            minDF=MIN_DOCUMENTS,
+            maxDF=commonest,
+            vocabSize=MAX_VOCABULARY,
+        ).fit(documents)
+        vocabulary = counter.vocabulary
+        # The faint constant gives a document without topic words the direction that cosines need.
+        rows, parts = documents.withColumn("constant", F.lit(1e-3)), ["constant"]
+        if vocabulary:
+            rows = counter.transform(rows)
+            rows = IDF(inputCol="present", outputCol="weighted").fit(rows).transform(rows)
+            parts.insert(0, "weighted")
+        rows = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+        kept = [column for column in documents.columns if column != "tokens"]
+        # The assembler describes every position in the column's metadata, which nothing reads.
+        return cls(materialize(rows.select(*kept, "features").withMetadata("features", {})), vocabulary)
 
 
 @dataclass(frozen=True)
@@ -58,31 +61,39 @@ class Topics:
 
     model: KMeansModel
     vocabulary: list[str]
+    clusters: list[list[int]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, vocabulary: list[str], count: int) -> "Topics":
-        """Find ``count`` topics, or fewer if there are not that many different documents."""
-        clustering = KMeans(
-            k=count,
-            distanceMeasure="cosine",
-            maxIter=_MAX_ITERATIONS,
-            seed=_SEED,
-            predictionCol="topic",
-        )
-        return cls(clustering.fit(rows), vocabulary)
+    def fit(cls, rows: DataFrame, vocabulary: list[str], count: int, spare: int = 0) -> "Topics":
+        """Find ``count`` topics, or fewer if there are not that many different documents.
+
+        K-means can leave two centres in one topic and none in another. ``spare`` clusters make
+        that unlikely; the clusters that are most alike are then joined until ``count`` remain.
+        """
+        model = KMeans(
+            k=max(count + spare, 2), distanceMeasure="cosine", maxIter=_MAX_ITERATIONS, seed=_SEED
+        ).fit(rows)
+        return cls(model, vocabulary, _join_closest(_cluster_sums(model), count))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by the nearest ``topic``."""
-        return self.model.transform(rows).drop("features")
+        """Replace ``features`` by the ``topic`` of the nearest cluster."""
+        topic_of = {cluster: topic for topic, part in enumerate(self.clusters) for cluster in part}
+        topics = constant([topic_of[cluster] for cluster in sorted(topic_of)], "array<int>")
+        assigned = self.model.transform(rows).withColumn("topic", F.get(topics, "prediction"))
+        return assigned.drop("features", "prediction")
 
     def sizes(self) -> list[int]:
         """The number of training documents in each topic."""
-        return self.model.summary.clusterSizes
+        sizes = self.model.summary.clusterSizes
+        return [sum(sizes[cluster] for cluster in part) for part in self.clusters]
 
     @cached_property
     def directions(self) -> np.ndarray:
         """One row of word weights per topic, of length 1 unless the topic has no words."""
-        return np.array(self.model.clusterCenters())[:, : len(self.vocabulary)]
+        sums = _cluster_sums(self.model)[:, : len(self.vocabulary)]
+        weights = np.array([sums[part].sum(axis=0) for part in self.clusters])
+        lengths = np.linalg.norm(weights, axis=1, keepdims=True)
+        return weights / np.where(lengths > 0, lengths, 1)
 
     def leading_words(self) -> list[list[str]]:
         """Each topic's heaviest words, heaviest first."""
@@ -92,6 +103,29 @@ class Topics:
         ]
 
 
+def _cluster_sums(model: KMeansModel) -> np.ndarray:
+    """Each cluster's centre, weighted by its number of documents."""
+    centres = np.array(model.clusterCenters())
+    return centres * np.array(model.summary.clusterSizes)[: len(centres), None]
+
+
+def _join_closest(sums: np.ndarray, count: int) -> list[list[int]]:
+    """Join the two clusters that lose the least summed similarity by it, until ``count`` remain."""
+    parts, products = [[cluster] for cluster in range(len(sums))], sums @ sums.T
+
+    def length(part: list[int]) -> float:
+        return np.sqrt(products[np.ix_(part, part)].sum())
+
+    def loss(pair: tuple[list[int], list[int]]) -> float:
+        return length(pair[0]) + length(pair[1]) - length(pair[0] + pair[1])
+
+    while len(parts) > count:
+        kept, joined = min(combinations(parts, 2), key=loss)
+        parts.remove(joined)
+        kept.extend(joined)
+    return parts
+
+
 def related_topics(earlier: Topics, later: Topics, min_similarity: float) -> np.ndarray:
     """The pairs of topics that are alike, and of which one is the other's closest match."""
     similarity = earlier.directions @ later.directions.T

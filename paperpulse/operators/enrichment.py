@@ -9,12 +9,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperpulse.functions.arrays import array_sum, let
 from paperpulse.functions.text import ascii_words, unicode_words
-from paperpulse.operators.lookup import Entries, Lookup
+from paperpulse.operators.lookup import Entries, Lookup, listed
 from paperpulse.schema import TEXT_COLUMNS, require_columns
 
 WordFunction = Callable[[Column], Column]
@@ -56,6 +57,11 @@ class PlainCleaner(Cleaner):
 
     split = staticmethod(ascii_words)
 
+    @classmethod
+    def english(cls) -> "PlainCleaner":
+        """A cleaner with the English stop words that come with Spark."""
+        return cls(listed(StopWordsRemover.loadDefaultStopWords("english")))
+
     def bind(self, rows: DataFrame, words: Column) -> tuple[DataFrame, WordFunction]:
         rows, stop_words = self.stop_words.bind(rows, words)
 

@@ -50,6 +50,10 @@ class Lookup(ABC):
     def keep(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` is known."""
 
+    @abstractmethod
+    def drop(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key``, which must not be null, is unknown."""
+
     @abstractmethod
     def repeat(self, rows: DataFrame, into: str) -> DataFrame:
         """Each row once for every key, to give a report its rows for keys that never occur."""
@@ -81,6 +85,9 @@ class InlineLookup(Lookup):
     def keep(self, rows: DataFrame, key: str) -> DataFrame:
         return rows.where(self.has(F.col(key)))
 
+    def drop(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.where(~self.has(F.col(key)))
+
     def repeat(self, rows: DataFrame, into: str) -> DataFrame:
         return rows.withColumn(into, F.explode(constant(self.keys, "array<string>")))
 
@@ -137,8 +144,10 @@ class JoinedLookup(Lookup):
         return rows.join(self.table.toDF(key, into), key, "left").select(*rows.columns, into)
 
     def keep(self, rows: DataFrame, key: str) -> DataFrame:
-        known = self.table.select(F.col("key").alias(key))
-        return rows.join(known, key, "left_semi").select(*rows.columns)
+        return rows.join(self.table.toDF(key, "_value"), key, "left_semi").select(*rows.columns)
+
+    def drop(self, rows: DataFrame, key: str) -> DataFrame:
+        return rows.join(self.table.toDF(key, "_value"), key, "left_anti").select(*rows.columns)
 
     def repeat(self, rows: DataFrame, into: str) -> DataFrame:
         blocks = F.sequence(F.lit(0), F.lit(_REPLICATION_BLOCKS - 1))

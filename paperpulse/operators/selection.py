@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperpulse.operators.lookup import Lookup
+from paperpulse.operators.lookup import Lookup, lookup
+from paperpulse.schema import SLICE_KEY
 
 
 def domain_years(papers: DataFrame, domain: str, start_year: int, end_year: int) -> DataFrame:
@@ -34,6 +35,23 @@ def within_plan(papers: DataFrame, plan: Lookup) -> DataFrame:
     )
 
 
+class SliceSet:
+    """The slices that ``rows`` has right now; later writes do not change the set."""
+
+    def __init__(self, rows: DataFrame):
+        self._names = lookup(self._named(rows.select(*SLICE_KEY).distinct()), "_slice")
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        return self._names.keep(self._named(rows), "_slice").drop("_slice")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return self._names.drop(self._named(rows), "_slice").drop("_slice")
+
+    @staticmethod
+    def _named(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_slice", F.concat_ws("/", *SLICE_KEY))
+
+
 def planned_slices(plan: DataFrame) -> DataFrame:
     """Every ``(domain, slice_year)`` that the load plan table asks for."""
     years = F.sequence("start_year", F.col("end_year") - 1)

@@ -11,11 +11,11 @@ from paperpulse.catalogue import TREND_REPORTS
 from paperpulse.dataset import Dataset
 from paperpulse.operators.enrichment import enrich
 from paperpulse.operators.reports import ReportFigures
-from paperpulse.operators.selection import within_plan
+from paperpulse.operators.selection import SliceSet, within_plan
 from paperpulse.plans.ingest import fetch_missing
 from paperpulse.schema import SLICE_KEY
 from paperpulse.sources.feed_entries import MONTHLY_FETCH_LIMIT, search_results
-from paperpulse.sources.stores import Corpus, SliceStore, slices_of
+from paperpulse.sources.stores import Corpus, SliceStore
 from paperpulse.sources.versioned import VersionedTable
 from paperpulse.sources.workspace import output_folder
 
@@ -53,13 +53,13 @@ class PlannedRun:
     def __init__(self, data: Dataset, folder: str, monthly_limit: int = MONTHLY_FETCH_LIMIT):
         self._data = data
         self._monthly_limit = monthly_limit
-        self._kept_slices = slices_of(data.papers)
+        self._kept_slices = SliceSet(data.papers)
         self.fetched = VersionedTable(data.spark, f"{folder}/fetched")
         self.store = SliceStore(data.spark, f"{folder}/slices")
         self.corpus = Corpus(data.spark, f"{folder}/corpus")
 
     def fetch(self) -> None:
-        landed = self._kept_slices.unionByName(self.store.read().select(*SLICE_KEY).distinct())
+        landed = SliceSet(self._data.papers.unionByName(self.store.read()))
         entries, plan = self._data.table("feed_entries"), self._data.load_plan
         self.fetched.replace(fetch_missing(entries, plan, landed, self._monthly_limit))
 
@@ -67,25 +67,25 @@ class PlannedRun:
         self.store.add_missing(self.fetched.read())
 
     def load(self) -> None:
-        added = self.store.read().join(self._kept_slices, SLICE_KEY, "left_anti")
+        added = self._kept_slices.outside(self.store.read())
         planned = within_plan(self._data.spread("papers").unionByName(added), self._data.load_plan)
         self.corpus.replace(enrich(planned, self._data.cleaner, self._data.sentiment))
 
     def summary(self) -> DataFrame:
         totals = ("loaded_rows", "title_tokens", "summary_tokens")
+        slices = within_plan(self.corpus.read(), self._data.load_plan).groupBy(*SLICE_KEY).agg(
+            F.count("*").alias("loaded_rows"),
+            F.sum(F.size("cleaned_title")).alias("title_tokens"),
+            F.sum(F.size("cleaned_summary")).alias("summary_tokens"),
+        )
         per_domain = (
-            within_plan(self.corpus.read(), self._data.load_plan)
-            .groupBy(*SLICE_KEY)
-            .agg(
-                F.count("*").alias("loaded_rows"),
-                F.sum(F.size("cleaned_title")).alias("title_tokens"),
-                F.sum(F.size("cleaned_summary")).alias("summary_tokens"),
-            )
-            .join(self._kept_slices.withColumn("was_kept", F.lit(True)), SLICE_KEY, "left")
+            self._kept_slices.inside(slices)
+            .withColumn("was_kept", F.lit(True))
+            .unionByName(self._kept_slices.outside(slices).withColumn("was_kept", F.lit(False)))
             .groupBy("domain")
             .agg(
-                F.count("was_kept").cast("int").alias("years_kept"),
-                F.count_if(F.col("was_kept").isNull()).cast("int").alias("years_landed"),
+                F.count_if("was_kept").cast("int").alias("years_kept"),
+                F.count_if(~F.col("was_kept")).cast("int").alias("years_landed"),
                 *(F.sum(total).alias(total) for total in totals),
             )
         )

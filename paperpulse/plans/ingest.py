@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from paperpulse.dataset import Dataset
 from paperpulse.operators.lookup import Lookup
 from paperpulse.operators.ranking import first_per_key, top_per_group
-from paperpulse.operators.selection import within_plan
+from paperpulse.operators.selection import SliceSet, within_plan
 from paperpulse.schema import LANDED_PAPER, PAPER_COLUMNS, SLICE_KEY
 from paperpulse.sources.feed_entries import MONTHLY_FETCH_LIMIT, newest_per_month, search_results
 from paperpulse.sources.feed_pages import page_papers, parse_pages
 from paperpulse.sources.sinks import overwrite_folder
-from paperpulse.sources.stores import SliceStore, slices_of
+from paperpulse.sources.stores import SliceStore
 from paperpulse.sources.workspace import materialize, output_folder
 
 SEARCH_LIMIT = 500
@@ -45,10 +45,10 @@ def harvest_feed_pages(
 
 
 def fetch_missing(
-    entries: DataFrame, plan: Lookup, landed: DataFrame, monthly_limit: int = MONTHLY_FETCH_LIMIT
+    entries: DataFrame, plan: Lookup, landed: SliceSet, monthly_limit: int = MONTHLY_FETCH_LIMIT
 ) -> DataFrame:
     """The feed's papers for the planned slices that are not among the ``landed`` ones."""
-    wanted = within_plan(search_results(entries), plan).join(landed, SLICE_KEY, "left_anti")
+    wanted = landed.outside(within_plan(search_results(entries), plan))
     return newest_per_month(wanted, monthly_limit).select(*LANDED_PAPER.names)
 
 
@@ -67,9 +67,9 @@ def land_missing_slices(
     data = Dataset(spark, data_dir)
     store = SliceStore(spark, f"{output_folder(spark, output_dir, 'landing')}/slices")
     store.add_missing(data.papers)
-    landed = slices_of(store.read())
+    landed = SliceSet(store.read())
     store.replace(fetch_missing(data.table("feed_entries"), data.load_plan, landed, monthly_limit))
-    return store.read().join(landed, SLICE_KEY, "left_anti")
+    return landed.outside(store.read())
 
 
 def repair_slices_from_pages(

@@ -12,10 +12,39 @@ from paperpulse.dataset import Dataset
 from paperpulse.operators.families import with_family
 from paperpulse.operators.regression import BAND_POINTS, trend_band
 from paperpulse.operators.reports import ReportFigures, report
+from paperpulse.sources.stores import Corpus
 from paperpulse.sources.versioned import VersionedTable
 from paperpulse.sources.workspace import output_folder
 
 
+def family_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    name: str = "papers_per_month",
+    family: str | None = None,
+    top_n: int = TOP_TERMS,
+    terms: Sequence[str] | None = None,
+    column: str | None = None,
+    corpus_dir: str | None = None,
+) -> DataFrame:
+    """Any report by name, for one family or else for all that are offered.
+
+    With ``corpus_dir`` it reads a loaded corpus instead of the raw papers, opening only the
+    family's partitions and reusing the stored tokens.
+    """
+    data = Dataset(spark, data_dir)
+    return report(
+        Corpus(spark, corpus_dir).read() if corpus_dir else data.papers,
+        name,
+        data.offered_families if family is None else family,
+        cleaner=None if corpus_dir else data.cleaner,
+        top_n=top_n,
+        terms=terms,
+        column=column,
+    )
+
+
 def report_papers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's papers per month, with a trend line and its 95% confidence band."""
     return _monthly(Dataset(spark, data_dir), "papers_per_month")

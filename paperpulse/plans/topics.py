@@ -68,7 +68,8 @@ def topic_evolution(
     vectors = WordVectors.of(abstracts) if periods else None
 
     def fit(period: int) -> Topics:
-        return Topics.fit(vectors.rows.where(F.col("period") == period), vectors.vocabulary, topics)
+        rows = vectors.rows.where(F.col("period") == period)
+        return Topics.fit(rows, vectors.vocabulary, topics, spare=topics)
 
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         models = dict(zip(periods, pool.map(fit, periods)))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paperpulse.operators.selection import SliceSet
 from paperpulse.schema import ENRICHED_PAPER, LANDED_PAPER, SLICE_KEY, empty_frame
 from paperpulse.sources.files import Location
-from paperpulse.sources.workspace import materialize
 
 
 class PartitionedStore:
@@ -59,7 +59,7 @@ class SliceStore(PartitionedStore):
     def add_missing(self, rows: DataFrame) -> None:
         """Land those slices of ``rows`` that the store does not hold yet."""
         if Location(self.spark, self.path).exists():
-            rows = rows.join(slices_of(self.read()), SLICE_KEY, "left_anti")
+            rows = SliceSet(self.read()).outside(rows)
         self.replace(rows)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
@@ -72,8 +72,3 @@ class Corpus(PartitionedStore):
 
     schema = ENRICHED_PAPER
     partition_by = ["domain"]
-
-
-def slices_of(rows: DataFrame) -> DataFrame:
-    """The domains and years that have rows right now; later writes do not change the answer."""
-    return materialize(rows.select(*SLICE_KEY).distinct())

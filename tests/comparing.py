@@ -6,7 +6,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from paperpulse.schema import TABLES
 from paperpulse.sql_checks import checking_statements
@@ -23,6 +25,18 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small DataFrame, passed through Arrow so that no Python worker has to start."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
+def files_in(folder: str) -> set[Path]:
+    """The data files below a folder. Spark never reuses a name, so a rewrite shows."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """Rows as plain tuples, with timestamps in microseconds so that no time zone comes into it."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
