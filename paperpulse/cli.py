@@ -27,7 +27,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="paperpulse", description="Find trends in scholarly papers.")
+    parser = argparse.ArgumentParser(
+        prog="paperpulse", description="Find trends in scholarly papers."
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)

@@ -27,7 +27,7 @@ def once(value: Column) -> Column:
 
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested literal, handed to the JVM in one call and folded once by the optimizer."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
 def array_sum(values: Column) -> Column:

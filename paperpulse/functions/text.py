@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paperpulse.functions.arrays import let
 
 _WHITE_SPACE = r" \t\n\x0B\f\r"
+_LONGEST_SPELT_OUT_RUN = 6
 
 
 def _keep_only(text: Column, characters: str, between: str) -> Column:
@@ -51,32 +52,29 @@ def words(tokens: Column) -> Column:
 
 
 def ngrams(tokens: Column, length: Column | int) -> Column:
-    """Every run of ``length`` adjacent tokens, joined by spaces."""
-
-    def runs(bound: Column) -> Column:
-        return F.transform(
-            F.slice(bound, length, F.size(bound)),
-            lambda _, start: F.array_join(F.slice(bound, start + 1, length), " "),
-        )
-
-    return let(tokens, runs)
-
-
-def _adjacent_pairs(tokens: Column) -> Column:
-    return F.transform(
-        F.slice(tokens, 2, F.size(tokens)),
-        lambda second, position: F.concat(F.get(tokens, position), F.lit(" "), second),
-    )
+    """Every run of ``length`` adjacent tokens, joined by spaces; none if there are fewer."""
+    return let(tokens, lambda bound: _runs(bound, length))
 
 
 def bigrams(tokens: Column) -> Column:
-    """Adjacent tokens joined by a space; none if there are fewer than two tokens."""
-    return let(tokens, _adjacent_pairs)
+    """Adjacent tokens joined by a space."""
+    return ngrams(tokens, 2)
 
 
 def words_and_bigrams(tokens: Column) -> Column:
     """The tokens followed by their bigrams."""
-    return let(tokens, lambda bound: F.concat(bound, _adjacent_pairs(bound)))
+    return let(tokens, lambda bound: F.concat(bound, _runs(bound, 2)))
+
+
+def _runs(tokens: Column, length: Column | int) -> Column:
+    def run(last: Column, start: Column) -> Column:
+        if isinstance(length, Column) or length > _LONGEST_SPELT_OUT_RUN:
+            return F.array_join(F.slice(tokens, start + 1, length), " ")
+        positions = [start + offset if offset else start for offset in range(length - 1)]
+        spaced = (part for at in positions for part in (F.get(tokens, at), F.lit(" ")))
+        return F.concat(*spaced, last)
+
+    return F.transform(F.slice(tokens, length, F.size(tokens)), run)
 
 
 def is_bigram(term: Column) -> Column:

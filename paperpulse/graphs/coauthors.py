@@ -22,10 +22,10 @@ def coauthor_summary(authorships: DataFrame, max_small_team: int = MAX_SMALL_TEA
     """Per author: ``papers``, distinct ``coauthors``, the ``closest`` one and ``shared_papers``."""
     links = materialize(authorships.select("id", "author", "team_size"))
     is_large, paper = F.col("team_size") > max_small_team, text_digest("id")
+    # A circle is named by the combined digests of its papers; the empty name means none.
     halves = (F.hex(F.bit_xor(F.when(is_large, paper[half]))) for half in ("high", "low"))
-    authors = materialize(
-        links.groupBy("author").agg(F.count("*").alias("papers"), F.concat_ws("-", *halves).alias("circle"))
-    )
+    circle = F.concat_ws("-", *halves).alias("circle")
+    authors = materialize(links.groupBy("author").agg(F.count("*").alias("papers"), circle))
     links = links.join(authors.select("author", "circle"), "author")
     overlaps = materialize(_circle_overlaps(links.where(is_large)))
 
@@ -54,8 +54,8 @@ def _circle_overlaps(large: DataFrame) -> DataFrame:
     sizes = seats.groupBy("id").agg(F.ceil(F.count("*") / _CIRCLES_PER_BLOCK).alias("blocks"))
     seats = materialize(join_per_key(seats, sizes, "id"))
     in_every_block = seats.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    in_one_block = seats.select(
-        "id", F.col("circle").alias("other_circle"), F.pmod(F.xxhash64("circle"), "blocks").alias("block")
+    in_one_block = seats.selectExpr(
+        "id", "circle AS other_circle", "pmod(xxhash64(circle), blocks) AS block"
     )
     return (
         in_every_block.join(in_one_block, ["id", "block"])

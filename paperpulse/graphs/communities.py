@@ -103,8 +103,8 @@ def _between_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 def _modularity(between: DataFrame, total: int) -> float:
     inner = F.sum(F.when(F.col("node") == F.col("neighbour"), F.col("weight")))
-    parts = between.groupBy("node").agg((inner / total - (F.sum("weight") / total) ** 2).alias("part"))
-    return parts.select(F.sum("part")).first()[0]
+    part = inner / total - (F.sum("weight") / total) ** 2
+    return between.groupBy("node").agg(part.alias("part")).select(F.sum("part")).first()[0]
 
 
 def _merge(between: DataFrame, members: DataFrame, total: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Forecasts of monthly counts: a smoothed trend per series, times a season that all series share."""
+"""Forecasts of monthly counts: a smoothed trend per series, times a season shared by all."""
 
 from datetime import date
 

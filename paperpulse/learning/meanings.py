@@ -23,7 +23,7 @@ _MIN_CONTEXTS = 5
 def context_vectors(texts: DataFrame, min_occurrences: int = MIN_OCCURRENCES) -> DataFrame:
     """``(term, context, weight)`` for the words and bigrams of ``tokens``.
 
-    A neighbour that was seen fewer than ``min_occurrences`` times beside a term is taken for chance.
+    A neighbour seen fewer than ``min_occurrences`` times beside a term is taken for chance.
     """
     counts = materialize(
         _in_context(texts, 1)
@@ -39,18 +39,21 @@ def context_vectors(texts: DataFrame, min_occurrences: int = MIN_OCCURRENCES) ->
     chance = F.col("mass") / per_context.select(F.sum("mass")).scalar()
     information = F.ln(F.col("count") / F.col("term_count") / chance)
     weighted = join_per_key(counts, per_term, "term").join(per_context, "context")
-    return materialize(weighted.select("term", "context", information.alias("weight")).where("weight > 0"))
+    vectors = weighted.select("term", "context", information.alias("weight"))
+    return materialize(vectors.where("weight > 0"))
 
 
 def similar_terms(vectors: DataFrame, queries: DataFrame) -> DataFrame:
-    """The cosine ``similarity`` of each ``query`` with every term of its kind that shares a context.
+    """The cosine ``similarity`` of each ``query`` with the terms that share a context with it.
 
     Words are compared with words and bigrams with bigrams, and only ever with a query.
     """
     norm = F.sqrt(F.sum(F.col("weight") ** 2))
     norms = materialize(vectors.groupBy("term").agg(norm.alias("norm"), F.count("*").alias("size")))
     wanted = norms.join(queries.select(F.col("query").alias("term")), "term", "left_semi")
-    asked = vectors.join(wanted, "term").selectExpr("term AS query", "context", "weight / norm AS share")
+    asked = vectors.join(wanted, "term").selectExpr(
+        "term AS query", "context", "weight / norm AS share"
+    )
     products = (
         vectors.withColumn("kind", is_bigram(F.col("term")))
         .join(asked.withColumn("kind", is_bigram(F.col("query"))), ["context", "kind"])
@@ -58,7 +61,9 @@ def similar_terms(vectors: DataFrame, queries: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("share") * F.col("weight")).alias("product"))
     )
     candidates = norms.where(F.col("size") >= _MIN_CONTEXTS)
-    return products.join(candidates, "term").selectExpr("query", "term", "product / norm AS similarity")
+    return products.join(candidates, "term").selectExpr(
+        "query", "term", "product / norm AS similarity"
+    )
 
 
 def _in_context(texts: DataFrame, length: int) -> DataFrame:

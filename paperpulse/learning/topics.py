@@ -52,7 +52,8 @@ class WordVectors:
         rows = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
         kept = [column for column in documents.columns if column != "tokens"]
         # The assembler describes every position in the column's metadata, which nothing reads.
-        return cls(materialize(rows.select(*kept, "features").withMetadata("features", {})), vocabulary)
+        rows = rows.select(*kept, "features").withMetadata("features", {})
+        return cls(materialize(rows), vocabulary)
 
 
 @dataclass(frozen=True)

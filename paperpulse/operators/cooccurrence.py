@@ -1,4 +1,4 @@
-"""Which words appear in the same papers as chosen terms."""
+"""Which words appear together, with chosen terms or with each other."""
 
 from functools import reduce
 
@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperpulse.functions.arrays import let
-from paperpulse.functions.identity import text_digest
 from paperpulse.functions.text import is_bigram, words_and_bigrams
 from paperpulse.operators.enrichment import Cleaner
 from paperpulse.operators.lookup import InlineLookup, Lookup
 from paperpulse.operators.sizing import join_per_key, split_crowded
 from paperpulse.operators.terms import gathered_terms, scattered_terms, terms_among
+from paperpulse.operators.weighted_texts import sum_papers, weighted_texts
 from paperpulse.sources.workspace import materialize
 
 # No term is empty, so this can stand for "any term" or "any word" in the counts.
@@ -59,14 +59,22 @@ def cooccurrence(papers: DataFrame, column: str, cleaner: Cleaner, chosen: Looku
 
 
 def word_links(papers: DataFrame, column: str, cleaner: Cleaner, min_papers: int) -> DataFrame:
-    """``(a, b, weight)`` for the words, ``a`` before ``b``, that share a text in enough papers."""
-    texts = papers.where("id IS NOT NULL").select("id", column).distinct()
-    texts, tokens = cleaner.apply(texts, column)
-    return (
-        texts.select(text_digest("id").alias("paper"), F.sort_array(F.array_distinct(tokens)).alias("words"))
-        .select("paper", "words", F.posexplode_outer("words").alias("position", "a"))
-        .select("paper", "a", F.explode(F.slice("words", F.col("position") + 2, F.size("words"))).alias("b"))
-        .groupBy("a", "b")
-        .agg(F.count_distinct("paper").alias("weight"))
-        .where(F.col("weight") >= min_papers)
+    """``(a, b, weight)`` for the words, ``a`` before ``b``, that share a text in enough papers.
+
+    No text is expanded into its pairs by itself. Each word is listed with the words after it, and
+    these lists are merged across texts first. A word's lists are opened only if the word is in
+    enough papers to have a link, and the lists of a long text are opened by many tasks.
+    """
+    texts, tokens = cleaner.apply(weighted_texts(papers, column), "text")
+    followers = F.slice("words", F.col("position") + 2, F.size("words"))
+    lists = materialize(
+        texts.select("id", "papers", F.sort_array(F.array_distinct(tokens)).alias("words"))
+        .select("*", F.posexplode_outer("words").alias("position", "a"))
+        .where("position + 1 < size(words)")
+        .groupBy("id", "a", followers.alias("followers"))
+        .agg(F.sum("papers").alias("papers"))
     )
+    common = sum_papers(lists, ["a"]).where(F.col("papers") >= min_papers)
+    pairs = join_per_key(lists, common, "a", "left_semi").withColumn("b", F.explode("followers"))
+    links = sum_papers(pairs, ["a", "b"]).where(F.col("papers") >= min_papers)
+    return links.withColumnRenamed("papers", "weight")

@@ -155,7 +155,7 @@ def enrich(
     require_columns(papers, columns)
     rows, tokens, scores = papers, [], []
     for column in columns:
-        # Splitting is the costly part, so it gets a column that both rules read if they agree on it.
+        # Splitting is the costly part, so rules that split alike share one column of words.
         rows = rows.withColumn(f"_words_{column}", sentiment.split(F.col(column)))
         words = F.col(f"_words_{column}")
         to_clean = words if cleaner.split is sentiment.split else cleaner.split(F.col(column))

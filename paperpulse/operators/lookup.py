@@ -20,6 +20,7 @@ from paperpulse.operators.sizing import collect_if_small, join_per_key
 from paperpulse.sources.workspace import materialize, unique_name
 
 MAX_INLINE_ROWS = 50_000
+MAX_INLINE_KEY_BYTES = 1_000
 _MAX_LISTED_KEYS = 500
 _REPLICATION_BLOCKS = 256
 
@@ -168,8 +169,10 @@ def lookup(
     """Look ``table`` up by ``key``. Null keys are ignored; repeated keys must have equal values."""
     value = F.lit(True) if value is None else value
     entries = table.select(F.col(key).alias("key"), value.alias("value")).where("key IS NOT NULL")
-    rows = collect_if_small(entries, min(max_rows or MAX_INLINE_ROWS, MAX_INLINE_ROWS))
-    if rows is None:
+    short_key = F.when(F.octet_length("key") <= MAX_INLINE_KEY_BYTES, F.col("key"))
+    limit = min(max_rows or MAX_INLINE_ROWS, MAX_INLINE_ROWS)
+    rows = collect_if_small(entries.select(short_key, "value"), limit)
+    if rows is None or any(name is None for name, _ in rows):
         return JoinedLookup(materialize(entries.distinct()))
     plain = {name: found.asDict() if isinstance(found, Row) else found for name, found in rows}
     return InlineLookup(plain, entries.schema["value"].dataType.simpleString())

@@ -5,65 +5,83 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperpulse.functions.arrays import let
+from paperpulse.functions.arrays import let, once
 from paperpulse.functions.text import ngrams
-from paperpulse.operators.enrichment import StoredTokens
+from paperpulse.operators.enrichment import Cleaner
 from paperpulse.operators.lookup import lookup
-from paperpulse.operators.series import count_papers
-from paperpulse.operators.terms import paper_terms
+from paperpulse.operators.weighted_texts import sum_papers, weighted_texts
 from paperpulse.sources.workspace import materialize
 
 
-def mine_phrases(texts: DataFrame, min_papers: int, min_words: int) -> DataFrame:
-    """All runs of ``min_words`` or more ``tokens`` that at least ``min_papers`` ids have.
+def mine_phrases(
+    papers: DataFrame, column: str, cleaner: Cleaner, min_papers: int, min_words: int
+) -> DataFrame:
+    """All runs of ``min_words`` or more tokens that at least ``min_papers`` ids have.
 
     Every part of a frequent phrase is frequent. So once one length is counted, the texts are cut
     down to the passages that its frequent phrases cover, and only those are searched for all
     lengths up to twice as long. The passes grow with the logarithm of the longest phrase.
     """
-    shortest = paper_terms(
-        texts, "tokens", StoredTokens(), terms=lambda tokens: ngrams(tokens, min_words)
-    )
-    counts = shortest.groupBy(F.col("term").alias("phrase")).agg(
-        F.lit(min_words).alias("words"), F.count("*").alias("papers")
-    )
-    passages, length, found = texts, min_words, []
+    texts, tokens = cleaner.apply(weighted_texts(papers, column), "text")
+    texts = materialize(texts.select("id", F.array(tokens).alias("passages"), "papers"))
+    shortest = longest = min_words
+    found = []
     while True:
+        counts = _count_phrases(texts, shortest, longest)
         found.append(materialize(counts.where(F.col("papers") >= min_papers)))
-        longest = found[-1].where(F.col("words") == length)
-        if longest.isEmpty():
+        extensible = found[-1].where(F.col("words") == longest)
+        if extensible.isEmpty():
             return _mark_maximal(reduce(DataFrame.unionByName, found))
-        passages = materialize(_covered_passages(passages, longest, length))
-        counts = _count_phrases(passages, length + 1, 2 * length)
-        length *= 2
+        texts = materialize(_cut_down(texts, extensible, longest))
+        shortest, longest = longest + 1, 2 * longest
+
 
+def _phrases(length: Column | int) -> Column:
+    return F.flatten(F.transform("passages", lambda passage: ngrams(passage, length)))
 
-def _covered_passages(passages: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
-    """The longest stretches of more than ``length`` tokens in which every phrase is a given one."""
-    candidates = ngrams(F.col("tokens"), length)
-    passages, frequent = lookup(phrases, "phrase").bind(passages, candidates)
 
-    def stretches(is_frequent: Column) -> Column:
-        def edges(side: int) -> Column:
-            def position_if_edge(flag: Column, position: Column) -> Column:
-                return F.when(flag & ~F.get(is_frequent, position + side).eqNullSafe(True), position)
+def _count_phrases(texts: DataFrame, shortest: int, longest: int) -> DataFrame:
+    length = shortest if shortest == longest else F.col("words")
+    phrases = (
+        texts.withColumn("words", F.explode(F.sequence(F.lit(shortest), F.lit(longest))))
+        .select("id", "papers", "words", F.array_distinct(_phrases(length)).alias("phrase"))
+        .withColumn("phrase", F.explode_outer("phrase"))
+        .where("phrase IS NOT NULL")
+    )
+    return sum_papers(phrases, ["phrase", "words"])
+
 
-            return F.array_compact(F.transform(is_frequent, position_if_edge))
+def _cut_down(texts: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
+    """Keep the stretches of more than ``length`` tokens in which every phrase is a given one."""
+    texts, frequent = lookup(phrases, "phrase").bind(texts, _phrases(length))
 
-        return F.zip_with(
-            edges(-1), edges(1), lambda first, last: F.slice("tokens", first + 1, last - first + length)
+    def stretches(passage: Column) -> Column:
+        marked = F.transform(
+            ngrams(passage, length), lambda phrase, start: F.when(frequent.has(phrase), start)
         )
 
-    covered = let(F.transform(candidates, frequent.has), stretches)
-    return passages.select("id", F.explode(covered).alias("tokens")).where(F.size("tokens") > length)
+        def between(first: Column, last: Column) -> Column:
+            return F.when(last > first, F.slice(passage, first + 1, last - first + length))
+
+        return let(
+            F.array_compact(marked),
+            lambda starts: F.zip_with(_run_ends(starts, -1), _run_ends(starts, 1), between),
+        )
+
+    kept = F.array_compact(F.flatten(F.transform("passages", stretches)))
+    return (
+        texts.withColumn("passages", once(kept))
+        .where("size(passages) > 0")
+        .groupBy("id", "passages")
+        .agg(F.sum("papers").alias("papers"))
+    )
 
 
-def _count_phrases(passages: DataFrame, shortest: int, longest: int) -> DataFrame:
-    lengths = F.sequence(F.lit(shortest), F.least(F.lit(longest), F.size("tokens")))
-    phrases = passages.withColumn("words", F.explode(lengths)).withColumn(
-        "phrase", F.explode(ngrams(F.col("tokens"), F.col("words")))
+def _run_ends(numbers: Column, side: int) -> Column:
+    """Of ascending numbers, those that open (side -1) or close (side 1) a consecutive run."""
+    return F.filter(
+        numbers, lambda number, index: ~F.get(numbers, index + side).eqNullSafe(number + side)
     )
-    return count_papers(phrases, ["phrase", "words"])
 
 
 def _mark_maximal(phrases: DataFrame) -> DataFrame:
@@ -72,5 +90,6 @@ def _mark_maximal(phrases: DataFrame) -> DataFrame:
         F.expr("substring_index(phrase, ' ', words - 1)"),
         F.expr("substring_index(phrase, ' ', 1 - words)"),
     )
-    extended = phrases.select(F.explode(shortened).alias("phrase"), F.lit(False).alias("is_maximal"))
-    return phrases.join(extended.distinct(), "phrase", "left").fillna({"is_maximal": True})
+    extended = phrases.select(F.explode(shortened).alias("phrase")).distinct()
+    marked = phrases.join(extended.withColumn("is_maximal", F.lit(False)), "phrase", "left")
+    return marked.fillna({"is_maximal": True})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paperpulse.functions.arrays import constant
 from paperpulse.sources.workspace import materialize
 
-ROWS_PER_RANGE = 2_000_000
+ROWS_PER_RANGE = 1_000_000
 _MAX_RANGES = 20_000
 _CANDIDATES_PER_BOUNDARY = 5
 
@@ -40,20 +40,30 @@ def id_range(boundaries: Sequence[str]) -> Column:
 def posting_blocks(postings: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
     """Per group its distinct ids in ascending order, as numbered ``block`` rows of ``ids``.
 
-    If the postings have an ``id_range``, each range of a group is numbered by its own task and
-    shifted by the sizes of the ranges before it, so no task has to sort a whole group.
+    This is for ids that fit into a single range, which bounds the list of any group.
     """
-    if "id_range" in postings.columns:
-        postings = materialize(postings)
-        part = [*by, "id_range"]
-        so_far = F.sum("count").over(Window.partitionBy(*by).orderBy("id_range"))
-        offsets = postings.groupBy(*part).count().withColumn("offset", so_far - F.col("count"))
-        postings, offset = postings.join(offsets, part), F.col("offset")
-    else:
-        part, offset = list(by), F.lit(0)
-    position = offset + F.row_number().over(Window.partitionBy(*part).orderBy("id")) - 1
+    blocks = F.sequence(F.lit(0), F.floor((F.size("ids") - 1) / block_size).cast("int"))
     return (
-        postings.withColumn("block", F.floor(position / block_size).cast("int"))
+        postings.groupBy(*by)
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .withColumn("block", F.explode(blocks))
+        .withColumn("ids", F.slice("ids", F.col("block") * block_size + 1, block_size))
+    )
+
+
+def ranged_posting_blocks(postings: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
+    """The same blocks for any number of ids, given each one's ``id_range``.
+
+    Each range of a group is numbered by its own task and shifted by the sizes of the ranges
+    before it, so no task has to sort a whole group.
+    """
+    postings, part = materialize(postings), [*by, "id_range"]
+    so_far = F.sum("count").over(Window.partitionBy(*by).orderBy("id_range"))
+    offsets = postings.groupBy(*part).count().withColumn("offset", so_far - F.col("count"))
+    position = F.col("offset") + F.row_number().over(Window.partitionBy(*part).orderBy("id")) - 1
+    return (
+        postings.join(offsets, part)
+        .withColumn("block", F.floor(position / block_size).cast("int"))
         .groupBy(*by, "block")
         .agg(F.sort_array(F.collect_list("id")).alias("ids"))
     )

@@ -44,11 +44,6 @@ def top_per_group(
     return trim(rows)
 
 
-def top_terms(terms: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
-    """Count rows per ``term`` and keep each group's most frequent; ties go to the smaller term."""
-    return top_per_group(terms.groupBy(*by, "term").count(), by, [F.desc("count")], "term", limit)
-
-
 def with_chart_shares(top: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``share_pct`` of the listed counts, the wedge's ``rank`` and ``is_other`` to top terms.
 

@@ -22,9 +22,9 @@ _HUBER_MAX_STEPS = 2_000
 _HUBER_PRECISION = 1e-11
 
 
-def fit_lines(series: DataFrame, by: Sequence[str]) -> DataFrame:
+def fit_lines(series: DataFrame, by: Sequence[str], day: str = "month") -> DataFrame:
     """Per group its number of ``points``, and ``slope`` and ``intercept`` if there are two."""
-    x, y = F.unix_date("month"), F.col("value")
+    x, y = F.unix_date(day), F.col("value")
     return (
         series.where(x.isNotNull() & y.isNotNull())
         .groupBy(*by)
@@ -89,14 +89,15 @@ def robust_lines(series: DataFrame, by: Sequence[str], min_points: int) -> DataF
     )
     deviation = F.sqrt(F.col("squares") / (F.col("points") - 2))
 
-    def fit_at(position: int) -> Column:
-        return F.col("line.level") + F.col("line.slope") * F.element_at("data", position)["x"]
+    def fit(position: int, name: str) -> Column:
+        at = F.element_at("data", position)["x"]
+        return (F.col("line.level") + F.col("line.slope") * at).alias(name)
 
     steps = F.sequence(F.lit(1), F.lit(_HUBER_MAX_STEPS))
     return (
         ordinary.withColumn("threshold", denoise(HUBER_CONSTANT * deviation))
         .withColumn("line", F.aggregate(steps, F.col("line"), lambda line, _: _huber_step(line)))
-        .select(*by, "points", "threshold", fit_at(1).alias("fit_first"), fit_at(-1).alias("fit_last"))
+        .select(*by, "points", "threshold", fit(1, "fit_first"), fit(-1, "fit_last"))
     )
 
 

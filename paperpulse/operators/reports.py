@@ -97,7 +97,9 @@ class ReportFigures:
         text, cleaner = self._tokens(defaults.column if column is None else column)
         rows = self._papers.select(self._by, "id", "submission_date", text)
         mentions = term_mentions(rows, text, cleaner, listed(defaults.matchable(terms)))
-        yearly = mentions.withColumns({"report": F.lit(name), "year": year_label("submission_date")})
+        yearly = mentions.withColumns(
+            {"report": F.lit(name), "year": year_label("submission_date")}
+        )
         return count_papers(yearly, [self._by, "report", "year", "term"], "count")
 
     def as_one_table(self, reports: Sequence[DataFrame]) -> DataFrame:

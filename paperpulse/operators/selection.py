@@ -19,10 +19,16 @@ def domain_years(papers: DataFrame, domain: str, start_year: int, end_year: int)
     return papers.where((F.col("domain") == domain) & (year >= start_year) & (year < end_year))
 
 
-def category_between(papers: DataFrame, category: str, start: date, end: date) -> DataFrame:
-    """The papers that list ``category`` and were submitted in a range of days."""
-    day = F.col("submission_date")
-    return papers.where(F.array_contains("categories", category) & (day >= start) & (day < end))
+def listed_under(
+    papers: DataFrame, categories: Lookup, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """The papers of a range of days, once for each wanted ``category`` that they list."""
+    if start:
+        papers = papers.where(F.col("submission_date") >= start)
+    if end:
+        papers = papers.where(F.col("submission_date") < end)
+    listings = papers.withColumn("category", F.explode(F.array_distinct("categories")))
+    return categories.keep(listings, "category")
 
 
 def within_plan(papers: DataFrame, plan: Lookup) -> DataFrame:
@@ -55,4 +61,6 @@ class SliceSet:
 def planned_slices(plan: DataFrame) -> DataFrame:
     """Every ``(domain, slice_year)`` that the load plan table asks for."""
     years = F.sequence("start_year", F.col("end_year") - 1)
-    return plan.where("start_year < end_year").select("domain", F.explode(years).alias("slice_year"))
+    return plan.where("start_year < end_year").select(
+        "domain", F.explode(years).alias("slice_year")
+    )

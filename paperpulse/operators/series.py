@@ -44,7 +44,8 @@ def fill_months(monthly: DataFrame, series: str, value: str) -> DataFrame:
     return (
         monthly.withColumn("gap_end", F.coalesce(F.add_months(following, -1), "month"))
         .select(series, value, F.posexplode(until_next).alias("offset", "month"))
-        .select(series, "month", F.when(F.col("offset") == 0, F.col(value)).otherwise(0).alias(value))
+        .withColumn(value, F.when(F.col("offset") == 0, F.col(value)).otherwise(0))
+        .select(series, "month", value)
     )
 
 

@@ -54,8 +54,8 @@ def _standardised(values: Column) -> Column:
         array_sum(values) / F.size(values),
         lambda mean: F.transform(values, lambda point: point - mean),
     )
-    varies = (F.size(values) >= _MIN_CORRELATED_POINTS) & (F.array_min(values) < F.array_max(values))
-    return F.when(varies, let(centred, unit_length))
+    varies = F.array_min(values) < F.array_max(values)
+    return F.when(varies & (F.size(values) >= _MIN_CORRELATED_POINTS), let(centred, unit_length))
 
 
 def level_shifts(
@@ -80,7 +80,7 @@ def level_shifts(
         F.avg(value).over(from_here).alias("mean_after"),
     ).where((F.col("before") >= min_points) & (F.col("after") >= min_points))
     # The deviations are least where the part of the sum of squares that the means explain is most.
-    explained = F.col("before") * F.col("mean_before") ** 2 + F.col("after") * F.col("mean_after") ** 2
+    explained = F.expr("before * pow(mean_before, 2) + after * pow(mean_after, 2)")
     is_best = explained >= F.max(explained).over(Window.partitionBy(name)) - _EQUALLY_GOOD
     best = splits.withColumn("is_best", is_best).where("is_best")
     return first_per_key(best, [name], [period]).select(name, period, "mean_before", "mean_after")

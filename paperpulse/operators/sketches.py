@@ -46,7 +46,7 @@ def count_min_totals(table: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def count_min_estimates(table: DataFrame, by: Sequence[str], terms: Lookup) -> DataFrame:
-    """Per sketch and ``term``, the ``total`` and an estimate of ``occurrences`` that is never low."""
+    """Per sketch and ``term``, the ``total`` and the ``occurrences``, never underestimated."""
     return (
         terms.repeat(count_min_totals(table, by), "term")
         .withColumn("cell", _cells())
@@ -59,7 +59,7 @@ def count_min_estimates(table: DataFrame, by: Sequence[str], terms: Lookup) -> D
 def _cells() -> Column:
     """A row for each of the term's counters, one in every row of the sketch."""
     cells = (
-        (row * COUNT_MIN_WIDTH + F.pmod(F.xxhash64(F.lit(row), "term"), COUNT_MIN_WIDTH)).cast("int")
+        row * COUNT_MIN_WIDTH + F.pmod(F.xxhash64(F.lit(row), "term"), COUNT_MIN_WIDTH)
         for row in range(COUNT_MIN_DEPTH)
     )
     return F.explode(F.array(*cells))

@@ -2,6 +2,10 @@
 
 There are two ways to count. *Occurrences* take every appearance in every stored row. *Papers*
 take a term once per id, however often the text repeats it and however many slices hold a copy.
+
+Arrays of terms get a column of their own and go through an outer explode. The explode then joins
+the generated code of the count after it, whereas a plain one would make Spark test the array for
+emptiness first, and clean the text again for that.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,19 +31,36 @@ def by_field(papers: DataFrame) -> DataFrame:
 
 
 def term_occurrences(
-    rows: DataFrame, column: str, cleaner: Cleaner, terms: TermFunction = words
+    rows: DataFrame, column: str, cleaner: Cleaner, *, keep_empty: bool = False
 ) -> DataFrame:
-    """Replace the text ``column`` by ``term``, with one row for each occurrence."""
-    bound, tokens = cleaner.apply(rows, column)
+    """Replace the text ``column`` by a row for each token.
+
+    A row has the token as ``word`` and the ``bigram`` that it opens, which is null at the end of
+    the text. With ``keep_empty``, a text without tokens leaves one row of nulls.
+    """
     others = [name for name in rows.columns if name != column]
-    return bound.select(*others, F.explode(terms(tokens)).alias("term"))
+    rows, tokens = cleaner.apply(rows, column)
+    bigram = F.concat("word", F.lit(" "), F.get("_tokens", F.col("_position") + 1))
+    found = (
+        rows.select(*others, tokens.alias("_tokens"))
+        .select("*", F.posexplode_outer("_tokens").alias("_position", "word"))
+        .select(*others, "word", bigram.alias("bigram"))
+    )
+    return found if keep_empty else found.where("word IS NOT NULL")
 
 
 def term_mentions(rows: DataFrame, column: str, cleaner: Cleaner, wanted: Lookup) -> DataFrame:
-    """The occurrences of the ``wanted`` words and bigrams, which must match exactly."""
+    """Replace the text ``column`` by a row for each exact occurrence of a ``wanted`` ``term``."""
     if isinstance(wanted, InlineLookup):
-        return term_occurrences(rows, column, cleaner, lambda tokens: terms_among(tokens, wanted))
-    return wanted.keep(term_occurrences(rows, column, cleaner, words_and_bigrams), "term")
+        return _each_term(rows, column, cleaner, lambda tokens: terms_among(tokens, wanted))
+    return wanted.keep(_each_term(rows, column, cleaner, words_and_bigrams), "term")
+
+
+def _each_term(rows: DataFrame, column: str, cleaner: Cleaner, terms: TermFunction) -> DataFrame:
+    others = [name for name in rows.columns if name != column]
+    rows, tokens = cleaner.apply(rows, column)
+    listed_terms = rows.select(*others, terms(tokens).alias("term"))
+    return listed_terms.withColumn("term", F.explode_outer("term")).where("term IS NOT NULL")
 
 
 def terms_among(tokens: Column, wanted: InlineLookup) -> Column:
@@ -94,6 +115,33 @@ def paper_terms(
     return reduce(DataFrame.unionByName, parts)
 
 
+def term_totals(
+    rows: DataFrame, column: str, cleaner: Cleaner, by: Sequence[str], terms: TermFunction
+) -> DataFrame:
+    """Both ``papers`` and ``occurrences`` per group and ``term``, from one pass over the text."""
+    rows = rows.where("id IS NOT NULL").select("id", *by, column)
+    ordinary, crowded = split_crowded(rows, "id")
+    parts = []
+    if ordinary is not None:
+        papers = ordinary.groupBy("id", *by).agg(F.collect_list(column).alias("texts"))
+        papers, clean = cleaner.bind(papers, F.flatten(F.transform("texts", cleaner.split)))
+        found = F.flatten(F.transform("texts", lambda text: terms(clean(cleaner.split(text)))))
+        parts.append(
+            papers.select(*by, F.sort_array(found).alias("terms"))
+            .select("*", F.posexplode_outer("terms").alias("position", "term"))
+            .where("term IS NOT NULL")
+            .selectExpr(*by, "term", "term <=> get(terms, position - 1) AS repeats", "1L AS count")
+        )
+    if crowded is not None:
+        per_paper = _each_term(crowded, column, cleaner, terms).groupBy("id", *by, "term").count()
+        parts.append(per_paper.selectExpr(*by, "term", "false AS repeats", "count"))
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy(*by, "term")
+        .agg(F.count_if(~F.col("repeats")).alias("papers"), F.sum("count").alias("occurrences"))
+    )
+
+
 def gathered_terms(
     rows: DataFrame, column: str, cleaner: Cleaner, by: Sequence[str], terms: TermFunction
 ) -> DataFrame:
@@ -135,7 +183,7 @@ def scattered_terms(
 
     Both shuffles have the text or the term in their key, which spreads an id over all tasks.
     """
-    occurrences = term_occurrences(
+    occurrences = _each_term(
         rows.distinct(), column, cleaner, lambda tokens: F.array_distinct(terms(tokens))
     )
     return occurrences.distinct()
@@ -144,7 +192,6 @@ def scattered_terms(
 def _explode_sets(
     sets: DataFrame, by: Sequence[str], first_within: Sequence[str] | None
 ) -> DataFrame:
-    # A plain explode would make Spark test the array for emptiness first, cleaning the text twice.
     each_group = sets.select("*", F.posexplode_outer("term_sets").alias("index", "terms"))
     groups, index = F.col("groups"), F.col("index")
     keys = [groups[index][name].alias(name) for name in by]

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from paperpulse.dataset import Dataset
 from paperpulse.functions.identity import nested_digest, paper_key, text_digest
+from paperpulse.functions.periods import month_label
 from paperpulse.functions.text import is_blank
-from paperpulse.operators.selection import planned_slices
+from paperpulse.operators.selection import planned_slices, within_plan
+from paperpulse.operators.series import dated
+from paperpulse.operators.sizing import join_per_key
 from paperpulse.schema import LANDED_PAPER, SLICE_KEY, require_schema
+from paperpulse.sources.feed_entries import filed_by_category
 from paperpulse.sources.feed_pages import entry_id, parse_pages
 from paperpulse.sources.sinks import overwrite_folder
 from paperpulse.sources.workspace import output_folder
@@ -47,6 +51,27 @@ def slice_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missing_cross_listed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how complete each planned domain and month is, from the other domains' slices.
+
+    A paper filed elsewhere that lists the domain should have landed under it too. ``missing``
+    counts those of the ``expected`` papers that did not, and so reveals half-fetched months, which
+    have rows and look fine to the coverage audit.
+    """
+    data = Dataset(spark, data_dir)
+    filed_elsewhere = filed_by_category(dated(data.papers).withColumnRenamed("domain", "filed_in"))
+    expected = within_plan(filed_elsewhere, data.load_plan).where("domain != filed_in")
+    landed = data.papers.selectExpr("domain", "id", "true AS has_landed").distinct()
+    return (
+        expected.select("domain", "month", "id")
+        .distinct()
+        .join(landed, ["domain", "id"], "left")
+        .groupBy("domain", "month")
+        .agg(F.count("*").alias("expected"), F.count_if(F.isnull("has_landed")).alias("missing"))
+        .withColumn("month", month_label("month"))
+    )
+
+
 def fetch_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each paged fetch whether it received as many entries as the feed announced.
 
@@ -54,8 +79,9 @@ def fetch_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     otherwise ``partial``: its month should be fetched again.
     """
     pages = parse_pages(Dataset(spark, data_dir).spread("feed_pages"))
-    entries = pages.select("*", F.posexplode_outer(F.transform("entries", entry_id)).alias("at", "id"))
-    opens_page = F.zeroifnull("at") == 0
+    ids = F.transform("entries", entry_id)
+    entries = pages.select("*", F.posexplode_outer(ids).alias("position", "id"))
+    opens_page = F.zeroifnull("position") == 0
     status = (
         F.when(F.col("bad_pages") == F.col("pages"), "failed")
         .when(F.col("received") >= F.col("announced"), "complete")
@@ -120,15 +146,17 @@ def conflicting_paper_copies(spark: SparkSession, data_dir: str) -> DataFrame:
         "summaries": text_digest("summary"),
         "author_lists": nested_digest("author"),
     }
+    papers = Dataset(spark, data_dir).papers.where("id IS NOT NULL")
+    copies = papers.withColumns({"paper_key": paper_key("id"), **compared})
+    # Five distinct counts multiply the rows by six, so they are taken of the conflicts only.
+    content = F.xxhash64(*compared)
+    conflicts = copies.groupBy("paper_key").agg((F.min(content) != F.max(content)).alias("differs"))
     return (
-        Dataset(spark, data_dir)
-        .papers.where("id IS NOT NULL")
-        .withColumns({"paper_key": paper_key("id"), **compared})
+        join_per_key(copies, conflicts.where("differs"), "paper_key", "left_semi")
         .groupBy("paper_key")
         .agg(
             F.count("*").alias("copies"),
             F.sort_array(F.collect_set("domain")).alias("domains"),
             *(F.count_distinct(name).alias(name) for name in compared),
         )
-        .where(F.greatest(*compared) > 1)
     )

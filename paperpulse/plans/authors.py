@@ -74,14 +74,16 @@ def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A team is tied together by linking each name to its smallest, one edge per authorship.
     """
-    links = materialize(authorships(Dataset(spark, data_dir).papers).select("author", "smallest_name"))
+    links = authorships(Dataset(spark, data_dir).papers)
+    links = materialize(links.select("author", "smallest_name"))
     # Each paper is counted at its smallest name, and so once in its component.
     authors = links.groupBy("author").agg(F.expr("count_if(author = smallest_name) AS anchored"))
     authors = materialize(with_component(authors, "author", links))
     sizes = authors.groupBy("component").agg(
         F.count("*").alias("members"), F.sum("anchored").alias("papers")
     )
-    return join_per_key(authors, sizes, "component").select("author", "component", "members", "papers")
+    sized = join_per_key(authors, sizes, "component")
+    return sized.select("author", "component", "members", "papers")
 
 
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +95,8 @@ def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     links = materialize(authorships(Dataset(spark, data_dir).papers).select("id", "author"))
     authors = numbered(links.groupBy("author").agg(F.count("*").alias("papers")))
     papers = numbered(links.groupBy("id").agg(F.count("*").alias("team_size")), "paper")
-    edges = materialize(
-        links.join(authors, "author").join(papers, "id").select("node", "papers", "paper", "team_size")
-    )
+    edges = links.join(authors, "author").join(papers, "id")
+    edges = materialize(edges.select("node", "papers", "paper", "team_size"))
     hops = [
         edges.selectExpr("node AS source", "paper AS target", "1 / papers AS chance"),
         edges.selectExpr("paper AS source", "node AS target", "1 / team_size AS chance"),

@@ -41,7 +41,7 @@ def predict_primary_category(
     data = Dataset(spark, data_dir)
     papers = documents(data.papers, data.cleaner, ["title", "summary"])
     is_past = F.col("submission_date") < held_out_from
-    training = papers.withColumnRenamed("primary_category", "label").where(is_past & F.isnotnull("label"))
+    training = papers.where(is_past).selectExpr("primary_category AS label", "tokens").dropna()
     recent = papers.where(~is_past).selectExpr("id", "primary_category AS actual", "tokens")
 
     priors = materialize(training.groupBy("label").count())
@@ -86,7 +86,8 @@ def suggest_cross_listings(
     at_home = papers.withColumn("label", F.col("primary_category"))
     model = NaiveBayes.fit(at_home.unionByName(cross_listings).where(is_past))
     habits = cross_listings.where(is_past).groupBy("primary_category", "label").count()
-    candidates = model.log_likelihoods(papers.where(~is_past), domains).where("label != primary_category")
+    likelihoods = model.log_likelihoods(papers.where(~is_past), domains)
+    candidates = likelihoods.where("label != primary_category")
     candidates = join_per_key(candidates, habits, ["primary_category", "label"], "left")
     score = F.ln(F.zeroifnull("count") + _UNSEEN_HABIT) + _TEXT_WEIGHT * F.col("log_likelihood")
     best = top_per_group(candidates, ["id"], [comparable(score).desc()], "label", top_n)

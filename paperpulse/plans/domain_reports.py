@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from paperpulse.catalogue import TOP_TERMS, TREND_REPORTS
 from paperpulse.dataset import Dataset
 from paperpulse.functions.periods import month_label, year_label
-from paperpulse.functions.text import bigrams, words
 from paperpulse.operators.lookup import listed
-from paperpulse.operators.ranking import top_terms
+from paperpulse.operators.ranking import top_per_group
 from paperpulse.operators.regression import fit_lines
 from paperpulse.operators.series import SIZE_METRICS, monthly_per_row
-from paperpulse.operators.terms import TermFunction, by_field, term_mentions, term_occurrences
+from paperpulse.operators.terms import by_field, term_mentions, term_occurrences
 
 
 def domain_monthly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,16 +38,18 @@ def monthly_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_lines(series, ["domain", "metric"])
 
 
-def top_word_occurrences(spark: SparkSession, data_dir: str, *, top_n: int = TOP_TERMS) -> DataFrame:
+def top_word_occurrences(
+    spark: SparkSession, data_dir: str, *, top_n: int = TOP_TERMS
+) -> DataFrame:
     """The words that occur most often in each domain's titles, and in its abstracts."""
-    return _most_often(Dataset(spark, data_dir), words, top_n).withColumnRenamed("term", "word")
+    return _most_often(Dataset(spark, data_dir), "word", top_n)
 
 
 def top_bigram_occurrences(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_TERMS
 ) -> DataFrame:
     """The bigrams that occur most often in each domain's titles, and in its abstracts."""
-    return _most_often(Dataset(spark, data_dir), bigrams, top_n).withColumnRenamed("term", "bigram")
+    return _most_often(Dataset(spark, data_dir), "bigram", top_n)
 
 
 def word_occurrence_trends(
@@ -69,13 +70,15 @@ def _texts(data: Dataset) -> DataFrame:
     return by_field(data.spread("papers").select("domain", "submission_date", "title", "summary"))
 
 
-def _most_often(data: Dataset, terms: TermFunction, top_n: int) -> DataFrame:
-    occurrences = term_occurrences(_texts(data), "text", data.cleaner, terms)
-    return top_terms(occurrences, ["domain", "field"], top_n).drop("rank")
+def _most_often(data: Dataset, term: str, top_n: int) -> DataFrame:
+    occurrences = term_occurrences(_texts(data), "text", data.cleaner)
+    counts = occurrences.where(F.isnotnull(term)).groupBy("domain", "field", term).count()
+    return top_per_group(counts, ["domain", "field"], [F.desc("count")], term, top_n).drop("rank")
 
 
 def _yearly_occurrences(data: Dataset, report: str, terms: Sequence[str] | None) -> DataFrame:
     defaults = TREND_REPORTS[report]
     mentions = term_mentions(_texts(data), "text", data.cleaner, listed(defaults.matchable(terms)))
-    year, term = year_label("submission_date").alias("year"), F.col("term").alias(defaults.term_name)
-    return mentions.groupBy("domain", "field", year, term).count()
+    year = year_label("submission_date").alias("year")
+    counts = mentions.groupBy("domain", "field", year, "term").count()
+    return counts.withColumnRenamed("term", defaults.term_name)

@@ -37,7 +37,8 @@ def fetch_land_and_load(
     be repeated, so running the job again on the same ``output_dir`` finishes a stopped run.
     Returns, per planned domain, where its years came from and what the corpus holds of it.
     """
-    run = PlannedRun(Dataset(spark, data_dir), output_folder(spark, output_dir, "run"), monthly_limit)
+    folder = output_folder(spark, output_dir, "run")
+    run = PlannedRun(Dataset(spark, data_dir), folder, monthly_limit)
     for stage in (run.fetch, run.land, run.load):
         _attempt(stage, retries, retry_delay_seconds)
     return run.summary()
@@ -73,7 +74,8 @@ class PlannedRun:
 
     def summary(self) -> DataFrame:
         totals = ("loaded_rows", "title_tokens", "summary_tokens")
-        slices = within_plan(self.corpus.read(), self._data.load_plan).groupBy(*SLICE_KEY).agg(
+        loaded = within_plan(self.corpus.read(), self._data.load_plan)
+        slices = loaded.groupBy(*SLICE_KEY).agg(
             F.count("*").alias("loaded_rows"),
             F.sum(F.size("cleaned_title")).alias("title_tokens"),
             F.sum(F.size("cleaned_summary")).alias("summary_tokens"),

@@ -1,10 +1,9 @@
-"""Estimates from summaries of bounded size, where exact counts would shuffle every distinct value."""
+"""Estimates from summaries of bounded size, where exact counts would shuffle every value."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paperpulse.dataset import Dataset
-from paperpulse.functions.text import bigrams, is_bigram, words_and_bigrams
 from paperpulse.operators.families import with_family
 from paperpulse.operators.series import SIZE_METRICS, dated, paper_measurements
 from paperpulse.operators.sketches import (
@@ -24,7 +23,7 @@ _QUANTILE_ACCURACY = 2_000
 def approx_family_papers(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of the ids of each domain and year, and estimate each family's papers from them.
+    """Sketch the ids of each domain and year, and estimate each family's papers from that alone.
 
     The sketches in ``id_sketches`` merge without counting a cross-listed paper twice. A null year
     stands for all years together.
@@ -45,7 +44,7 @@ def approx_family_papers(
 
 
 def approx_active_authors(spark: SparkSession, data_dir: str, *, span_years: int = 5) -> DataFrame:
-    """Estimate each family's distinct authors per year, and in the span of years that ends there."""
+    """Estimate each family's distinct authors per year, and in the span that ends there."""
     data = Dataset(spark, data_dir)
     span = Window.partitionBy("family").orderBy("year").rangeBetween(1 - span_years, 0)
     return (
@@ -63,20 +62,18 @@ def approx_active_authors(spark: SparkSession, data_dir: str, *, span_years: int
 
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct words and bigrams that each domain's abstracts have used up to each year.
+    """Estimate the distinct words and bigrams in each domain's abstracts up to each year.
 
     ``tokens`` is the exact number of word occurrences so far.
     """
-    term = F.col("term")
-    word, bigram = F.when(~is_bigram(term), term), F.when(is_bigram(term), term)
     so_far = Window.partitionBy("domain").orderBy("year")
     return (
-        _yearly_terms(Dataset(spark, data_dir))
+        _occurrences_by(Dataset(spark, data_dir), "domain", "year")
         .groupBy("domain", "year")
         .agg(
-            distinct_sketch(word).alias("words"),
-            distinct_sketch(bigram).alias("bigrams"),
-            F.count(word).alias("tokens"),
+            distinct_sketch("word").alias("words"),
+            distinct_sketch("bigram").alias("bigrams"),
+            F.count("word").alias("tokens"),
         )
         .select(
             "domain",
@@ -94,8 +91,8 @@ def approx_frequent_bigrams(
     """Find the frequent bigrams of all abstracts without keeping a count for every distinct one."""
     data = Dataset(spark, data_dir)
     texts = data.spread("papers").select("summary")
-    occurrences = term_occurrences(texts, "summary", data.cleaner, bigrams)
-    return frequent_terms(occurrences, min_share, max_error).withColumnRenamed("term", "bigram")
+    bigrams = term_occurrences(texts, "summary", data.cleaner).selectExpr("bigram AS term").dropna()
+    return frequent_terms(bigrams, min_share, max_error).withColumnRenamed("term", "bigram")
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,19 +121,25 @@ def approx_term_lookup(
 ) -> DataFrame:
     """Store one count-min sketch of all terms per year, and estimate the watched terms from it.
 
-    ``term_sketches`` is built without the watched terms, so it can answer for any term chosen later.
+    ``term_sketches`` is built without the watched terms, so it can answer for terms chosen later.
     """
     data = Dataset(spark, data_dir)
+    terms = _occurrences_by(data, "year").withColumn("term", F.explode(F.array("word", "bigram")))
     sketches = overwrite_folder(
-        count_min_table(_yearly_terms(data), ["year"]),
+        count_min_table(terms, ["year"]),
         f"{output_folder(spark, output_dir, 'sketches')}/term_sketches",
     )
     estimates = count_min_estimates(sketches, ["year"], data.watched_terms)
     return estimates.select("term", "year", "occurrences", "total")
 
 
-def _yearly_terms(data: Dataset) -> DataFrame:
-    """Every word and bigram of the dated abstracts. An empty one keeps a row, with a null term."""
-    papers = data.spread("papers").where("submission_date IS NOT NULL")
-    papers, tokens = data.cleaner.apply(papers.withColumn("year", F.year("submission_date")), "summary")
-    return papers.select("domain", "year", F.explode_outer(words_and_bigrams(tokens)).alias("term"))
+def _occurrences_by(data: Dataset, *by: str) -> DataFrame:
+    """The words and bigrams of the dated abstracts, arranged for one sketch per group.
+
+    The abstracts are sorted into groups first, large groups in several parts. A task then fills a
+    few sketches, which stay in memory, rather than a sliver of every one.
+    """
+    papers = data.papers.withColumn("year", F.year("submission_date")).where("year IS NOT NULL")
+    numbered = papers.select(*by, "summary", F.monotonically_increasing_id().alias("row"))
+    texts = numbered.repartitionByRange(*by, "row").drop("row")
+    return term_occurrences(texts, "summary", data.cleaner, keep_empty=True)

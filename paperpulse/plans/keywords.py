@@ -85,15 +85,18 @@ def suggest_related_terms(
     """
     data = Dataset(spark, data_dir)
     abstracts, tokens = data.cleaner.apply(data.papers.select("summary").distinct(), "summary")
-    vectors = context_vectors(materialize(abstracts.select(tokens.alias("tokens"))), min_occurrences)
-    watched, cleaned = data.cleaner.apply(data.table("watch_terms").select("term").distinct(), "term")
-    queries = materialize(watched.select("term", F.array_join(cleaned, " ").alias("query")))
+    texts = materialize(abstracts.select(tokens.alias("tokens")))
+    vectors = context_vectors(texts, min_occurrences)
+    watched, cleaned = data.cleaner.apply(data.table("watch_terms"), "term")
+    spellings = watched.select("term", F.array_join(cleaned, " ").alias("query"))
+    queries = materialize(spellings.distinct())
     candidates = (
         similar_terms(vectors, queries)
         .withColumnRenamed("term", "suggestion")
         .join(queries, "query")
         .where("suggestion != term")
     )
-    best = top_per_group(candidates, ["term"], [comparable("similarity").desc()], "suggestion", top_n)
+    order = [comparable("similarity").desc()]
+    best = top_per_group(candidates, ["term"], order, "suggestion", top_n)
     is_variant = F.levenshtein("query", "suggestion") <= _MAX_VARIANT_EDITS
     return best.select("term", "rank", "suggestion", "similarity", is_variant.alias("is_variant"))

@@ -6,11 +6,13 @@ A paper counts once per family, however often it was stored or cross-listed ther
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paperpulse.catalogue import MONTHLY_REPORTS, TOP_TERM_REPORTS, TOP_TERMS, TREND_REPORTS
 from paperpulse.dataset import Dataset
+from paperpulse.functions.periods import period_start
 from paperpulse.operators.families import with_family
-from paperpulse.operators.regression import BAND_POINTS, trend_band
+from paperpulse.operators.regression import BAND_POINTS, fit_lines, trend_band
 from paperpulse.operators.reports import ReportFigures, report
 from paperpulse.sources.stores import Corpus
 from paperpulse.sources.versioned import VersionedTable
@@ -146,6 +148,22 @@ def refresh_report_store(
     return store.read()
 
 
+def published_trend_lines(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Fit a line to every monthly and yearly series of the published ``reports``.
+
+    The papers are read only if nothing has been published yet. Period labels become the first day
+    of their period, undated rows are left out, and slopes are per day.
+    """
+    folder = output_folder(spark, output_dir, "report_store")
+    store = VersionedTable(spark, f"{folder}/reports")
+    if store.version() < 0:
+        refresh_report_store(spark, data_dir, output_dir=folder)
+    series = store.read().withColumn("day", period_start(F.col("period")))
+    return fit_lines(series, ["family", "report", "term"], "day")
+
+
 def _monthly(data: Dataset, name: str) -> DataFrame:
     return report(data.papers, name, data.families)
 

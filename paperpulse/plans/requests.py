@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paperpulse.catalogue import TREND_REPORTS
 from paperpulse.dataset import Dataset
+from paperpulse.functions.arrays import once
 from paperpulse.functions.periods import year_label
 from paperpulse.functions.text import is_bigram
 from paperpulse.operators.families import with_family
@@ -14,6 +15,8 @@ from paperpulse.operators.terms import by_field, term_mentions
 from paperpulse.sources.requests import check_requests
 from paperpulse.sources.workspace import materialize
 
+_BIGRAM_REPORTS = [name for name, report in TREND_REPORTS.items() if report.on_bigrams]
+
 
 def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept each request with its defaults filled in, or reject it with a reason."""
@@ -21,6 +24,28 @@ def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_requests(data.table("report_requests"), data.offered_families)
 
 
+def unmatchable_request_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the requested terms that can match no paper, and so silently draw an empty chart.
+
+    Terms are compared with cleaned text but are not cleaned themselves. ``problem`` is
+    ``wrong_length`` if cleaning leaves another number of tokens than the report takes, and else
+    ``not_cleaned``; ``cleaned`` is then the spelling to ask for.
+    """
+    data = Dataset(spark, data_dir)
+    asked = _requested_terms(data).groupBy("report", "term").agg(F.count("*").alias("requests"))
+    asked, tokens = data.cleaner.apply(asked, "term")
+    needed = F.when(F.col("report").isin(_BIGRAM_REPORTS), 2).otherwise(1)
+    problem = F.when(F.size("tokens") != needed, "wrong_length").when(
+        F.col("cleaned") != F.col("term"), "not_cleaned"
+    )
+    return (
+        asked.withColumn("tokens", once(tokens))
+        .withColumn("cleaned", F.array_join("tokens", " "))
+        .select("report", "term", problem.alias("problem"), "cleaned", "requests")
+        .where("problem IS NOT NULL")
+    )
+
+
 def answer_trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every valid trend request with the papers per year for each of its terms.
 
@@ -29,11 +54,9 @@ def answer_trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     question = ["family", "text_column", "term"]
-    bigram_reports = [name for name, report in TREND_REPORTS.items() if report.on_bigrams]
     asked = materialize(
-        check_requests(data.table("report_requests"), data.offered_families)
-        .withColumn("term", F.explode(F.array_distinct("terms")))
-        .where(is_bigram(F.col("term")) == F.col("report").isin(bigram_reports))
+        _requested_terms(data)
+        .where(is_bigram(F.col("term")) == F.col("report").isin(_BIGRAM_REPORTS))
         .select("request_id", *question)
     )
 
@@ -50,3 +73,9 @@ def answer_trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return asked.join(answers.withColumn("year", year_label("year")), question).select(
         "request_id", "term", "year", "count"
     )
+
+
+def _requested_terms(data: Dataset) -> DataFrame:
+    """Each distinct ``term`` of each valid trend request."""
+    checked = check_requests(data.table("report_requests"), data.offered_families)
+    return checked.withColumn("term", F.explode(F.array_distinct("terms")))

@@ -32,7 +32,9 @@ def upsert_paper_revisions(
         table.replace(current_copies(data.papers).withColumn("action", F.lit("kept")))
     revisions = newest_revisions(as_papers(data.table("feed_entries"), "delivery_id"))
     table.upsert(accepted_revisions(table.read(), revisions))
-    return table.read().select("paper_key", "version", "action", "submission_date", "title", "summary")
+    return table.read().select(
+        "paper_key", "version", "action", "submission_date", "title", "summary"
+    )
 
 
 def paper_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1 @@
-SELECT family, report, month AS period, NULL::VARCHAR AS term, value FROM monthly_reports
-UNION ALL
-SELECT family, 'top_' || kind || 's_' || field, NULL, term, count FROM top_terms
-UNION ALL
-SELECT family, kind || '_trends', year, term, count
-FROM default_trends
-WHERE (kind, field) IN (('word', 'title'), ('bigram', 'summary'))
+SELECT * FROM published_reports

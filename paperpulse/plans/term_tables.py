@@ -8,10 +8,16 @@ from paperpulse.functions.text import words_and_bigrams
 from paperpulse.operators.enrichment import Cleaner
 from paperpulse.operators.families import with_family
 from paperpulse.operators.lookup import listed
-from paperpulse.operators.postings import ROWS_PER_RANGE, id_boundaries, id_range, posting_blocks
+from paperpulse.operators.postings import (
+    ROWS_PER_RANGE,
+    id_boundaries,
+    id_range,
+    posting_blocks,
+    ranged_posting_blocks,
+)
 from paperpulse.operators.revisions import accepted_revisions, newest_revisions, with_version
 from paperpulse.operators.series import dated
-from paperpulse.operators.terms import by_field, paper_terms, term_occurrences
+from paperpulse.operators.terms import by_field, paper_terms, term_totals
 from paperpulse.schema import TERM_YEAR
 from paperpulse.sources.feed_entries import as_papers
 from paperpulse.sources.stores import PartitionedStore
@@ -42,20 +48,10 @@ def build_term_year_table(
     """
     data = Dataset(spark, data_dir)
     families = data.offered_families if family is None else listed([family])
-    key = ["family", "field", "year"]
-    papers = with_family(dated(data.spread("papers")), families)
+    papers = with_family(dated(data.papers), families)
     texts = by_field(papers.select("id", "family", "year", "title", "summary"))
-    once_per_paper = paper_terms(texts, "text", data.cleaner, by=key, terms=words_and_bigrams)
-    every_time = term_occurrences(texts, "text", data.cleaner, words_and_bigrams)
-    counts = (
-        once_per_paper.withColumn("is_paper", F.lit(True))
-        .unionByName(every_time.withColumn("is_paper", F.lit(False)))
-        .groupBy(*key, "term")
-        .agg(
-            F.count_if("is_paper").alias("papers"),
-            F.count_if(~F.col("is_paper")).alias("occurrences"),
-        )
-    )
+    by = ["family", "field", "year"]
+    counts = term_totals(texts, "text", data.cleaner, by, words_and_bigrams)
     store = TermYearStore(spark, f"{output_folder(spark, output_dir, 'term_years')}/term_years")
     store.replace(counts)
     return store.read()
@@ -74,14 +70,16 @@ def build_word_index(
     The index covers titles and abstracts, and shows the papers behind a point of a trend.
     """
     data = Dataset(spark, data_dir)
-    texts = dated(data.papers).select("id", "year", F.concat_ws(" ", "title", "summary").alias("text"))
-    by = ["year"]
+    texts = dated(data.papers).withColumn("text", F.concat_ws(" ", "title", "summary"))
     if boundaries := id_boundaries(data.papers, rows_per_range):
-        texts, by = texts.withColumn("id_range", id_range(boundaries)), ["year", "id_range"]
-    postings = paper_terms(texts, "text", data.cleaner, by=by).withColumnRenamed("term", "word")
-    blocks = posting_blocks(postings, ["word", "year"], block_size)
+        texts = texts.withColumn("id_range", id_range(boundaries))
+        postings = paper_terms(texts, "text", data.cleaner, by=["year", "id_range"])
+        blocks = ranged_posting_blocks(postings, ["term", "year"], block_size)
+    else:
+        postings = paper_terms(texts, "text", data.cleaner, by=["year"])
+        blocks = posting_blocks(postings, ["term", "year"], block_size)
     index = VersionedTable(spark, f"{output_folder(spark, output_dir, 'word_index')}/word_index")
-    index.replace(blocks.select("word", "year", "block", F.size("ids").alias("papers"), "ids"))
+    index.replace(blocks.selectExpr("term AS word", "year", "block", "size(ids) AS papers", "ids"))
     return index.read()
 
 
@@ -145,7 +143,7 @@ class TitleWordCounts:
 
     @staticmethod
     def _titles_of(papers: DataFrame) -> DataFrame:
-        return papers.select("paper_key", "version", F.year("submission_date").alias("year"), "title")
+        return papers.selectExpr("paper_key", "version", "year(submission_date) AS year", "title")
 
     def _count(self, titles: DataFrame) -> DataFrame:
         rows = titles.where("year IS NOT NULL").withColumnRenamed("paper_key", "id")

@@ -37,7 +37,9 @@ def assign_paper_topics(
     folder = output_folder(spark, output_dir, "topics")
     assigned = overwrite_folder(model.assign(vectors.rows), f"{folder}/paper_topics")
     words = [{"topic": topic, "words": found} for topic, found in enumerate(model.leading_words())]
-    overwrite_folder(_table(spark, words, "topic int, words array<string>"), f"{folder}/topic_words")
+    overwrite_folder(
+        _table(spark, words, "topic int, words array<string>"), f"{folder}/topic_words"
+    )
     shares = (
         assigned.groupBy("year", "topic")
         .agg(F.count("*").alias("papers"))
@@ -193,4 +195,6 @@ def _abstracts(data: Dataset) -> DataFrame:
 
 def _table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
     """What a fitted model says about itself, as a table."""
-    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{columns}>>")))
+    return spark.range(1, numPartitions=1).select(
+        F.inline(constant(rows, f"array<struct<{columns}>>"))
+    )

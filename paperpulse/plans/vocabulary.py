@@ -114,7 +114,7 @@ def rising_and_falling_words(
         .agg(F.count("*").alias("in_year"), F.count_if("is_first").alias("papers"))
         .join(weights, _FAMILY_YEAR)
         .groupBy("family", "word")
-        .agg(F.sum(F.col("in_year") * F.col("weight")).alias("slope"), F.sum("papers").alias("papers"))
+        .agg(F.expr("sum(in_year * weight) AS slope"), F.sum("papers").alias("papers"))
         .where(slope != 0)
         .withColumn("direction", F.when(slope > 0, "rising").otherwise("falling"))
     )
@@ -122,7 +122,9 @@ def rising_and_falling_words(
     return top.select("family", "direction", "rank", "word", "slope", "papers")
 
 
-def yearly_top_word_moves(spark: SparkSession, data_dir: str, *, top_n: int = TOP_TERMS) -> DataFrame:
+def yearly_top_word_moves(
+    spark: SparkSession, data_dir: str, *, top_n: int = TOP_TERMS
+) -> DataFrame:
     """Each family's leading title words per year, with their places the year before, however low.
 
     A previous place is found by counting the words ahead, so no vocabulary is sorted as a whole.
@@ -168,7 +170,8 @@ def distinctive_domain_words(
     totals = count_papers(data.papers, ["domain"], "total")
     totals = totals.withColumn("grand_total", paper_total(data.papers))
     p, q = F.try_divide("papers", "total"), F.try_divide("anywhere", "grand_total")
-    scored = join_per_key(counts, totals, "domain").where(p > q).withColumn("score", p * F.ln(p / q))
+    overused = join_per_key(counts, totals, "domain").where(p > q)
+    scored = overused.withColumn("score", p * F.ln(p / q))
     top = top_per_group(scored, ["domain"], [comparable("score").desc()], "word", top_n)
     return top.select("domain", "rank", "word", "papers", "score")
 
@@ -224,8 +227,7 @@ def frequent_phrases(
     data = Dataset(spark, data_dir)
     papers = data.papers.where("id IS NOT NULL")
     threshold = max(min_papers, math.ceil(papers.select("id").distinct().count() / one_paper_in))
-    texts, tokens = data.cleaner.apply(papers.select("id", "summary").distinct(), "summary")
-    return mine_phrases(materialize(texts.select("id", tokens.alias("tokens"))), threshold, min_words)
+    return mine_phrases(papers, "summary", data.cleaner, threshold, min_words)
 
 
 def _family_papers(data: Dataset) -> DataFrame:

@@ -23,6 +23,7 @@ def monthly_volume_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = count_papers(with_family(dated(data.papers), data.families), ["family", "month"])
     months = Window.partitionBy("family").orderBy("month")
     last_twelve = F.sum("papers").over(months.rowsBetween(-11, Window.currentRow))
+    growth = F.try_divide("trailing_year", F.lag("trailing_year", 12).over(months)) - 1
     return (
         fill_months(monthly, "family", "papers")
         .withColumn("trailing_year", F.when(F.row_number().over(months) >= 12, last_twelve))
@@ -31,14 +32,14 @@ def monthly_volume_growth(spark: SparkSession, data_dir: str) -> DataFrame:
             month_label("month").alias("month"),
             "papers",
             "trailing_year",
-            (F.try_divide("trailing_year", F.lag("trailing_year", 12).over(months)) - 1).alias("growth"),
+            growth.alias("growth"),
             F.sum("papers").over(months).alias("running_total"),
         )
     )
 
 
 def robust_volume_trend(spark: SparkSession, data_dir: str, *, min_months: int = 12) -> DataFrame:
-    """Fit each domain's monthly papers with a line that surges and half-fetched months pull little."""
+    """Fit each domain's monthly papers with a line that surges and short months pull little."""
     monthly = count_papers(dated(Dataset(spark, data_dir).papers), ["domain", "month"], "value")
     return robust_lines(monthly, ["domain"], min_months)
 
@@ -51,7 +52,9 @@ def forecast_monthly_volume(spark: SparkSession, data_dir: str, *, year: int = 2
     data = Dataset(spark, data_dir)
     papers = with_family(dated(data.papers), data.families)
     monthly = materialize(count_papers(papers, ["family", "month"], "actual"))
-    year_later = monthly.selectExpr("family", "add_months(month, 12) AS month", "actual AS last_year")
+    year_later = monthly.selectExpr(
+        "family", "add_months(month, 12) AS month", "actual AS last_year"
+    )
     return (
         forecast_year(monthly, "family", "actual", year)
         .join(monthly, ["family", "month"], "left")

@@ -12,6 +12,7 @@ from paperpulse.functions.periods import month_label
 from paperpulse.functions.stats import comparable
 from paperpulse.operators.cooccurrence import cooccurrence
 from paperpulse.operators.families import with_family
+from paperpulse.operators.lookup import lookup
 from paperpulse.operators.ranking import top_per_group
 from paperpulse.operators.series import count_papers, dated, paper_total
 from paperpulse.operators.shifts import level_shifts, series_correlations
@@ -19,6 +20,8 @@ from paperpulse.operators.sizing import join_per_key
 from paperpulse.operators.terms import term_mentions
 from paperpulse.sources.workspace import materialize
 
+_TERM_YEAR = ["term", "year"]
+
 
 def watch_term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each family and watched term whether it was found, and when and how high it peaked.
@@ -51,14 +54,37 @@ def term_share_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike a count, a share does not mistake the growth of a field for a trend.
     """
     data = Dataset(spark, data_dir)
-    totals = count_papers(with_family(dated(data.papers), data.families), ["family", "year"], "total")
+    papers = with_family(dated(data.papers), data.families)
+    totals = count_papers(papers, ["family", "year"], "total")
     shares = _shares(data, _papers_per_family_year(data), totals)
     return shares.select("family", "term", "year", "papers", "total", "share")
 
 
+def lemmatised_term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watched term's papers per year as typed, and with all its inflected forms.
+
+    ``lemma_papers`` lemmatises both the term and the abstracts, so ``decay`` takes in ``decays``
+    and ``Decay`` matches at all. The gap to ``exact_papers`` is what the plain reports miss.
+    """
+    data = Dataset(spark, data_dir)
+    watched, lemmas = data.lemma_cleaner.apply(data.table("watch_terms"), "term")
+    spellings = watched.select("term", F.array_join(lemmas, " ").alias("lemma")).distinct()
+    papers = dated(data.spread("papers"))
+    mentions = term_mentions(papers, "summary", data.lemma_cleaner, lookup(spellings, "lemma"))
+    return (
+        count_papers(mentions.withColumnRenamed("term", "lemma"), ["lemma", "year"], "lemma_papers")
+        .join(spellings, "lemma")
+        .drop("lemma")
+        .join(count_papers(_dated_mentions(data), _TERM_YEAR, "exact_papers"), _TERM_YEAR, "full")
+        .fillna(0)
+        .select("term", "year", "exact_papers", "lemma_papers")
+    )
+
+
 def term_trend_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the yearly shares of the watched terms that occur in a family, pair by pair."""
-    pairs = series_correlations(term_share_trends(spark, data_dir), "family", "term", "year", "share")
+    shares = term_share_trends(spark, data_dir)
+    pairs = series_correlations(shares, "family", "term", "year", "share")
     return pairs.withColumnRenamed("points", "years")
 
 
@@ -118,7 +144,7 @@ def term_cooccurrence(
 
 
 def watchlist_paper_search(spark: SparkSession, data_dir: str, *, top_n: int = 20) -> DataFrame:
-    """Rank the papers that best match each watchlist. Rare terms weigh more; ties go to the newer."""
+    """Rank the papers that best match each watchlist. Rare terms weigh more."""
     data = Dataset(spark, data_dir)
     texts = data.spread("papers").where("id IS NOT NULL").select("id", "summary")
     hits = materialize(term_mentions(texts, "summary", data.cleaner, data.watched_terms).distinct())
@@ -145,7 +171,8 @@ def _dated_mentions(data: Dataset) -> DataFrame:
 
 
 def _papers_per_family_year(data: Dataset) -> DataFrame:
-    return count_papers(with_family(_dated_mentions(data), data.families), ["family", "term", "year"])
+    mentions = with_family(_dated_mentions(data), data.families)
+    return count_papers(mentions, ["family", "term", "year"])
 
 
 def _shares(data: Dataset, counts: DataFrame, totals: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ texts AS (
     UNION SELECT summary FROM papers
     UNION SELECT title FROM feed_entries
     UNION SELECT summary FROM feed_entries
+    UNION SELECT term FROM watch_terms
 ),
 plain_texts AS (
     SELECT text, tokens, [tokens[i] || ' ' || tokens[i + 1] FOR i IN range(1, len(tokens))] AS bigrams
@@ -150,6 +151,15 @@ monthly_reports AS (
     SELECT family, 'avg_authors', month, avg(len(author))
     FROM (SELECT DISTINCT family, id, submission_date, month, author FROM family_rows) GROUP BY ALL
 ),
+published_reports AS (
+    SELECT family, report, month AS period, NULL::VARCHAR AS term, value FROM monthly_reports
+    UNION ALL
+    SELECT family, 'top_' || kind || 's_' || field, NULL, term, count FROM top_terms
+    UNION ALL
+    SELECT family, kind || '_trends', year, term, count
+    FROM default_trends
+    WHERE (kind, field) IN (('word', 'title'), ('bigram', 'summary'))
+),
 monthly_points AS (
     SELECT *, ((month || '-01')::DATE - DATE '1970-01-01')::DOUBLE AS x
     FROM monthly_reports

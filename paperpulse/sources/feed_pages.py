@@ -70,7 +70,7 @@ def entry_id(entry: Column) -> Column:
 
 def page_papers(parsed_pages: DataFrame, *page_columns: str) -> DataFrame:
     """One paper row per entry with an id, filed under the domain and year that were asked for."""
-    entry, no_names = F.col("entry"), F.array().cast("array<string>")
+    entry = F.col("entry")
     year = F.regexp_extract("query_month", r"\A\s*(\d{4})(?!\d)", 1).try_cast("int")
     return (
         parsed_pages.withColumn("entry", F.explode("entries"))
@@ -82,9 +82,9 @@ def page_papers(parsed_pages: DataFrame, *page_columns: str) -> DataFrame:
             F.regexp_replace(_text(entry["title"]), f"[{_XML_SPACE}]+", " ").alias("title"),
             _text(entry["summary"]).alias("summary"),
             utc_date(_instant(_text(entry["published"]))).alias("submission_date"),
-            F.coalesce(F.transform(entry["author"]["name"], _text), no_names).alias("author"),
+            _texts(entry["author"]["name"]).alias("author"),
             _text(entry["ext:primary_category"]["_term"]).alias("primary_category"),
-            F.coalesce(F.transform(entry["category"]["_term"], _text), no_names).alias("categories"),
+            _texts(entry["category"]["_term"]).alias("categories"),
             *page_columns,
         )
     )
@@ -95,6 +95,10 @@ def _text(raw: Column) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
+def _texts(raw: Column) -> Column:
+    return F.coalesce(F.transform(raw, _text), F.array())
+
+
 def _whole_number(raw: Column) -> Column:
     return F.when(_text(raw).rlike(r"\A\d+\z"), _text(raw).try_cast("bigint"))
 

@@ -24,7 +24,9 @@ def check_requests(requests: DataFrame, offered_families: Lookup) -> DataFrame:
         requests.select("request_id", "body")
         .distinct()
         .select("request_id", once(_object_members(F.col("body"))).alias("members"))
-        .withColumns({"family": _string(_member("domain")), "report": _string(_member("plot_type"))})
+        .withColumns(
+            {"family": _string(_member("domain")), "report": _string(_member("plot_type"))}
+        )
         .withColumns(_trend_parameters(report))
     )
     outcome = (

@@ -64,7 +64,8 @@ class VersionedTable:
         if not parts:
             self.replace(rows, version)
             return
-        self._publish(rows.withColumn("_version", F.lit(version).cast("bigint")), version, "changes")
+        changes = rows.withColumn("_version", F.lit(version).cast("bigint"))
+        self._publish(changes, version, "changes")
         if len(parts) >= self.max_change_sets:
             self.replace(self.read(), version)
 

@@ -17,7 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:

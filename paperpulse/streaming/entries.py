@@ -30,7 +30,8 @@ def stream_land_entries(
     set_aside = entries.withColumn("reason", reason).where("reason IS NOT NULL")
 
     # Enough writers for a slice that takes up a whole batch, and no more: each makes a file.
-    batch_bytes = min(Location(spark, stream.data.path("feed_entries")).size(), stream.max_batch_bytes)
+    feed_bytes = Location(spark, stream.data.path("feed_entries")).size()
+    batch_bytes = min(feed_bytes, stream.max_batch_bytes)
     writers_per_slice = max(math.ceil(batch_bytes / BYTES_PER_CORE_AND_BATCH), 1)
     rows = (
         plan.keep(filed_by_category(as_papers(entries)), "domain")
@@ -39,10 +40,10 @@ def stream_land_entries(
         .select(*LANDED_PAPER.names)
         .repartition(*SLICE_KEY, F.pmod(F.hash("id"), writers_per_slice))
     )
-    slices = f"{stream.folder}/slices"
+    slices, rejects = f"{stream.folder}/slices", f"{stream.folder}/set_aside"
     stream.run(
         slices=rows.writeStream.format("parquet").partitionBy(*SLICE_KEY).option("path", slices),
-        set_aside=set_aside.writeStream.format("parquet").option("path", f"{stream.folder}/set_aside"),
+        set_aside=set_aside.writeStream.format("parquet").option("path", rejects),
     )
     return spark.read.schema(LANDED_PAPER).parquet(slices).select(*LANDED_PAPER.names)
 
@@ -50,7 +51,7 @@ def stream_land_entries(
 def stream_enrich_entries(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Add tokens and sentiment to arriving entries, and append each delivery to ``enriched`` once."""
+    """Append each arriving delivery to ``enriched`` once, with its tokens and sentiment."""
     stream = FeedStream(spark, data_dir, output_dir)
     deliveries = stream.entries().dropDuplicates(["delivery_id"])
     enriched = enrich(deliveries, stream.data.cleaner, stream.data.sentiment)
@@ -63,7 +64,7 @@ def stream_enrich_entries(
 def stream_latest_versions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each paper's newest version in ``latest_versions``, in whatever order versions arrive."""
+    """Keep each paper's newest version in ``latest_versions``, in whatever order they arrive."""
     stream = FeedStream(spark, data_dir, output_dir)
     kept = F.struct("version", "delivery_id", "submission_date", "updated", "title", "categories")
     newest = (

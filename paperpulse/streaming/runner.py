@@ -24,6 +24,7 @@ _STATE_STORE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -86,8 +87,9 @@ class FeedStream:
         try:
             with self._state_settings():
                 for name, writer in writers.items():
-                    writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-                    queries.append(writer.trigger(availableNow=True).start())
+                    checkpoint = f"{self.folder}/checkpoints/{name}"
+                    catching_up = writer.trigger(availableNow=True)
+                    queries.append(catching_up.start(checkpointLocation=checkpoint))
             for query in queries:
                 query.awaitTermination()
         finally:
@@ -98,7 +100,9 @@ class FeedStream:
     def _state_settings(self) -> Iterator[None]:
         """Settings that a stream copies when it starts. The session gets its own back."""
         conf = self.spark.conf
-        settings = {name: conf.get(name, default) for name, default in _STATE_STORE_DEFAULTS.items()}
+        settings = {
+            name: conf.get(name, default) for name, default in _STATE_STORE_DEFAULTS.items()
+        }
         if is_single_machine(self.spark):
             # Every partition opens a store of its own; more of them than cores only cost time.
             cores = self.spark.sparkContext.defaultParallelism

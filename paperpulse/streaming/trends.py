@@ -91,8 +91,8 @@ def stream_surge_alerts(
 
     def publish(counts: DataFrame) -> None:
         levels = counts.withColumn("baseline", F.zeroifnull(before) / baseline_weeks)
-        papers = F.col("papers")
-        alerts.replace(levels.where((papers >= min_papers) & (papers >= factor * F.col("baseline"))))
+        threshold = F.greatest(factor * F.col("baseline"), F.lit(min_papers))
+        alerts.replace(levels.where(F.col("papers") >= threshold))
 
     entries = stream.entries().where("updated IS NOT NULL")
     mentions = _watched(stream, entries.withColumn("week_start", week_start(utc_date("updated"))))
@@ -110,7 +110,7 @@ def stream_new_words(
     stream = FeedStream(spark, data_dir, output_dir)
     texts = by_field(stream.data.spread("papers").select("title", "summary"))
     landed = term_occurrences(texts, "text", stream.data.cleaner)
-    known = materialize(landed.select(F.col("term").alias("word")).distinct())
+    known = materialize(landed.select("word").distinct())
     unknown = _title_words(stream, stream.entries()).join(known, "word", "left_anti")
     first = F.min("arrival").alias("first")
     words = _count_entries(unknown, ["word"], first).selectExpr(
@@ -124,18 +124,17 @@ def _watched(stream: FeedStream, entries: DataFrame) -> DataFrame:
 
 
 def _title_words(stream: FeedStream, entries: DataFrame) -> DataFrame:
-    words = term_occurrences(entries, "title", stream.data.cleaner, F.array_distinct)
-    return words.withColumnRenamed("term", "word")
+    return term_occurrences(entries, "title", stream.data.cleaner)
 
 
 def _count_entries(
     deliveries: DataFrame, key: Sequence[str], over_all_deliveries: Column | None = None
 ) -> DataFrame:
     """Distinct entries per key as ``papers``, and an aggregate over every ``arrival``."""
-    firsts = deliveries.select(*key, "entry_id").dropDuplicates().withColumn("is_first", F.lit(True))
+    firsts = deliveries.select(*key, "entry_id").distinct().withColumn("is_first", F.lit(True))
     papers = F.count("is_first").alias("papers")
     if over_all_deliveries is None:
         return firsts.groupBy(*key).agg(papers)
-    arrivals = deliveries.select(*key, F.struct("fetched_at", "delivery_id", "entry_id").alias("arrival"))
-    both = firsts.unionByName(arrivals, allowMissingColumns=True)
+    arrival = F.struct("fetched_at", "delivery_id", "entry_id").alias("arrival")
+    both = firsts.unionByName(deliveries.select(*key, arrival), allowMissingColumns=True)
     return both.groupBy(*key).agg(papers, over_all_deliveries)

@@ -10,7 +10,7 @@ DOMAINS = ["hep-ex", "cs.AI", "cs.SI", "math-ph", "math.PR", "nlin"]
 PHRASES = (
     "dark matter|Higgs boson|machine learning|decay|decays|search|collision|spectra|axes|the|of|"
     "very good|not bad|isn't very good|barely usual|best|naïve|ill-posed|dark-matter|Dark\tmatter|"
-    "dark of the matter|$x^2$|13 TeV|格子|dark energy|x|lattice|graph|model|flow|jet|field"
+    "dark of the matter|$x^2$|13 TeV|格子|dark\u00a0energy|x|lattice|graph|model|flow|jet|field"
 ).split("|")
 NAMES = ["Ada", "ada", " Ada", "Bo", "Cy", "Dé", "", "Ω", "𝔘", None, *(f"N{n}" for n in range(60))]
 
@@ -19,7 +19,7 @@ PAGE_BODIES = [
     feed_xml("<id>p1v1</id>", "<id>\n p1v1\t</id>", "<id> </id>", "<title>No id</title>", total=2),
     feed_xml(
         "<id>x1v1</id><published>2012-07-31T23:30:00-02:00</published>"
-        "<title> Wrapped\n   &amp; spaced </title><summary>\n Keeps  its\nown &lt;gaps&gt; </summary>"
+        "<title> Wrapped\n   &amp; spaced\u00a0</title><summary>\n Keeps  its\nown &lt;gaps&gt; </summary>"
         "<author><name> Ren&#233; </name></author><author/><author><name> </name></author>"
         '<ext:primary_category term=" hep-ex "/><category term="hep-ex"/><category/>',
         "<id>x2v1</id><published>2012-02-31T10:00:00Z</published><title><![CDATA[</feed>]]></title>",
@@ -101,7 +101,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
 
     def text(most: int) -> str | None:
         chosen = dice.choices(PHRASES, k=dice.randint(0, most))
-        return sometimes_null("".join(part + dice.choice([" ", " ", "  ", ".\n"]) for part in chosen))
+        return sometimes_null(
+            "".join(part + dice.choice([" ", " ", "  ", ".\n"]) for part in chosen)
+        )
 
     def some(values: list, most: int) -> list | None:
         return sometimes_null(dice.choices(values, k=dice.randint(0, most)))
@@ -132,7 +134,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         paper(f"team{n}", "2021-01-01", author=[f"N{k}" for k in range(20 * n, 20 * n + 50)])
         for n in range(1, 5)
     ]
-    papers += [paper(" ", title="\x0b", author=["Alone"]), paper("pair", author=["Yan", "Zed", "Yan"])]
+    papers += [
+        paper(" ", title="\x0b", author=["Alone"]), paper("pair", author=["Yan", "Zed", "Yan"])
+    ]
     papers = [row for row in papers if (row["domain"], row["slice_year"]) != ("cs.AI", 2021)]
 
     entries = []
@@ -143,7 +147,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
                 delivery,
                 "crowdedv2" if delivery % 3 == 0 else any_id(),
                 published and f"{published}T{dice.choice(['00:00', '23:59'])}",
-                updated=sometimes_null(instant("2025-03-02") + timedelta(hours=12 * dice.randrange(140))),
+                updated=sometimes_null(
+                    instant("2025-03-02") + timedelta(hours=12 * dice.randrange(140))
+                ),
                 fetched_at=instant("2025-06-01") + timedelta(hours=dice.randrange(40)),
                 authors=names and [{"name": name} for name in names],
                 **content(),
@@ -165,7 +171,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         page(104, feed_xml("<id>new</id>"), domain="a/b=c%", fetch_id=103),
     ]
     requests = [request(number, body) for number, body in enumerate(REQUEST_BODIES)]
-    watched = ["search", "higgs boson", "Decay", " decay", "dark  matter", "the", "absent", "", None]
+    watched = [
+        "search", "higgs boson", "Decay", " decay", "dark  matter", "the", "absent", "", None
+    ]
     return {
         "papers": papers,
         "feed_entries": entries,

@@ -11,7 +11,9 @@ from tests.tables import read_table
 
 
 def tokenizer(data_dir: str) -> Callable[[str | None], list[str]]:
-    stop = {row["word"] for row in read_table(data_dir, "stop_words") if row["list_name"] == "basic"}
+    stop = {
+        row["word"] for row in read_table(data_dir, "stop_words") if row["list_name"] == "basic"
+    }
 
     def tokens(text: str | None) -> list[str]:
         pieces = re.sub(r"[^a-z \t-\r]", "", (text or "").lower()).split()
@@ -42,7 +44,9 @@ def dated_papers(data_dir: str) -> list[dict]:
 def in_families(data_dir: str, rows: list[dict]) -> Iterator[tuple[str, dict]]:
     for family in (row["family"] for row in read_table(data_dir, "families")):
         prefix = re.sub("[-.]", "_", family)
-        yield from ((family, row) for row in rows if re.sub("[-.]", "_", row["domain"]).startswith(prefix))
+        yield from (
+            (family, row) for row in rows if re.sub("[-.]", "_", row["domain"]).startswith(prefix)
+        )
 
 
 def teams(data_dir: str) -> dict[str, set[str]]:
@@ -63,7 +67,9 @@ def components(groups: Iterable[Iterable]) -> dict:
             if part is not parts[-1]:
                 parts[-1].update(part)
                 merged.update(dict.fromkeys(part, parts[-1]))
-    smallest = {id(part): min(part) for part in {id(part): part for part in merged.values()}.values()}
+    smallest = {
+        id(part): min(part) for part in {id(part): part for part in merged.values()}.values()
+    }
     return {member: smallest[id(part)] for member, part in merged.items()}
 
 
@@ -117,7 +123,9 @@ _PLAIN_REPORTS = (
 ).split()
 _TREND_DEFAULTS = {
     "word_trends": ("words", "cleaned_title", ["collision", "decay", "search"]),
-    "bigram_trends": ("bigrams", "cleaned_summary", ["higgs boson", "machine learning", "dark matter"]),
+    "bigram_trends": (
+        "bigrams", "cleaned_summary", ["higgs boson", "machine learning", "dark matter"]
+    ),
 }
 
 

@@ -9,7 +9,9 @@ class Interrupted(Exception):
     """Stands for a crash."""
 
 
-def fail_once(monkeypatch: pytest.MonkeyPatch, owner: type, method: str, after: bool = False) -> None:
+def fail_once(
+    monkeypatch: pytest.MonkeyPatch, owner: type, method: str, after: bool = False
+) -> None:
     """Make the next call of a method fail, before or ``after`` it has done its work."""
     original, calls = getattr(owner, method), count()
 

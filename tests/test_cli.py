@@ -25,7 +25,9 @@ def test_options_follow_the_types_of_the_arguments():
 
 
 def test_a_report_is_run_and_saved(spark, tables, output_dir):
-    data_dir = tables(papers=[paper("a", title="Jet decay"), paper("b", domain="cs.AI", title="Jet")])
+    data_dir = tables(
+        papers=[paper("a", title="Jet decay"), paper("b", domain="cs.AI", title="Jet")]
+    )
     options = "--name word_trends --family hep --terms jet flow".split()
     main(["family_report", data_dir, "--save", output_dir, *options])
     assert tuples(spark.read.parquet(output_dir)) == [("hep", "2012", "jet", 1)]

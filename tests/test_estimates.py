@@ -74,7 +74,9 @@ def test_vocabulary_growth(spark, data_dir):
 
 def assert_frequent(rows, counts, share, error):
     total = counts.total()
-    assert {term for term, count in counts.items() if count >= share * total} <= {r[0] for r in rows}
+    assert {term for term, count in counts.items() if count >= share * total} <= {
+        r[0] for r in rows
+    }
     for term, estimate, reported_total in rows:
         assert reported_total == total
         assert counts[term] >= (share - error) * total
@@ -89,7 +91,9 @@ def test_frequent_bigrams(spark, data_dir):
 
 
 def test_frequent_terms_when_the_sketches_overflow(spark):
-    terms = spark.range(60_000).selectExpr("string(if(id % 2 = 0, -id, int(sqrt(id % 900)))) AS term")
+    terms = spark.range(60_000).selectExpr(
+        "string(if(id % 2 = 0, -id, int(sqrt(id % 900)))) AS term"
+    )
     counts = Counter(term for (term,) in tuples(terms))
     assert_frequent(tuples(frequent_terms(terms, 0.02, 0.005)), counts, 0.02, 0.005)
 
@@ -114,7 +118,9 @@ def test_length_quantiles(spark, data_dir):
         sizes = sorted(size for size, *_ in groups[tuple(key)])
         assert (n, largest) == (len(sizes), sizes[-1])
         for p, estimate in ((0.5, p50), (0.9, p90), (0.99, p99)):
-            assert estimate in sizes[max(math.floor((p - 0.005) * n) - 1, 0) : math.ceil((p + 0.005) * n)]
+            assert estimate in sizes[
+                max(math.floor((p - 0.005) * n) - 1, 0) : math.ceil((p + 0.005) * n)
+            ]
 
 
 def test_term_lookup(spark, data_dir):
@@ -123,7 +129,9 @@ def test_term_lookup(spark, data_dir):
         counts.setdefault(year, Counter()).update(tokens + by_hand.bigrams(tokens))
     watched = {row["term"] for row in read_table(data_dir, "watch_terms")} - {None}
     rows = tuples(estimates.approx_term_lookup(spark, data_dir))
-    assert sorted(row[:2] for row in rows) == sorted((term, year) for term in watched for year in counts)
+    assert sorted(row[:2] for row in rows) == sorted(
+        (term, year) for term in watched for year in counts
+    )
     close = 0
     for term, year, estimate, total in rows:
         assert total == counts[year].total()

@@ -50,13 +50,17 @@ def test_fetch_completeness(spark, data_dir):
         is_complete = announced is not None and received >= announced
         status = "complete" if is_complete else "partial" if roots else "failed"
         bad_pages = len(pages) - len(roots)
-        expected.append((*fetch, len(pages), bad_pages, announced, received, len(ids) - received, status))
+        expected.append(
+            (*fetch, len(pages), bad_pages, announced, received, len(ids) - received, status)
+        )
     assert_same_rows(fetch_completeness_audit(spark, data_dir), expected)
 
 
 def test_repair_adds_what_each_slice_lacks(spark, awkward_dir):
     stored = [(r["domain"], r["slice_year"], r["id"]) for r in read_table(awkward_dir, "papers")]
-    offered = {row[:3] for each in read_table(awkward_dir, "feed_pages") for row in by_hand.page_rows(each)}
+    offered = {
+        row[:3] for each in read_table(awkward_dir, "feed_pages") for row in by_hand.page_rows(each)
+    }
     added = {row for row in offered - set(stored) if row[1] is not None}
     before, gains = Counter(row[:2] for row in stored), Counter(row[:2] for row in added)
     after = Counter(row[:2] for row in added | set(stored) if row[2] is not None)

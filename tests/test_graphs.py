@@ -57,10 +57,14 @@ def test_a_long_chain_is_one_component(spark):
 
 
 @pytest.mark.parametrize("max_small_team", [0, 2])
-def test_coauthors_do_not_depend_on_which_teams_are_large(spark, awkward_dir, monkeypatch, max_small_team):
+def test_coauthors_do_not_depend_on_which_teams_are_large(
+    spark, awkward_dir, monkeypatch, max_small_team
+):
     monkeypatch.setattr(coauthors, "_CIRCLES_PER_BLOCK", 4)
     links = authorships(Dataset(spark, awkward_dir).papers)
-    assert_matches_sql(coauthors.coauthor_summary(links, max_small_team), "closest_coauthors", awkward_dir)
+    assert_matches_sql(
+        coauthors.coauthor_summary(links, max_small_team), "closest_coauthors", awkward_dir
+    )
 
 
 def test_author_influence(spark, data_dir):
@@ -68,7 +72,9 @@ def test_author_influence(spark, data_dir):
     for team in by_hand.teams(data_dir).values():
         papers.update(team)
         weights.update({(a, b): 1 / len(team) for a in team for b in team})
-    expected = {a: (papers[a], pytest.approx(score, rel=0.01)) for a, score in page_rank(weights).items()}
+    expected = {
+        a: (papers[a], pytest.approx(score, rel=0.01)) for a, score in page_rank(weights).items()
+    }
     rows = tuples(author_influence(spark, data_dir))
     assert {row[0]: row[1:] for row in rows} == expected
     assert np.mean([row[2] for row in rows]) == pytest.approx(1)
@@ -106,7 +112,9 @@ def louvain(links):
     label = {word: word for link in links for word in link}
     while True:
         around = neighbourhoods(links, label)
-        home, mass = {node: node for node in around}, {n: near.total() for n, near in around.items()}
+        home, mass = {node: node for node in around}, {
+            n: near.total() for n, near in around.items()
+        }
         before = None
         while before != home:
             before = dict(home)
@@ -132,7 +140,9 @@ def test_keyword_communities_are_connected_and_close_to_louvain(spark, data_dir)
     around = neighbourhoods(links, {word: word for link in links for word in link})
 
     rows = tuples(keyword_communities(spark, data_dir))
-    assert_same_rows([row[::2] for row in rows], [(word, near.total()) for word, near in around.items()])
+    assert_same_rows(
+        [row[::2] for row in rows], [(word, near.total()) for word, near in around.items()]
+    )
     label = {word: community for word, community, _ in rows}
     inner_links = [(a, b) for a, b in links if label[a] == label[b]]
     assert label == by_hand.components([*inner_links, *([word] for word in label)])

@@ -26,7 +26,9 @@ MERGED_PAPERS = """
 
 def past_and_recent(data_dir):
     papers = [row for row in run_sql(MERGED_PAPERS, data_dir).to_pylist() if row["day"]]
-    return [row for row in papers if row["day"] < HELD_OUT], [r for r in papers if r["day"] >= HELD_OUT]
+    return [row for row in papers if row["day"] < HELD_OUT], [
+        r for r in papers if r["day"] >= HELD_OUT
+    ]
 
 
 def test_categories_are_predicted_far_better_than_by_guessing(spark, sample_dir, output_dir):
@@ -61,7 +63,9 @@ def test_prediction_uses_only_the_text(spark, tables):
 
 
 def test_suggestions_find_most_cross_listings(spark, sample_dir, output_dir):
-    past, recent = ([row for row in part if row["category"]] for part in past_and_recent(sample_dir))
+    past, recent = (
+        [row for row in part if row["category"]] for part in past_and_recent(sample_dir)
+    )
 
     def listings(row):
         return set(row["listed"] or []) - {row["category"]}
@@ -92,9 +96,13 @@ def entropy(values):
 
 def test_topics_follow_the_categories_they_never_saw(spark, sample_dir, output_dir):
     tokenize = by_hand.tokenizer(sample_dir)
-    papers = [row for row in run_sql(MERGED_PAPERS, sample_dir).to_pylist() if tokenize(row["summary"])]
+    papers = [
+        row for row in run_sql(MERGED_PAPERS, sample_dir).to_pylist() if tokenize(row["summary"])
+    ]
     rows = tuples(assign_paper_topics(spark, sample_dir, output_dir=output_dir))
-    assert_same_rows([row[:2] for row in rows], [(r["id"], r["day"] and r["day"].year) for r in papers])
+    assert_same_rows(
+        [row[:2] for row in rows], [(r["id"], r["day"] and r["day"].year) for r in papers]
+    )
 
     topic = {paper_id: number for paper_id, _, number in rows}
     sizes = Counter(topic.values())
@@ -120,7 +128,9 @@ def test_planted_topics_are_born_split_merge_and_die(spark, tables):
     periods = {"2010-01-01": ["a", "bc", "d", "e", "f"], "2015-01-01": ["a", "b", "c", "de", "g"]}
 
     def abstract(topic):
-        return " ".join(letter + ending for letter in topic for ending in dice.sample("ijklmpqruv", 9))
+        return " ".join(
+            letter + ending for letter in topic for ending in dice.sample("ijklmpqruv", 9)
+        )
 
     papers = [
         paper(f"{day}{topic}{n}", day, summary=abstract(topic))
@@ -130,7 +140,9 @@ def test_planted_topics_are_born_split_merge_and_die(spark, tables):
     ]
     rows = topic_evolution(spark, tables(papers=papers), topics=5).collect()
     found = {
-        (row.period, "".join(sorted({word[0] for word in row.words}))): (row.papers, row.origin, row.fate)
+        (row.period, "".join(sorted({word[0] for word in row.words}))): (
+            row.papers, row.origin, row.fate
+        )
         for row in rows
     }
     assert found == {
@@ -148,7 +160,9 @@ def test_planted_topics_are_born_split_merge_and_die(spark, tables):
 
 
 def spread(shapes, clusters):
-    return sum(((shapes[clusters == c] - shapes[clusters == c].mean(0)) ** 2).sum() for c in set(clusters))
+    return sum(
+        ((shapes[clusters == c] - shapes[clusters == c].mean(0)) ** 2).sum() for c in set(clusters)
+    )
 
 
 def k_means(shapes, seed):
@@ -163,7 +177,9 @@ def test_trend_shapes_are_clustered_tightly(spark, sample_dir, output_dir):
     tokenize, papers = by_hand.tokenizer(sample_dir), by_hand.dated_papers(sample_dir)
     totals = by_hand.sets_by_key((row["year"], row["id"]) for row in papers)
     years = sorted(totals)
-    uses = by_hand.sets_by_key((w, (r["year"], r["id"])) for r in papers for w in tokenize(r["summary"]))
+    uses = by_hand.sets_by_key(
+        (w, (r["year"], r["id"])) for r in papers for w in tokenize(r["summary"])
+    )
     expected, shapes = [], []
     for word, used in sorted(uses.items()):
         if (count := len({paper_id for _, paper_id in used})) >= 20:
@@ -175,10 +191,16 @@ def test_trend_shapes_are_clustered_tightly(spark, sample_dir, output_dir):
     rows = sorted(tuples(cluster_trend_shapes(spark, sample_dir, output_dir=output_dir)))
     assert [row[:3] for row in rows] == expected
     shapes, clusters = np.array(shapes), np.array([row[3] for row in rows])
-    assert spread(shapes, clusters) <= 1.1 * min(spread(shapes, k_means(shapes, s)) for s in range(10))
+    assert spread(shapes, clusters) <= 1.1 * min(
+        spread(shapes, k_means(shapes, s)) for s in range(10)
+    )
     assert_same_rows(
         spark.read.parquet(f"{output_dir}/cluster_shapes"),
-        [(c, y, float(mean)) for c in range(6) for y, mean in zip(years, shapes[clusters == c].mean(0))],
+        [
+            (c, y, float(mean))
+            for c in range(6)
+            for y, mean in zip(years, shapes[clusters == c].mean(0))
+        ],
     )
 
 
@@ -197,7 +219,9 @@ def test_terms_used_amid_the_same_words_are_suggested(spark, tables):
     ]
     data_dir = tables(
         papers=[paper(f"p{n}", summary=text) for n, text in enumerate([*abstracts, None, ""])],
-        watch_terms=[(term, "list") for term in ("decay", "Decay", "dark matter", "absent", "", None)],
+        watch_terms=[
+            (term, "list") for term in ("decay", "Decay", "dark matter", "absent", "", None)
+        ],
     )
     rows = suggest_related_terms(spark, data_dir, top_n=2).collect()
     assert {row.term for row in rows} == {"decay", "Decay", "dark matter"}

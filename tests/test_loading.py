@@ -39,7 +39,13 @@ def test_landing_spares_stored_slices_and_adds_only_once(spark, tables, output_d
 
 
 def test_a_month_takes_only_its_newest_entries(spark, tables):
-    days = {"a": "2021-05-01", "c": "2021-05-02", "b": "2021-05-02", "d": "2021-05-31", "e": "2021-06-01"}
+    days = {
+        "a": "2021-05-01",
+        "c": "2021-05-02",
+        "b": "2021-05-02",
+        "d": "2021-05-31",
+        "e": "2021-06-01",
+    }
     entries = [entry(number, name, day) for number, (name, day) in enumerate(days.items())]
     added = land_missing_slices(spark, tables(feed_entries=entries), monthly_limit=2)
     assert_same_rows(added.select("id"), [("b",), ("d",), ("e",)])
@@ -62,7 +68,9 @@ def test_half_written_slice_does_not_count_as_landed(spark, tables, output_dir,
 
 
 def test_domain_load_lands_and_processes_on_request(spark, tables, output_dir):
-    data_dir = tables(papers=[paper("a", domain="cs.AI"), paper("b", "2013-01-01", "cs.AI"), paper("c")])
+    data_dir = tables(
+        papers=[paper("a", domain="cs.AI"), paper("b", "2013-01-01", "cs.AI"), paper("c")]
+    )
     database = new_database(spark, output_dir)
     table = f"{database}.papers_cs_AI"
 
@@ -80,7 +88,9 @@ def test_domain_load_lands_and_processes_on_request(spark, tables, output_dir):
 
 def test_domain_load_rejects_an_unknown_column_before_any_work(spark, awkward_dir, output_dir):
     with pytest.raises(ValueError, match="abstract"):
-        loads.load_domain_table(spark, awkward_dir, text_columns=["abstract"], output_dir=output_dir)
+        loads.load_domain_table(
+            spark, awkward_dir, text_columns=["abstract"], output_dir=output_dir
+        )
     assert not Path(output_dir).exists()
 
 
@@ -104,7 +114,9 @@ def test_run_retries_each_stage(spark, awkward_dir, monkeypatch):
     assert_matches_sql(summary, "fetch_land_and_load", awkward_dir)
 
 
-def test_stopped_run_goes_no_further_and_can_be_restarted(spark, awkward_dir, output_dir, monkeypatch):
+def test_stopped_run_goes_no_further_and_can_be_restarted(
+    spark, awkward_dir, output_dir, monkeypatch
+):
     fail_once(monkeypatch, PlannedRun, "land", after=True)
     with pytest.raises(Interrupted):
         fetch_land_and_load(spark, awkward_dir, output_dir=output_dir, retries=0)
@@ -142,7 +154,9 @@ def test_files_with_another_schema(spark, tables, output_dir, caplog):
 
 def test_every_row_is_either_accepted_or_quarantined(spark, awkward_dir, output_dir):
     validate_landed_papers(spark, awkward_dir, output_dir=output_dir)
-    papers, checked = Dataset(spark, awkward_dir).papers, spark.read.parquet(f"{output_dir}/checked")
+    papers, checked = Dataset(spark, awkward_dir).papers, spark.read.parquet(
+        f"{output_dir}/checked"
+    )
     assert_same_rows(checked.select(*papers.columns), tuples(papers))
     verdicts = checked.selectExpr("verdict", "size(reasons) > 0").distinct()
     assert_same_rows(verdicts, [("accepted", False), ("quarantined", True)])
@@ -158,10 +172,14 @@ def test_bulk_load_replaces_or_appends_the_matching_files(spark, tables, output_
 
 def test_csv_gives_back_exactly_what_was_written(spark, tables, output_dir):
     # Texts made up to trip a CSV reader.
-    texts = [None, "", " ", " padded\t", 'a,"b"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n"]
-    texts += ["null", "#note", "格子 😀", "﻿", "a\x00b", "id", "long " * 30_000]
+    texts = [
+        None, "", " ", " padded\t", 'a,"b"', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n"
+    ]
+    texts += ["null", "#note", "格子\u2028😀", "\ufeff", "a\x00b", "id", "long " * 30_000]
     papers = [paper(text, title=text, summary=text, author=[text, None, text]) for text in texts]
-    papers += [paper("empty", author=[], categories=None), paper("x") | dict.fromkeys(PAPER_COLUMNS)]
+    papers += [
+        paper("empty", author=[], categories=None), paper("x") | dict.fromkeys(PAPER_COLUMNS)
+    ]
     restored = loads.csv_sample_round_trip(spark, tables(papers=papers), output_dir=output_dir)
     assert_same_rows(restored, [tuple(row[name] for name in PAPER_COLUMNS) for row in papers])
     types = inferred_types(spark, f"{output_dir}/sample")
@@ -170,5 +188,7 @@ def test_csv_gives_back_exactly_what_was_written(spark, tables, output_dir):
 
 def test_csv_sample_is_a_part_of_the_papers(spark, sample_dir):
     sample = Counter(map(repr, tuples(loads.csv_sample_round_trip(spark, sample_dir))))
-    papers = (tuple(row[name] for name in PAPER_COLUMNS) for row in read_table(sample_dir, "papers"))
+    papers = (
+        tuple(row[name] for name in PAPER_COLUMNS) for row in read_table(sample_dir, "papers")
+    )
     assert sample.total() == 1000 and sample <= Counter(map(repr, papers))

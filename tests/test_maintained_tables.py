@@ -41,7 +41,9 @@ def test_stopped_merge_leaves_the_old_table(spark, awkward_dir, tables, output_d
         assert_matches_sql(merged, "upsert_paper_revisions", awkward_dir)
 
 
-def test_word_counts_survive_a_stop_between_their_two_writes(spark, tables, output_dir, monkeypatch):
+def test_word_counts_survive_a_stop_between_their_two_writes(
+    spark, tables, output_dir, monkeypatch
+):
     data_dir = tables(
         papers=[paper("av1", title="Old jet"), paper("bv1", title="Jet")],
         feed_entries=[entry(1, "av2", "2012-07-04", title="New jet")],
@@ -59,7 +61,9 @@ def test_word_counts_survive_a_stop_between_their_two_writes(spark, tables, outp
 
 def test_rebuilding_one_family_spares_the_others(spark, tables, output_dir):
     def corpus(title):
-        return tables(papers=[paper(d, domain=d, title=title, summary=None) for d in ("hep-ex", "cs")])
+        return tables(
+            papers=[paper(d, domain=d, title=title, summary=None) for d in ("hep-ex", "cs")]
+        )
 
     build_term_year_table(spark, corpus("old"), output_dir=output_dir)
     rebuilt = build_term_year_table(spark, corpus("new"), family="cs", output_dir=output_dir)

@@ -24,7 +24,9 @@ def phrases_by_hand(data_dir):
         found = {phrase: len(having) for phrase, having in ids.items() if len(having) >= needed}
         if not found:
             extended = {part for phrase in frequent for part in (phrase[1:], phrase[:-1])}
-            return [(" ".join(p), len(p), count, p not in extended) for p, count in frequent.items()]
+            return [
+                (" ".join(p), len(p), count, p not in extended) for p, count in frequent.items()
+            ]
         frequent, length = frequent | found, length + 1
 
 

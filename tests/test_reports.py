@@ -28,7 +28,9 @@ PAPERS = [
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory):
     plan = [(domain, 2000, 2025) for domain in ("cs.AI", "cs.SI", "hep-ex")]
-    return Dataset(spark, write_tables(tmp_path_factory.mktemp("few"), papers=PAPERS, load_plan=plan))
+    return Dataset(
+        spark, write_tables(tmp_path_factory.mktemp("few"), papers=PAPERS, load_plan=plan)
+    )
 
 
 def cs_report(data, name, **options):
@@ -37,7 +39,11 @@ def cs_report(data, name, **options):
 
 @pytest.mark.parametrize(
     ("name", "values"),
-    [("papers_per_month", [2, 1, 1]), ("avg_title_length", [4, 1, 4]), ("avg_authors", [1.5, 0, 3])],
+    [
+        ("papers_per_month", [2, 1, 1]),
+        ("avg_title_length", [4, 1, 4]),
+        ("avg_authors", [1.5, 0, 3]),
+    ],
 )
 def test_monthly_reports_count_a_paper_once_and_come_in_order(data, name, values):
     found = tuples(cs_report(data, name).select("month", "value"))
@@ -58,7 +64,9 @@ def test_bigrams_bridge_dropped_words_and_ties_go_to_the_smaller(data):
 
 
 def test_trends_match_terms_exactly(data):
-    found = cs_report(data, "word_trends", terms=["dark", "Dark", "decay", "dark matter", "x' OR 1"])
+    found = cs_report(
+        data, "word_trends", terms=["dark", "Dark", "decay", "dark matter", "x' OR 1"]
+    )
     assert tuples(found) == [("2012", "dark", 2), ("2013", "dark", 1)]
 
 
@@ -82,7 +90,9 @@ def test_stored_corpus_gives_the_reports_of_the_raw_papers_doubled(spark, data,
     load_planned_domains(spark, data.folder, output_dir=output_dir)
     doubled = data.papers.unionByName(data.papers)
     for name in REPORT_NAMES:
-        stored = family_report(spark, data.folder, name=name, family="cs", corpus_dir=f"{output_dir}/corpus")
+        stored = family_report(
+            spark, data.folder, name=name, family="cs", corpus_dir=f"{output_dir}/corpus"
+        )
         assert_same_rows(stored, tuples(report(doubled, name, "cs", cleaner=data.cleaner)))
 
 

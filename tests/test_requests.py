@@ -1,8 +1,14 @@
 """Jobs over JSON requests, against Python's own JSON parser."""
 
+from collections import Counter
+
 import pytest
 
-from paperpulse.plans.requests import answer_trend_requests, validate_report_requests
+from paperpulse.plans.requests import (
+    answer_trend_requests,
+    unmatchable_request_terms,
+    validate_report_requests,
+)
 from tests import by_hand
 from tests.comparing import assert_same_rows
 from tests.tables import read_table
@@ -23,13 +29,31 @@ def test_each_request_is_accepted_or_given_a_reason(spark, data_dir):
     assert_same_rows(validate_report_requests(spark, data_dir), checked_by_hand(data_dir))
 
 
+def test_terms_that_cleaning_would_change_are_found(spark, data_dir):
+    tokenize = by_hand.tokenizer(data_dir)
+    asked = Counter(
+        (row[3], term) for row in checked_by_hand(data_dir) for term in set(row[5] or [])
+    )
+    expected = []
+    for (report, term), requests in asked.items():
+        cleaned = " ".join(tokenize(term))
+        if len(tokenize(term)) != (2 if report == "bigram_trends" else 1):
+            expected.append((report, term, "wrong_length", cleaned, requests))
+        elif cleaned != term:
+            expected.append((report, term, "not_cleaned", cleaned, requests))
+    assert expected
+    assert_same_rows(unmatchable_request_terms(spark, data_dir), expected)
+
+
 def test_trend_requests_are_answered(spark, data_dir):
     tokenize, years = by_hand.tokenizer(data_dir), {}
     for family, row in by_hand.in_families(data_dir, read_table(data_dir, "papers")):
         year = row["submission_date"] and str(row["submission_date"].year)
         for column in ("title", "summary"):
             tokens = tokenize(row[column])
-            for report, terms in (("word_trends", tokens), ("bigram_trends", by_hand.bigrams(tokens))):
+            for report, terms in (
+                ("word_trends", tokens), ("bigram_trends", by_hand.bigrams(tokens))
+            ):
                 for term in terms:
                     found = years.setdefault((family, report, f"cleaned_{column}", term), {})
                     found.setdefault(year, set()).add(row["id"])

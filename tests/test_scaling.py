@@ -73,7 +73,9 @@ def test_selections_never_open_other_slices(spark, tables, output_dir):
 
 
 def lopsided(spark):
-    return spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS value")
+    return spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS value"
+    )
 
 
 def test_hot_key_of_a_join_is_split(spark, configure):
@@ -106,6 +108,9 @@ def test_only_small_tables_travel_with_the_plan(spark):
     table = spark.range(10).selectExpr("string(id) AS word")
     assert isinstance(lookup(table, "word", max_rows=10), InlineLookup)
     assert isinstance(lookup(table, "word", max_rows=9), JoinedLookup)
+    assert isinstance(
+        lookup(table.withColumn("word", F.repeat("word", 5_000)), "word"), JoinedLookup
+    )
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

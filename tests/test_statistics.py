@@ -55,7 +55,9 @@ def test_critical_values_agree_with_commons_math(spark, confidence):
 
 
 def test_period_labels_become_dates(spark):
-    expected = {"2012": date(2012, 1, 1), "2012-07": date(2012, 7, 1), "2012-13": None, "soon": None}
+    expected = {
+        "2012": date(2012, 1, 1), "2012-07": date(2012, 7, 1), "2012-13": None, "soon": None
+    }
     labels = frame(spark, "label string", [(label,) for label in expected])
     assert dict(tuples(labels.select("label", period_start(F.col("label"))))) == expected
 
@@ -108,5 +110,7 @@ def test_forecast_beats_repeating_last_year(spark, sample_dir):
 def test_forecast_does_not_see_the_year_it_forecasts(spark, awkward_dir, tables):
     more = [paper(f"late{n}", "2024-03-01", domain) for n in range(50) for domain in ("cs.AI", "q")]
     busier = tables(papers=read_table(awkward_dir, "papers") + more)
-    before, after = (forecast_monthly_volume(spark, d).drop("actual") for d in (awkward_dir, busier))
+    before, after = (
+        forecast_monthly_volume(spark, d).drop("actual") for d in (awkward_dir, busier)
+    )
     assert_same_rows(after, tuples(before))

@@ -22,7 +22,9 @@ class Feed:
     """The awkward tables, with a folder of entries that the test fills file by file."""
 
     def __init__(self, source: str, folder: Path):
-        self.data_dir = str(shutil.copytree(source, folder, ignore=lambda *_: ["feed_entries.parquet"]))
+        self.data_dir = str(
+            shutil.copytree(source, folder, ignore=lambda *_: ["feed_entries.parquet"])
+        )
         self._arrivals = folder / "feed_entries.parquet"
         self._arrivals.mkdir()
         entries = read_table(source, "feed_entries")

@@ -30,9 +30,9 @@ def test_plain_tokens(spark, data):
         "We don't see Schrödinger's cat": ["dont", "see", "schrdingers", "cat"],
         r"$B^0 \to K^+\pi^-$ decays": ["to", "kpi", "decays"],
         "dark  matter\nand dark energy": ["dark", "matter", "dark", "energy"],
-        "dark matter": ["darkmatter"],
+        "dark\u00a0matter": ["darkmatter"],
         "dark\x0bmatter": ["dark", "matter"],
-        "5 Kelvin": ["kelvin"],
+        "5 \u212aelvin": ["kelvin"],
         "of the": [],
         "": [],
         None: [],
@@ -72,7 +72,7 @@ def test_sentiment(spark, data):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text("abtheAİß 格\t\n\x0b\x1c  -'.1😀", max_size=40), min_size=25))
+@given(st.lists(st.text("abtheAİß 格\t\n\x0b\x1c\u00a0\u2003-'.1😀", max_size=40), min_size=25))
 def test_any_text_is_split_as_by_hand(spark, data, awkward_dir, texts):
     rows, tokens = data.cleaner.apply(frame(spark, "text string", [(t,) for t in texts]), "text")
     derived = [tokens, bigrams(tokens), ngrams(tokens, 2), word_count(F.col("text"))]
@@ -88,7 +88,9 @@ def test_english_cleaner_agrees_with_spark_ml(spark, sample_dir):
     letters = papers.withColumn("letters", F.regexp_replace(F.lower("summary"), r"[^a-z\s]", ""))
     pieces = RegexTokenizer(inputCol="letters", outputCol="pieces", minTokenLength=2)
     remover = StopWordsRemover(inputCol="pieces", outputCol="expected", locale="en_US")
-    rows, tokens = PlainCleaner.english().apply(remover.transform(pieces.transform(letters)), "summary")
+    rows, tokens = PlainCleaner.english().apply(
+        remover.transform(pieces.transform(letters)), "summary"
+    )
     assert rows.where(tokens != F.col("expected")).isEmpty()
 
 
