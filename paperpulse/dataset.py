@@ -40,9 +40,9 @@ class Dataset:
         One that is too small to be read by all cores is dealt out to them. A larger one is left
         as it is, so this never adds a shuffle of any weight.
         """
-        cores = self.spark.sparkContext.defaultParallelism
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
         is_small = Location(self.spark, self.path(name)).size() < cores * _SMALLEST_SPLIT_BYTES
-        return self.table(name).repartition(cores) if is_small else self.table(name)
+        return rows.repartition(cores) if is_small else rows
 
     @cached_property
     def papers(self) -> DataFrame:

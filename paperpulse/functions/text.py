@@ -1,6 +1,9 @@
 """From raw text to words, and from words to the terms that are counted."""
 
 import string
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,14 +23,23 @@ def _lower(text: Column) -> Column:
     return F.lower(F.coalesce(text, F.lit("")))
 
 
-def ascii_words(text: Column) -> Column:
+def ascii_words(text: Column, required: Sequence[str] = ()) -> Column:
     """Lower-case ``text``, delete all but a-z and white space, and split at white space.
 
     Punctuation is deleted rather than spaced, so ``Higgs-boson`` is one word. Pieces can be
-    empty; the cleaner drops those together with one-letter words.
+    empty; the cleaner drops those together with one-letter words. If some words are ``required``,
+    a text that cannot have any of them is not worth splitting and gives no words.
     """
-    letters = _keep_only(_lower(text), string.ascii_lowercase + _WHITE_SPACE, between="")
-    return F.split(_keep_only(letters, string.ascii_lowercase + " ", between=" "), " ")
+
+    def pieces(letters: Column) -> Column:
+        return F.split(_keep_only(letters, string.ascii_lowercase + " ", between=" "), " ")
+
+    def pieces_if_promising(letters: Column) -> Column:
+        is_promising = reduce(or_, (letters.contains(word) for word in required))
+        return F.when(is_promising, pieces(letters)).otherwise(F.array())
+
+    kept = _keep_only(_lower(text), string.ascii_lowercase + _WHITE_SPACE, between="")
+    return let(kept, pieces_if_promising) if required else pieces(kept)
 
 
 def unicode_words(text: Column) -> Column:

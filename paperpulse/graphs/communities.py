@@ -80,7 +80,7 @@ def _best_moves(edges: DataFrame, members: DataFrame, total: int, may_move: Colu
     # A node on its own only joins something heavier, so that two of them cannot swap.
     is_allowed = F.expr("mass > strength OR struct(target_mass, target) > struct(mass, community)")
     return (
-        edges.join(targets, "neighbour")
+        join_per_key(edges, targets, "neighbour")
         .groupBy("node", "target", "target_mass")
         .agg(F.sum("weight").alias("pull"))
         .join(members, "node")
@@ -113,7 +113,6 @@ def _merge(between: DataFrame, members: DataFrame, total: int) -> DataFrame:
         between.groupBy("node")
         .agg(F.sum("weight").alias("strength"))
         .selectExpr("*", "node AS community", "strength AS mass", "0L AS dice")
-        .hint("rebalance")
     )
     outer = between.withColumn("weight", F.expr("if(node = neighbour, 0, weight)"))
     moves = _best_moves(outer, communities, total, F.lit(True))

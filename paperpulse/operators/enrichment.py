@@ -7,7 +7,7 @@ needs no shuffle and no Python worker.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
@@ -24,13 +24,15 @@ WordFunction = Callable[[Column], Column]
 NEGATIONS = ("no", "not", "never")
 NEGATION_FACTOR = -0.5
 
+# Searching a text for more words than this costs as much as splitting it.
+_MAX_REQUIRED_WORDS = 8
+
 
 class WordRule(ABC):
     """Splits a text into words and derives a value from them."""
 
-    @staticmethod
     @abstractmethod
-    def split(text: Column) -> Column:
+    def split(self, text: Column) -> Column:
         """The words of ``text``; none if it is null."""
 
     @abstractmethod
@@ -48,20 +50,29 @@ class WordRule(ABC):
 class Cleaner(WordRule):
     """A rule that gives a text's tokens, in order and with repeats."""
 
+    def looking_for(self, tokens: Sequence[str]) -> "Cleaner":
+        """A cleaner that may skip the texts which have none of these tokens."""
+        return self
+
 
 @dataclass(frozen=True)
 class PlainCleaner(Cleaner):
     """ASCII words of two or more letters that are no stop words."""
 
     stop_words: Lookup
-
-    split = staticmethod(ascii_words)
+    required: Sequence[str] = ()
 
     @classmethod
     def english(cls) -> "PlainCleaner":
         """A cleaner with the English stop words that come with Spark."""
         return cls(listed(StopWordsRemover.loadDefaultStopWords("english")))
 
+    def looking_for(self, tokens: Sequence[str]) -> "PlainCleaner":
+        return replace(self, required=tokens) if len(tokens) <= _MAX_REQUIRED_WORDS else self
+
+    def split(self, text: Column) -> Column:
+        return ascii_words(text, self.required)
+
     def bind(self, rows: DataFrame, words: Column) -> tuple[DataFrame, WordFunction]:
         rows, stop_words = self.stop_words.bind(rows, words)
 
@@ -94,8 +105,7 @@ class LemmaCleaner(Cleaner):
 class StoredTokens(Cleaner):
     """For columns of an enriched corpus, which hold tokens already."""
 
-    @staticmethod
-    def split(text: Column) -> Column:
+    def split(self, text: Column) -> Column:
         return F.coalesce(text, F.array())
 
     def bind(self, rows: DataFrame, words: Column) -> tuple[DataFrame, WordFunction]:

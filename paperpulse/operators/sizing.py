@@ -26,9 +26,12 @@ def join_per_key(
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from
     a shuffle. An aggregate is already partitioned by its key and would get none, leaving the hot
-    key in one task, so it is rebalanced first.
+    key in one task. Its key is therefore copied, which hides that partitioning from the planner.
     """
-    return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    others = [column for column in per_key.columns if column not in keys]
+    copied = per_key.select(F.inline(F.array(F.struct(*keys))), *others)
+    return rows.join(copied, keys, how)
 
 
 def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame | None, DataFrame | None]:

@@ -84,6 +84,8 @@ def frequent_terms(occurrences: DataFrame, min_share: float, max_error: float) -
     return (
         occurrences.groupBy((F.spark_partition_id() % mergers).alias("merger"))
         .agg(accumulate.alias("sketch"), F.count("*").alias("total"))
+        # An ungrouped merge would also run on no sketches at all, and fail.
+        .groupBy(F.lit("all"))
         .agg(combine.alias("sketch"), F.sum("total").alias("total"))
         .select(F.inline(leaders).alias("term", "occurrences"), "total")
         .where(F.col("occurrences") >= (min_share - max_error / 2) * F.col("total"))

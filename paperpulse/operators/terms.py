@@ -52,6 +52,7 @@ def term_occurrences(
 def term_mentions(rows: DataFrame, column: str, cleaner: Cleaner, wanted: Lookup) -> DataFrame:
     """Replace the text ``column`` by a row for each exact occurrence of a ``wanted`` ``term``."""
     if isinstance(wanted, InlineLookup):
+        cleaner = cleaner.looking_for(_first_words(wanted).keys)
         return _each_term(rows, column, cleaner, lambda tokens: terms_among(tokens, wanted))
     return wanted.keep(_each_term(rows, column, cleaner, words_and_bigrams), "term")
 
@@ -63,9 +64,13 @@ def _each_term(rows: DataFrame, column: str, cleaner: Cleaner, terms: TermFuncti
     return listed_terms.withColumn("term", F.explode_outer("term")).where("term IS NOT NULL")
 
 
+def _first_words(terms: InlineLookup) -> InlineLookup:
+    return listed(term.split(" ")[0] for term in terms.keys)
+
+
 def terms_among(tokens: Column, wanted: InlineLookup) -> Column:
     """The wanted terms among ``tokens``. A bigram is only built after a promising first word."""
-    first_words = listed(term.split(" ")[0] for term in wanted.keys)
+    first_words = _first_words(wanted)
 
     def candidates(bound: Column) -> Column:
         return F.transform(

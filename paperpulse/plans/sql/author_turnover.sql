@@ -3,12 +3,18 @@ here AS (SELECT DISTINCT family, year, unnest(author) AS name FROM dated_family_
 histories AS (
     SELECT
         family, year,
-        NOT EXISTS (FROM here e WHERE e.family = h.family AND e.name = h.name AND e.year < h.year) AS is_new,
-        EXISTS (FROM here e WHERE e.family = h.family AND e.name = h.name AND e.year = h.year - 1) AS carries_on,
+        NOT EXISTS (
+            FROM here e WHERE e.family = h.family AND e.name = h.name AND e.year < h.year
+        ) AS is_new,
+        EXISTS (
+            FROM here e WHERE e.family = h.family AND e.name = h.name AND e.year = h.year - 1
+        ) AS carries_on,
         EXISTS (
             FROM anywhere e
             WHERE e.name = h.name AND e.year < h.year
-                AND NOT starts_with(translate(e.domain, '-.', '__'), translate(h.family, '-.', '__'))
+                AND NOT starts_with(
+                    translate(e.domain, '-.', '__'), translate(h.family, '-.', '__')
+                )
         ) AS was_outside
     FROM here h
     WHERE name IS NOT NULL

@@ -1,4 +1,5 @@
-SELECT year, primary_category, other_category, papers, primary_papers, papers / primary_papers AS share
+SELECT
+    year, primary_category, other_category, papers, primary_papers, papers / primary_papers AS share
 FROM (
     SELECT year, primary_category, other_category, count(DISTINCT id) AS papers
     FROM dated_rows, unnest(categories) listed(other_category)

@@ -1,4 +1,6 @@
-WITH words AS (SELECT * FROM occurrences WHERE field = 'summary' AND kind = 'word' AND id IS NOT NULL),
+WITH words AS (
+    SELECT * FROM occurrences WHERE field = 'summary' AND kind = 'word' AND id IS NOT NULL
+),
 shares AS (
     SELECT
         domain, term AS word, n AS papers, n / total AS p,
@@ -9,7 +11,8 @@ shares AS (
     (SELECT count(DISTINCT id) AS grand_total FROM papers)
 )
 SELECT
-    domain, (row_number() OVER (PARTITION BY domain ORDER BY round(score, 9) DESC, word))::INT AS rank,
+    domain,
+    (row_number() OVER (PARTITION BY domain ORDER BY round(score, 9) DESC, word))::INT AS rank,
     word, papers, score
 FROM shares
 WHERE papers >= 2 AND p > q

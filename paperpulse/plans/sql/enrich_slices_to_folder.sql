@@ -1,4 +1,8 @@
-WITH enriched AS (SELECT l.*, score FROM lemmatised_texts l JOIN scored_texts s ON l.text IS NOT DISTINCT FROM s.text)
+WITH enriched AS (
+    SELECT l.*, score
+    FROM lemmatised_texts l
+    JOIN scored_texts s ON l.text IS NOT DISTINCT FROM s.text
+)
 SELECT
     year(submission_date)::INT AS year, domain, id, submission_date,
     t.tokens AS cleaned_title, s.tokens AS cleaned_summary,

@@ -1,4 +1,6 @@
-WITH loaded AS (SELECT * FROM planned_entries JOIN lemmatised_texts ON text IS NOT DISTINCT FROM title),
+WITH loaded AS (
+    SELECT * FROM planned_entries JOIN lemmatised_texts ON text IS NOT DISTINCT FROM title
+),
 terms AS (
     SELECT domain, entry_id, submission_date, 'word' AS kind, unnest(tokens) AS term FROM loaded
     UNION ALL

@@ -7,7 +7,8 @@ WITH calendar AS (
 totals AS (
     SELECT
         family, month, count(DISTINCT id) AS papers,
-        CASE WHEN row_number() OVER months >= 12 THEN sum(count(DISTINCT id)) OVER (months ROWS 11 PRECEDING) END::BIGINT
+        CASE WHEN row_number() OVER months >= 12
+            THEN sum(count(DISTINCT id)) OVER (months ROWS 11 PRECEDING) END::BIGINT
             AS trailing_year
     FROM calendar LEFT JOIN dated_family_rows USING (family, month)
     GROUP BY family, month

@@ -9,5 +9,9 @@ WITH members AS (
 SELECT
     level, name, year, sum(copies)::BIGINT AS row_count, count(*) AS papers,
     count(*) FILTER (domains > 1) AS cross_listed
-FROM (SELECT level, name, year, id, count(*) AS copies, count(DISTINCT domain) AS domains FROM members GROUP BY ALL)
+FROM (
+    SELECT level, name, year, id, count(*) AS copies, count(DISTINCT domain) AS domains
+    FROM members
+    GROUP BY ALL
+)
 GROUP BY ALL

@@ -12,7 +12,9 @@ slopes AS (
 )
 SELECT
     family, if(slope > 0, 'rising', 'falling') AS direction,
-    (row_number() OVER (PARTITION BY family, direction ORDER BY abs(round(slope, 9)) DESC, term))::INT AS rank,
+    (row_number() OVER (
+        PARTITION BY family, direction ORDER BY abs(round(slope, 9)) DESC, term
+    ))::INT AS rank,
     term AS word, slope, all_papers AS papers
 FROM slopes
 WHERE round(slope, 9) != 0

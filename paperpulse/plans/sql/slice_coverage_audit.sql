@@ -1,5 +1,6 @@
 WITH planned AS (
-    SELECT domain, unnest(range(start_year, end_year))::INT AS slice_year, true AS is_planned FROM load_plan
+    SELECT domain, unnest(range(start_year, end_year))::INT AS slice_year, true AS is_planned
+    FROM load_plan
 ),
 landed AS (
     SELECT
@@ -10,7 +11,9 @@ landed AS (
     FROM papers GROUP BY ALL
 ),
 slices AS (
-    SELECT *, [m::INT FOR m IN range(1, 13) IF NOT list_contains(coalesce(months, []), m)] AS empty_months
+    SELECT
+        *,
+        [m::INT FOR m IN range(1, 13) IF NOT list_contains(coalesce(months, []), m)] AS empty_months
     FROM planned FULL JOIN landed USING (domain, slice_year)
 )
 SELECT

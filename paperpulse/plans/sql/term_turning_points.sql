@@ -1,5 +1,7 @@
 WITH shares AS (
-    SELECT term, month, count(DISTINCT id) FILTER (list_contains(summary_terms, term)) / count(DISTINCT id) AS share
+    SELECT
+        term, month,
+        count(DISTINCT id) FILTER (list_contains(summary_terms, term)) / count(DISTINCT id) AS share
     FROM dated_rows, watched GROUP BY ALL
 ),
 splits AS (

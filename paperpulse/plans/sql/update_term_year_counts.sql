@@ -1,7 +1,11 @@
-WITH old_state AS (SELECT paper_key, version, year, title_tokens FROM paper_rows WHERE id IS NOT NULL),
+WITH old_state AS (
+    SELECT paper_key, version, year, title_tokens FROM paper_rows WHERE id IS NOT NULL
+),
 accepted AS (
     SELECT paper_key, version, year, title_tokens FROM newest_versions e
-    WHERE NOT EXISTS (SELECT 1 FROM old_state o WHERE o.paper_key = e.paper_key AND o.version >= e.version)
+    WHERE NOT EXISTS (
+        SELECT 1 FROM old_state o WHERE o.paper_key = e.paper_key AND o.version >= e.version
+    )
 ),
 states AS (
     SELECT 'old' AS state, * FROM old_state

@@ -1,6 +1,12 @@
 WITH hits AS (
-    SELECT *, ln(1 + (SELECT count(DISTINCT id) FROM papers) / count(*) OVER (PARTITION BY term)) AS weight
-    FROM (SELECT DISTINCT id, term FROM paper_rows JOIN watched ON list_contains(summary_terms, term))
+    SELECT
+        *,
+        ln(1 + (
+            SELECT count(DISTINCT id) FROM papers
+        ) / count(*) OVER (PARTITION BY term)) AS weight
+    FROM (
+        SELECT DISTINCT id, term FROM paper_rows JOIN watched ON list_contains(summary_terms, term)
+    )
     WHERE id IS NOT NULL
 ),
 matches AS (
@@ -14,5 +20,6 @@ SELECT
         PARTITION BY watchlist ORDER BY round(score, 9) DESC, submission_date DESC NULLS LAST, id
     ))::INT AS rank,
     id, submission_date, matched, score
-FROM matches JOIN (SELECT id, max(submission_date) AS submission_date FROM papers GROUP BY id) USING (id)
+FROM matches
+JOIN (SELECT id, max(submission_date) AS submission_date FROM papers GROUP BY id) USING (id)
 QUALIFY rank <= 20

@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT *, (row_number() OVER (PARTITION BY family, year ORDER BY papers DESC, term))::INT AS rank
+    SELECT
+        *, (row_number() OVER (PARTITION BY family, year ORDER BY papers DESC, term))::INT AS rank
     FROM family_term_years
     WHERE field = 'title' AND kind = 'word'
 )

@@ -14,7 +14,8 @@ texts AS (
     UNION SELECT term FROM watch_terms
 ),
 plain_texts AS (
-    SELECT text, tokens, [tokens[i] || ' ' || tokens[i + 1] FOR i IN range(1, len(tokens))] AS bigrams
+    SELECT
+        text, tokens, [tokens[i] || ' ' || tokens[i + 1] FOR i IN range(1, len(tokens))] AS bigrams
     FROM (
         SELECT text, list_filter(
             regexp_extract_all(
@@ -33,7 +34,8 @@ text_words AS (
     )
 ),
 lemmatised_texts AS (
-    SELECT text, tokens, [tokens[i] || ' ' || tokens[i + 1] FOR i IN range(1, len(tokens))] AS bigrams
+    SELECT
+        text, tokens, [tokens[i] || ' ' || tokens[i + 1] FOR i IN range(1, len(tokens))] AS bigrams
     FROM (
         SELECT text, coalesce(kept, []) AS tokens
         FROM texts LEFT JOIN (
@@ -90,14 +92,22 @@ family_rows AS (
     SELECT * FROM paper_rows
     JOIN families ON starts_with(translate(domain, '-.', '__'), translate(family, '-.', '__'))
 ),
-dated_family_rows AS (SELECT * FROM family_rows WHERE id IS NOT NULL AND submission_date IS NOT NULL),
-family_years AS (SELECT family, year, count(DISTINCT id) AS total FROM dated_family_rows GROUP BY ALL),
+dated_family_rows AS (
+    SELECT * FROM family_rows WHERE id IS NOT NULL AND submission_date IS NOT NULL
+),
+family_years AS (
+    SELECT family, year, count(DISTINCT id) AS total FROM dated_family_rows GROUP BY ALL
+),
 occurrences AS (
-    SELECT domain, id, submission_date, 'title' AS field, 'word' AS kind, unnest(title_tokens) AS term
+    SELECT
+        domain, id, submission_date, 'title' AS field, 'word' AS kind, unnest(title_tokens) AS term
+    FROM paper_rows
+    UNION ALL SELECT domain, id, submission_date, 'title', 'bigram', unnest(title_bigrams)
+    FROM paper_rows
+    UNION ALL SELECT domain, id, submission_date, 'summary', 'word', unnest(summary_tokens)
+    FROM paper_rows
+    UNION ALL SELECT domain, id, submission_date, 'summary', 'bigram', unnest(summary_bigrams)
     FROM paper_rows
-    UNION ALL SELECT domain, id, submission_date, 'title', 'bigram', unnest(title_bigrams) FROM paper_rows
-    UNION ALL SELECT domain, id, submission_date, 'summary', 'word', unnest(summary_tokens) FROM paper_rows
-    UNION ALL SELECT domain, id, submission_date, 'summary', 'bigram', unnest(summary_bigrams) FROM paper_rows
 ),
 family_occurrences AS (
     SELECT *, year(submission_date)::INT AS year FROM occurrences
@@ -111,15 +121,20 @@ family_term_years AS (
 ),
 watched AS (SELECT DISTINCT term FROM watch_terms WHERE term IS NOT NULL),
 watched_shares AS (
-    SELECT family, term, year, coalesce(c.papers, 0) AS papers, total, coalesce(c.papers, 0) / total AS share
+    SELECT
+        family, term, year, coalesce(c.papers, 0) AS papers, total,
+        coalesce(c.papers, 0) / total AS share
     FROM (SELECT * FROM family_years, watched)
     LEFT JOIN (SELECT * FROM family_term_years WHERE field = 'summary') c USING (family, term, year)
 ),
 default_terms(term) AS (
-    VALUES ('collision'), ('decay'), ('search'), ('higgs boson'), ('machine learning'), ('dark matter')
+    VALUES ('collision'), ('decay'), ('search'), ('higgs boson'), ('machine learning'),
+    ('dark matter')
 ),
 default_trends AS (
-    SELECT family, field, kind, term, strftime(submission_date, '%Y') AS year, count(DISTINCT id) AS count
+    SELECT
+        family, field, kind, term, strftime(submission_date, '%Y') AS year,
+        count(DISTINCT id) AS count
     FROM family_occurrences JOIN default_terms USING (term)
     GROUP BY 1, 2, 3, 4, 5
 ),
@@ -189,7 +204,8 @@ monthly_lines AS (
             n - 2 AS v, 1.959963984540054::DOUBLE AS z
         FROM (
             SELECT
-                family, report, count(*) AS n, min(x) AS first_x, max(x) AS last_x, avg(x) AS mean_x,
+                family, report, count(*) AS n, min(x) AS first_x, max(x) AS last_x,
+                avg(x) AS mean_x,
                 regr_sxx(value, x) AS sxx, regr_slope(value, x) AS slope,
                 regr_intercept(value, x) AS intercept
             FROM monthly_points GROUP BY ALL HAVING count(*) >= 2

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperpulse.operators.ranking import first_per_key
-from paperpulse.operators.sizing import join_per_key
 from paperpulse.sources.files import Location
 from paperpulse.sources.workspace import unique_name
 
@@ -50,7 +49,7 @@ class VersionedTable:
             return snapshot
         changes = self.spark.read.parquet(*(part.path for part in parts[1:]))
         newest = first_per_key(changes, self.key, [F.desc("_version")]).drop("_version")
-        untouched = join_per_key(snapshot, changes.select(*self.key), self.key, "left_anti")
+        untouched = snapshot.join(changes, self.key, "left_anti")
         return untouched.unionByName(newest).select(*snapshot.columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:

@@ -1,4 +1,4 @@
-"""Tables with every kind of dirt. The texts, broken pages and bad requests are made up for the tests."""
+"""Tables with every kind of dirt. The broken texts, pages and requests are made up for tests."""
 
 import json
 import random
@@ -19,10 +19,12 @@ PAGE_BODIES = [
     feed_xml("<id>p1v1</id>", "<id>\n p1v1\t</id>", "<id> </id>", "<title>No id</title>", total=2),
     feed_xml(
         "<id>x1v1</id><published>2012-07-31T23:30:00-02:00</published>"
-        "<title> Wrapped\n   &amp; spaced\u00a0</title><summary>\n Keeps  its\nown &lt;gaps&gt; </summary>"
+        "<title> Wrapped\n   &amp; spaced\u00a0</title>"
+        "<summary>\n Keeps  its\nown &lt;gaps&gt; </summary>"
         "<author><name> Ren&#233; </name></author><author/><author><name> </name></author>"
         '<ext:primary_category term=" hep-ex "/><category term="hep-ex"/><category/>',
-        "<id>x2v1</id><published>2012-02-31T10:00:00Z</published><title><![CDATA[</feed>]]></title>",
+        "<id>x2v1</id><published>2012-02-31T10:00:00Z</published>"
+        "<title><![CDATA[</feed>]]></title>",
         "<id>x3v1</id><published>2012-07-04T10:00:00</published><title/>",
         "<id>x4v1</id><published> 2012-08-01T00:30+01:00 </published>",
         "<id>x5v1</id><published>unknown</published>",

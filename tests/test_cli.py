@@ -19,7 +19,8 @@ def test_options_follow_the_types_of_the_arguments():
     parser = build_parser()
     load = parser.parse_args("load_domain_table data --start-year 2010 --no-land".split())
     assert (load.domain, load.start_year, load.land, load.process) == ("hep-ex", 2010, False, True)
-    assert parser.parse_args("emerging_terms data --since 2020-02-01".split()).since == date(2020, 2, 1)
+    emerging = parser.parse_args("emerging_terms data --since 2020-02-01".split())
+    assert emerging.since == date(2020, 2, 1)
     with pytest.raises(SystemExit):
         parser.parse_args("top_authors data --top-n many".split())
 

@@ -55,7 +55,8 @@ def test_active_authors(spark, data_dir):
     )
 
     def active(family, year, years):
-        return set().union(*(names.get((family, year - back), ()) for back in range(years))) - {None}
+        span = (names.get((family, year - back), ()) for back in range(years))
+        return set().union(*span) - {None}
 
     found = {row[:2]: row[2:] for row in tuples(estimates.approx_active_authors(spark, data_dir))}
     assert found == {key: (about(active(*key, 1)), about(active(*key, 5))) for key in names}
@@ -98,6 +99,10 @@ def test_frequent_terms_when_the_sketches_overflow(spark):
     assert_frequent(tuples(frequent_terms(terms, 0.02, 0.005)), counts, 0.02, 0.005)
 
 
+def test_no_terms_are_frequent_among_none(spark, tables):
+    assert tuples(estimates.approx_frequent_bigrams(spark, tables())) == []
+
+
 def test_length_quantiles(spark, data_dir):
     metrics = {"title_words": "title", "summary_words": "summary", "authors": "author"}
 

@@ -13,13 +13,14 @@ from paperpulse.plans.keywords import suggest_related_terms
 from paperpulse.plans.topics import assign_paper_topics, cluster_trend_shapes, topic_evolution
 from tests import by_hand
 from tests.comparing import assert_same_rows, run_sql, tuples
-from tests.tables import paper, read_table
+from tests.tables import paper
 
 HELD_OUT = date(2023, 1, 1)
 MERGED_PAPERS = """
     SELECT
         id, min(submission_date) AS day, min(summary) AS summary, min(primary_category) AS category,
-        list_intersect(flatten(list(categories)), (SELECT list(DISTINCT domain) FROM papers)) AS listed
+        list_intersect(flatten(list(categories)), (SELECT list(DISTINCT domain) FROM papers))
+            AS listed
     FROM papers WHERE id IS NOT NULL GROUP BY id
 """
 
@@ -112,7 +113,8 @@ def test_topics_follow_the_categories_they_never_saw(spark, sample_dir, output_d
     assert separate - entropy(pairs) >= 0.4 * separate / 2
 
     leading = spark.read.parquet(f"{output_dir}/topic_words").collect()
-    assert {row.topic for row in leading} >= set(sizes) and {len(row.words) for row in leading} == {10}
+    assert {row.topic for row in leading} >= set(sizes)
+    assert {len(row.words) for row in leading} == {10}
     shares = spark.read.parquet(f"{output_dir}/topic_shares").groupBy("year").sum("share")
     assert all(total == pytest.approx(1) for _, total in tuples(shares))
 

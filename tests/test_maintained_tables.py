@@ -3,7 +3,11 @@
 import pytest
 
 from paperpulse.plans.revisions import upsert_paper_revisions
-from paperpulse.plans.term_tables import build_term_year_table, build_word_index, update_term_year_counts
+from paperpulse.plans.term_tables import (
+    build_term_year_table,
+    build_word_index,
+    update_term_year_counts,
+)
 from paperpulse.sources.files import Location
 from paperpulse.sources.versioned import VersionedTable
 from tests import by_hand
