@@ -12,8 +12,9 @@ from paperpulse.operators.lookup import Lookup, lookup
 from paperpulse.schema import TABLES
 from paperpulse.sources.files import Location
 
-# Spark cuts files into pieces no smaller than this.
+# Spark cuts files into pieces of at least a few megabytes, and never inside a row group.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_LARGEST_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 class Dataset:
@@ -22,6 +23,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.cores = spark.sparkContext.defaultParallelism
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -35,14 +37,22 @@ class Dataset:
         return self.spark.read.option("mergeSchema", True).parquet(self.path(name)).schema
 
     def spread(self, name: str) -> DataFrame:
-        """A table whose rows are costly to process.
+        """A table whose rows are costly to process, dealt out to all cores if need be."""
+        rows = self.table(name)
+        return rows.repartition(self.cores) if self.leaves_cores_idle(name) else rows
 
-        One that is too small to be read by all cores is dealt out to them. A larger one is left
-        as it is, so this never adds a shuffle of any weight.
+    def leaves_cores_idle(self, name: str) -> bool:
+        """Whether a table is too small, or has too few row groups, to be read by all cores.
+
+        A large table never is, so dealing one out does not add a shuffle of any weight.
         """
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        is_small = Location(self.spark, self.path(name)).size() < cores * _SMALLEST_SPLIT_BYTES
-        return rows.repartition(cores) if is_small else rows
+        bytes_per_core = Location(self.spark, self.path(name)).size() / self.cores
+        if bytes_per_core < _SMALLEST_SPLIT_BYTES:
+            return True
+        if bytes_per_core > _LARGEST_ROW_GROUP_BYTES:
+            return False
+        tasks = self.table(name).groupBy(F.spark_partition_id()).count()
+        return bool(tasks.select(F.max("count") > 2 * F.sum("count") / self.cores).first()[0])
 
     @cached_property
     def papers(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paperpulse.functions.identity import text_digest
 from paperpulse.operators.ranking import top_per_group
-from paperpulse.operators.sizing import join_per_key
+from paperpulse.operators.sizing import fan_out, join_per_key
 from paperpulse.sources.workspace import materialize
 
 MAX_SMALL_TEAM = 32
@@ -58,7 +58,8 @@ def _circle_overlaps(large: DataFrame) -> DataFrame:
         "id", "circle AS other_circle", "pmod(xxhash64(circle), blocks) AS block"
     )
     return (
-        in_every_block.join(in_one_block, ["id", "block"])
+        fan_out(in_every_block, "id", "block")
+        .join(in_one_block, ["id", "block"])
         .groupBy("circle", "other_circle")
         .agg(F.count("*").alias("large_papers"))
     )

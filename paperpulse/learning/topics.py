@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperpulse.functions.arrays import constant
@@ -127,10 +127,7 @@ def _join_closest(sums: np.ndarray, count: int) -> list[list[int]]:
     return parts
 
 
-def related_topics(earlier: Topics, later: Topics, min_similarity: float) -> np.ndarray:
-    """The pairs of topics that are alike, and of which one is the other's closest match."""
-    similarity = earlier.directions @ later.directions.T
-    is_closest = (similarity == similarity.max(axis=0, keepdims=True)) | (
-        similarity == similarity.max(axis=1, keepdims=True)
-    )
-    return np.argwhere(is_closest & (similarity >= min_similarity))
+def model_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """What a fitted model says about its topics, as a table."""
+    records = constant(rows, f"array<struct<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(records))

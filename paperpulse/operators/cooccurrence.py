@@ -61,9 +61,10 @@ def cooccurrence(papers: DataFrame, column: str, cleaner: Cleaner, chosen: Looku
 def word_links(papers: DataFrame, column: str, cleaner: Cleaner, min_papers: int) -> DataFrame:
     """``(a, b, weight)`` for the words, ``a`` before ``b``, that share a text in enough papers.
 
-    No text is expanded into its pairs by itself. Each word is listed with the words after it, and
-    these lists are merged across texts first. A word's lists are opened only if the word is in
-    enough papers to have a link, and the lists of a long text are opened by many tasks.
+    Links are pairs by definition, so the work for a text grows with the square of its distinct
+    words: this is meant for titles. Pairs are not shuffled one by one, though. Each word travels
+    with the list of words after it, equal lists are merged, and a list is opened only if its word
+    is in enough papers to have a link. The lists of a long text are opened by many tasks.
     """
     texts, tokens = cleaner.apply(weighted_texts(papers, column), "text")
     followers = F.slice("words", F.col("position") + 2, F.size("words"))

@@ -9,9 +9,12 @@ from paperpulse.functions.arrays import let, once
 from paperpulse.functions.text import ngrams
 from paperpulse.operators.enrichment import Cleaner
 from paperpulse.operators.lookup import lookup
+from paperpulse.operators.sizing import fan_out
 from paperpulse.operators.weighted_texts import sum_papers, weighted_texts
 from paperpulse.sources.workspace import materialize
 
+_MAX_LENGTHS_PER_TASK = 16
+
 
 def mine_phrases(
     papers: DataFrame, column: str, cleaner: Cleaner, min_papers: int, min_words: int
@@ -41,10 +44,12 @@ def _phrases(length: Column | int) -> Column:
 
 
 def _count_phrases(texts: DataFrame, shortest: int, longest: int) -> DataFrame:
+    searches = texts.withColumn("words", F.explode(F.sequence(F.lit(shortest), F.lit(longest))))
+    if longest - shortest > _MAX_LENGTHS_PER_TASK:
+        searches = fan_out(searches, "passages", "words")
     length = shortest if shortest == longest else F.col("words")
     phrases = (
-        texts.withColumn("words", F.explode(F.sequence(F.lit(shortest), F.lit(longest))))
-        .select("id", "papers", "words", F.array_distinct(_phrases(length)).alias("phrase"))
+        searches.select("id", "papers", "words", F.array_distinct(_phrases(length)).alias("phrase"))
         .withColumn("phrase", F.explode_outer("phrase"))
         .where("phrase IS NOT NULL")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paperpulse.functions.arrays import array_sum, dot, let, unit_length
 from paperpulse.functions.stats import denoise
 from paperpulse.operators.ranking import first_per_key
+from paperpulse.operators.sizing import fan_out
 from paperpulse.sources.workspace import materialize
 
 _MIN_CORRELATED_POINTS = 3
@@ -42,7 +43,8 @@ def series_correlations(
     )
     correlation = denoise(dot(F.col("vector_a"), F.col("vector_b")))
     return (
-        left.join(right, [group, "block"])
+        fan_out(left, group, "block")
+        .join(right, [group, "block"])
         .where(F.col(f"{name}_a") < F.col(f"{name}_b"))
         .select(group, f"{name}_a", f"{name}_b", "points", correlation.alias("correlation"))
     )

@@ -13,6 +13,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are about to multiply. Spark would pack them by their present size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def collect_if_small(table: DataFrame, max_rows: int) -> list[Row] | None:
     """All rows of ``table``, or ``None`` if there are more than ``max_rows``."""
     rows = table.limit(max_rows + 1).collect()

@@ -209,9 +209,13 @@ def _explode_sets(
         alike = (groups[other][name].eqNullSafe(groups[index][name]) for name in first_within)
         return reduce(lambda a, b: a & b, alike, other < index)
 
-    seen = F.flatten(F.filter("term_sets", comes_earlier))
+    # A union keeps the order of its first array, so the terms that are new to the paper lead.
+    unseen = F.array_except("terms", F.flatten(F.filter("term_sets", comes_earlier)))
+    unseen_first = F.when(index == 0, F.col("terms")).otherwise(F.array_union("unseen", "terms"))
     return (
-        each_group.select("id", *keys, "terms", seen.alias("seen"))
-        .select("id", *by, "seen", F.explode("terms").alias("term"))
-        .select("id", *by, "term", (~F.array_contains("seen", F.col("term"))).alias("is_first"))
+        each_group.withColumn("unseen", F.when(index == 0, F.col("terms")).otherwise(unseen))
+        .select("id", *keys, F.size("unseen").alias("firsts"), unseen_first.alias("terms"))
+        .select("id", *by, "firsts", F.posexplode_outer("terms").alias("position", "term"))
+        .where("term IS NOT NULL")
+        .selectExpr("id", *by, "term", "position < firsts AS is_first")
     )

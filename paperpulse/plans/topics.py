@@ -1,23 +1,16 @@
 """Find research topics and trend shapes without labels."""
 
-from concurrent.futures import ThreadPoolExecutor
-from itertools import pairwise
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paperpulse.dataset import Dataset
-from paperpulse.functions.arrays import constant, unit_length
 from paperpulse.learning.documents import documents
-from paperpulse.learning.topics import Topics, WordVectors, related_topics
-from paperpulse.operators.series import count_papers, dated
-from paperpulse.operators.terms import paper_terms
+from paperpulse.learning.evolution import evolving_topics
+from paperpulse.learning.shapes import mean_shapes, with_cluster, word_shapes
+from paperpulse.learning.topics import Topics, WordVectors, model_table
+from paperpulse.operators.series import dated
 from paperpulse.sources.sinks import overwrite_folder
-from paperpulse.sources.workspace import materialize, output_folder
-
-_CONCURRENT_FITS = 4
+from paperpulse.sources.workspace import output_folder
 
 
 def assign_paper_topics(
@@ -37,9 +30,8 @@ def assign_paper_topics(
     folder = output_folder(spark, output_dir, "topics")
     assigned = overwrite_folder(model.assign(vectors.rows), f"{folder}/paper_topics")
     words = [{"topic": topic, "words": found} for topic, found in enumerate(model.leading_words())]
-    overwrite_folder(
-        _table(spark, words, "topic int, words array<string>"), f"{folder}/topic_words"
-    )
+    leading = model_table(spark, words, "topic int, words array<string>")
+    overwrite_folder(leading, f"{folder}/topic_words")
     shares = (
         assigned.groupBy("year", "topic")
         .agg(F.count("*").alias("papers"))
@@ -66,67 +58,7 @@ def topic_evolution(
     """
     abstracts = _abstracts(Dataset(spark, data_dir)).where("year IS NOT NULL")
     abstracts = abstracts.withColumn("period", F.col("year") - F.pmod("year", period_years))
-    periods = sorted(row["period"] for row in abstracts.select("period").distinct().collect())
-    vectors = WordVectors.of(abstracts) if periods else None
-
-    def fit(period: int) -> Topics:
-        rows = vectors.rows.where(F.col("period") == period)
-        return Topics.fit(rows, vectors.vocabulary, topics, spare=topics)
-
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        models = dict(zip(periods, pool.map(fit, periods)))
-
-    found = [
-        {"period": period, "topic": topic, "papers": papers, "words": words}
-        for period, model in models.items()
-        for topic, (papers, words) in enumerate(zip(model.sizes(), model.leading_words()))
-    ]
-    links = [
-        {"period": period, "topic": int(topic), "next_period": following, "next_topic": int(heir)}
-        for period, following in pairwise(periods)
-        for topic, heir in related_topics(models[period], models[following], min_similarity)
-    ]
-    found = _table(spark, found, "period int, topic int, papers bigint, words array<string>")
-    links = _table(spark, links, "period int, topic int, next_period int, next_topic int")
-    backward = links.toDF("next_period", "next_topic", "period", "topic")
-    return (
-        found.join(_lineage(backward, "predecessors", "origin"), ["period", "topic"], "left")
-        .join(_lineage(links, "successors", "fate"), ["period", "topic"], "left")
-        .withColumns(
-            {
-                "predecessors": F.coalesce("predecessors", F.array()),
-                "origin": _event("origin", periods[1:], "born", "merged", "split"),
-                "successors": F.coalesce("successors", F.array()),
-                "fate": _event("fate", periods[:-1], "died", "split", "merged"),
-            }
-        )
-    )
-
-
-def _lineage(links: DataFrame, relatives: str, shape: str) -> DataFrame:
-    """Per topic its linked topics, and whether it has several or shares one with another topic."""
-    is_shared = F.count("*").over(Window.partitionBy("next_period", "next_topic")) > 1
-    return (
-        links.withColumn("is_shared", is_shared)
-        .groupBy("period", "topic")
-        .agg(
-            F.sort_array(F.collect_list("next_topic")).alias(relatives),
-            F.struct(
-                (F.count("*") > 1).alias("several"), F.bool_or("is_shared").alias("shared")
-            ).alias(shape),
-        )
-    )
-
-
-def _event(shape: str, periods: list[int], none: str, several: str, shared: str) -> Column:
-    links = F.col(shape)
-    event = (
-        F.when(links.isNull(), none)
-        .when(links["several"], several)
-        .when(links["shared"], shared)
-        .otherwise("continued")
-    )
-    return F.when(F.col("period").isin(periods), event)
+    return evolving_topics(abstracts, topics, min_similarity)
 
 
 def cluster_trend_shapes(
@@ -145,56 +77,13 @@ def cluster_trend_shapes(
     cluster's mean shape by year.
     """
     data = Dataset(spark, data_dir)
-    papers = dated(data.papers)
-    totals = sorted(count_papers(papers, ["year"], "total").collect())
-    years = constant([row.asDict() for row in totals], "array<struct<year: int, total: bigint>>")
-    shares = F.transform(
-        years, lambda each: F.zeroifnull(F.try_element_at("by_year", each["year"])) / each["total"]
-    )
-    peak = F.array_position("shares", F.array_max("shares")).cast("int")
-    words = materialize(
-        paper_terms(papers, "summary", data.cleaner, by=["year"], first_within=[])
-        .groupBy(F.col("term").alias("word"), "year")
-        .agg(F.count("*").alias("in_year"), F.count_if("is_first").alias("papers"))
-        .groupBy("word")
-        .agg(
-            F.sum("papers").alias("papers"),
-            F.map_from_entries(F.collect_list(F.struct("year", "in_year"))).alias("by_year"),
-        )
-        .where(F.col("papers") >= min_papers)
-        .withColumn("shares", shares)
-        .select(
-            "word",
-            "papers",
-            F.element_at(years, peak)["year"].alias("peak_year"),
-            unit_length(F.col("shares")).alias("shape"),
-        )
-    )
-    if words.isEmpty():
-        return words.select("word", "papers", "peak_year", F.lit(0).alias("cluster"))
-
-    points = words.withColumn("features", array_to_vector("shape"))
-    runs = [KMeans(k=clusters, seed=seed, predictionCol="cluster") for seed in range(restarts)]
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        models = list(pool.map(lambda run: run.fit(points), runs))
-    clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-
-    by_year = F.arrays_zip(years["year"].alias("year"), F.col("shape").alias("value"))
-    means = clustered.select("cluster", F.inline(by_year)).groupBy("cluster", "year")
-    overwrite_folder(
-        means.agg(F.avg("value").alias("mean_shape")),
-        f"{output_folder(spark, output_dir, 'shapes')}/cluster_shapes",
-    )
+    shapes = word_shapes(dated(data.papers), "summary", data.cleaner, min_papers)
+    clustered = with_cluster(shapes, clusters, restarts)
+    folder = output_folder(spark, output_dir, "shapes")
+    overwrite_folder(mean_shapes(clustered), f"{folder}/cluster_shapes")
     return clustered.select("word", "papers", "peak_year", "cluster")
 
 
 def _abstracts(data: Dataset) -> DataFrame:
     papers = documents(data.papers, data.cleaner, ["summary"]).where("size(tokens) > 0")
     return papers.select("id", F.year("submission_date").alias("year"), "tokens")
-
-
-def _table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
-    """What a fitted model says about itself, as a table."""
-    return spark.range(1, numPartitions=1).select(
-        F.inline(constant(rows, f"array<struct<{columns}>>"))
-    )

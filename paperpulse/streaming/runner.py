@@ -39,16 +39,20 @@ class FeedStream:
         self.spark = spark
         self.data = Dataset(spark, data_dir)
         self.folder = output_folder(spark, output_dir, "stream")
-        self.max_batch_bytes = spark.sparkContext.defaultParallelism * BYTES_PER_CORE_AND_BATCH
+        self.max_batch_bytes = self.data.cores * BYTES_PER_CORE_AND_BATCH
 
-    def entries(self) -> DataFrame:
+    def entries(self, spread: bool = False) -> DataFrame:
+        """The stream of deliveries. ``spread`` deals a small feed out to all cores."""
         # As a pattern, the name matches a single file as well as a folder of files.
-        return (
+        entries = (
             self.spark.readStream.schema(TABLES["feed_entries"])
             .option("maxBytesPerTrigger", self.max_batch_bytes)
             .option("maxFileAge", "36500d")
             .parquet(f"{self.data.folder}/{{feed_entries.parquet}}")
         )
+        if spread and self.data.leaves_cores_idle("feed_entries"):
+            return entries.repartition(self.data.cores)
+        return entries
 
     def table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", key)
@@ -105,8 +109,8 @@ class FeedStream:
         }
         if is_single_machine(self.spark):
             # Every partition opens a store of its own; more of them than cores only cost time.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = min(shuffle_partitions(self.spark), cores)
+            partitions = min(shuffle_partitions(self.spark), self.data.cores)
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         previous = {name: conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():

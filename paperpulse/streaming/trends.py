@@ -40,7 +40,7 @@ def stream_watch_term_trends(
 ) -> DataFrame:
     """Keep the papers per year of each watched term in ``term_trends``, with their last arrival."""
     stream = FeedStream(spark, data_dir, output_dir)
-    entries = stream.entries().where("published IS NOT NULL")
+    entries = stream.entries(spread=True).where("published IS NOT NULL")
     mentions = _watched(stream, entries.withColumn("year", F.year(utc_date("published"))))
     key = ["term", "year"]
     trends = _count_entries(mentions, key, F.max("arrival.fetched_at").alias("last_fetched"))
@@ -61,7 +61,7 @@ def stream_trending_words(
     """
     stream = FeedStream(spark, data_dir, output_dir)
     monday = week_start(utc_date("updated"))
-    entries = stream.entries().where("updated IS NOT NULL").withColumn("monday", monday)
+    entries = stream.entries(spread=True).where("updated IS NOT NULL").withColumn("monday", monday)
     starts = F.array(*(F.date_sub("monday", 7 * weeks) for weeks in range(window_weeks)))
     words = _title_words(stream, entries).withColumn("window_start", F.explode(starts))
     key = ["window_start", "word"]
@@ -94,7 +94,7 @@ def stream_surge_alerts(
         threshold = F.greatest(factor * F.col("baseline"), F.lit(min_papers))
         alerts.replace(levels.where(F.col("papers") >= threshold))
 
-    entries = stream.entries().where("updated IS NOT NULL")
+    entries = stream.entries(spread=True).where("updated IS NOT NULL")
     mentions = _watched(stream, entries.withColumn("week_start", week_start(utc_date("updated"))))
     key = ["term", "week_start"]
     counts = stream.maintain("weekly_counts", _count_entries(mentions, key), key, publish)
