@@ -1,6 +1,6 @@
 """Versions of a paper: which one is current, and what a batch from the feed changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperpulse.functions.identity import paper_key, paper_version
@@ -8,6 +8,7 @@ from paperpulse.operators.ranking import first_per_key
 from paperpulse.schema import PAPER_COLUMNS
 
 CURRENT_PAPER_COLUMNS = ["paper_key", "version", *PAPER_COLUMNS]
+_VERSIONS_PER_BLOCK = 10_000
 _COPY_PREFERENCE = (
     "domain",
     "submission_date",
@@ -25,6 +26,23 @@ def with_version(papers: DataFrame) -> DataFrame:
     return papers.withColumns({"paper_key": paper_key("id"), "version": paper_version("id")})
 
 
+def with_neighbours(versions: DataFrame, column: str) -> DataFrame:
+    """Add ``previous`` and ``next``: the non-null ``column`` of a paper's adjacent versions.
+
+    Versions are put in order block by block, and only the ends of the blocks then meet, so even a
+    paper with a runaway number of versions is not sorted by one task.
+    """
+    block = Window.partitionBy("paper_key", "_block").orderBy("version")
+    shifted = {"previous": F.lag(column), "next": F.lead(column)}
+    return (
+        versions.withColumn("_block", F.floor(F.col("version") / _VERSIONS_PER_BLOCK))
+        .withColumns({name: shift.over(block) for name, shift in shifted.items()})
+        .withColumn("_block", F.expr("if(previous IS NULL OR next IS NULL, -1, _block)"))
+        .withColumns({name: F.coalesce(name, shift.over(block)) for name, shift in shifted.items()})
+        .drop("_block")
+    )
+
+
 def current_copies(landed: DataFrame) -> DataFrame:
     """One landed row per paper: the highest version, and among its copies always the same one."""
     order = [F.desc("version"), *map(F.asc_nulls_last, _COPY_PREFERENCE)]

@@ -8,8 +8,8 @@ from paperpulse.functions.arrays import let
 from paperpulse.functions.stats import comparable
 from paperpulse.graphs.communities import find_communities
 from paperpulse.graphs.random_walk import long_run_scores, numbered
+from paperpulse.graphs.word_links import word_links
 from paperpulse.learning.meanings import MIN_OCCURRENCES, context_vectors, similar_terms
-from paperpulse.operators.cooccurrence import word_links
 from paperpulse.operators.ranking import top_per_group
 from paperpulse.operators.sizing import join_per_key
 from paperpulse.operators.terms import paper_terms

@@ -1,6 +1,6 @@
 """Keep up with new versions of papers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperpulse.dataset import Dataset
@@ -9,6 +9,7 @@ from paperpulse.operators.revisions import (
     accepted_revisions,
     current_copies,
     newest_revisions,
+    with_neighbours,
     with_version,
 )
 from paperpulse.sources.feed_entries import as_papers
@@ -56,18 +57,16 @@ def paper_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("delivery_id").alias("deliveries"),
         )
     )
-    history = Window.partitionBy("paper_key").orderBy("version")
 
     def changed(text: str) -> Column:
-        digest = F.col("content")[text]
-        return F.coalesce(digest != F.lag(digest).over(history), F.lit(False))
+        return F.coalesce(F.col("content")[text] != F.col("previous")[text], F.lit(False))
 
-    return versions.select(
+    return with_neighbours(versions, "content").select(
         "paper_key",
         "version",
         F.col("content.updated").alias("valid_from"),
-        F.lead("content.updated").over(history).alias("valid_to"),
-        F.lead("version").over(history).isNull().alias("is_current"),
+        F.col("next.updated").alias("valid_to"),
+        F.isnull("next").alias("is_current"),
         changed("title").alias("title_changed"),
         changed("summary").alias("summary_changed"),
         "deliveries",

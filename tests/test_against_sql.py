@@ -3,7 +3,7 @@
 import pytest
 
 from paperpulse.jobs import all_jobs
-from paperpulse.operators import lookup, sizing
+from paperpulse.operators import lookup, revisions, sizing
 from tests.comparing import STATEMENTS, assert_matches_sql, run_sql
 
 JOBS = all_jobs()
@@ -45,5 +45,11 @@ def test_too_many_crowded_ids_to_list(spark, awkward_dir, monkeypatch, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
 
 
+def test_versions_in_several_blocks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(revisions, "_VERSIONS_PER_BLOCK", 3)
+    history = JOBS["paper_version_history"](spark, awkward_dir)
+    assert_matches_sql(history, "paper_version_history", awkward_dir)
+
+
 def test_every_statement_belongs_to_a_job():
     assert set(STATEMENTS) <= set(JOBS)

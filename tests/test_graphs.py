@@ -1,7 +1,7 @@
 """Graph jobs against in-memory versions of the same definitions."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -9,12 +9,13 @@ import pytest
 from paperpulse.dataset import Dataset
 from paperpulse.graphs import coauthors
 from paperpulse.graphs.components import with_component
+from paperpulse.graphs.word_links import word_links
 from paperpulse.operators.authorship import authorships
-from paperpulse.plans.authors import author_influence, coauthor_components
+from paperpulse.plans.authors import author_influence, closest_coauthors, coauthor_components
 from paperpulse.plans.keywords import keyword_centrality, keyword_communities
 from tests import by_hand
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
-from tests.tables import read_table, write_tables
+from tests.tables import paper, read_table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +68,17 @@ def test_coauthors_do_not_depend_on_which_teams_are_large(
     )
 
 
+def test_giant_teams_count_without_being_paired(spark, tables):
+    names = [f"{number:06}" for number in range(150_000)]
+    teams = [names[:100_000], names[50_000:], [names[0], names[-1]]]
+    data_dir = tables(papers=[paper(f"p{n}", author=team) for n, team in enumerate(teams)])
+    found = {row[0]: row[1:] for row in tuples(closest_coauthors(spark, data_dir))}
+    assert found["000000"] == (2, 100_000, "000001", 1)
+    assert found["050000"] == (2, 149_999, "050001", 2)
+    assert found["149998"] == (1, 99_999, "050000", 1)
+    assert found["149999"] == (2, 100_000, "000000", 1)
+
+
 def test_author_influence(spark, data_dir):
     weights, papers = Counter(), Counter()
     for team in by_hand.teams(data_dir).values():
@@ -82,8 +94,8 @@ def test_author_influence(spark, data_dir):
 
 def test_keyword_centrality(spark, data_dir):
     ids = by_hand.sets_by_key(
-        (((domain, a), (domain, b)), paper)
-        for domain, paper, tokens in titles(data_dir)
+        (((domain, a), (domain, b)), paper_id)
+        for domain, paper_id, tokens in titles(data_dir)
         for a, b in [*zip(tokens, tokens[1:]), *zip(tokens[1:], tokens)]
         if a != b
     )
@@ -130,13 +142,31 @@ def louvain(links):
         label = {word: home[node] for word, node in label.items()}
 
 
-def test_keyword_communities_are_connected_and_close_to_louvain(spark, data_dir):
+def title_links(data_dir):
     ids = by_hand.sets_by_key(
-        (link, paper)
-        for _, paper, tokens in titles(data_dir)
+        (link, paper_id)
+        for _, paper_id, tokens in titles(data_dir)
         for link in combinations(sorted(set(tokens)), 2)
     )
-    links = {link: len(papers) for link, papers in ids.items() if len(papers) >= 2}
+    return {link: len(papers) for link, papers in ids.items() if len(papers) >= 2}
+
+
+@pytest.mark.parametrize("max_short", [3, 8, 1_000])
+def test_word_links_do_not_depend_on_which_titles_are_long(spark, data_dir, max_short):
+    data = Dataset(spark, data_dir)
+    found = word_links(data.papers, "title", data.cleaner, 2, max_short)
+    assert_same_rows(found, [(*link, weight) for link, weight in title_links(data_dir).items()])
+
+
+def test_a_giant_title_counts_without_being_paired(spark, tables):
+    giant = " ".join("w" + "".join(letters) for letters in product("abcdefghij", repeat=5))
+    papers = [paper("giant", title=giant), paper("small", title="waaaaa wjjjjj other")]
+    data = Dataset(spark, tables(papers=papers))
+    assert tuples(word_links(data.papers, "title", data.cleaner, 2)) == [("waaaaa", "wjjjjj", 2)]
+
+
+def test_keyword_communities_are_connected_and_close_to_louvain(spark, data_dir):
+    links = title_links(data_dir)
     around = neighbourhoods(links, {word: word for link in links for word in link})
 
     rows = tuples(keyword_communities(spark, data_dir))
