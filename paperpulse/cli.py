@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from datetime import date
 from types import NoneType, UnionType
 
-from pyspark.sql import SparkSession
-
 from paperpulse.jobs import Job, all_jobs
+from paperpulse.session import session_builder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -18,8 +17,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("paperpulse").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"paperpulse {job.__name__}")
-    result = job(builder.config("spark.ui.enabled", "false").getOrCreate(), **options)
+    result = job(session_builder(f"paperpulse {job.__name__}").getOrCreate(), **options)
     if save:
         result.write.parquet(save)
     else:
@@ -34,7 +32,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        _add_options(commands.add_parser(name, help=summary, description=description), job)
+        command = commands.add_parser(name, help=summary, description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
+        _add_options(command, job)
     return parser
 
 

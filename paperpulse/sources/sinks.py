@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperpulse.sources.files import Location
 from paperpulse.sources.workspace import unique_name
 
 
@@ -24,7 +25,8 @@ def overwrite_folder(
 def new_database(spark: SparkSession, location: str) -> str:
     """Create a catalog database whose tables are stored in ``location``, and return its name."""
     name = unique_name("paperpulse")
-    spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=f"{location}/{name}")
+    folder = Location(spark, f"{location}/{name}").absolute()
+    spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=folder)
     return name
 
 

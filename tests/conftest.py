@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from paperpulse.session import session_builder
 from paperpulse.sources.workspace import SHARED_FOLDER_SETTING
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
@@ -13,14 +14,12 @@ from tests.tables import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("paperpulse-tests")
+        session_builder("paperpulse-tests")
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
