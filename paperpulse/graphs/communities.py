@@ -9,6 +9,7 @@ Halappanavar and Kalyanaraman, "Parallel Heuristics for Scalable Community Detec
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperpulse.graphs.adjacency import Adjacency
 from paperpulse.graphs.components import with_component
 from paperpulse.operators.sizing import join_per_key
 from paperpulse.sources.workspace import materialize
@@ -48,17 +49,23 @@ def _optimise(edges: DataFrame) -> DataFrame:
 
     # A weightless loop makes staying one of every node's choices.
     edges = edges.unionByName(members.selectExpr("node", "node AS neighbour", "0L AS weight"))
+    with Adjacency(edges, "neighbour", "node") as adjacency:
+        return _climb(adjacency, members, total)
+
+
+def _climb(adjacency: Adjacency, members: DataFrame, total: int) -> DataFrame:
     may_move = F.pmod("dice", 100) < _MOVING_PERCENT
 
     def sweep(current: DataFrame) -> DataFrame:
-        moved = _best_moves(edges, _with_mass(current), total, may_move)
+        current = _with_mass(current)
+        moved = _best_moves(adjacency.join(_as_targets(current)), current, total, may_move)
         return materialize(moved.withColumn("dice", F.xxhash64("dice")))
 
     for _ in range(_OPENING_SWEEPS):
         members = sweep(members)
     best, best_modularity = members, float("-inf")
     while True:
-        between = materialize(_between_communities(edges, members))
+        between = materialize(_between_communities(adjacency, members))
         modularity = _modularity(between, total)
         if modularity - best_modularity <= _MIN_RELATIVE_GAIN * abs(modularity):
             return members if modularity > best_modularity else best
@@ -71,17 +78,19 @@ def _with_mass(members: DataFrame) -> DataFrame:
     return join_per_key(members, masses, "community")
 
 
+def _as_targets(members: DataFrame) -> DataFrame:
+    return members.selectExpr("node AS neighbour", "community AS target", "mass AS target_mass")
+
+
 def _best_moves(edges: DataFrame, members: DataFrame, total: int, may_move: Column) -> DataFrame:
-    """Put each node that may move in the neighbouring community where modularity gains most."""
-    targets = members.selectExpr("node AS neighbour", "community AS target", "mass AS target_mass")
+    """Put each node that may move in that ``target`` of its edges where modularity gains most."""
     stays = F.col("target") == F.col("community")
     others_there = F.col("target_mass") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("pull") - F.col("strength") * (others_there / total)
     # A node on its own only joins something heavier, so that two of them cannot swap.
     is_allowed = F.expr("mass > strength OR struct(target_mass, target) > struct(mass, community)")
     return (
-        join_per_key(edges, targets, "neighbour")
-        .groupBy("node", "target", "target_mass")
+        edges.groupBy("node", "target", "target_mass")
         .agg(F.sum("weight").alias("pull"))
         .join(members, "node")
         .where(stays | (may_move & is_allowed))
@@ -90,10 +99,10 @@ def _best_moves(edges: DataFrame, members: DataFrame, total: int, may_move: Colu
     )
 
 
-def _between_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
+def _between_communities(edges: Adjacency, members: DataFrame) -> DataFrame:
     """The graph whose nodes are the communities. Its loops hold their inner weight."""
     return (
-        edges.join(members.selectExpr("node AS neighbour", "community AS other"), "neighbour")
+        edges.join(members.selectExpr("node AS neighbour", "community AS other"))
         .join(members, "node")
         .groupBy("community", "other")
         .agg(F.sum("weight"))
@@ -115,7 +124,8 @@ def _merge(between: DataFrame, members: DataFrame, total: int) -> DataFrame:
         .selectExpr("*", "node AS community", "strength AS mass", "0L AS dice")
     )
     outer = between.withColumn("weight", F.expr("if(node = neighbour, 0, weight)"))
-    moves = _best_moves(outer, communities, total, F.lit(True))
+    choices = join_per_key(outer, _as_targets(communities), "neighbour")
+    moves = _best_moves(choices, communities, total, F.lit(True))
     renamed = moves.selectExpr("node AS community", "community AS merged")
     merged = join_per_key(members, renamed, "community")
     return materialize(merged.selectExpr("node", "strength", "dice", "merged AS community"))

@@ -6,11 +6,12 @@ the edges as plain power iteration does.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperpulse.operators.sizing import join_per_key
+from paperpulse.graphs.adjacency import Adjacency
 from paperpulse.sources.workspace import materialize
 
 JUMP_PROBABILITY = 0.15
@@ -39,6 +40,15 @@ def long_run_scores(
     The scores solve ``score = jump + (1 - jump) * inflow``. Once no node misses that equation by
     more than ``tolerance * jump``, every score is within ``tolerance`` of its limit.
     """
+    guess = nodes.select("node", (jump + (1 - jump) * relative_degree).alias("score"))
+    with ExitStack() as stack:
+        laid_out = [stack.enter_context(Adjacency(hop, "source", "target")) for hop in hops]
+        return nodes.join(_iterate(guess, laid_out, jump, tolerance), "node")
+
+
+def _iterate(
+    guess: DataFrame, hops: Sequence[Adjacency], jump: float, tolerance: float
+) -> DataFrame:
     follow = 1 - jump
     # The equations' eigenvalues lie in this interval. Going across a network and back again has
     # no negative eigenvalues, which halves it.
@@ -52,8 +62,7 @@ def long_run_scores(
     change = (rate * centre - 1) * F.col("change") + rate * F.col("residual")
     residual = jump + follow * F.sum("inflow") - F.max("score")
 
-    guess = (jump + follow * relative_degree).alias("score")
-    state = nodes.select("node", guess, F.lit(0.0).alias("change"), F.lit(1 / centre).alias("rate"))
+    state = guess.withColumns({"change": F.lit(0.0), "rate": F.lit(1 / centre)})
     for _ in range(_MAX_STEPS):
         state = materialize(
             state.unionByName(_inflows(state, hops), allowMissingColumns=True)
@@ -64,16 +73,16 @@ def long_run_scores(
             )
         )
         if state.where(F.abs("residual") > tolerance * jump).isEmpty():
-            return nodes.join(state.selectExpr("node", "score + residual AS score"), "node")
+            return state.selectExpr("node", "score + residual AS score")
         updates = {"score": F.col("score") + change, "change": change, "rate": next_rate}
         state = state.withColumns(updates).drop("residual")
     raise RuntimeError(f"No convergence in {_MAX_STEPS} steps; is the network undirected?")
 
 
-def _inflows(state: DataFrame, hops: Sequence[DataFrame]) -> DataFrame:
-    carried = "target AS node", "amount * chance AS inflow"
-    flows = hops[0].join(state.selectExpr("node AS source", "score AS amount"), "source")
-    for hop in hops[1:]:
-        arrived = flows.selectExpr(*carried).groupBy("node").sum("inflow").toDF("source", "amount")
-        flows = join_per_key(hop, arrived, "source")
-    return flows.selectExpr(*carried)
+def _inflows(state: DataFrame, hops: Sequence[Adjacency]) -> DataFrame:
+    """What each edge of the last hop brings to its ``node``."""
+    amounts = state.selectExpr("node AS source", "score AS amount")
+    for hop in hops:
+        flows = hop.join(amounts).selectExpr("target AS node", "amount * chance AS inflow")
+        amounts = flows.groupBy("node").sum("inflow").toDF("source", "amount")
+    return flows

@@ -9,7 +9,7 @@ from paperpulse.operators.sketches import frequent_terms
 from paperpulse.plans import estimates
 from tests import by_hand
 from tests.comparing import tuples
-from tests.tables import read_table
+from tests.tables import paper, read_table
 
 
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
@@ -103,6 +103,19 @@ def test_no_terms_are_frequent_among_none(spark, tables):
     assert tuples(estimates.approx_frequent_bigrams(spark, tables())) == []
 
 
+def test_a_year_without_authors_or_words_is_estimated_at_zero(spark, tables):
+    data_dir = tables(
+        papers=[paper("a", author=None, summary=None), paper("b", author=[], summary="")]
+    )
+    assert tuples(estimates.approx_active_authors(spark, data_dir)) == [("hep-ex", 2012, 0, 0)]
+    assert tuples(estimates.approx_vocabulary_growth(spark, data_dir)) == [
+        ("hep-ex", 2012, 0, 0, 0)
+    ]
+    assert {row[1:] for row in tuples(estimates.approx_term_lookup(spark, data_dir))} == {
+        (2012, 0, 0)
+    }
+
+
 def test_length_quantiles(spark, data_dir):
     metrics = {"title_words": "title", "summary_words": "summary", "authors": "author"}
 

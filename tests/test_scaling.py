@@ -1,11 +1,13 @@
 """The shapes of plans that matter on a cluster."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from paperpulse.dataset import Dataset
+from paperpulse.graphs import adjacency
 from paperpulse.jobs import all_jobs
 from paperpulse.operators.enrichment import enrich
 from paperpulse.operators.families import with_family
@@ -20,7 +22,7 @@ from tests.tables import paper
 
 
 def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def test_enrichment_is_one_projection(spark, sample_dir):
@@ -89,6 +91,17 @@ def test_hot_key_of_a_join_is_split(spark, configure):
     assert "skew=true" in plan_of(joined)
 
 
+def test_edges_stay_in_place_and_a_hub_is_spread(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(adjacency, "EDGES_PER_SHARD", 1_000)
+    with adjacency.Adjacency(lopsided(spark), "key", "value") as edges:
+        joined = edges.join(spark.range(90_000).toDF("key"))
+        tasks = Counter(tuples(joined.select(F.spark_partition_id())))
+        assert tasks.total() == 90_000 and max(tasks.values()) < 20_000
+        joined.toArrow()
+        assert plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_crowded_keys_are_set_apart(spark):
     ordinary, crowded = split_crowded(lopsided(spark), "key")
     assert (ordinary.count(), crowded.count()) == (60_000, 30_000)
