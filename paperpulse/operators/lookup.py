@@ -25,6 +25,10 @@ _MAX_LISTED_KEYS = 500
 _REPLICATION_BLOCKS = 256
 
 
+class NotStreamable(ValueError):
+    """A lookup is too large to be bound to the rows of a stream."""
+
+
 class Entries(Protocol):
     """A lookup's entries as expressions see them, also inside array lambdas."""
 
@@ -130,7 +134,7 @@ class JoinedLookup(Lookup):
 
     def bind(self, rows: DataFrame, keys: Column) -> tuple[DataFrame, Entries]:
         if rows.isStreaming:
-            raise ValueError("A word list this long can only be applied batch by batch")
+            raise NotStreamable("A word list this long can only be applied batch by batch")
         helper = unique_name("entries")
         rows = rows.withColumn("_keys", nested_digest(keys))
         needed = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paperpulse.functions.identity import nested_digest
 from paperpulse.operators.enrichment import enrich
+from paperpulse.operators.lookup import Lookup
 from paperpulse.operators.revisions import with_version
 from paperpulse.schema import DERIVED_COLUMNS, LANDED_PAPER, SLICE_KEY
 from paperpulse.sources.feed_entries import as_papers, filed_by_category
@@ -23,11 +24,8 @@ def stream_land_entries(
     """
     stream = FeedStream(spark, data_dir, output_dir)
     plan = stream.data.load_plan
-    entries, planned = plan.bind(stream.entries(), F.col("categories"))
-    reason = F.when(F.col("published").isNull(), "no_published").when(
-        ~F.exists("categories", planned.has).eqNullSafe(True), "no_planned_domain"
-    )
-    set_aside = entries.withColumn("reason", reason).where("reason IS NOT NULL")
+    entries = stream.prepared(lambda arrived: _with_reason(arrived, plan), spread=False)
+    set_aside = entries.where("reason IS NOT NULL")
 
     # Enough writers for a slice that takes up a whole batch, and no more: each makes a file.
     feed_bytes = Location(spark, stream.data.path("feed_entries")).size()
@@ -48,13 +46,23 @@ def stream_land_entries(
     return spark.read.schema(LANDED_PAPER).parquet(slices).select(*LANDED_PAPER.names)
 
 
+def _with_reason(entries: DataFrame, plan: Lookup) -> DataFrame:
+    """Add the ``reason`` why an entry cannot land; null if it can."""
+    bound, planned = plan.bind(entries, F.col("categories"))
+    reason = F.when(F.col("published").isNull(), "no_published").when(
+        ~F.exists("categories", planned.has).eqNullSafe(True), "no_planned_domain"
+    )
+    return bound.select(*entries.columns, reason.alias("reason"))
+
+
 def stream_enrich_entries(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Append each arriving delivery to ``enriched`` once, with its tokens and sentiment."""
     stream = FeedStream(spark, data_dir, output_dir)
-    deliveries = stream.entries().dropDuplicates(["delivery_id"])
-    enriched = enrich(deliveries, stream.data.cleaner, stream.data.sentiment)
+    cleaner, sentiment = stream.data.cleaner, stream.data.sentiment
+    enriched = stream.prepared(lambda entries: enrich(entries, cleaner, sentiment))
+    enriched = enriched.dropDuplicates(["delivery_id"])
     path = f"{stream.folder}/enriched"
     stream.run(enriched=enriched.writeStream.format("parquet").option("path", path))
     stored = spark.read.schema(enriched.schema).parquet(path)

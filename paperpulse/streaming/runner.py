@@ -10,8 +10,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from paperpulse.dataset import Dataset
+from paperpulse.operators.lookup import NotStreamable
 from paperpulse.operators.sizing import shuffle_partitions
 from paperpulse.schema import TABLES, empty_frame
 from paperpulse.sources.versioned import VersionedTable
@@ -44,16 +46,23 @@ class FeedStream:
     def entries(self, spread: bool = False) -> DataFrame:
         """The stream of deliveries. ``spread`` deals a small feed out to all cores."""
         # As a pattern, the name matches a single file as well as a folder of files.
-        entries = (
-            self.spark.readStream.schema(TABLES["feed_entries"])
-            .option("maxBytesPerTrigger", self.max_batch_bytes)
-            .option("maxFileAge", "36500d")
-            .parquet(f"{self.data.folder}/{{feed_entries.parquet}}")
-        )
+        pattern = f"{self.data.folder}/{{feed_entries.parquet}}"
+        entries = self._files(pattern, TABLES["feed_entries"])
         if spread and self.data.leaves_cores_idle("feed_entries"):
             return entries.repartition(self.data.cores)
         return entries
 
+    def prepared(self, step: Callable[[DataFrame], DataFrame], spread: bool = True) -> DataFrame:
+        """The stream of deliveries after a ``step`` that treats each on its own.
+
+        If the step's word lists are too long to travel with the plan, it needs joins that a stream
+        cannot do. It is then applied batch by batch first, and what it wrote is streamed instead.
+        """
+        try:
+            return step(self.entries(spread))
+        except NotStreamable:
+            return self._staged(step)
+
     def table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", key)
 
@@ -100,6 +109,22 @@ class FeedStream:
             for query in queries:
                 query.stop()
 
+    def _staged(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        def stage(entries: DataFrame, batch: int) -> None:
+            step(entries).write.mode("overwrite").parquet(f"{self.folder}/staged/{batch}")
+
+        self.run(staged=self.entries().writeStream.foreachBatch(stage))
+        return self._files(f"{self.folder}/staged/*", step(self.data.table("feed_entries")).schema)
+
+    def _files(self, pattern: str, schema: StructType | str) -> DataFrame:
+        return (
+            self.spark.readStream.schema(schema)
+            .option("maxBytesPerTrigger", self.max_batch_bytes)
+            # By default Spark ignores a file that is a week older than the newest.
+            .option("maxFileAge", "36500d")
+            .parquet(pattern)
+        )
+
     @contextmanager
     def _state_settings(self) -> Iterator[None]:
         """Settings that a stream copies when it starts. The session gets its own back."""

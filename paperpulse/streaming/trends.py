@@ -40,8 +40,8 @@ def stream_watch_term_trends(
 ) -> DataFrame:
     """Keep the papers per year of each watched term in ``term_trends``, with their last arrival."""
     stream = FeedStream(spark, data_dir, output_dir)
-    entries = stream.entries(spread=True).where("published IS NOT NULL")
-    mentions = _watched(stream, entries.withColumn("year", F.year(utc_date("published"))))
+    year = F.year(utc_date("published"))
+    mentions = _watched(stream).where("published IS NOT NULL").withColumn("year", year)
     key = ["term", "year"]
     trends = _count_entries(mentions, key, F.max("arrival.fetched_at").alias("last_fetched"))
     return stream.maintain("term_trends", trends, key)
@@ -61,9 +61,9 @@ def stream_trending_words(
     """
     stream = FeedStream(spark, data_dir, output_dir)
     monday = week_start(utc_date("updated"))
-    entries = stream.entries(spread=True).where("updated IS NOT NULL").withColumn("monday", monday)
+    words = _title_words(stream).where("updated IS NOT NULL").withColumn("monday", monday)
     starts = F.array(*(F.date_sub("monday", 7 * weeks) for weeks in range(window_weeks)))
-    words = _title_words(stream, entries).withColumn("window_start", F.explode(starts))
+    words = words.withColumn("window_start", F.explode(starts))
     key = ["window_start", "word"]
     counts = stream.maintain("window_counts", _count_entries(words, key), key)
     top = top_per_group(counts, ["window_start"], [F.desc("papers")], "word", top_n)
@@ -94,8 +94,8 @@ def stream_surge_alerts(
         threshold = F.greatest(factor * F.col("baseline"), F.lit(min_papers))
         alerts.replace(levels.where(F.col("papers") >= threshold))
 
-    entries = stream.entries(spread=True).where("updated IS NOT NULL")
-    mentions = _watched(stream, entries.withColumn("week_start", week_start(utc_date("updated"))))
+    monday = week_start(utc_date("updated"))
+    mentions = _watched(stream).where("updated IS NOT NULL").withColumn("week_start", monday)
     key = ["term", "week_start"]
     counts = stream.maintain("weekly_counts", _count_entries(mentions, key), key, publish)
     if alerts.version() < 0:
@@ -111,7 +111,7 @@ def stream_new_words(
     texts = by_field(stream.data.spread("papers").select("title", "summary"))
     landed = term_occurrences(texts, "text", stream.data.cleaner)
     known = materialize(landed.select("word").distinct())
-    unknown = _title_words(stream, stream.entries()).join(known, "word", "left_anti")
+    unknown = _title_words(stream).join(known, "word", "left_anti")
     first = F.min("arrival").alias("first")
     words = _count_entries(unknown, ["word"], first).selectExpr(
         "word", "first.fetched_at AS first_fetched", "first.entry_id AS first_entry_id", "papers"
@@ -119,12 +119,14 @@ def stream_new_words(
     return stream.maintain("new_words", words, ["word"])
 
 
-def _watched(stream: FeedStream, entries: DataFrame) -> DataFrame:
-    return term_mentions(entries, "summary", stream.data.cleaner, stream.data.watched_terms)
+def _watched(stream: FeedStream) -> DataFrame:
+    cleaner, terms = stream.data.cleaner, stream.data.watched_terms
+    return stream.prepared(lambda entries: term_mentions(entries, "summary", cleaner, terms))
 
 
-def _title_words(stream: FeedStream, entries: DataFrame) -> DataFrame:
-    return term_occurrences(entries, "title", stream.data.cleaner)
+def _title_words(stream: FeedStream) -> DataFrame:
+    cleaner = stream.data.cleaner
+    return stream.prepared(lambda entries: term_occurrences(entries, "title", cleaner))
 
 
 def _count_entries(

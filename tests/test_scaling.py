@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from paperpulse import dataset
 from paperpulse.dataset import Dataset
 from paperpulse.graphs import adjacency
 from paperpulse.jobs import all_jobs
@@ -18,7 +19,7 @@ from paperpulse.operators.sizing import join_per_key, split_crowded
 from paperpulse.sources.stores import SliceStore
 from paperpulse.sources.workspace import materialize, shared_folder
 from tests.comparing import assert_same_rows, files_in, tuples
-from tests.tables import paper
+from tests.tables import paper, write_file
 
 
 def plan_of(rows):
@@ -117,6 +118,16 @@ def test_top_rows_are_found_without_gathering_a_group(spark, limit, guard):
     assert_same_rows(top.select("rank", "value"), enumerate(smallest, 1))
 
 
+def test_only_a_badly_split_table_is_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dataset, "_SMALLEST_SPLIT_BYTES", 0)
+    data = Dataset(spark, tmp_path)
+    write_file(tmp_path / "papers.parquet" / "0.parquet", "papers", [paper("a")] * 50)
+    assert data.leaves_cores_idle("papers") == (data.cores > 2)
+    for number in range(1, data.cores):
+        write_file(tmp_path / "papers.parquet" / f"{number}.parquet", "papers", [paper("a")] * 50)
+    assert "Exchange" not in plan_of(data.spread("papers"))
+
+
 def test_only_small_tables_travel_with_the_plan(spark):
     table = spark.range(10).selectExpr("string(id) AS word")
     assert isinstance(lookup(table, "word", max_rows=10), InlineLookup)

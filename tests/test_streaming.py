@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from paperpulse.jobs import all_jobs
+from paperpulse.operators import lookup
 from paperpulse.sources.versioned import VersionedTable
 from paperpulse.streaming.entries import stream_land_entries
 from paperpulse.streaming.trends import stream_papers_per_month, stream_surge_alerts
@@ -50,6 +51,14 @@ def test_resumed_stream_matches_sql(spark, feed, output_dir, name):
     assert not result.isEmpty()
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_land_entries", "stream_enrich_entries", "stream_watch_term_trends"]
+)
+def test_word_lists_too_long_to_inline(spark, feed, output_dir, monkeypatch, name):
+    monkeypatch.setattr(lookup, "MAX_INLINE_ROWS", 1)
+    test_resumed_stream_matches_sql(spark, feed, output_dir, name)
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_interrupted_batch_counts_once(spark, feed, output_dir, monkeypatch, after_publishing):
     feed.deliver(feed.halves[0])
