@@ -131,12 +131,13 @@ def louvain(links):
         while before != home:
             before = dict(home)
             for node, near in around.items():
-                mass[home[node]] -= near.total()
+                strength = near.total()
+                mass[home[node]] -= strength
                 pull = Counter({home[node]: 0})
                 for other in near.keys() - {node}:
                     pull[home[other]] += near[other]
-                home[node] = max(pull, key=lambda c: pull[c] * total - mass[c] * near.total())
-                mass[home[node]] += near.total()
+                home[node] = max(pull, key=lambda c: pull[c] * total - mass[c] * strength)
+                mass[home[node]] += strength
         if all(node == community for node, community in home.items()):
             return label
         label = {word: home[node] for word, node in label.items()}
