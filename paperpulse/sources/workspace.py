@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperpulse.operators.sizing import shuffle_partitions
 from paperpulse.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -51,6 +52,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, in buckets, so that joining or grouping by ``key`` moves no row."""
+    spark = rows.sparkSession
+    name = unique_name("step")
+    path = f"{_temporary_folder(spark, shared_folder(spark))}/{name}"
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = rows.write.bucketBy(min(shuffle_partitions(spark), most_buckets), key)
+    writer.saveAsTable(name, format="parquet", path=Location(spark, path).absolute())
+    # Buckets can only be written through the catalog. The DataFrame outlives the entry.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @cache
 def _temporary_folder(spark: SparkSession, parent: str) -> str:
     folder = f"{parent}/{unique_name('paperpulse')}"
