@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from paperpulse.operators.enrichment import Cleaner
 from paperpulse.sources.workspace import materialize
 
+_FACTS = ["submission_date", "primary_category"]
 
-def documents(papers: DataFrame, cleaner: Cleaner, text_columns: Sequence[str]) -> DataFrame:
-    """``(id, submission_date, primary_category, tokens)``, with the distinct tokens of the texts.
+
+def merged_papers(papers: DataFrame, text_columns: Sequence[str]) -> DataFrame:
+    """One row per ``id``, with its ``submission_date``, ``primary_category`` and texts.
 
     Where the copies of a paper disagree, each column takes its smallest non-null value.
     """
-    facts = ["submission_date", "primary_category"]
-    merged = (
-        papers.where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(*(F.min(column).alias(column) for column in [*facts, *text_columns]))
-        .withColumn("text", F.concat_ws(" ", *text_columns))
-    )
+    smallest = (F.min(column).alias(column) for column in [*_FACTS, *text_columns])
+    return papers.where("id IS NOT NULL").groupBy("id").agg(*smallest)
+
+
+def documents(papers: DataFrame, cleaner: Cleaner, text_columns: Sequence[str]) -> DataFrame:
+    """The merged papers, with the distinct ``tokens`` of their texts in place of those."""
+    merged = merged_papers(papers, text_columns).withColumn("text", F.concat_ws(" ", *text_columns))
     merged, tokens = cleaner.apply(merged, "text")
-    return materialize(merged.select("id", *facts, F.array_distinct(tokens).alias("tokens")))
+    return materialize(merged.select("id", *_FACTS, F.array_distinct(tokens).alias("tokens")))

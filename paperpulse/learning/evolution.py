@@ -1,40 +1,49 @@
-"""Topics learned period by period, and the links between those of neighbouring periods."""
+"""Topics found period by period, and the links between those of neighbouring periods."""
 
-from itertools import pairwise
-
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperpulse.learning.concurrency import fit_each
-from paperpulse.learning.topics import Topics, WordVectors, model_table
+from paperpulse.learning.strands import period_topics, strand_uses, word_strands
+from paperpulse.learning.topics import heaviest_words
+from paperpulse.operators.ranking import first_per_key
+from paperpulse.sources.workspace import materialize
 
 _TOPIC = ["period", "topic"]
 
 
-def evolving_topics(documents: DataFrame, topics: int, min_similarity: float) -> DataFrame:
-    """One row per ``period`` of the documents and ``topic``, with its past and its future."""
-    spark, models = documents.sparkSession, _fit_periods(documents, topics)
-    periods = list(models)
-    described = [
-        {"period": period, "topic": topic, "papers": papers, "words": words}
-        for period, model in models.items()
-        for topic, (papers, words) in enumerate(zip(model.sizes(), model.leading_words()))
-    ]
-    linked = [
-        {"period": period, "topic": topic, "other_period": following, "other_topic": heir}
-        for period, following in pairwise(periods)
-        for topic, heir in _related(models[period], models[following], min_similarity)
-    ]
-    forward = model_table(spark, linked, "period int, topic int, other_period int, other_topic int")
-    backward = forward.toDF("other_period", "other_topic", "period", "topic")
+def evolving_topics(documents: DataFrame, period_years: int, min_lift: float) -> DataFrame:
+    """One row per ``period`` of the documents and ``topic``, with its past and its future.
+
+    Topics of neighbouring periods are linked if they share a strand of words.
+    """
+    start = F.col("year") - F.pmod("year", period_years)
+    sizes = _without_thin_edges(dict(sorted(documents.groupBy(start).count().collect())) or {0: 0})
+    periods = list(sizes)
+    period = F.least(F.greatest(start, F.lit(periods[0])), F.lit(periods[-1])).alias("period")
+    words = documents.select("id", period, F.explode("tokens").alias("word"))
+    strands = word_strands(words, periods, min_lift)
+    uses = strand_uses(words, strands)
+    number = F.dense_rank().over(Window.partitionBy("period").orderBy("topic")) - 1
+    topics = materialize(period_topics(uses, sizes).withColumn("topic", number))
+
+    weights = words.groupBy("period", "word").agg(F.count("*").alias("weight"))
+    weights = topics.join(strands, "strand").join(weights, ["period", "word"], "left")
+    used = uses.join(topics, ["period", "strand"]).groupBy("id", *_TOPIC).sum("words")
+    papers = first_per_key(used, ["id"], [F.desc("sum(words)"), "topic"]).groupBy(*_TOPIC).count()
+
+    following = F.get(F.lit(periods), F.array_position(F.lit(periods), F.col("period")).cast("int"))
+    heirs = topics.selectExpr("strand", "period AS other_period", "topic AS other_topic")
+    forward = topics.withColumn("other_period", following).join(heirs, ["strand", "other_period"])
+    forward = forward.select(*_TOPIC, "other_period", "other_topic").distinct()
+    backward = forward.toDF("other_period", "other_topic", *_TOPIC)
     return (
-        model_table(spark, described, "period int, topic int, papers bigint, words array<string>")
+        heaviest_words(weights, _TOPIC)
+        .join(papers, _TOPIC, "left")
         .join(_relatives(backward, "past"), _TOPIC, "left")
         .join(_relatives(forward, "future"), _TOPIC, "left")
         .select(
             *_TOPIC,
-            "papers",
+            F.zeroifnull("count").alias("papers"),
             "words",
             F.coalesce("past.topics", F.array()).alias("predecessors"),
             _event(F.col("past"), periods[1:], "born", "merged", "split").alias("origin"),
@@ -44,26 +53,12 @@ def evolving_topics(documents: DataFrame, topics: int, min_similarity: float) ->
     )
 
 
-def _fit_periods(documents: DataFrame, topics: int) -> dict[int, Topics]:
-    """A model for each period in order, all over one vocabulary so that their topics compare."""
-    periods = sorted(row["period"] for row in documents.select("period").distinct().collect())
-    if not periods:
-        return {}
-    vectors = WordVectors.of(documents)
-
-    def fit(period: int) -> Topics:
-        rows = vectors.rows.where(F.col("period") == period)
-        return Topics.fit(rows, vectors.vocabulary, topics, spare=topics)
-
-    return dict(zip(periods, fit_each(documents.sparkSession, fit, periods)))
-
-
-def _related(earlier: Topics, later: Topics, min_similarity: float) -> list[list[int]]:
-    """The pairs of topics that are alike, and of which one is the other's closest match."""
-    similarity = earlier.directions @ later.directions.T
-    is_best_heir = similarity == similarity.max(axis=1, keepdims=True)
-    is_best_ancestor = similarity == similarity.max(axis=0, keepdims=True)
-    return np.argwhere((is_best_heir | is_best_ancestor) & (similarity >= min_similarity)).tolist()
+def _without_thin_edges(sizes: dict[int, int]) -> dict[int, int]:
+    """Add a first or last period to its neighbour if it has under a quarter of its papers."""
+    for edge, inner in ((0, 1), (-1, -2)):
+        while len(periods := list(sizes)) > 1 and 4 * sizes[periods[edge]] < sizes[periods[inner]]:
+            sizes[periods[inner]] += sizes.pop(periods[edge])
+    return sizes
 
 
 def _relatives(links: DataFrame, into: str) -> DataFrame:

@@ -8,7 +8,7 @@ TACL 2015), and it needs only counts and joins: no model has to fit in one machi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperpulse.functions.text import is_bigram
+from paperpulse.functions.text import is_bigram, words_and_bigrams
 from paperpulse.operators.sizing import join_per_key
 from paperpulse.sources.workspace import materialize
 
@@ -16,8 +16,11 @@ WINDOW = 2
 MIN_OCCURRENCES = 2
 _CONTEXT_SMOOTHING = 0.75
 
-# A term with fewer contexts than this can resemble any other by chance.
-_MIN_CONTEXTS = 5
+# A term with few contexts can resemble any other by chance. With this many, it is half believed.
+_CONVINCING_CONTEXTS = 5
+
+_STEM_LETTERS = 3
+_MAX_VARIANT_EDITS = 3
 
 
 def context_vectors(texts: DataFrame, min_occurrences: int = MIN_OCCURRENCES) -> DataFrame:
@@ -44,9 +47,10 @@ def context_vectors(texts: DataFrame, min_occurrences: int = MIN_OCCURRENCES) ->
 
 
 def similar_terms(vectors: DataFrame, queries: DataFrame) -> DataFrame:
-    """The cosine ``similarity`` of each ``query`` with the terms that share a context with it.
+    """The ``similarity`` of each ``query`` with the terms that share a context with it.
 
-    Words are compared with words and bigrams with bigrams, and only ever with a query.
+    It is their cosine, discounted for a term with few contexts. Words are compared with words and
+    bigrams with bigrams, and only ever with a query.
     """
     norm = F.sqrt(F.sum(F.col("weight") ** 2))
     norms = materialize(vectors.groupBy("term").agg(norm.alias("norm"), F.count("*").alias("size")))
@@ -60,9 +64,32 @@ def similar_terms(vectors: DataFrame, queries: DataFrame) -> DataFrame:
         .groupBy("query", "term")
         .agg(F.sum(F.col("share") * F.col("weight")).alias("product"))
     )
-    candidates = norms.where(F.col("size") >= _MIN_CONTEXTS)
-    return products.join(candidates, "term").selectExpr(
-        "query", "term", "product / norm AS similarity"
+    belief = F.col("size") / (F.col("size") + _CONVINCING_CONTEXTS)
+    similarity = (belief * F.col("product") / F.col("norm")).alias("similarity")
+    return products.join(norms, "term").select("query", "term", similarity)
+
+
+def spelling_variants(texts: DataFrame, queries: DataFrame) -> DataFrame:
+    """``(query, term, likeness)`` for the terms of ``tokens`` that are spelt almost like a query.
+
+    Only terms whose words open with the same letters are compared. The likeness, from 0 to 1, is
+    the share of letters that stay, and less for a term that hardly occurs.
+    """
+
+    def stems(term: str) -> Column:
+        return F.regexp_replace(term, rf"(?<=\S{{{_STEM_LETTERS}}})\S+", "").alias("stems")
+
+    terms = texts.select(F.explode(words_and_bigrams(F.col("tokens"))).alias("term"))
+    edits = F.levenshtein("query", "term", _MAX_VARIANT_EDITS)
+    unchanged = 1 - edits / F.greatest(F.length("query"), F.length("term"))
+    belief = F.col("count") / (F.col("count") + 1)
+    return (
+        terms.select("term", stems("term"))
+        .join(queries.select("query", stems("query")).distinct(), "stems")
+        .groupBy("query", "term")
+        .count()
+        .where((edits >= 0) & (unchanged >= 0.5))
+        .select("query", "term", (unchanged * belief).alias("likeness"))
     )
 
 

@@ -2,18 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperpulse.operators.lookup import Lookup
-from paperpulse.operators.sizing import join_per_key
 from paperpulse.sources.workspace import materialize
 
 SMOOTHING = 0.1
 
-# A word says nothing if its spread over the labels is within this many nats of that of all words.
-_MIN_DIVERGENCE = 0.05
-
 
 @dataclass(frozen=True)
 class NaiveBayes:
@@ -34,10 +30,9 @@ class NaiveBayes:
         words = examples.select("label", F.explode("tokens").alias("word"))
         counts = materialize(words.groupBy("word", "label").count())
         totals = counts.groupBy("label").agg(F.sum("count").alias("label_total"))
-        telling = materialize(_telling(counts, totals))
-        seen = telling.select("word", "label", F.log1p(F.col("count") / smoothing))
+        seen = counts.select("word", "label", F.log1p(F.col("count") / smoothing))
         # Under the null label every known word adds 1, which counts a text's known words.
-        known = telling.selectExpr("word", "NULL AS label", "1D AS evidence").distinct()
+        known = counts.selectExpr("word", "NULL AS label", "1D AS evidence").distinct()
         return cls(known.union(seen), totals, counts.select("word").distinct().count(), smoothing)
 
     def log_likelihoods(self, texts: DataFrame, labels: Lookup) -> DataFrame:
@@ -69,16 +64,3 @@ class NaiveBayes:
             .join(self.label_totals, "label", "left")
             .select(*others, "label", likelihood.alias("log_likelihood"))
         )
-
-
-def _telling(counts: DataFrame, totals: DataFrame) -> DataFrame:
-    """The counts of words that tell labels apart. The others are common and costly."""
-    word = Window.partitionBy("word")
-    expected = F.col("label_total") / counts.select(F.sum("count")).scalar()
-    return (
-        join_per_key(counts, totals.withColumn("expected", expected), "label")
-        .withColumn("share", F.col("count") / F.sum("count").over(word))
-        .withColumn("divergence", F.sum(F.expr("share * ln(share / expected)")).over(word))
-        .where(F.col("divergence") >= _MIN_DIVERGENCE)
-        .select(*counts.columns)
-    )

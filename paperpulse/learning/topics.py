@@ -1,133 +1,152 @@
-"""Topics as clusters of documents: k-means by cosine distance over IDF-weighted words."""
+"""Topics as clusters of documents: k-means by cosine, with the centres kept in a table.
 
+Documents meet the centres in a join on their words, so the vocabulary can be of any size. Only
+one number per topic is ever collected.
+"""
+
+import math
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import combinations
 
-import numpy as np
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperpulse.functions.arrays import constant
+from paperpulse.functions.arrays import constant, once
+from paperpulse.functions.stats import comparable
+from paperpulse.operators.ranking import top_per_group
+from paperpulse.operators.sizing import fan_out, join_per_key
 from paperpulse.sources.workspace import materialize
 
-# A topic word is neither a one-off nor boilerplate. The vocabulary also bounds the model's size.
-MIN_DOCUMENTS = 5
-MAX_DOCUMENT_SHARE = 0.05
-MAX_VOCABULARY = 2**16
 LEADING_WORDS = 10
+MAX_ROUNDS = 200
 
-_ALWAYS_TOPICAL_DOCUMENTS = 100
-_MAX_ITERATIONS = 8
-_SEED = 7
-
-
-@dataclass(frozen=True)
-class WordVectors:
-    """Documents with their ``features``, and the word behind each position."""
-
-    rows: DataFrame
-    vocabulary: list[str]
-
-    @classmethod
-    def of(cls, documents: DataFrame) -> "WordVectors":
-        """Weigh the distinct ``tokens`` of at least one document."""
-        commonest = max(MAX_DOCUMENT_SHARE * documents.count(), _ALWAYS_TOPICAL_DOCUMENTS)
-        counter = CountVectorizer(
-            inputCol="tokens",
-            outputCol="present",
-            minDF=MIN_DOCUMENTS,
-            maxDF=commonest,
-            vocabSize=MAX_VOCABULARY,
-        ).fit(documents)
-        vocabulary = counter.vocabulary
-        # The faint constant gives a document without topic words the direction that cosines need.
-        rows, parts = documents.withColumn("constant", F.lit(1e-3)), ["constant"]
-        if vocabulary:
-            rows = counter.transform(rows)
-            rows = IDF(inputCol="present", outputCol="weighted").fit(rows).transform(rows)
-            parts.insert(0, "weighted")
-        rows = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
-        kept = [column for column in documents.columns if column != "tokens"]
-        # The assembler describes every position in the column's metadata, which nothing reads.
-        rows = rows.select(*kept, "features").withMetadata("features", {})
-        return cls(materialize(rows), vocabulary)
+# A word in this share of the documents weighs half as much as a rare one.
+_HALF_WEIGHT_SHARE = 0.05
+_SEEDING_ROUNDS = 3
+_SMALLEST_FIT = 0.02
+_TOLERANCE = 2e-4
 
 
 @dataclass(frozen=True)
 class Topics:
-    """A fitted set of topics, numbered from 0."""
+    """Each ``id`` with its ``topic`` from 0, and each ``word`` with its ``sums`` in all topics."""
 
-    model: KMeansModel
-    vocabulary: list[str]
-    clusters: list[list[int]]
+    members: DataFrame
+    centres: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, vocabulary: list[str], count: int, spare: int = 0) -> "Topics":
-        """Find ``count`` topics, or fewer if there are not that many different documents.
+    def fit(cls, documents: DataFrame, count: int, seed: int = 7) -> "Topics":
+        """Find up to ``count`` topics among rows of an ``id`` and its distinct ``tokens``.
 
-        K-means can leave two centres in one topic and none in another. ``spare`` clusters make
-        that unlikely; the clusters that are most alike are then joined until ``count`` remain.
+        Topics are opened in a few rounds, preferably from documents that fit none so far. The fit
+        ends when a round no longer makes the topics more cohesive, or raises ``RuntimeError``.
         """
-        model = KMeans(
-            k=max(count + spare, 2), distanceMeasure="cosine", maxIter=_MAX_ITERATIONS, seed=_SEED
-        ).fit(rows)
-        return cls(model, vocabulary, _join_closest(_cluster_sums(model), count))
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by the ``topic`` of the nearest cluster."""
-        topic_of = {cluster: topic for topic, part in enumerate(self.clusters) for cluster in part}
-        topics = constant([topic_of[cluster] for cluster in sorted(topic_of)], "array<int>")
-        assigned = self.model.transform(rows).withColumn("topic", F.get(topics, "prediction"))
-        return assigned.drop("features", "prediction")
-
-    def sizes(self) -> list[int]:
-        """The number of training documents in each topic."""
-        sizes = self.model.summary.clusterSizes
-        return [sum(sizes[cluster] for cluster in part) for part in self.clusters]
-
-    @cached_property
-    def directions(self) -> np.ndarray:
-        """One row of word weights per topic, of length 1 unless the topic has no words."""
-        sums = _cluster_sums(self.model)[:, : len(self.vocabulary)]
-        weights = np.array([sums[part].sum(axis=0) for part in self.clusters])
-        lengths = np.linalg.norm(weights, axis=1, keepdims=True)
-        return weights / np.where(lengths > 0, lengths, 1)
-
-    def leading_words(self) -> list[list[str]]:
-        """Each topic's heaviest words, heaviest first."""
-        return [
-            [self.vocabulary[i] for i in np.argsort(-weights)[:LEADING_WORDS] if weights[i] > 0]
-            for weights in self.directions
-        ]
-
-
-def _cluster_sums(model: KMeansModel) -> np.ndarray:
-    """Each cluster's centre, weighted by its number of documents."""
-    centres = np.array(model.clusterCenters())
-    return centres * np.array(model.summary.clusterSizes)[: len(centres), None]
-
-
-def _join_closest(sums: np.ndarray, count: int) -> list[list[int]]:
-    """Join the two clusters that lose the least summed similarity by it, until ``count`` remain."""
-    parts, products = [[cluster] for cluster in range(len(sums))], sums @ sums.T
-
-    def length(part: list[int]) -> float:
-        return np.sqrt(products[np.ix_(part, part)].sum())
-
-    def loss(pair: tuple[list[int], list[int]]) -> float:
-        return length(pair[0]) + length(pair[1]) - length(pair[0] + pair[1])
-
-    while len(parts) > count:
-        kept, joined = min(combinations(parts, 2), key=loss)
-        parts.remove(joined)
-        kept.extend(joined)
-    return parts
-
-
-def model_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
-    """What a fitted model says about its topics, as a table."""
-    records = constant(rows, f"array<struct<{columns}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(records))
+        if count < 1:
+            raise ValueError("There must be at least one topic")
+        postings = _postings(documents)
+        members = postings.groupBy("id").agg(F.bit_xor(F.xxhash64("word")).alias("wording"))
+        members = members.selectExpr("*", "int(NULL) AS topic", "0D AS fit")
+        opened, cohesion, founders = 0, 0.0, []
+        for _ in range(MAX_ROUNDS):
+            new = range(opened, min(opened + math.ceil(count / _SEEDING_ROUNDS), count))
+            members = materialize(members)
+            if new:
+                chosen = _founders(members.where(~F.col("wording").isin(founders)), new, seed)
+                members, founders = _moved(members, dict(zip(chosen, new))), founders + chosen
+            centres = materialize(_centres(postings, members, count))
+            squares, sizes = _measure(centres, members, count)
+            opened, before, cohesion = new.stop, cohesion, sum(map(math.sqrt, squares))
+            if not new and cohesion - before <= _TOLERANCE * cohesion:
+                return cls(members.select("id", "topic"), centres)
+            # Without each member's product with itself, a small topic's length is not inflated.
+            lengths = [math.sqrt(max(square - size, 0) + 1) for square, size in zip(squares, sizes)]
+            members = _reassigned(postings, members, centres, lengths)
+        raise RuntimeError(f"The topics did not settle in {MAX_ROUNDS} rounds")
+
+    def assign(self, documents: DataFrame) -> DataFrame:
+        """Add ``topic`` to the fitted documents. One that shares no word with any other gets 0."""
+        return documents.join(self.members, "id", "left").fillna({"topic": 0})
+
+    def leading_words(self) -> DataFrame:
+        """Each ``topic`` with its heaviest ``words``, heaviest first."""
+        weights = self.centres.select("word", F.posexplode("sums").alias("topic", "weight"))
+        return heaviest_words(weights.where("weight > 0"), ["topic"])
+
+
+def heaviest_words(weights: DataFrame, by: list[str]) -> DataFrame:
+    """Per group, the ``words`` with the highest ``weight`` in order."""
+    top = top_per_group(weights, by, [comparable("weight").desc()], "word", LEADING_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return top.groupBy(*by).agg(in_order.alias("words"))
+
+
+def _postings(documents: DataFrame) -> DataFrame:
+    """``(id, word, weight)`` for all words that documents share, as vectors of length 1."""
+    words = documents.select("id", F.explode("tokens").alias("word"))
+    commonness = F.col("count") / (_HALF_WEIGHT_SHARE * max(documents.count(), 1))
+    shared = words.groupBy("word").count().where("count > 1")
+    weighted = join_per_key(words, shared.withColumn("weight", 1 / (1 + commonness**2)), "word")
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("id")))
+    unit = (F.col("weight") / length).alias("weight")
+    return materialize(fan_out(weighted, "id").select("id", "word", unit))
+
+
+def _founders(members: DataFrame, topics: range, seed: int) -> list[int]:
+    """A ``wording`` for each of the new ``topics``; the worse it fits so far, the more likely."""
+    luck = F.shiftrightunsigned(F.xxhash64("wording", F.lit(seed), F.lit(topics.start)), 1)
+    candidates = members.groupBy("wording").agg(F.min("fit").alias("fit"))
+    drawn = candidates.orderBy(luck * (F.col("fit") + _SMALLEST_FIT)).limit(len(topics))
+    return [row["wording"] for row in drawn.collect()]
+
+
+def _moved(members: DataFrame, topic_by_wording: dict[int, int]) -> DataFrame:
+    topics = constant(topic_by_wording, "map<string, int>")
+    topic = F.try_element_at(topics, F.col("wording").cast("string"))
+    return members.withColumn("topic", F.coalesce(topic, "topic"))
+
+
+def _centres(postings: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    weight = F.col("weight")
+    sums = (F.sum(F.when(F.col("topic") == topic, weight).otherwise(0)) for topic in range(count))
+    return postings.join(members, "id").groupBy("word").agg(F.array(*sums).alias("sums"))
+
+
+def _measure(centres: DataFrame, members: DataFrame, count: int) -> tuple[list[float], list[int]]:
+    """Each topic's squared length, and its number of members."""
+    totals = (
+        centres.select(F.posexplode("sums").alias("topic", "sum"))
+        .unionByName(members.select("topic", "id"), allowMissingColumns=True)
+        .groupBy("topic")
+        .agg(F.sum(F.col("sum") ** 2), F.count("id"))
+        .collect()
+    )
+    found = {topic: (square, size) for topic, square, size in totals}
+    squares, sizes = zip(*(found.get(topic, (0.0, 0)) for topic in range(count)))
+    return list(squares), list(sizes)
+
+
+def _reassigned(
+    postings: DataFrame, members: DataFrame, centres: DataFrame, lengths: list[float]
+) -> DataFrame:
+    """Each document's closest topic, leaving out its own part of the one it is in."""
+    products = (F.sum(F.col("weight") * F.col("sums")[topic]) for topic in range(len(lengths)))
+    divisors = constant(lengths, "array<double>")
+    fits = F.transform(
+        "products",
+        lambda product, topic: comparable(
+            (product - topic.eqNullSafe(F.col("topic")).cast("int")) / divisors[topic]
+        ),
+    )
+    best = F.array_max("fits")
+    return (
+        postings.join(centres, "word")
+        .groupBy("id")
+        .agg(F.array(*products).alias("products"))
+        .join(members, "id")
+        .select("id", "wording", once(fits).alias("fits"))
+        .select(
+            "id",
+            "wording",
+            F.when(best > 0, F.array_position("fits", best) - 1).cast("int").alias("topic"),
+            best.alias("fit"),
+        )
+    )

@@ -9,14 +9,17 @@ from paperpulse.functions.stats import comparable
 from paperpulse.graphs.communities import find_communities
 from paperpulse.graphs.random_walk import long_run_scores, numbered
 from paperpulse.graphs.word_links import word_links
-from paperpulse.learning.meanings import MIN_OCCURRENCES, context_vectors, similar_terms
+from paperpulse.learning.meanings import (
+    MIN_OCCURRENCES,
+    context_vectors,
+    similar_terms,
+    spelling_variants,
+)
 from paperpulse.operators.ranking import top_per_group
 from paperpulse.operators.sizing import join_per_key
 from paperpulse.operators.terms import paper_terms
 from paperpulse.sources.workspace import materialize
 
-_MAX_VARIANT_EDITS = 2
-
 
 def keyword_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each domain's title words by how central they are among their neighbours.
@@ -79,9 +82,9 @@ def suggest_related_terms(
 ) -> DataFrame:
     """Suggest synonyms and variants to add to each watched term's trend, most similar first.
 
-    Terms are similar if the abstracts use them amid the same words. A watched term is cleaned
-    like any text, so ``Decay`` is offered ``decay``, the spelling that would match. ``is_variant``
-    marks suggestions that are spelt almost like the term, such as its plural.
+    ``similarity`` is the mean of two: whether the abstracts use the terms amid the same words, and
+    whether they are spelt alike, as a plural is (``is_variant``). A watched term is cleaned like
+    any text, so ``Decay`` is offered ``decay``, the spelling that would match.
     """
     data = Dataset(spark, data_dir)
     abstracts, tokens = data.cleaner.apply(data.papers.select("summary").distinct(), "summary")
@@ -92,11 +95,13 @@ def suggest_related_terms(
     queries = materialize(spellings.distinct())
     candidates = (
         similar_terms(vectors, queries)
+        .join(spelling_variants(texts, queries), ["query", "term"], "full")
+        .withColumn("similarity", (F.zeroifnull("similarity") + F.zeroifnull("likeness")) / 2)
         .withColumnRenamed("term", "suggestion")
         .join(queries, "query")
         .where("suggestion != term")
     )
     order = [comparable("similarity").desc()]
     best = top_per_group(candidates, ["term"], order, "suggestion", top_n)
-    is_variant = F.levenshtein("query", "suggestion") <= _MAX_VARIANT_EDITS
+    is_variant = F.col("likeness").isNotNull()
     return best.select("term", "rank", "suggestion", "similarity", is_variant.alias("is_variant"))

@@ -7,7 +7,7 @@ from paperpulse.dataset import Dataset
 from paperpulse.learning.documents import documents
 from paperpulse.learning.evolution import evolving_topics
 from paperpulse.learning.shapes import mean_shapes, with_cluster, word_shapes
-from paperpulse.learning.topics import Topics, WordVectors, model_table
+from paperpulse.learning.topics import Topics
 from paperpulse.operators.series import dated
 from paperpulse.sources.sinks import overwrite_folder
 from paperpulse.sources.workspace import output_folder
@@ -24,14 +24,11 @@ def assign_paper_topics(
     abstracts = _abstracts(Dataset(spark, data_dir))
     if abstracts.isEmpty():
         return abstracts.select("id", "year", F.lit(0).alias("topic"))
-    vectors = WordVectors.of(abstracts)
-    model = Topics.fit(vectors.rows, vectors.vocabulary, topics)
+    model = Topics.fit(abstracts, topics)
 
     folder = output_folder(spark, output_dir, "topics")
-    assigned = overwrite_folder(model.assign(vectors.rows), f"{folder}/paper_topics")
-    words = [{"topic": topic, "words": found} for topic, found in enumerate(model.leading_words())]
-    leading = model_table(spark, words, "topic int, words array<string>")
-    overwrite_folder(leading, f"{folder}/topic_words")
+    assigned = overwrite_folder(model.assign(abstracts.drop("tokens")), f"{folder}/paper_topics")
+    overwrite_folder(model.leading_words(), f"{folder}/topic_words")
     shares = (
         assigned.groupBy("year", "topic")
         .agg(F.count("*").alias("papers"))
@@ -42,23 +39,20 @@ def assign_paper_topics(
 
 
 def topic_evolution(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    period_years: int = 5,
-    topics: int = 15,
-    min_similarity: float = 0.25,
+    spark: SparkSession, data_dir: str, *, period_years: int = 5, min_lift: float = 3.0
 ) -> DataFrame:
-    """Learn topics period by period, and link them to see how they come and go.
+    """Find the topics of each period, and link them to see how they come and go.
+
+    One row per ``period`` (its first year) and ``topic``, with the papers that are mainly about
+    it, its leading words, and the linked topics of the neighbouring periods. ``origin`` is
+    ``born``, ``continued``, ``split`` or ``merged``, and ``fate`` is ``died`` or one of the last
+    three. The first period has no origin, and the last no fate.
 
-    One row per ``period`` (its first year) and ``topic``, with its papers, leading words, and the
-    linked topics of the neighbouring periods. ``origin`` is ``born``, ``continued``, ``split`` or
-    ``merged``, and ``fate`` is ``died`` or one of the last three. The first period has no origin,
-    and the last no fate.
+    The words of a topic occur together at least ``min_lift`` times as often as by chance; raise it
+    for finer topics. A thin first or last period is added to its neighbour.
     """
     abstracts = _abstracts(Dataset(spark, data_dir)).where("year IS NOT NULL")
-    abstracts = abstracts.withColumn("period", F.col("year") - F.pmod("year", period_years))
-    return evolving_topics(abstracts, topics, min_similarity)
+    return evolving_topics(abstracts, period_years, min_lift)
 
 
 def cluster_trend_shapes(

@@ -4,16 +4,21 @@ import math
 import random
 from collections import Counter
 from datetime import date
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
+from paperpulse.learning import topics as topic_model
+from paperpulse.learning.naive_bayes import NaiveBayes
+from paperpulse.operators.lookup import listed
 from paperpulse.plans.categories import predict_primary_category, suggest_cross_listings
 from paperpulse.plans.keywords import suggest_related_terms
 from paperpulse.plans.topics import assign_paper_topics, cluster_trend_shapes, topic_evolution
 from tests import by_hand
-from tests.comparing import assert_same_rows, run_sql, tuples
-from tests.tables import paper
+from tests.comparing import assert_same_rows, frame, run_sql, tuples
+from tests.tables import paper, read_table
 
 HELD_OUT = date(2023, 1, 1)
 MERGED_PAPERS = """
@@ -63,6 +68,17 @@ def test_prediction_uses_only_the_text(spark, tables):
     assert predicted == {"mislabelled": "cs.AI", "silent": "hep-ex", "foreign": "hep-ex"}
 
 
+def test_a_common_word_with_a_slight_leaning_still_counts(spark):
+    examples = [("a", ["left"])] * 11 + [("a", ["right"])] * 9
+    examples += [("b", ["left"])] * 9 + [("b", ["right"])] * 11
+    model = NaiveBayes.fit(frame(spark, "label string, tokens array<string>", examples))
+    texts = frame(spark, "id string, tokens array<string>", [("p", ["left"])])
+    assert_same_rows(
+        model.log_likelihoods(texts, listed("ab")),
+        [("p", "a", math.log(11.1 / 20.2)), ("p", "b", math.log(9.1 / 20.2))],
+    )
+
+
 def test_suggestions_find_most_cross_listings(spark, sample_dir, output_dir):
     past, recent = (
         [row for row in part if row["category"]] for part in past_and_recent(sample_dir)
@@ -124,6 +140,48 @@ def test_topics_of_too_few_papers_to_learn_from(spark, tables):
     assert_same_rows(assign_paper_topics(spark, data_dir), [("a", None, 0), ("b", 2012, 0)])
 
 
+def test_topics_in_the_rarest_words_of_a_huge_vocabulary(spark, tables):
+    dice = random.Random(1)
+    words = ["".join(letters) for letters in product(ascii_lowercase[:17], repeat=4)]
+    common, rare = words[:66_000], [words[-40:], words[-80:-40]]
+    abstracts = [" ".join(common[n % 2 :: 2]) for n in range(16)]
+    abstracts += [" ".join(dice.sample(rare[n % 2], 10)) for n in range(40)]
+    data_dir = tables(papers=[paper(f"{n:02}", summary=text) for n, text in enumerate(abstracts)])
+    found = [row[2] for row in sorted(tuples(assign_paper_topics(spark, data_dir, topics=9)))]
+    groups = [set(part) for part in (found[:16], found[16::2], found[17::2])]
+    assert sum(map(len, groups)) == len(set(found))
+
+
+def test_topics_that_do_not_settle_are_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(topic_model, "MAX_ROUNDS", 1)
+    with pytest.raises(RuntimeError, match="settle"):
+        assign_paper_topics(spark, awkward_dir)
+
+
+def test_topic_events_come_from_the_dates_and_not_from_chance(spark, large_sample_dir, tables):
+    papers, dice = read_table(large_sample_dir, "papers"), random.Random(1)
+    stop_words = read_table(large_sample_dir, "stop_words")
+
+    def events(rows):
+        found = topic_evolution(spark, tables(papers=rows, stop_words=stop_words)).collect()
+        assert {row.period for row in found} == {2000, 2005, 2010, 2015, 2020}
+        return [
+            (row.period, event, set(row.words))
+            for row in found
+            for event in {row.origin, row.fate} - {None, "continued"}
+        ]
+
+    ids = sorted({row["id"] for row in papers} - {None})
+    left_out = set(dice.sample(ids, len(ids) // 20))
+    whole, most = events(papers), events([row for row in papers if row["id"] not in left_out])
+    confirmed = [a for a in whole if any(a[:2] == b[:2] and len(a[2] & b[2]) >= 5 for b in most)]
+    assert len(whole) >= 10 and len(confirmed) >= 0.8 * max(len(whole), len(most))
+
+    days = {row["id"]: row["submission_date"] for row in papers}
+    days = dict(zip(days, dice.sample(list(days.values()), len(days))))
+    assert len(events([{**row, "submission_date": days[row["id"]]} for row in papers])) <= 1
+
+
 def test_planted_topics_are_born_split_merge_and_die(spark, tables):
     dice = random.Random(5)
     # A topic is spelt as the first letters of its words.
@@ -140,7 +198,7 @@ def test_planted_topics_are_born_split_merge_and_die(spark, tables):
         for topic in topics
         for n in range(30)
     ]
-    rows = topic_evolution(spark, tables(papers=papers), topics=5).collect()
+    rows = topic_evolution(spark, tables(papers=papers)).collect()
     found = {
         (row.period, "".join(sorted({word[0] for word in row.words}))): (
             row.papers, row.origin, row.fate
@@ -231,3 +289,20 @@ def test_terms_used_amid_the_same_words_are_suggested(spark, tables):
     assert for_decay == {("decays", True), ("breakdown", False)}
     first = {row.term: row.suggestion for row in rows if row.rank == 1}
     assert (first["dark matter"], first["Decay"]) == ("hidden mass", "decay")
+
+
+def test_inflected_forms_are_suggested(spark, large_sample_dir, tables):
+    papers, tokenize = read_table(large_sample_dir, "papers"), by_hand.tokenizer(large_sample_dir)
+    counts = Counter(word for row in papers for word in tokenize(row["summary"]))
+    pairs = sorted((row["lemma"], row["form"]) for row in read_table(large_sample_dir, "lemmas"))
+    in_use = [(a, b) for a, b in pairs if a != b and min(counts[a], counts[b]) >= 5]
+    obvious = {("decay", "decays"), ("search", "searches")}
+    expected = obvious | set(random.Random(1).sample(in_use, 60))
+    data_dir = tables(
+        papers=papers,
+        stop_words=read_table(large_sample_dir, "stop_words"),
+        watch_terms=[(lemma, "list") for lemma, _ in expected],
+        lemmas=[],
+    )
+    found = set(tuples(suggest_related_terms(spark, data_dir).select("term", "suggestion")))
+    assert obvious <= found and len(expected & found) >= 0.9 * len(expected)
