@@ -69,6 +69,7 @@ def robust_lines(series: DataFrame, by: Sequence[str], min_points: int) -> DataF
     The ``threshold`` comes from the residuals of the ordinary line and is then held constant. Each
     step adds the ordinary line through the clipped residuals (Huber, "Robust Statistics", 7.8). All
     steps run in one expression over the group's points, so the job needs no loop of its own.
+    It fails if a line has not settled when they are used up.
     """
     group, day, y = Window.partitionBy(*by), F.unix_date("month"), F.col("value")
     # With x standardised, the ordinary line through any values v is mean(v) + mean(v * x) * x.
@@ -94,9 +95,11 @@ def robust_lines(series: DataFrame, by: Sequence[str], min_points: int) -> DataF
         return (F.col("line.level") + F.col("line.slope") * at).alias(name)
 
     steps = F.sequence(F.lit(1), F.lit(_HUBER_MAX_STEPS))
+    unsettled = F.raise_error(f"A robust line did not settle in {_HUBER_MAX_STEPS} steps")
     return (
         ordinary.withColumn("threshold", denoise(HUBER_CONSTANT * deviation))
         .withColumn("line", F.aggregate(steps, F.col("line"), lambda line, _: _huber_step(line)))
+        .withColumn("line", F.when(F.col("line.is_final"), F.col("line")).otherwise(unsettled))
         .select(*by, "points", "threshold", fit(1, "fit_first"), fit(-1, "fit_last"))
     )
 

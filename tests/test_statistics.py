@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paperpulse.functions.periods import period_start
 from paperpulse.functions.stats import t_critical
+from paperpulse.operators import regression
 from paperpulse.operators.regression import fit_lines, robust_lines, trend_band, with_trend
 from paperpulse.plans.volume import forecast_monthly_volume, robust_volume_trend
 from tests import by_hand
@@ -92,6 +93,12 @@ def test_robust_line_through_points_on_a_line(spark):
     assert_same_rows(lines, [("flat", 12, 0.0, 4.0, 4.0)])
 
 
+def test_a_robust_line_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(regression, "_HUBER_MAX_STEPS", 1)
+    with pytest.raises(Exception, match="did not settle"):
+        robust_lines(series(spark, surging=[4] * 11 + [90]), ["name"], 12).collect()
+
+
 def test_forecast_beats_repeating_last_year(spark, sample_dir):
     rows = forecast_monthly_volume(spark, sample_dir).collect()
     ids = by_hand.sets_by_key(
