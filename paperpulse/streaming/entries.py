@@ -1,6 +1,7 @@
 """Store entries as they arrive: raw, enriched, or as each paper's newest version."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,7 @@ def stream_land_entries(
     """
     stream = FeedStream(spark, data_dir, output_dir)
     plan = stream.data.load_plan
-    entries = stream.prepared(lambda arrived: _with_reason(arrived, plan), spread=False)
-    set_aside = entries.where("reason IS NOT NULL")
+    entries = stream.entries()
 
     # Enough writers for a slice that takes up a whole batch, and no more: each makes a file.
     feed_bytes = Location(spark, stream.data.path("feed_entries")).size()
@@ -38,21 +38,21 @@ def stream_land_entries(
         .select(*LANDED_PAPER.names)
         .repartition(*SLICE_KEY, F.pmod(F.hash("id"), writers_per_slice))
     )
-    slices, rejects = f"{stream.folder}/slices", f"{stream.folder}/set_aside"
+    slices = f"{stream.folder}/slices"
     stream.run(
         slices=rows.writeStream.format("parquet").partitionBy(*SLICE_KEY).option("path", slices),
-        set_aside=set_aside.writeStream.format("parquet").option("path", rejects),
+        set_aside=stream.by_batch("set_aside", entries, lambda arrived: _unusable(arrived, plan)),
     )
     return spark.read.schema(LANDED_PAPER).parquet(slices).select(*LANDED_PAPER.names)
 
 
-def _with_reason(entries: DataFrame, plan: Lookup) -> DataFrame:
-    """Add the ``reason`` why an entry cannot land; null if it can."""
+def _unusable(entries: DataFrame, plan: Lookup) -> DataFrame:
+    """The entries that cannot land, with the ``reason``."""
     bound, planned = plan.bind(entries, F.col("categories"))
     reason = F.when(F.col("published").isNull(), "no_published").when(
         ~F.exists("categories", planned.has).eqNullSafe(True), "no_planned_domain"
     )
-    return bound.select(*entries.columns, reason.alias("reason"))
+    return bound.select(*entries.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def stream_enrich_entries(
@@ -60,12 +60,12 @@ def stream_enrich_entries(
 ) -> DataFrame:
     """Append each arriving delivery to ``enriched`` once, with its tokens and sentiment."""
     stream = FeedStream(spark, data_dir, output_dir)
-    cleaner, sentiment = stream.data.cleaner, stream.data.sentiment
-    enriched = stream.prepared(lambda entries: enrich(entries, cleaner, sentiment))
-    enriched = enriched.dropDuplicates(["delivery_id"])
-    path = f"{stream.folder}/enriched"
-    stream.run(enriched=enriched.writeStream.format("parquet").option("path", path))
-    stored = spark.read.schema(enriched.schema).parquet(path)
+    step = partial(enrich, cleaner=stream.data.cleaner, sentiment=stream.data.sentiment)
+    deliveries = stream.entries().dropDuplicates(["delivery_id"])
+    folder = f"{stream.folder}/enriched"
+    Location(spark, folder).make_folder()
+    stream.run(enriched=stream.by_batch("enriched", deliveries, step))
+    stored = spark.read.schema(step(stream.data.table("feed_entries")).schema).parquet(folder)
     return stored.select("delivery_id", "entry_id", *DERIVED_COLUMNS)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from paperpulse.dataset import Dataset
-from paperpulse.operators.lookup import NotStreamable
 from paperpulse.operators.sizing import shuffle_partitions
 from paperpulse.schema import TABLES, empty_frame
 from paperpulse.sources.versioned import VersionedTable
@@ -52,16 +51,31 @@ class FeedStream:
             return entries.repartition(self.data.cores)
         return entries
 
-    def prepared(self, step: Callable[[DataFrame], DataFrame], spread: bool = True) -> DataFrame:
-        """The stream of deliveries after a ``step`` that treats each on its own.
+    def prepared(self, step: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
+        """The stream of some ``columns`` after a ``step`` that treats each delivery on its own.
 
-        If the step's word lists are too long to travel with the plan, it needs joins that a stream
-        cannot do. It is then applied batch by batch first, and what it wrote is streamed instead.
+        A step with long word lists needs joins that a stream cannot do. So it is applied batch by
+        batch first, and what it wrote is streamed. That is the source whatever the lists' size,
+        which keeps a checkpoint valid when they grow.
         """
-        try:
-            return step(self.entries(spread))
-        except NotStreamable:
-            return self._staged(step)
+
+        def narrow_step(entries: DataFrame) -> DataFrame:
+            return step(entries).select(*columns)
+
+        self.run(staged=self.by_batch("staged", self.entries(spread=True), narrow_step))
+        schema = narrow_step(self.data.table("feed_entries")).schema
+        return self._files(f"{self.folder}/staged/*/*.parquet", schema)
+
+    def by_batch(
+        self, name: str, rows: DataFrame, step: Callable[[DataFrame], DataFrame]
+    ) -> DataStreamWriter:
+        """A writer of ``step``'s result for each batch. A replayed batch replaces its own part."""
+
+        def write(arrived: DataFrame, batch: int) -> None:
+            with _cached(arrived):
+                step(arrived).write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch}")
+
+        return rows.writeStream.foreachBatch(write)
 
     def table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", key)
@@ -71,12 +85,13 @@ class FeedStream:
         name: str,
         aggregate: DataFrame,
         key: Sequence[str],
-        after_batch: Callable[[DataFrame], None] | None = None,
+        publish: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Keep the table ``name`` equal to a streaming aggregate, and return its rows.
 
         Each batch writes only the rows that changed, under a version taken from its number, so a
-        batch that is replayed after a failure is not applied twice.
+        batch that is replayed after a failure is not applied twice. ``publish`` is given the whole
+        table after each batch, and once if nothing has arrived.
         """
         table = self.table(name, key)
         if table.version() < 0:
@@ -88,10 +103,13 @@ class FeedStream:
                 changes.write.format("noop").mode("append").save()
             else:
                 table.upsert(changes, batch + 1)
-            if after_batch:
-                after_batch(table.read())
+            if publish:
+                publish(table.read())
 
+        before = table.version()
         self.run(**{name: aggregate.writeStream.outputMode("update").foreachBatch(apply)})
+        if publish and table.version() == before:
+            publish(table.read())
         return table.read()
 
     def run(self, **writers: DataStreamWriter) -> None:
@@ -109,13 +127,6 @@ class FeedStream:
             for query in queries:
                 query.stop()
 
-    def _staged(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        def stage(entries: DataFrame, batch: int) -> None:
-            step(entries).write.mode("overwrite").parquet(f"{self.folder}/staged/{batch}")
-
-        self.run(staged=self.entries().writeStream.foreachBatch(stage))
-        return self._files(f"{self.folder}/staged/*", step(self.data.table("feed_entries")).schema)
-
     def _files(self, pattern: str, schema: StructType | str) -> DataFrame:
         return (
             self.spark.readStream.schema(schema)
@@ -147,3 +158,13 @@ class FeedStream:
                     conf.unset(name)
                 else:
                     conf.set(name, value)
+
+
+@contextmanager
+def _cached(batch: DataFrame) -> Iterator[None]:
+    """A batch that is read twice must not pass through the stream's state twice."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()

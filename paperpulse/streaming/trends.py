@@ -18,6 +18,8 @@ from paperpulse.operators.terms import by_field, term_mentions, term_occurrences
 from paperpulse.sources.workspace import materialize
 from paperpulse.streaming.runner import FeedStream
 
+_DELIVERY = ("delivery_id", "entry_id", "published", "updated", "fetched_at")
+
 
 def stream_papers_per_month(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -97,36 +99,47 @@ def stream_surge_alerts(
     monday = week_start(utc_date("updated"))
     mentions = _watched(stream).where("updated IS NOT NULL").withColumn("week_start", monday)
     key = ["term", "week_start"]
-    counts = stream.maintain("weekly_counts", _count_entries(mentions, key), key, publish)
-    if alerts.version() < 0:
-        publish(counts)
+    stream.maintain("weekly_counts", _count_entries(mentions, key), key, publish)
     return alerts.read()
 
 
 def stream_new_words(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep in ``new_words`` the title words that no landed paper has, and where each came first."""
+    """Keep in ``new_words`` the title words that no landed paper has, and where each came first.
+
+    ``title_words`` follows all words, so that a word is withdrawn once a paper with it has landed,
+    and comes back with its whole history if that paper is removed.
+    """
     stream = FeedStream(spark, data_dir, output_dir)
     texts = by_field(stream.data.spread("papers").select("title", "summary"))
     landed = term_occurrences(texts, "text", stream.data.cleaner)
     known = materialize(landed.select("word").distinct())
-    unknown = _title_words(stream).join(known, "word", "left_anti")
+    new_words = stream.table("new_words")
+
+    def publish(words: DataFrame) -> None:
+        new_words.replace(words.join(known, "word", "left_anti"))
+
     first = F.min("arrival").alias("first")
-    words = _count_entries(unknown, ["word"], first).selectExpr(
+    words = _count_entries(_title_words(stream), ["word"], first).selectExpr(
         "word", "first.fetched_at AS first_fetched", "first.entry_id AS first_entry_id", "papers"
     )
-    return stream.maintain("new_words", words, ["word"])
+    stream.maintain("title_words", words, ["word"], publish)
+    return new_words.read()
 
 
 def _watched(stream: FeedStream) -> DataFrame:
     cleaner, terms = stream.data.cleaner, stream.data.watched_terms
-    return stream.prepared(lambda entries: term_mentions(entries, "summary", cleaner, terms))
+    return stream.prepared(
+        lambda entries: term_mentions(entries, "summary", cleaner, terms), *_DELIVERY, "term"
+    )
 
 
 def _title_words(stream: FeedStream) -> DataFrame:
     cleaner = stream.data.cleaner
-    return stream.prepared(lambda entries: term_occurrences(entries, "title", cleaner))
+    return stream.prepared(
+        lambda entries: term_occurrences(entries, "title", cleaner), *_DELIVERY, "word"
+    )
 
 
 def _count_entries(

@@ -14,7 +14,7 @@ from paperpulse.streaming.entries import stream_land_entries
 from paperpulse.streaming.trends import stream_papers_per_month, stream_surge_alerts
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
 from tests.failures import fail_once
-from tests.tables import entry, read_table, write_file
+from tests.tables import entry, paper, read_table, write_file
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -59,6 +59,37 @@ def test_word_lists_too_long_to_inline(spark, feed, output_dir, monkeypatch, nam
     test_resumed_stream_matches_sql(spark, feed, output_dir, name)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_land_entries", "stream_enrich_entries", "stream_watch_term_trends"]
+)
+def test_word_lists_that_outgrow_the_plan_between_runs(spark, feed, output_dir, monkeypatch, name):
+    feed.deliver(feed.halves[0])
+    STREAMS[name](spark, feed.data_dir, output_dir=output_dir)
+    monkeypatch.setattr(lookup, "MAX_INLINE_ROWS", 1)
+    feed.deliver(feed.halves[1])
+    resumed = STREAMS[name](spark, feed.data_dir, output_dir=output_dir)
+    assert_matches_sql(resumed, name, feed.data_dir)
+    if name == "stream_land_entries":
+        stream_land_entries(spark, feed.data_dir, output_dir=f"{output_dir}_fresh")
+        fresh = spark.read.parquet(f"{output_dir}_fresh/set_aside").drop("batch")
+        assert_same_rows(spark.read.parquet(f"{output_dir}/set_aside").drop("batch"), tuples(fresh))
+
+
+def test_new_words_follow_the_papers_that_land_between_runs(spark, feed, output_dir):
+    def new_words(*landed_titles):
+        papers = [paper("p", title=title) for title in landed_titles]
+        write_file(Path(feed.data_dir, "papers.parquet"), "papers", papers)
+        found = STREAMS["stream_new_words"](spark, feed.data_dir, output_dir=output_dir)
+        return dict(tuples(found.select("word", "papers")))
+
+    feed.deliver([entry(1, "a", title="quux zork")])
+    assert new_words() == {"quux": 1, "zork": 1}
+    assert new_words("zork") == {"quux": 1}
+    feed.deliver([entry(2, "b", title="quux zork")])
+    assert new_words("zork") == {"quux": 2}
+    assert new_words() == {"quux": 2, "zork": 2}
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_interrupted_batch_counts_once(spark, feed, output_dir, monkeypatch, after_publishing):
     feed.deliver(feed.halves[0])
