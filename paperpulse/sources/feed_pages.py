@@ -9,44 +9,57 @@ from paperpulse.functions.periods import utc_date
 ENTRY_SCHEMA = """struct<
     id: string, published: string, title: string, summary: string,
     author: array<struct<name: string>>,
-    `ext:primary_category`: struct<_term: string>,
+    primary_category: struct<_term: string>,
     category: array<struct<_term: string>>
 >"""
 _PAGE_SCHEMA = f"""
-    feed array<struct<`ext:totalResults`: array<string>, entry: array<{ENTRY_SCHEMA}>>>,
+    feed array<struct<totalResults: array<string>, entry: array<{ENTRY_SCHEMA}>>>,
     _unparsed string
 """
-_XML_OPTIONS = {"columnNameOfCorruptRecord": "_unparsed", "ignoreSurroundingSpaces": "false"}
+_XML_OPTIONS = {
+    "columnNameOfCorruptRecord": "_unparsed",
+    "ignoreNamespace": "true",
+    "ignoreSurroundingSpaces": "false",
+}
 
 # Spark's parser ignores the root's name and whatever follows the root. The patterns pin down both
 # ends of the document, and an envelope around the root makes the parser read all in between.
 _XML_SPACE = " \t\r\n"
 _FILLER = rf"(?:[{_XML_SPACE}]++|<\?.*?\?>|<!--.*?-->)*+"
-_PROLOG = rf"(?s)\A(\uFEFF?{_FILLER}(?:<!DOCTYPE[^>]*>{_FILLER})?+)"
-_FEED_START = rf"{_PROLOG}<feed[\s/>]"
-_FEED_END = rf"(?s)<(?:/feed\s*|feed(?:\s[^<>]*)?/)>{_FILLER}\z"
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_INTERNAL_SUBSET = rf"\[(?:<\?.*?\?>|<!--.*?-->|{_QUOTED}|[^\]])*+\]"
+_DOCTYPE = rf"<!DOCTYPE(?:{_QUOTED}|{_INTERNAL_SUBSET}|[^>])*+>"
+_PROLOG = rf"(?s)\A(\uFEFF?{_FILLER}(?:{_DOCTYPE}{_FILLER})?+)"
+_FEED = r"(?:[^\s<>/:]++:)?feed"
+_FEED_START = rf"{_PROLOG}<{_FEED}[\s/>]"
+_FEED_END = rf"(?s)<(?:/{_FEED}\s*|{_FEED}(?:\s[^<>]*)?/)>{_FILLER}\z"
 _ENVELOPE = "paperpulse-envelope"
 
-_ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ZONED_TIME = (
+    r"\A(\d{4})(-?)(\d\d)\2(\d\d)"
+    r"T(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,]\d+)?)?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace each page's ``body`` by ``problem``, ``announced`` and ``entries``.
 
     A page is good, and its ``problem`` null, if it came with status 200 and is well-formed XML
-    with the root ``feed``. Nothing is taken from other pages. ``announced`` is the number of
-    entries that the page claims for its whole fetch.
+    with the root ``feed``; prefixes of names play no part. Nothing is taken from other pages.
+    ``announced`` is the number of entries that the page claims for its whole fetch.
     """
     body, document = F.col("body"), F.col("_document")
     enveloped = F.concat(
         F.regexp_replace(body, _PROLOG, f"$1<{_ENVELOPE}>"), F.lit(f"</{_ENVELOPE}>")
     )
+    ends_plainly = body.endswith("</feed>\n") | body.endswith("</feed>")
     obvious_problem = (
         F.when(F.col("http_status").isNull(), "timeout")
         .when(F.col("http_status") != 200, "http_error")
         .when(body.isNull() | (body == ""), "no_body")
         .when(~body.rlike(_FEED_START), "not_a_feed")
-        .when(~body.rlike(_FEED_END), "malformed_xml")
+        .when(~(ends_plainly | body.rlike(_FEED_END)), "malformed_xml")
     )
     parsed = F.when(F.col("problem").isNull(), F.from_xml(enveloped, _PAGE_SCHEMA, _XML_OPTIONS))
     is_good = document["_unparsed"].isNull() & F.array_size(document["feed"]).eqNullSafe(1)
@@ -57,7 +70,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .select(
             *(column for column in pages.columns if column != "body"),
             F.coalesce("problem", F.when(~is_good, "malformed_xml")).alias("problem"),
-            F.array_max(F.transform(feed["ext:totalResults"], _whole_number)).alias("announced"),
+            F.array_max(F.transform(feed["totalResults"], _whole_number)).alias("announced"),
             feed["entry"].alias("entries"),
         )
     )
@@ -83,7 +96,7 @@ def page_papers(parsed_pages: DataFrame, *page_columns: str) -> DataFrame:
             _text(entry["summary"]).alias("summary"),
             utc_date(_instant(_text(entry["published"]))).alias("submission_date"),
             _texts(entry["author"]["name"]).alias("author"),
-            _text(entry["ext:primary_category"]["_term"]).alias("primary_category"),
+            _text(entry["primary_category"]["_term"]).alias("primary_category"),
             _texts(entry["category"]["_term"]).alias("categories"),
             *page_columns,
         )
@@ -104,6 +117,7 @@ def _whole_number(raw: Column) -> Column:
 
 
 def _instant(text: Column) -> Column:
-    """An ISO 8601 time with a zone. Spark's cast wants the seconds, which the standard does not."""
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
-    return F.when(text.rlike(_ZONED_TIME), with_seconds.try_cast("timestamp"))
+    """An ISO 8601 time with a zone, to the second. Spark's cast takes only the longest form."""
+    extended = F.regexp_replace(text, _ZONED_TIME, "$1-$3-$4T$5:$7:$8$9")
+    complete = F.regexp_replace(extended, r":(?!\d)", ":00")
+    return F.when(text.rlike(_ZONED_TIME), complete.try_cast("timestamp"))

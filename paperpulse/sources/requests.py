@@ -11,6 +11,8 @@ from paperpulse.functions.arrays import let, once
 from paperpulse.operators.lookup import Lookup
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING_MARK = "'"
 
 
 def check_requests(requests: DataFrame, offered_families: Lookup) -> DataFrame:
@@ -66,11 +68,15 @@ def _object_members(body: Column) -> Column:
 
     Spark stops reading after the first value and would accept trailing junk. So the body is put in
     an array, followed by a seal that it cannot forge, its own hash, and the seal must come second.
+
+    Values are kept as text, so that only those in use have to be understood. Every string gets a
+    mark in front, which tells it from other values that read the same.
     """
     seal = F.md5(body)
-    sealed = F.concat(F.lit("["), body, F.lit(',{"'), seal, F.lit('":0}]'))
+    marked = F.regexp_replace(body, _JSON_STRING, f'"{_STRING_MARK}$1')
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"'), seal, F.lit('":0}]'))
     return let(
-        F.from_json(sealed, "array<map<string, variant>>", _STRICT_JSON),
+        F.from_json(sealed, "array<map<string, string>>", _STRICT_JSON),
         lambda items: F.when(
             F.map_contains_key(F.get(items, 1), seal), F.map_entries(F.get(items, 0))
         ),
@@ -79,15 +85,19 @@ def _object_members(body: Column) -> Column:
 
 def _member(name: str) -> Column:
     """The named member, null if it is absent. Of a repeated one, the last counts."""
-    return F.try_element_at(F.filter("members", lambda member: member["key"] == name), F.lit(-1))
+    named = F.filter("members", lambda member: member["key"] == _STRING_MARK + name)
+    return F.try_element_at(named, F.lit(-1))
 
 
 def _string(member: Column) -> Column:
-    value = member["value"]
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return _unmarked(member["value"])
 
 
 def _strings(member: Column) -> Column:
-    items = F.try_variant_get(member["value"], "$", "array<variant>")
-    all_strings = F.forall(items, lambda item: F.schema_of_variant(item).eqNullSafe("STRING"))
-    return F.when(all_strings, items.cast("array<string>"))
+    items = F.try_variant_get(F.try_parse_json(member["value"]), "$", "array<string>")
+    strings = F.transform(items, _unmarked)
+    return F.when(F.forall(strings, lambda item: item.isNotNull()), strings)
+
+
+def _unmarked(value: Column) -> Column:
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))

@@ -32,6 +32,14 @@ PAGE_BODIES = [
     ),
     feed_xml("<id>x1v1</id>", total="many") + "<!-- served from cache -->\n",
     "<feed/>",
+    '<!DOCTYPE feed [<!ELEMENT feed ANY><!-- it\'s ]> --><!ENTITY unused "]>">]>'
+    "<feed><entry><id>declared</id></entry></feed>",
+    '<f:feed xmlns:f="urn:example:feed"><f:entry><f:id>prefixed</f:id></f:entry></f:feed>',
+    feed_xml(
+        "<id>basic</id><published>20120704T100000Z</published>",
+        "<id>comma</id><published>2012-07-04T10:00:00,5Z</published>",
+        "<id>hour</id><published>20120704T23-0130</published>",
+    ),
     feed_xml("<id>cut</id>")[:-9],
     feed_xml("<id>trailing</id>") + "junk",
     feed_xml("<id>twice</id>") * 2,
@@ -74,6 +82,12 @@ REQUEST_BODIES = [
             ', "domain": "math"}',
             ', "extra": {"nested": [1, 2.5e3, true]}}\n ',
             ', "extra": NaN}',
+            ', "extra": {"a": 1, "a": 2}}',
+            ', "extra": [1e999, "\\\\", "\\""], "bigrams": {"a": 1, "a": 2}}',
+            ', "words": {"a": 1, "a": 2}}',
+            ', "words": ["\'", "\\u0064ecay", ""]}',
+            ', "words": [1e999]}',
+            ', "extra": "open}',
             ",}",
             "} trailing",
             "}]",
