@@ -1,43 +1,33 @@
 """Exact co-author counts, without listing the pairs of names on giant papers.
 
 Only the names of small teams are paired, which makes at most a fixed number of rows per
-authorship. Large teams are handled by *circle*: the authors who are on exactly the same large
-papers. Its members are interchangeable there, so two circles are compared once for all of them,
-and a collaboration of thousands that signs together is one row.
+authorship. Large teams are compared by circle, in :mod:`paperpulse.graphs.circles`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperpulse.functions.identity import text_digest
-from paperpulse.operators.ranking import top_per_group
-from paperpulse.operators.sizing import fan_out, join_per_key
+from paperpulse.graphs.circles import circle_neighbours
+from paperpulse.operators.sizing import join_per_key
 from paperpulse.sources.workspace import materialize
 
 MAX_SMALL_TEAM = 32
-_CIRCLES_PER_BLOCK = 256
 
 
 def coauthor_summary(authorships: DataFrame, max_small_team: int = MAX_SMALL_TEAM) -> DataFrame:
     """Per author: ``papers``, distinct ``coauthors``, the ``closest`` one and ``shared_papers``."""
     links = materialize(authorships.select("id", "author", "team_size"))
-    is_large, paper = F.col("team_size") > max_small_team, text_digest("id")
-    # A circle is named by the combined digests of its papers; the empty name means none.
-    halves = (F.hex(F.bit_xor(F.when(is_large, paper[half]))) for half in ("high", "low"))
-    circle = F.concat_ws("-", *halves).alias("circle")
-    authors = materialize(links.groupBy("author").agg(F.count("*").alias("papers"), circle))
-    links = links.join(authors.select("author", "circle"), "author")
-    overlaps = materialize(_circle_overlaps(links.where(is_large)))
-
-    candidates = _on_small_teams(links.where(~is_large), overlaps).unionByName(
-        _on_large_teams(authors.where("circle != ''"), overlaps), allowMissingColumns=True
-    )
+    is_large = F.col("team_size") > max_small_team
+    members, seats = circles_of(links.where(is_large))
     best = F.min(F.when(F.col("other").isNotNull(), F.struct(-F.col("shared"), "other", "shared")))
     return (
-        candidates.unionByName(authors.select("author", "papers"), allowMissingColumns=True)
+        _on_small_teams(links.where(~is_large), members, seats)
+        .unionByName(_on_large_teams(members, seats), allowMissingColumns=True)
+        .unionByName(links.select("author", "id"), allowMissingColumns=True)
         .groupBy("author")
         .agg(
-            F.max("papers").alias("papers"),
+            F.count("id").alias("papers"),
             (F.zeroifnull(F.max("on_large_teams")) + F.count_if("only_small")).alias("coauthors"),
             best["other"].alias("closest"),
             F.zeroifnull(best["shared"]).alias("shared_papers"),
@@ -45,61 +35,57 @@ def coauthor_summary(authorships: DataFrame, max_small_team: int = MAX_SMALL_TEA
     )
 
 
-def _circle_overlaps(large: DataFrame) -> DataFrame:
-    """``(circle, other_circle, large_papers)`` for circles that meet, each also with itself.
-
-    A paper with many circles is cut into blocks, so that several tasks share its work.
-    """
-    seats = large.select("id", "circle").distinct()
-    sizes = seats.groupBy("id").agg(F.ceil(F.count("*") / _CIRCLES_PER_BLOCK).alias("blocks"))
-    seats = materialize(join_per_key(seats, sizes, "id"))
-    in_every_block = seats.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    in_one_block = seats.selectExpr(
-        "id", "circle AS other_circle", "pmod(xxhash64(circle), blocks) AS block"
+def circles_of(large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``author``'s ``circle`` and ``large_papers``, and one seat per circle and paper."""
+    paper = text_digest("id")
+    signature = F.struct(*(F.bit_xor(paper[half]).alias(half) for half in ("high", "low")))
+    authors = large.groupBy("author").agg(
+        signature.alias("signature"), F.count("*").alias("large_papers")
     )
-    return (
-        fan_out(in_every_block, "id", "block")
-        .join(in_one_block, ["id", "block"])
-        .groupBy("circle", "other_circle")
-        .agg(F.count("*").alias("large_papers"))
+    circles = authors.groupBy("signature").agg(
+        F.min("author").alias("circle"), F.count("*").alias("members")
     )
+    members = materialize(join_per_key(authors, circles, "signature").drop("signature"))
+    seats = large.join(members.where("author = circle"), "author")
+    return members, materialize(seats.select("id", "team_size", "circle", "members"))
 
 
-def _on_small_teams(small: DataFrame, overlaps: DataFrame) -> DataFrame:
+def _on_small_teams(small: DataFrame, members: DataFrame, seats: DataFrame) -> DataFrame:
     """Co-authors from small teams, with all the papers they share, the large ones included."""
-    teams = small.groupBy("id").agg(F.collect_list(F.struct("author", "circle")).alias("team"))
+    in_circles = small.join(members, "author").select(
+        "id", F.struct("large_papers", "circle", "author").alias("author")
+    )
+    # Only two members of circles can share a large paper. The one with fewer is looked up first.
+    met = _team_pairs(in_circles).where("author < other").distinct()
+    on_large = (
+        met.selectExpr("author.*", "other.author AS other", "other.circle AS theirs")
+        .join(seats, "circle")
+        .join(seats.selectExpr("circle AS theirs", "id"), ["theirs", "id"], "left_semi")
+        .selectExpr("stack(2, author, other, other, author) AS (author, other)", "true AS is_large")
+    )
     return (
-        teams.select(F.inline("team"), "team")
-        .select("author", "circle", F.inline("team").alias("other", "other_circle"))
-        .where("author != other")
-        .groupBy("author", "circle", "other", "other_circle")
-        .count()
-        .join(overlaps, ["circle", "other_circle"], "left")
-        .select(
-            "author",
-            "other",
-            (F.col("count") + F.zeroifnull("large_papers")).alias("shared"),
-            F.col("large_papers").isNull().alias("only_small"),
-        )
+        _team_pairs(small)
+        .unionByName(on_large, allowMissingColumns=True)
+        .groupBy("author", "other")
+        .agg(F.count("*").alias("shared"), (F.count("is_large") == 0).alias("only_small"))
     )
 
 
-def _on_large_teams(members: DataFrame, overlaps: DataFrame) -> DataFrame:
+def _team_pairs(small: DataFrame) -> DataFrame:
+    teams = small.groupBy("id").agg(F.collect_list("author").alias("team"))
+    seated = teams.select(F.explode("team").alias("author"), "team")
+    return seated.select("author", F.explode("team").alias("other")).where("author != other")
+
+
+def _on_large_teams(members: DataFrame, seats: DataFrame) -> DataFrame:
     """Per member of a circle: their co-authors on large papers, and the closest among those.
 
-    Two candidates per circle are enough, since at most one of them is the author themselves.
+    That is the first name of the closest other circle, or else the first other one of their own.
     """
-    others = members.selectExpr("author AS other", "circle AS other_circle")
-    reach = (
-        join_per_key(overlaps, others.groupBy("other_circle").count(), "other_circle")
-        .groupBy("circle")
-        .agg((F.sum("count") - 1).alias("on_large_teams"))
+    outside = join_per_key(members, circle_neighbours(seats), "circle").selectExpr(
+        "author", "other", "shared", "reach - 1 AS on_large_teams"
     )
-    first_names = top_per_group(others, ["other_circle"], [], "other", 2).drop("rank")
-    candidates = join_per_key(overlaps, first_names, "other_circle")
-    closest = top_per_group(candidates, ["circle"], [F.desc("large_papers")], "other", 2)
-    return (
-        join_per_key(members, closest.join(reach, "circle"), "circle")
-        .where("author != other")
-        .selectExpr("author", "other", "large_papers AS shared", "on_large_teams")
+    inside = members.where("author != circle").selectExpr(
+        "stack(2, author, circle, circle, author) AS (author, other)", "large_papers AS shared"
     )
+    return outside.unionByName(inside, allowMissingColumns=True)

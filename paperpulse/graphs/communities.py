@@ -9,6 +9,7 @@ Halappanavar and Kalyanaraman, "Parallel Heuristics for Scalable Community Detec
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperpulse.functions.arrays import once
 from paperpulse.graphs.adjacency import Adjacency
 from paperpulse.graphs.components import with_component
 from paperpulse.operators.sizing import join_per_key
@@ -94,6 +95,8 @@ def _best_moves(edges: DataFrame, members: DataFrame, total: int, may_move: Colu
         .agg(F.sum("weight").alias("pull"))
         .join(members, "node")
         .where(stays | (may_move & is_allowed))
+        # With a copied key the join is free to split a hub, whose best moves are then combined.
+        .withColumn("node", once(F.col("node")))
         .groupBy("node", "strength", "dice")
         .agg(F.max_by("target", F.struct(gain, stays, "target")).alias("community"))
     )

@@ -10,6 +10,7 @@ from paperpulse.operators.weighted_texts import sum_papers, weighted_texts
 from paperpulse.sources.workspace import materialize
 
 MAX_SHORT_TEXT = 32
+_WORDS_PER_STRETCH = 256
 _TEXT = ["id", "papers", "digest"]
 
 
@@ -30,16 +31,17 @@ def word_links(
     derived = {"digest": text_digest("text"), "words": F.sort_array(F.array_distinct(tokens))}
     texts = materialize(texts.withColumns(derived).select(*_TEXT, "words"))
     is_short = F.size("words") <= max_short
-    pairs = _with_follower(_each_word(texts.where(is_short)))
+    pairs = _with_follower(_each_word(texts.where(is_short), max_short))
     if not (long_texts := texts.where(~is_short)).isEmpty():
         pairs = pairs.unionByName(_possible_links(long_texts, pairs, min_papers))
     links = sum_papers(pairs, ["a", "b"]).where(F.col("papers") >= min_papers)
     return links.withColumnRenamed("papers", "weight")
 
 
-def _each_word(texts: DataFrame) -> DataFrame:
-    """Each word as ``a``, with the ``followers`` that come after it in its sorted text."""
-    return texts.select("*", F.posexplode_outer("words").alias("position", "a")).selectExpr(
+def _each_word(texts: DataFrame, leading: int) -> DataFrame:
+    """Each of the ``leading`` words of a sorted text as ``a``, with all its ``followers``."""
+    words = F.posexplode_outer(F.slice("words", 1, leading)).alias("position", "a")
+    return texts.select("*", words).selectExpr(
         "id", "papers", "a", "slice(words, position + 2, size(words)) AS followers"
     )
 
@@ -61,7 +63,11 @@ def _possible_links(long_texts: DataFrame, short_pairs: DataFrame, min_papers: i
 
     in_order = F.sort_array(F.collect_list("a"))
     shared = words.where(is_shared).groupBy(*_TEXT).agg(in_order.alias("words"))
-    among_shared = _with_follower(fan_out(_each_word(shared), "a", "followers"))
+    # A text is copied to a few tasks, each of which pairs one stretch of its words with the rest.
+    stretches = F.sequence(F.lit(0), F.size("words") - 1, F.lit(_WORDS_PER_STRETCH))
+    spread = fan_out(shared.withColumn("first", F.explode(stretches)), "digest", "first")
+    rest = spread.withColumn("words", F.slice("words", F.col("first") + 1, F.size("words")))
+    among_shared = _with_follower(_each_word(rest, _WORDS_PER_STRETCH))
 
     candidates = short_pairs.select("a", "b").union(short_pairs.select("b", "a")).distinct()
     probed = (

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from paperpulse.dataset import Dataset
-from paperpulse.graphs import coauthors
+from paperpulse.graphs import circles, coauthors
 from paperpulse.graphs.components import with_component
 from paperpulse.graphs.word_links import word_links
 from paperpulse.operators.authorship import authorships
@@ -61,7 +61,9 @@ def test_a_long_chain_is_one_component(spark):
 def test_coauthors_do_not_depend_on_which_teams_are_large(
     spark, awkward_dir, monkeypatch, max_small_team
 ):
-    monkeypatch.setattr(coauthors, "_CIRCLES_PER_BLOCK", 4)
+    monkeypatch.setattr(circles, "CIRCLES_PER_BLOCK", 4)
+    monkeypatch.setattr(circles, "SEATS_PER_TASK", 100)
+    monkeypatch.setattr(circles, "_STRIP", 5)
     links = authorships(Dataset(spark, awkward_dir).papers)
     assert_matches_sql(
         coauthors.coauthor_summary(links, max_small_team), "closest_coauthors", awkward_dir
@@ -79,6 +81,19 @@ def test_giant_teams_count_without_being_paired(spark, tables):
     assert found["149999"] == (2, 100_000, "000000", 1)
 
 
+def test_large_teams_that_change_from_paper_to_paper(spark, tables):
+    signs = np.random.default_rng(1).random((30, 1_000)) < 0.8
+    names = np.array([f"{number:04}" for number in range(1_000)])
+    papers = [paper(f"p{n}", author=names[team].tolist()) for n, team in enumerate(signs)]
+    data_dir = tables(papers=papers)
+    shared = signs.T.astype(int) @ signs * (1 - np.eye(1_000, dtype=int))
+    columns = names, signs.sum(0), (shared > 0).sum(1), names[shared.argmax(1)], shared.max(1)
+    assert_same_rows(closest_coauthors(spark, data_dir), zip(*(each.tolist() for each in columns)))
+
+    _, seats = coauthors.circles_of(authorships(Dataset(spark, data_dir).papers))
+    assert sum(side.count() for side in circles.tiles(seats)) <= 10 * signs.sum()
+
+
 def test_author_influence(spark, data_dir):
     weights, papers = Counter(), Counter()
     for team in by_hand.teams(data_dir).values():
