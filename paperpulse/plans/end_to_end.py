@@ -116,14 +116,14 @@ def feed_to_reports(
 ) -> DataFrame:
     """Land the feed, load it with lemmatised words, and report on each domain from the corpus.
 
-    This exercises every layer at once. It writes ``slices`` and ``corpus`` and returns five
+    This exercises every layer at once. It replaces ``slices`` and ``corpus`` and returns five
     reports as one table: team sizes, and the top terms and default trends of the titles.
     """
     data = Dataset(spark, data_dir)
     folder = output_folder(spark, output_dir, "feed_reports")
     store, corpus = SliceStore(spark, f"{folder}/slices"), Corpus(spark, f"{folder}/corpus")
-    store.replace(within_plan(search_results(data.table("feed_entries")), data.load_plan))
-    corpus.replace(enrich(store.read(), data.lemma_cleaner, data.sentiment))
+    store.overwrite(within_plan(search_results(data.table("feed_entries")), data.load_plan))
+    corpus.overwrite(enrich(store.read(), data.lemma_cleaner, data.sentiment))
 
     figures = ReportFigures(corpus.read(), "domain")
     return figures.as_one_table(

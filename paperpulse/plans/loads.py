@@ -25,6 +25,7 @@ from paperpulse.sources.workspace import output_folder
 logger = logging.getLogger(__name__)
 
 CSV_SAMPLE_ROWS = 1_000
+DOMAIN_TABLE_FORMAT = "orc"
 
 
 def load_domain_table(
@@ -44,8 +45,8 @@ def load_domain_table(
 
     ``land`` copies the years up to, but not including, ``end_year`` into ``slices``. ``process``
     enriches what has landed there and overwrites the ORC table ``papers_<domain>`` in
-    ``database``, by default a new one. Returns the table, or no rows if none was written because
-    processing is off or no slice is in range.
+    ``database``, by default that of ``output_dir``. Returns the table, or no rows if none was
+    written because processing is off or no slice is in range.
     """
     if unknown := sorted(set(text_columns) - set(TEXT_COLUMNS)):
         raise ValueError(f"Unknown text column {', '.join(unknown)}")
@@ -62,8 +63,8 @@ def load_domain_table(
     if landed.isEmpty():
         logger.warning("No slice of %s has landed for %d to %d", domain, start_year, end_year - 1)
         return enriched
-    table = sinks.domain_table_name(database or sinks.new_database(spark, folder), domain)
-    sinks.save_table(enriched, table, file_format="orc")
+    table = sinks.domain_table_name(database or sinks.folder_database(spark, folder), domain)
+    sinks.save_table(enriched, table, file_format=DOMAIN_TABLE_FORMAT)
     return spark.table(table)
 
 
@@ -78,7 +79,8 @@ def load_planned_domains(
     data = Dataset(spark, data_dir)
     folder = output_folder(spark, output_dir, "planned_load")
     corpus = Corpus(spark, f"{folder}/corpus")
-    planned = within_plan(data.spread("papers"), data.load_plan)
+    # A small domain is enriched and written by one task, and a large one by as many as it needs.
+    planned = within_plan(data.papers, data.load_plan).hint("rebalance", "domain")
     corpus.replace(enrich(planned, data.cleaner, data.sentiment))
 
     landed = data.papers.select(*SLICE_KEY).distinct()
@@ -99,9 +101,9 @@ def enrich_slices_to_folder(
     data = Dataset(spark, data_dir)
     for difference in schema_differences(data.stored_schema("papers"), LANDED_PAPER):
         logger.warning("In %s, %s", data.path("papers"), difference)
-    enriched = enrich(data.spread("papers"), data.lemma_cleaner, data.sentiment)
+    by_year = data.papers.withColumn("year", F.year("submission_date")).hint("rebalance", "year")
     written = sinks.overwrite_folder(
-        enriched.withColumn("year", F.year("submission_date")),
+        enrich(by_year, data.lemma_cleaner, data.sentiment),
         f"{output_folder(spark, output_dir, 'enrichment')}/enriched",
         partition_by=["year"],
         single_file=single_file,
@@ -121,13 +123,14 @@ def bulk_load_table(
     """Replace a table with the Parquet files that match a pattern, and profile it slice by slice.
 
     Without a ``pattern`` the ``papers`` table is exported to ``files`` and loaded from there.
-    Without a ``table`` it goes to a new database. Nothing is cleaned or deduplicated.
+    Without a ``table`` it goes to the database of ``output_dir``. Nothing is cleaned or
+    deduplicated.
     """
     folder = output_folder(spark, output_dir, "bulk_load")
     if pattern is None:
         sinks.overwrite_folder(Dataset(spark, data_dir).papers, f"{folder}/files")
         pattern = f"{folder}/files/*.parquet"
-    table = table or f"{sinks.new_database(spark, folder)}.papers"
+    table = table or f"{sinks.folder_database(spark, folder)}.papers"
     row_count = sinks.bulk_load(spark, pattern, table, append=append)
     logger.info("Table %s now holds %d rows", table, row_count)
     return (

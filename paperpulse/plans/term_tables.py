@@ -20,6 +20,8 @@ from paperpulse.operators.series import dated
 from paperpulse.operators.terms import by_field, paper_terms, term_totals
 from paperpulse.schema import TERM_YEAR
 from paperpulse.sources.feed_entries import as_papers
+from paperpulse.sources.files import partition_folder
+from paperpulse.sources.sinks import overwrite_folder
 from paperpulse.sources.stores import PartitionedStore
 from paperpulse.sources.versioned import VersionedTable
 from paperpulse.sources.workspace import materialize, output_folder
@@ -33,6 +35,11 @@ class TermYearStore(PartitionedStore):
     schema = TERM_YEAR
     partition_by = ["family"]
 
+    def replace_family(self, family: str, rows: DataFrame) -> None:
+        """Replace one family's partition, even by no rows."""
+        folder = f"{self.path}/{partition_folder(self.spark, 'family', family)}"
+        overwrite_folder(self._arrange(rows.select(*self.schema.names)).drop("family"), folder)
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # In sorted files, the lookup of a term can skip nearly every page.
         return rows.sortWithinPartitions("family", "field", "term")
@@ -53,7 +60,10 @@ def build_term_year_table(
     by = ["family", "field", "year"]
     counts = term_totals(texts, "text", data.cleaner, by, words_and_bigrams)
     store = TermYearStore(spark, f"{output_folder(spark, output_dir, 'term_years')}/term_years")
-    store.replace(counts)
+    if family is None:
+        store.overwrite(counts)
+    else:
+        store.replace_family(family, counts)
     return store.read()
 
 

@@ -3,6 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """What Spark calls the folder of a partition, with special characters escaped."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return names.getPartitionPathString(column, value)
+
+
 class Location:
     """A file or folder on one of the session's file systems."""
 

@@ -1,12 +1,14 @@
 """Write papers to plain folders and to tables in the session's catalog."""
 
+import hashlib
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paperpulse.sources.files import Location
-from paperpulse.sources.workspace import unique_name
+
+_FOLDER_DATABASE_PREFIX = "paperpulse_"
 
 
 def overwrite_folder(
@@ -22,11 +24,11 @@ def overwrite_folder(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def new_database(spark: SparkSession, location: str) -> str:
-    """Create a catalog database whose tables are stored in ``location``, and return its name."""
-    name = unique_name("paperpulse")
-    folder = Location(spark, f"{location}/{name}").absolute()
-    spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=folder)
+def folder_database(spark: SparkSession, folder: str) -> str:
+    """The catalog database whose tables are kept below ``folder``. Every run gets the same one."""
+    location = Location(spark, f"{folder}/tables").absolute()
+    name = f"{_FOLDER_DATABASE_PREFIX}{hashlib.sha256(location.encode()).hexdigest()[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{location}}", location=location)
     return name
 
 
@@ -35,11 +37,18 @@ def domain_table_name(database: str, domain: str) -> str:
     return f"{database}.papers_{re.sub(r'[^A-Za-z0-9]', '_', domain)}"
 
 
+def read_table(spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:
+    """A catalog table, also one of a folder's database that another application wrote."""
+    _attach(spark, table, file_format)
+    return spark.table(table)
+
+
 def save_table(
     rows: DataFrame, table: str, *, append: bool = False, file_format: str = "parquet"
 ) -> None:
     """Replace a catalog table, or append to it. Parquet and ORC both keep lists intact."""
-    rows.write.format(file_format).mode("append" if append else "overwrite").saveAsTable(table)
+    writer = rows.write.format(file_format).mode("append" if append else "overwrite")
+    writer.options(**_attach(rows.sparkSession, table, file_format)).saveAsTable(table)
 
 
 def bulk_load(spark: SparkSession, pattern: str, table: str, *, append: bool = False) -> int:
@@ -49,3 +58,17 @@ def bulk_load(spark: SparkSession, pattern: str, table: str, *, append: bool = F
     """
     save_table(spark.read.option("mergeSchema", True).parquet(pattern), table, append=append)
     return spark.table(table).count()
+
+
+def _attach(spark: SparkSession, table: str, file_format: str) -> dict[str, str]:
+    """List the files of a table of a folder's database, and return the options that keep it there.
+
+    Without a metastore, the catalog forgets its tables when the application ends.
+    """
+    database, _, name = table.rpartition(".")
+    if not re.fullmatch(f"{_FOLDER_DATABASE_PREFIX}[0-9a-f]{{12}}", database):
+        return {}
+    path = f"{spark.catalog.getDatabase(database).locationUri}/{name.lower()}"
+    if not spark.catalog.tableExists(table) and Location(spark, f"{path}/part-*").matches():
+        spark.catalog.createTable(table, path, file_format)
+    return {"path": path}

@@ -39,6 +39,11 @@ class PartitionedStore:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` all that the store holds, emptying the partitions that they lack."""
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self.path)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files, without touching the stored ones."""
         self._writer(rows).mode("append").parquet(self.path)

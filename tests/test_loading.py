@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from paperpulse.dataset import Dataset
 from paperpulse.plans import loads
 from paperpulse.plans.audits import validate_landed_papers
-from paperpulse.plans.end_to_end import PlannedRun, fetch_land_and_load
+from paperpulse.plans.end_to_end import PlannedRun, feed_to_reports, fetch_land_and_load
 from paperpulse.plans.ingest import land_missing_slices
+from paperpulse.plans.term_tables import build_term_year_table
 from paperpulse.schema import ENRICHED_PAPER, PAPER_COLUMNS
 from paperpulse.sources.csv_files import inferred_types
-from paperpulse.sources.sinks import bulk_load, new_database
+from paperpulse.sources.sinks import bulk_load, folder_database
 from paperpulse.sources.stores import Corpus, SliceStore
 from tests.comparing import assert_matches_sql, assert_same_rows, files_in, tuples
 from tests.failures import Interrupted, fail_once
@@ -71,7 +72,7 @@ def test_domain_load_lands_and_processes_on_request(spark, tables, output_dir):
     data_dir = tables(
         papers=[paper("a", domain="cs.AI"), paper("b", "2013-01-01", "cs.AI"), paper("c")]
     )
-    database = new_database(spark, output_dir)
+    database = folder_database(spark, output_dir)
     table = f"{database}.papers_cs_AI"
 
     def load(**options):
@@ -86,6 +87,35 @@ def test_domain_load_lands_and_processes_on_request(spark, tables, output_dir):
     assert load(start_year=2020).isEmpty() and spark.table(table).count() == 1
 
 
+def test_reruns_on_one_folder_share_one_table(spark, tables, output_dir):
+    data_dir = tables(papers=[paper("a"), paper("b")])
+    for run in (1, 2, 3):
+        assert loads.load_domain_table(spark, data_dir, output_dir=output_dir).count() == 2
+        loaded = loads.bulk_load_table(spark, data_dir, append=True, output_dir=output_dir)
+        assert loaded.first().row_count == 2 * run
+        if run == 2:
+            # The next application starts with an empty catalog.
+            for table in ("papers", "papers_hep_ex"):
+                spark.sql(f"DROP TABLE {folder_database(spark, output_dir)}.{table}")
+    assert len(list(Path(output_dir).rglob("papers_hep_ex"))) == 1
+
+
+def test_a_slice_that_lost_its_last_entry_leaves_the_reports(spark, tables, output_dir):
+    entries = [entry(1, "a"), entry(2, "a", categories=["cs.AI"])]
+    feed_to_reports(spark, tables(feed_entries=entries[:1]), output_dir=output_dir)
+    again = feed_to_reports(spark, tables(feed_entries=entries), output_dir=output_dir)
+    assert set(tuples(again.select("domain"))) == {("cs.AI",)}
+
+
+@pytest.mark.parametrize("family", [None, "hep-ex"])
+def test_a_family_that_lost_its_papers_loses_its_counts(spark, tables, output_dir, family):
+    papers = [paper("a", domain="cs.AI"), paper("b")]
+    build_term_year_table(spark, tables(papers=papers), output_dir=output_dir)
+    fewer = tables(papers=papers[:1])
+    again = build_term_year_table(spark, fewer, family=family, output_dir=output_dir)
+    assert set(tuples(again.select("family"))) == {("cs",)}
+
+
 def test_domain_load_rejects_an_unknown_column_before_any_work(spark, awkward_dir, output_dir):
     with pytest.raises(ValueError, match="abstract"):
         loads.load_domain_table(
@@ -164,7 +194,7 @@ def test_every_row_is_either_accepted_or_quarantined(spark, awkward_dir, output_
 
 def test_bulk_load_replaces_or_appends_the_matching_files(spark, tables, output_dir):
     pattern = f"{tables(papers=[paper('a'), paper('b')])}/pap*.parquet"
-    table = f"{new_database(spark, output_dir)}.loaded"
+    table = f"{folder_database(spark, output_dir)}.loaded"
     assert bulk_load(spark, pattern, table) == 2
     assert bulk_load(spark, pattern, table, append=True) == 4
     assert bulk_load(spark, pattern, table) == 2
