@@ -18,9 +18,7 @@ def authorships(papers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     paper = [*by, "id"]
     ordinary, crowded = split_crowded(papers.where("id IS NOT NULL").select(*paper, "author"), "id")
-    parts = []
-    if ordinary is not None:
-        parts.append(_gathered(ordinary, paper))
+    parts = [_gathered(ordinary, paper)]
     if crowded is not None:
         parts.append(_scattered(crowded, paper))
     return reduce(DataFrame.unionByName, parts)

@@ -1,5 +1,6 @@
 """Families: groups of domains that share a name prefix, such as ``cs`` for ``cs.AI``."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -17,14 +18,15 @@ _MAX_FILTERED_FAMILIES = 8
 _SEPARATORS = str.maketrans("-.", "__")
 
 
-def in_family(family: str, domain: str = "domain") -> Column:
-    """Whether a row belongs to ``family``.
+def in_families(families: Sequence[str], domain: str = "domain") -> Column:
+    """Whether a row belongs to any of ``families``.
 
     On a store that is split by domain this prunes folders. The test on the literal start of the
     name is implied by the other one, but Parquet can evaluate it against its own statistics.
     """
-    prefix = family.translate(_SEPARATORS)
-    return F.col(domain).startswith(prefix.split("_")[0]) & domain_key(domain).startswith(prefix)
+    prefixes = [family.translate(_SEPARATORS) for family in families]
+    literal = reduce(or_, (F.col(domain).startswith(prefix.split("_")[0]) for prefix in prefixes))
+    return literal & reduce(or_, (domain_key(domain).startswith(prefix) for prefix in prefixes))
 
 
 def with_family(
@@ -37,7 +39,7 @@ def with_family(
     if isinstance(families, JoinedLookup):
         return _join_by_prefix(rows, families.table, domain, keep_outsiders)
     if not keep_outsiders and 0 < len(families.keys) <= _MAX_FILTERED_FAMILIES:
-        rows = rows.where(reduce(or_, (in_family(name, domain) for name in families.keys)))
+        rows = rows.where(in_families(families.keys, domain))
     candidates = constant(
         [{"name": name, "prefix": name.translate(_SEPARATORS)} for name in families.keys],
         "array<struct<name: string, prefix: string>>",

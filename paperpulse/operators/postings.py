@@ -16,12 +16,14 @@ _CANDIDATES_PER_BOUNDARY = 5
 
 def id_boundaries(papers: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> list[str]:
     """Ids that cut all ids into ranges of similar size. They balance work and change no result."""
-    ranges = min(math.ceil(papers.count() / rows_per_range), _MAX_RANGES)
+    rows = papers.count()
+    ranges = min(math.ceil(rows / rows_per_range), _MAX_RANGES)
     if ranges < 2:
         return []
-    ids = papers.select("id").where("id IS NOT NULL").distinct()
-    candidates = ids.orderBy(F.xxhash64("id")).limit(ranges * _CANDIDATES_PER_BOUNDARY).collect()
-    ordered = sorted(row["id"] for row in candidates)
+    # A hash picks the candidates where they are read, so only they ever leave their task.
+    stride = max(rows // (ranges * _CANDIDATES_PER_BOUNDARY), 1)
+    ids = papers.select("id").where(F.col("id").isNotNull() & (F.xxhash64("id") % stride == 0))
+    ordered = sorted(row["id"] for row in ids.distinct().collect())
     return ordered[_CANDIDATES_PER_BOUNDARY::_CANDIDATES_PER_BOUNDARY]
 
 

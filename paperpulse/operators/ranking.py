@@ -1,16 +1,21 @@
 """Top-k lists and the figures that a chart of them shows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperpulse.operators.sizing import shuffle_partitions
+from paperpulse.sources.workspace import materialize
 
 # A pie of more than seven wedges labels the six largest and lists the rest as "other".
 MAX_FULLY_LABELLED = 7
 LABELLED_WEDGES = 6
 
+_CUT_OFF_RANK = 600
+_CUT_OFF_MARGIN = 1.5
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key, the first by ``order``. Each task drops its losers before the shuffle."""
@@ -27,8 +32,9 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group by ``order``, then ``tie_break``, with their ``rank``.
 
-    No task receives a whole group. For small limits Spark itself trims each group before the
-    shuffle; for larger ones the groups are salted by ``tie_break`` and trimmed in parts first.
+    For small limits Spark itself trims each group before the shuffle; for larger ones the groups
+    are salted by ``tie_break`` and trimmed in parts first. That still leaves ``limit`` rows of
+    each part, so pass wide rows through :func:`near_the_top` if the limit is large.
     """
     if limit < 0:
         raise ValueError(f"The number of rows to keep cannot be negative: {limit}")
@@ -44,6 +50,24 @@ def top_per_group(
     return trim(rows)
 
 
+def near_the_top(rows: DataFrame, by: Sequence[str], key: Column, limit: int) -> DataFrame:
+    """Each group's first ``limit`` rows by the ascending, distinct ``key``, and about half as many.
+
+    A hashed sample of the keys proposes a cut-off for each large group, and a count proves that
+    enough rows lie before it. Only keys are shuffled for that.
+    """
+    by, keyed = list(by), rows.withColumn("_key", key)
+    keys = materialize(keyed.select(*by, "_key"))
+    stride = max(math.ceil(_CUT_OFF_MARGIN * limit / _CUT_OFF_RANK), 1)
+    sample = keys.where(F.pmod(F.xxhash64("_key"), stride) == 0)
+    proposed = top_per_group(sample, by, [], "_key", _CUT_OFF_RANK)
+    proposed = proposed.where(F.col("rank") == _CUT_OFF_RANK).selectExpr(*by, "_key AS _cut_off")
+    before = keys.join(materialize(proposed), by).where("_key <= _cut_off")
+    proven = before.groupBy(*by, "_cut_off").count().where(F.col("count") >= limit).drop("count")
+    near = keyed.join(materialize(proven), by, "left").where("_cut_off IS NULL OR _key <= _cut_off")
+    return near.select(*rows.columns)
+
+
 def with_chart_shares(top: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``share_pct`` of the listed counts, the wedge's ``rank`` and ``is_other`` to top terms.
 

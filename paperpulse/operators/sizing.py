@@ -39,18 +39,23 @@ def join_per_key(
     return rows.join(copied, keys, how)
 
 
-def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame | None, DataFrame | None]:
+def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """Split ``rows`` into those of ordinary keys and those of crowded keys.
 
     An ordinary key is proven to have at most ``MAX_ORDINARY_ROWS`` rows, so they can be gathered
     into one array. Crowded keys need a plan that spreads them; when there are too many to list,
-    all rows take that plan. A side without work is ``None``. Only ``key`` is read to decide.
+    a join finds them. Without any, their side is ``None``. Only ``key`` is read to decide.
     """
     hashed = F.xxhash64(key)
     sizes = rows.groupBy(hashed.alias("hash")).count()
-    crowded = collect_if_small(sizes.where(F.col("count") > MAX_ORDINARY_ROWS), MAX_CROWDED_KEYS)
+    large = sizes.where(F.col("count") > MAX_ORDINARY_ROWS).select("hash")
+    crowded = collect_if_small(large, MAX_CROWDED_KEYS)
     if crowded is None:
-        return None, rows
+        keyed = rows.withColumn("_hash", hashed)
+        return tuple(
+            join_per_key(keyed, large.toDF("_hash"), "_hash", side).drop("_hash")
+            for side in ("left_anti", "left_semi")
+        )
     if not crowded:
         return rows, None
     is_crowded = hashed.isin([row["hash"] for row in crowded])

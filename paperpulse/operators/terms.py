@@ -53,11 +53,12 @@ def term_mentions(rows: DataFrame, column: str, cleaner: Cleaner, wanted: Lookup
     """Replace the text ``column`` by a row for each exact occurrence of a ``wanted`` ``term``."""
     if isinstance(wanted, InlineLookup):
         cleaner = cleaner.looking_for(_first_words(wanted).keys)
-        return _each_term(rows, column, cleaner, lambda tokens: terms_among(tokens, wanted))
-    return wanted.keep(_each_term(rows, column, cleaner, words_and_bigrams), "term")
+        return each_term(rows, column, cleaner, lambda tokens: terms_among(tokens, wanted))
+    return wanted.keep(each_term(rows, column, cleaner, words_and_bigrams), "term")
 
 
-def _each_term(rows: DataFrame, column: str, cleaner: Cleaner, terms: TermFunction) -> DataFrame:
+def each_term(rows: DataFrame, column: str, cleaner: Cleaner, terms: TermFunction) -> DataFrame:
+    """Replace the text ``column`` by a row for each occurrence of a ``term``."""
     others = [name for name in rows.columns if name != column]
     rows, tokens = cleaner.apply(rows, column)
     listed_terms = rows.select(*others, terms(tokens).alias("term"))
@@ -107,10 +108,8 @@ def paper_terms(
     require_columns(rows, ["id", column, *by])
     rows = rows.where(F.col("id").isNotNull()).select("id", *by, column)
     ordinary, crowded = split_crowded(rows, "id")
-    parts = []
-    if ordinary is not None:
-        sets = gathered_terms(ordinary, column, cleaner, by, terms)
-        parts.append(_explode_sets(sets, by, first_within))
+    sets = gathered_terms(ordinary, column, cleaner, by, terms)
+    parts = [_explode_sets(sets, by, first_within)]
     if crowded is not None:
         distinct = scattered_terms(crowded, column, cleaner, terms)
         if first_within is not None:
@@ -126,19 +125,17 @@ def term_totals(
     """Both ``papers`` and ``occurrences`` per group and ``term``, from one pass over the text."""
     rows = rows.where("id IS NOT NULL").select("id", *by, column)
     ordinary, crowded = split_crowded(rows, "id")
-    parts = []
-    if ordinary is not None:
-        papers = ordinary.groupBy("id", *by).agg(F.collect_list(column).alias("texts"))
-        papers, clean = cleaner.bind(papers, F.flatten(F.transform("texts", cleaner.split)))
-        found = F.flatten(F.transform("texts", lambda text: terms(clean(cleaner.split(text)))))
-        parts.append(
-            papers.select(*by, F.sort_array(found).alias("terms"))
-            .select("*", F.posexplode_outer("terms").alias("position", "term"))
-            .where("term IS NOT NULL")
-            .selectExpr(*by, "term", "term <=> get(terms, position - 1) AS repeats", "1L AS count")
-        )
+    papers = ordinary.groupBy("id", *by).agg(F.collect_list(column).alias("texts"))
+    papers, clean = cleaner.bind(papers, F.flatten(F.transform("texts", cleaner.split)))
+    found = F.flatten(F.transform("texts", lambda text: terms(clean(cleaner.split(text)))))
+    parts = [
+        papers.select(*by, F.sort_array(found).alias("terms"))
+        .select("*", F.posexplode_outer("terms").alias("position", "term"))
+        .where("term IS NOT NULL")
+        .selectExpr(*by, "term", "term <=> get(terms, position - 1) AS repeats", "1L AS count")
+    ]
     if crowded is not None:
-        per_paper = _each_term(crowded, column, cleaner, terms).groupBy("id", *by, "term").count()
+        per_paper = each_term(crowded, column, cleaner, terms).groupBy("id", *by, "term").count()
         parts.append(per_paper.selectExpr(*by, "term", "false AS repeats", "count"))
     return (
         reduce(DataFrame.unionByName, parts)
@@ -188,7 +185,7 @@ def scattered_terms(
 
     Both shuffles have the text or the term in their key, which spreads an id over all tasks.
     """
-    occurrences = _each_term(
+    occurrences = each_term(
         rows.distinct(), column, cleaner, lambda tokens: F.array_distinct(terms(tokens))
     )
     return occurrences.distinct()

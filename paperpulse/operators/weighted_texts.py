@@ -21,12 +21,11 @@ def weighted_texts(papers: DataFrame, column: str) -> DataFrame:
     texts = papers.where("id IS NOT NULL").select("id", F.col(column).alias("text"))
     ordinary, crowded = split_crowded(texts, "id")
     parts = [] if crowded is None else [crowded]
-    if ordinary is not None:
-        parts.append(
-            ordinary.groupBy("id")
-            .agg(F.collect_set("text").alias("texts"))
-            .selectExpr("if(size(texts) > 1, id, NULL) AS id", "explode(texts) AS text")
-        )
+    parts.append(
+        ordinary.groupBy("id")
+        .agg(F.collect_set("text").alias("texts"))
+        .selectExpr("if(size(texts) > 1, id, NULL) AS id", "explode(texts) AS text")
+    )
     copies = reduce(DataFrame.unionByName, parts)
     return copies.groupBy("id", "text").agg(F.count("*").alias("papers"))
 

@@ -136,10 +136,9 @@ def approx_term_lookup(
 def _occurrences_by(data: Dataset, *by: str) -> DataFrame:
     """The words and bigrams of the dated abstracts, arranged for one sketch per group.
 
-    The abstracts are sorted into groups first, large groups in several parts. A task then fills a
-    few sketches, which stay in memory, rather than a sliver of every one.
+    Each task sorts the abstracts that it reads, and so fills its sketches one after the other.
+    Only the sketches are shuffled.
     """
     papers = data.papers.withColumn("year", F.year("submission_date")).where("year IS NOT NULL")
-    numbered = papers.select(*by, "summary", F.monotonically_increasing_id().alias("row"))
-    texts = numbered.repartitionByRange(*by, "row").drop("row")
+    texts = papers.select(*by, "summary").sortWithinPartitions(*by)
     return term_occurrences(texts, "summary", data.cleaner, keep_empty=True)

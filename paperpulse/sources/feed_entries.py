@@ -1,10 +1,10 @@
 """Turn the entries that the feed client delivered into paper rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperpulse.functions.periods import month_start, utc_date
-from paperpulse.operators.ranking import first_per_key, top_per_group
+from paperpulse.operators.ranking import first_per_key, near_the_top
 
 # The most entries that a load takes for one domain and month.
 MONTHLY_FETCH_LIMIT = 10_000
@@ -47,5 +47,7 @@ def search_results(entries: DataFrame) -> DataFrame:
 def newest_per_month(results: DataFrame, limit: int = MONTHLY_FETCH_LIMIT) -> DataFrame:
     """The ``limit`` most recently published search results of each domain and month."""
     monthly = results.withColumn("month", month_start("submission_date"))
-    newest = top_per_group(monthly, ["domain", "month"], [F.desc("published")], "id", limit)
-    return newest.drop("month", "rank")
+    by, newest_first = ["domain", "month"], F.struct(-F.unix_micros("published"), "id")
+    candidates = near_the_top(monthly, by, newest_first, limit)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(newest_first))
+    return candidates.withColumn("rank", place).where(F.col("rank") <= limit).drop("month", "rank")

@@ -10,12 +10,16 @@ from paperpulse import dataset
 from paperpulse.dataset import Dataset
 from paperpulse.graphs import adjacency
 from paperpulse.jobs import all_jobs
+from paperpulse.operators import sizing
 from paperpulse.operators.enrichment import enrich
 from paperpulse.operators.families import with_family
 from paperpulse.operators.lookup import InlineLookup, JoinedLookup, listed, lookup
-from paperpulse.operators.ranking import top_per_group
+from paperpulse.operators.postings import id_boundaries
+from paperpulse.operators.ranking import near_the_top, top_per_group
 from paperpulse.operators.selection import SliceSet, domain_years, within_plan
 from paperpulse.operators.sizing import join_per_key, split_crowded
+from paperpulse.plans import estimates
+from paperpulse.sources.feed_entries import newest_per_month
 from paperpulse.sources.stores import SliceStore
 from paperpulse.sources.workspace import materialize, shared_folder
 from tests.comparing import assert_same_rows, files_in, tuples
@@ -103,7 +107,9 @@ def test_edges_stay_in_place_and_a_hub_is_spread(spark, configure, monkeypatch):
         assert plan_of(joined).count("ENSURE_REQUIREMENTS") == 1
 
 
-def test_crowded_keys_are_set_apart(spark):
+@pytest.mark.parametrize("most_listed", [0, 1])
+def test_crowded_keys_are_set_apart(spark, monkeypatch, most_listed):
+    monkeypatch.setattr(sizing, "MAX_CROWDED_KEYS", most_listed)
     ordinary, crowded = split_crowded(lopsided(spark), "key")
     assert (ordinary.count(), crowded.count()) == (60_000, 30_000)
     assert split_crowded(ordinary, "key")[1] is None
@@ -118,6 +124,37 @@ def test_top_rows_are_found_without_gathering_a_group(spark, limit, guard):
     assert_same_rows(top.select("rank", "value"), enumerate(smallest, 1))
 
 
+def test_a_hot_month_is_cut_down_before_it_is_ranked(spark):
+    results = spark.range(0, 200_000, 1, 8).selectExpr(
+        "'hep-ex' AS domain",
+        "DATE'2012-07-04' AS submission_date",
+        "timestamp_seconds(id % 3) AS published",
+        "format_string('%06d', id) AS id",
+    )
+    assert 10_000 <= near_the_top(results, ["domain"], F.col("id"), 10_000).count() <= 20_000
+    newest = newest_per_month(results).select("id")
+    assert_same_rows(newest, [(f"{number:06}",) for number in range(2, 30_000, 3)])
+
+
+def test_index_boundaries_are_picked_before_they_are_collected(spark, monkeypatch):
+    ids, plans = spark.range(0, 200_000, 1, 8).selectExpr("format_string('%06d', id) AS id"), []
+    collect = type(ids).collect
+    monkeypatch.setattr(type(ids), "collect", lambda rows: plans.append(rows) or collect(rows))
+    boundaries = id_boundaries(ids, 10_000)
+    assert 12 <= len(boundaries) <= 28
+    assert "TakeOrdered" not in plan_of(plans[0]) and plans[0].count() <= 150
+
+
+@pytest.mark.parametrize("by", [["year"], ["domain", "year"]])
+def test_abstracts_are_sketched_where_they_are_read(spark, sample_dir, by):
+    assert "Exchange" not in plan_of(estimates._occurrences_by(Dataset(spark, sample_dir), *by))
+
+
+def test_the_prefixes_of_several_families_reach_the_scan(spark, awkward_dir):
+    papers = with_family(Dataset(spark, awkward_dir).papers, listed(["cs", "hep-ex"]))
+    assert "Or(StringStartsWith(domain,cs),StringStartsWith(domain,hep))" in plan_of(papers)
+
+
 def test_only_a_badly_split_table_is_dealt_out(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(dataset, "_SMALLEST_SPLIT_BYTES", 0)
     data = Dataset(spark, tmp_path)
