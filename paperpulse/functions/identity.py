@@ -4,18 +4,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _VERSION_SUFFIX = r"v([0-9]+)\z"
-_LARGEST_VERSION = 2**31 - 1
 
 
 def paper_key(entry_id: Column | str) -> Column:
     """The id without its version suffix, which all versions of a paper share."""
-    return F.regexp_replace(entry_id, _VERSION_SUFFIX, "")
+    shortened = F.regexp_replace(entry_id, _VERSION_SUFFIX, "")
+    return F.nvl2(_written_version(entry_id), shortened, entry_id)
 
 
 def paper_version(entry_id: Column | str) -> Column:
     """The number after the id's final ``v``, or 0 without one."""
-    digits = F.concat(F.lit("0"), F.regexp_extract(entry_id, _VERSION_SUFFIX, 1))
-    return F.coalesce(digits.try_cast("int"), F.lit(_LARGEST_VERSION))
+    return F.coalesce(_written_version(entry_id), F.lit(0))
+
+
+def _written_version(entry_id: Column | str) -> Column:
+    """Digits that overflow a version number stay part of the key, so such ids remain distinct."""
+    return F.regexp_extract(entry_id, _VERSION_SUFFIX, 1).try_cast("int")
 
 
 def domain_key(name: Column | str) -> Column:

@@ -38,8 +38,11 @@ def report(
     """Compute a report by name, for one family or for many at once, in reading order.
 
     Monthly reports come with their trend line and confidence band, and top-term reports with the
-    shares that a pie chart shows. Trend reports take their own ``terms`` and token ``column``.
-    Raw papers need a ``cleaner``; an enriched corpus brings its tokens along.
+    shares that a pie chart shows. Trend reports take their own ``terms``. Raw papers need a
+    ``cleaner``; an enriched corpus brings its tokens along.
+
+    ``column`` replaces what the report measures: any column of single values to count per month,
+    a text or list for a mean length, or a token column. An unsuitable one raises ``ValueError``.
     """
     if name not in REPORT_NAMES:
         raise ValueError(f"Unknown report {name}; there are {', '.join(REPORT_NAMES)}")
@@ -48,11 +51,11 @@ def report(
 
     if name in MONTHLY_REPORTS:
         value = F.col("value").cast("bigint" if MONTHLY_REPORTS[name] == "id" else "double")
-        series = with_trend(figures.monthly([name]).drop("report"), ["family"])
+        series = with_trend(figures.monthly([name], column).drop("report"), ["family"])
         labelled = series.withColumns({"month": month_label("month"), "value": value})
         return labelled.orderBy("family", "month")
     if name in TOP_TERM_REPORTS:
-        chart = with_chart_shares(figures.top_terms([name], top_n), ["family"])
+        chart = with_chart_shares(figures.top_terms([name], top_n, column), ["family"])
         term_name = TOP_TERM_REPORTS[name].term_name
         return chart.orderBy("family", "rank").withColumnRenamed("term", term_name)
     trends = figures.trends(name, terms, column).drop("report").orderBy("family", "year", "term")
@@ -70,21 +73,24 @@ class ReportFigures:
         self._by = by
         self._cleaner = cleaner
 
-    def monthly(self, names: Iterable[str]) -> DataFrame:
+    def monthly(self, names: Iterable[str], column: str | None = None) -> DataFrame:
         """``(by, report, month, value)`` for monthly reports, from one pass over the papers."""
-        metrics = {name: MONTHLY_REPORTS[name] for name in names}
-        series = monthly_per_paper(self._papers, [self._by], metrics)
+        metrics = {name: column or MONTHLY_REPORTS[name] for name in names}
+        counted = [name for name in metrics if MONTHLY_REPORTS[name] == "id"]
+        series = monthly_per_paper(self._papers, [self._by], metrics, counted)
         return series.withColumnRenamed("metric", "report")
 
-    def top_terms(self, names: Iterable[str], top_n: int = TOP_TERMS) -> DataFrame:
+    def top_terms(
+        self, names: Iterable[str], top_n: int = TOP_TERMS, column: str | None = None
+    ) -> DataFrame:
         """``(by, report, term, count)`` for top-term reports, from one pass per text column."""
         by_column: dict[str, dict[bool, str]] = {}
         for name in names:
             wanted = TOP_TERM_REPORTS[name]
-            by_column.setdefault(wanted.column, {})[wanted.on_bigrams] = name
+            by_column.setdefault(column or wanted.column, {})[wanted.on_bigrams] = name
         counts = reduce(
             DataFrame.unionByName,
-            (self._term_counts(column, reports) for column, reports in by_column.items()),
+            (self._term_counts(tokens, reports) for tokens, reports in by_column.items()),
         )
         top = top_per_group(counts, [self._by, "report"], [F.desc("count")], "term", top_n)
         return top.select(self._by, "report", "term", "count")

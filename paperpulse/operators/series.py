@@ -4,10 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, StringType
 
 from paperpulse.functions.identity import nested_digest, text_digest
 from paperpulse.functions.periods import month_start
 from paperpulse.functions.text import word_count
+from paperpulse.schema import require_kind
 
 # The sizes that are measured on a paper, and the column that each is taken from.
 SIZE_METRICS = {"title_words": "title", "summary_words": "summary", "authors": "author"}
@@ -49,30 +51,35 @@ def fill_months(monthly: DataFrame, series: str, value: str) -> DataFrame:
     )
 
 
-def size_of(column: str) -> Column:
-    """The names in the author list or the words in a text; null if the column is."""
-    return F.array_size(column) if column == "author" else word_count(F.col(column))
+def size_of(papers: DataFrame, column: str) -> Column:
+    """The items in a list or the words in a text; null if the column is."""
+    require_kind(papers, [column], (StringType, ArrayType), "text or lists")
+    is_list = isinstance(papers.schema[column].dataType, ArrayType)
+    return F.array_size(column) if is_list else word_count(F.col(column))
 
 
 def paper_measurements(
-    papers: DataFrame, by: Sequence[str], metrics: Mapping[str, str]
+    papers: DataFrame, by: Sequence[str], metrics: Mapping[str, str], counted: Sequence[str] = ()
 ) -> DataFrame:
     """Rows of ``(*by, metric, day, value)`` in which the copies of a paper are measured once.
 
-    ``metrics`` maps names to columns. A text or author list is measured once for each distinct id,
-    date and content. The column ``id`` gives a 1 for each distinct id and month. Digests stand in
-    for the content, so no text is shuffled.
+    ``metrics`` maps names to columns. A text or list is measured once for each distinct id, date
+    and content. The ``counted`` metrics give a 1 for each distinct value and month instead. Digests
+    stand in for the content, so no text is shuffled.
     """
 
     def measurement(name: str, column: str) -> Column:
-        day, digest = F.col("submission_date"), text_digest(column)
-        if column == "id":
-            day, value = month_start(day), F.col("id").isNotNull().cast("int")
+        day, paper = F.col("submission_date"), F.col("id")
+        if name in counted:
+            require_kind(papers, [column], AtomicType, "single values")
+            day, paper = month_start(day), F.lit(None).cast("string")
+            value = F.col(column).isNotNull().cast("int")
         else:
-            value = size_of(column)
-        if column == "author":
-            digest = nested_digest(column)
+            value = size_of(papers, column)
+        is_list = isinstance(papers.schema[column].dataType, ArrayType)
+        digest = nested_digest(column) if is_list else text_digest(column)
         return F.struct(
+            paper.alias("id"),
             F.lit(name).alias("metric"),
             day.alias("day"),
             value.alias("value"),
@@ -80,19 +87,19 @@ def paper_measurements(
         )
 
     measurements = F.array(*(measurement(name, column) for name, column in metrics.items()))
-    return papers.select(*by, "id", F.inline(measurements)).distinct().drop("id", "digest")
+    return papers.select(*by, F.inline(measurements)).distinct().drop("id", "digest")
 
 
 def monthly_per_paper(
-    papers: DataFrame, by: Sequence[str], metrics: Mapping[str, str]
+    papers: DataFrame, by: Sequence[str], metrics: Mapping[str, str], counted: Sequence[str]
 ) -> DataFrame:
-    """``(*by, metric, month, value)``: the number of papers, or the mean size of distinct papers.
+    """``(*by, metric, month, value)``: distinct values if ``counted``, else a mean over papers.
 
     Months without rows are absent, and undated rows form a null month.
     """
-    is_count = F.col("metric").isin([name for name, column in metrics.items() if column == "id"])
+    is_count = F.col("metric").isin(list(counted))
     return (
-        paper_measurements(papers, by, metrics)
+        paper_measurements(papers, by, metrics, counted)
         .groupBy(*by, "metric", month_start("day").alias("month"))
         .agg(F.when(is_count, F.sum("value")).otherwise(F.avg("value")).alias("value"))
     )
@@ -103,5 +110,5 @@ def monthly_per_row(papers: DataFrame, by: Sequence[str]) -> DataFrame:
     return papers.groupBy(*by, month_start("submission_date").alias("month")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("papers"),
-        *(F.avg(size_of(column)).alias(name) for name, column in SIZE_METRICS.items()),
+        *(F.avg(size_of(papers, column)).alias(name) for name, column in SIZE_METRICS.items()),
     )

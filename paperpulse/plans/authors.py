@@ -1,6 +1,7 @@
 """Authors: their output, their comings and goings, and the network of their shared papers.
 
-Names are compared exactly, and every paper counts, however long its author list is.
+Every paper counts, however long its author list is. Names are compared exactly, except by
+``resolve_author_names``, which tells which of them belong together.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +14,7 @@ from paperpulse.graphs.components import with_component
 from paperpulse.graphs.random_walk import long_run_scores, numbered
 from paperpulse.operators.authorship import authorships
 from paperpulse.operators.families import with_family
+from paperpulse.operators.names import resolved_names
 from paperpulse.operators.ranking import top_per_group
 from paperpulse.operators.series import dated
 from paperpulse.operators.sizing import join_per_key
@@ -64,6 +66,15 @@ def author_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resolve_author_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie padded, re-cased and initials-only names to one ``author``, with co-authors as evidence.
+
+    One row per paper and name as written. ``outcome`` is ``full`` for a name that needs no
+    resolving, and else ``resolved``, ``ambiguous`` or ``unmatched``.
+    """
+    return resolved_names(Dataset(spark, data_dir).papers)
+
+
 def closest_coauthors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author's number of co-authors, and the one with whom they share the most papers."""
     return coauthor_summary(authorships(Dataset(spark, data_dir).papers))

@@ -1,37 +1,53 @@
 """Figures for each single domain, over its rows exactly as they are stored.
 
 Unlike the family reports, these count every row and every occurrence of a term: doubling the
-input doubles the counts.
+input doubles the counts. Each takes a ``domain`` to read only that one, and a ``corpus_dir`` to
+read a loaded corpus and its stored tokens instead of the raw papers.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperpulse.catalogue import TOP_TERMS, TREND_REPORTS
+from paperpulse.catalogue import TOKEN_COLUMNS, TOP_TERMS, TREND_REPORTS
 from paperpulse.dataset import Dataset
 from paperpulse.functions.periods import month_label, year_label
+from paperpulse.operators.enrichment import Cleaner, StoredTokens
 from paperpulse.operators.lookup import listed
 from paperpulse.operators.ranking import top_per_group
 from paperpulse.operators.regression import fit_lines
 from paperpulse.operators.series import SIZE_METRICS, monthly_per_row
+from paperpulse.operators.table_reports import COUNTINGS, TableReports
 from paperpulse.operators.terms import by_field, term_mentions, term_occurrences
+from paperpulse.plans import loads
+from paperpulse.schema import ENRICHED_PAPER, SLICE_KEY, TEXT_COLUMNS, empty_frame
+from paperpulse.sources import sinks
+from paperpulse.sources.stores import Corpus
+from paperpulse.sources.workspace import output_folder
 
+_DEFAULT_TERMS = tuple(term for report in TREND_REPORTS.values() for term in report.terms)
+_TEXT_GROUP = ["domain", "field"]
 
-def domain_monthly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def domain_monthly_averages(
+    spark: SparkSession, data_dir: str, *, domain: str | None = None, corpus_dir: str | None = None
+) -> DataFrame:
     """Each domain's rows and papers per month, with mean text lengths and team size."""
-    monthly = monthly_per_row(Dataset(spark, data_dir).papers, ["domain"])
+    monthly = _Rows(spark, data_dir, domain, corpus_dir).monthly()
     means = {metric: f"avg_{metric}" for metric in SIZE_METRICS}
     return monthly.withColumn("month", month_label("month")).withColumnsRenamed(means)
 
 
-def monthly_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend_fit(
+    spark: SparkSession, data_dir: str, *, domain: str | None = None, corpus_dir: str | None = None
+) -> DataFrame:
     """Fit a straight line to each domain's monthly papers, text lengths and team size.
 
     The slope is per day and the intercept is the line's value on 1970-01-01.
     """
-    monthly = monthly_per_row(Dataset(spark, data_dir).papers, ["domain"])
+    monthly = _Rows(spark, data_dir, domain, corpus_dir).monthly()
     series = monthly.withColumn("papers", F.col("papers").cast("double")).unpivot(
         ["domain", "month"], ["papers", *SIZE_METRICS], "metric", "value"
     )
@@ -39,46 +55,128 @@ def monthly_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_word_occurrences(
-    spark: SparkSession, data_dir: str, *, top_n: int = TOP_TERMS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    top_n: int = TOP_TERMS,
+    domain: str | None = None,
+    corpus_dir: str | None = None,
 ) -> DataFrame:
     """The words that occur most often in each domain's titles, and in its abstracts."""
-    return _most_often(Dataset(spark, data_dir), "word", top_n)
+    return _Rows(spark, data_dir, domain, corpus_dir).most_often("word", top_n)
 
 
 def top_bigram_occurrences(
-    spark: SparkSession, data_dir: str, *, top_n: int = TOP_TERMS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    top_n: int = TOP_TERMS,
+    domain: str | None = None,
+    corpus_dir: str | None = None,
 ) -> DataFrame:
     """The bigrams that occur most often in each domain's titles, and in its abstracts."""
-    return _most_often(Dataset(spark, data_dir), "bigram", top_n)
+    return _Rows(spark, data_dir, domain, corpus_dir).most_often("bigram", top_n)
 
 
 def word_occurrence_trends(
-    spark: SparkSession, data_dir: str, *, terms: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    terms: Sequence[str] | None = None,
+    domain: str | None = None,
+    corpus_dir: str | None = None,
 ) -> DataFrame:
     """How often each listed word occurs per year in each domain's titles and abstracts."""
-    return _yearly_occurrences(Dataset(spark, data_dir), "word_trends", terms)
+    return _Rows(spark, data_dir, domain, corpus_dir).yearly_occurrences("word_trends", terms)
 
 
 def bigram_occurrence_trends(
-    spark: SparkSession, data_dir: str, *, terms: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    terms: Sequence[str] | None = None,
+    domain: str | None = None,
+    corpus_dir: str | None = None,
 ) -> DataFrame:
     """How often each listed bigram occurs per year in each domain's titles and abstracts."""
-    return _yearly_occurrences(Dataset(spark, data_dir), "bigram_trends", terms)
-
-
-def _texts(data: Dataset) -> DataFrame:
-    return by_field(data.spread("papers").select("domain", "submission_date", "title", "summary"))
-
-
-def _most_often(data: Dataset, term: str, top_n: int) -> DataFrame:
-    occurrences = term_occurrences(_texts(data), "text", data.cleaner)
-    counts = occurrences.where(F.isnotnull(term)).groupBy("domain", "field", term).count()
-    return top_per_group(counts, ["domain", "field"], [F.desc("count")], term, top_n).drop("rank")
+    return _Rows(spark, data_dir, domain, corpus_dir).yearly_occurrences("bigram_trends", terms)
+
+
+def reports_from_domain_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    domain: str = "hep-ex",
+    load: bool = True,
+    countings: Sequence[str] = COUNTINGS,
+    distinct_columns: Sequence[str] = ("id", "primary_category"),
+    length_columns: Sequence[str] = ("title", "summary", "author", "categories"),
+    text_columns: Sequence[str] = TEXT_COLUMNS,
+    terms: Sequence[str] = _DEFAULT_TERMS,
+    top_n: int = TOP_TERMS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Report on a domain's loaded table from its stored words, counting rows as well as papers.
 
+    Per month there are ``distinct`` values and the ``mean_length``; per text the ``top_words``,
+    ``top_bigrams`` and yearly ``trends``. A report without columns is left out. With ``load`` off,
+    the table that ``load_domain_table`` left in ``output_dir`` is read as it is.
+    """
 
-def _yearly_occurrences(data: Dataset, report: str, terms: Sequence[str] | None) -> DataFrame:
-    defaults = TREND_REPORTS[report]
-    mentions = term_mentions(_texts(data), "text", data.cleaner, listed(defaults.matchable(terms)))
-    year = year_label("submission_date").alias("year")
-    counts = mentions.groupBy("domain", "field", year, "term").count()
-    return counts.withColumnRenamed("term", defaults.term_name)
+    def all_reports(table: DataFrame) -> DataFrame:
+        reports = TableReports(table, countings)
+        wanted = [
+            (reports.distinct, distinct_columns),
+            (reports.mean_length, length_columns),
+            (partial(reports.top_terms, top_n=top_n), text_columns),
+            (partial(reports.trends, terms=terms), text_columns),
+        ]
+        if not (figures := [report(columns) for report, columns in wanted if columns]):
+            raise ValueError("No report has a column")
+        return reduce(DataFrame.unionByName, figures)
+
+    folder = output_folder(spark, output_dir, "domain_load")
+    if load:
+        # Planning the reports on no rows refuses a bad option before anything is written.
+        all_reports(empty_frame(spark, ENRICHED_PAPER).drop(*SLICE_KEY))
+        loaded = loads.load_domain_table(spark, data_dir, domain=domain, output_dir=folder)
+        return all_reports(loaded)
+    table = sinks.domain_table_name(sinks.folder_database(spark, folder), domain)
+    return all_reports(sinks.read_table(spark, table, loads.DOMAIN_TABLE_FORMAT))
+
+
+class _Rows:
+    """The rows of one domain or of all, from the raw papers or from a loaded corpus."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, domain: str | None, corpus_dir: str | None
+    ):
+        self._data = Dataset(spark, data_dir)
+        self._corpus = Corpus(spark, corpus_dir) if corpus_dir else None
+        self._is_wanted = F.lit(True) if domain is None else F.col("domain") == domain
+
+    def monthly(self) -> DataFrame:
+        papers = self._corpus.read() if self._corpus else self._data.papers
+        return monthly_per_row(papers.where(self._is_wanted), ["domain"])
+
+    def most_often(self, term: str, top_n: int) -> DataFrame:
+        texts, cleaner = self._texts()
+        occurrences = term_occurrences(texts, "text", cleaner).where(F.isnotnull(term))
+        counts = occurrences.groupBy(*_TEXT_GROUP, term).count()
+        return top_per_group(counts, _TEXT_GROUP, [F.desc("count")], term, top_n).drop("rank")
+
+    def yearly_occurrences(self, report: str, terms: Sequence[str] | None) -> DataFrame:
+        (texts, cleaner), defaults = self._texts(), TREND_REPORTS[report]
+        mentions = term_mentions(texts, "text", cleaner, listed(defaults.matchable(terms)))
+        year = year_label("submission_date").alias("year")
+        counts = mentions.groupBy(*_TEXT_GROUP, year, "term").count()
+        return counts.withColumnRenamed("term", defaults.term_name)
+
+    def _texts(self) -> tuple[DataFrame, Cleaner]:
+        if self._corpus:
+            stored = {text: F.col(tokens) for tokens, text in TOKEN_COLUMNS.items()}
+            papers, cleaner = self._corpus.read().withColumns(stored), StoredTokens()
+        else:
+            papers, cleaner = self._data.spread("papers"), self._data.cleaner
+        wanted = papers.where(self._is_wanted).select("domain", "submission_date", *TEXT_COLUMNS)
+        return by_field(wanted), cleaner

@@ -3,25 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperpulse.catalogue import TREND_REPORTS
+from paperpulse.catalogue import MONTHLY_REPORTS, TOP_TERM_REPORTS, TREND_REPORTS
 from paperpulse.dataset import Dataset
 from paperpulse.functions.arrays import once
-from paperpulse.functions.periods import year_label
+from paperpulse.functions.periods import month_label, year_label
 from paperpulse.functions.text import is_bigram
-from paperpulse.operators.families import with_family
-from paperpulse.operators.lookup import lookup
+from paperpulse.operators.families import MAX_INLINE_FAMILIES, with_family
+from paperpulse.operators.lookup import Lookup, lookup
+from paperpulse.operators.ranking import with_chart_shares
+from paperpulse.operators.regression import with_trend
+from paperpulse.operators.reports import ReportFigures
 from paperpulse.operators.series import count_papers
 from paperpulse.operators.terms import by_field, term_mentions
 from paperpulse.sources.requests import check_requests
-from paperpulse.sources.workspace import materialize
+from paperpulse.sources.sinks import overwrite_folder
+from paperpulse.sources.workspace import materialize, output_folder
 
 _BIGRAM_REPORTS = [name for name, report in TREND_REPORTS.items() if report.on_bigrams]
 
 
 def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept each request with its defaults filled in, or reject it with a reason."""
-    data = Dataset(spark, data_dir)
-    return check_requests(data.table("report_requests"), data.offered_families)
+    return _checked(Dataset(spark, data_dir))
 
 
 def unmatchable_request_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +35,8 @@ def unmatchable_request_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     ``not_cleaned``; ``cleaned`` is then the spelling to ask for.
     """
     data = Dataset(spark, data_dir)
-    asked = _requested_terms(data).groupBy("report", "term").agg(F.count("*").alias("requests"))
+    requested = _requested_terms(_checked(data))
+    asked = requested.groupBy("report", "term").agg(F.count("*").alias("requests"))
     asked, tokens = data.cleaner.apply(asked, "term")
     needed = F.when(F.col("report").isin(_BIGRAM_REPORTS), 2).otherwise(1)
     problem = F.when(F.size("tokens") != needed, "wrong_length").when(
@@ -53,13 +57,45 @@ def answer_trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     however many requests ask it. Invalid requests and terms that never occur give no rows.
     """
     data = Dataset(spark, data_dir)
+    return _trend_answers(data, _checked(data))
+
+
+def answer_report_requests(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Answer a batch of requests of all ten types, computing each distinct question once.
+
+    Returns the ``value`` for each ``label``, a month or a term, of every valid monthly or top-term
+    request. For each requested family and report, ``monthly_trends`` gets the trend line with its
+    95% band and ``top_charts`` the shares and ranks. Trend requests are answered in
+    ``trend_answers``. Invalid requests give no rows.
+    """
+    data = Dataset(spark, data_dir)
+    folder = output_folder(spark, output_dir, "answers")
+    accepted = materialize(_checked(data).where("outcome = 'ok'"))
+    overwrite_folder(_trend_answers(data, accepted), f"{folder}/trend_answers")
+
+    question = ["family", "report"]
+    asked = materialize(accepted.select(*question).distinct())
+    figures = ReportFigures(with_family(data.papers, _families_of(asked)), "family", data.cleaner)
+    series = with_trend(figures.monthly(MONTHLY_REPORTS).join(asked, question), question)
+    series = series.withColumn("month", month_label("month"))
+    series = overwrite_folder(series, f"{folder}/monthly_trends")
+    charts = with_chart_shares(figures.top_terms(TOP_TERM_REPORTS).join(asked, question), question)
+    charts = overwrite_folder(charts, f"{folder}/top_charts")
+    answers = series.selectExpr(*question, "month AS label", "value").union(
+        charts.select(*question, "term", "count")
+    )
+    return accepted.join(answers, question).select("request_id", *question, "label", "value")
+
+
+def _trend_answers(data: Dataset, checked: DataFrame) -> DataFrame:
     question = ["family", "text_column", "term"]
     asked = materialize(
-        _requested_terms(data)
+        _requested_terms(checked)
         .where(is_bigram(F.col("term")) == F.col("report").isin(_BIGRAM_REPORTS))
         .select("request_id", *question)
     )
-
     wanted = lookup(asked.select("term").distinct(), "term")
     papers = data.spread("papers").select("id", "domain", "submission_date", "title", "summary")
     mentions = term_mentions(by_field(papers), "text", data.cleaner, wanted)
@@ -75,7 +111,14 @@ def answer_trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _requested_terms(data: Dataset) -> DataFrame:
+def _checked(data: Dataset) -> DataFrame:
+    return check_requests(data.table("report_requests"), data.offered_families)
+
+
+def _families_of(requests: DataFrame) -> Lookup:
+    return lookup(requests.select("family").distinct(), "family", max_rows=MAX_INLINE_FAMILIES)
+
+
+def _requested_terms(checked: DataFrame) -> DataFrame:
     """Each distinct ``term`` of each valid trend request."""
-    checked = check_requests(data.table("report_requests"), data.offered_families)
     return checked.withColumn("term", F.explode(F.array_distinct("terms")))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from paperpulse.dataset import Dataset
 from paperpulse.functions.periods import month_label
-from paperpulse.functions.stats import comparable
+from paperpulse.functions.stats import comparable, denoise
+from paperpulse.learning.documents import merged_papers
 from paperpulse.operators.cooccurrence import cooccurrence
 from paperpulse.operators.families import with_family
 from paperpulse.operators.lookup import lookup
@@ -166,6 +167,48 @@ def watchlist_paper_search(spark: SparkSession, data_dir: str, *, top_n: int = 2
     return best.select("watchlist", "rank", "id", "submission_date", "matched", "score")
 
 
+def explain_term_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each watched term's change from the year before into what each category added.
+
+    ``uptake`` comes from the category using the term more or less often, and ``mix`` from the
+    category itself growing or shrinking. Over all categories they add up to the change in the
+    term's share of all papers. A category that is absent in one year takes the other's rate.
+    """
+    data = Dataset(spark, data_dir)
+    papers = merged_papers(data.papers, ["summary"]).withColumn("year", F.year("submission_date"))
+    cell = ["year", "primary_category"]
+    papers = papers.dropna(subset=cell).select(*cell, "id", "summary")
+    sizes = materialize(papers.groupBy(*cell).agg(F.count("*").alias("papers")))
+    totals = sizes.groupBy("year").agg(F.sum("papers").alias("total"))
+    mentions = term_mentions(papers, "summary", data.cleaner, data.watched_terms)
+    compared = (
+        _beside_year_before(count_papers(mentions, ["term", *cell], "having"), "having")
+        .join(_beside_year_before(sizes, "papers"), cell)
+        .join(_beside_year_before(totals, "total").dropna(), "year")
+    )
+    years = ("before", "now")
+    old_weight, weight = (F.zeroifnull(f"papers_{year}") / F.col(f"total_{year}") for year in years)
+    rates = [F.zeroifnull(f"having_{year}") / F.col(f"papers_{year}") for year in years]
+    old_rate, rate = F.coalesce(*rates), F.coalesce(*reversed(rates))
+    return compared.select(
+        "term",
+        *cell,
+        denoise((rate - old_rate) * (old_weight + weight) / 2).alias("uptake"),
+        denoise((weight - old_weight) * (old_rate + rate) / 2).alias("mix"),
+    )
+
+
+def _beside_year_before(yearly: DataFrame, value: str) -> DataFrame:
+    """``<value>_now`` and ``<value>_before`` for each year in which a series has either."""
+    series = [column for column in yearly.columns if column not in ("year", value)]
+    now, before = (F.max(F.when(F.col("age") == age, F.col(value))) for age in (0, 1))
+    return (
+        yearly.withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy(*series, (F.col("year") + F.col("age")).alias("year"))
+        .agg(now.alias(f"{value}_now"), before.alias(f"{value}_before"))
+    )
+
+
 def _dated_mentions(data: Dataset) -> DataFrame:
     return term_mentions(dated(data.spread("papers")), "summary", data.cleaner, data.watched_terms)
 

@@ -108,3 +108,13 @@ def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
     available = rows.columns
     if unknown := [column for column in columns if column not in available]:
         raise ValueError(f"Unknown column {', '.join(unknown)}; there are {', '.join(available)}")
+
+
+def require_kind(
+    rows: DataFrame, columns: Iterable[str], types: type | tuple[type, ...], what: str
+) -> None:
+    """Raise ``ValueError`` unless each column has one of the ``types``, which hold ``what``."""
+    for column in columns:
+        require_columns(rows, [column])
+        if not isinstance(rows.schema[column].dataType, types):
+            raise ValueError(f"Column {column} does not hold {what}")

@@ -6,7 +6,7 @@ from paperpulse.catalogue import REPORT_NAMES
 from paperpulse.dataset import Dataset
 from paperpulse.operators.reports import report
 from paperpulse.plans import domain_reports
-from paperpulse.plans.loads import load_planned_domains
+from paperpulse.plans.loads import load_domain_table, load_planned_domains
 from paperpulse.plans.reports import family_report, refresh_report_store
 from paperpulse.sources.files import Location
 from paperpulse.sources.versioned import VersionedTable
@@ -115,3 +115,68 @@ def test_failed_refresh_leaves_the_previous_reports(spark, data, tables, output_
 
     refreshed = refresh_report_store(spark, smaller, output_dir=output_dir)
     assert_same_rows(refreshed, [row for row in published if row[0] == "hep-ex"])
+
+
+def test_reports_measure_the_column_they_are_given(data):
+    def values(name, column):
+        return [row.value for row in cs_report(data, name, column=column).collect()]
+
+    assert values("papers_per_month", "slice_year") == [1, 1, 1]
+    assert values("avg_authors", "categories") == [1, 1, 1]
+    assert values("avg_title_length", "summary") == [2, 2, 2]
+    top = cs_report(data, "top_words_title", column="cleaned_summary")
+    assert_same_rows(top.select("word", "count"), [("an", 4), ("abstract", 4)])
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("papers_per_month", "author"), ("avg_authors", "slice_year"), ("top_words_title", "id")],
+)
+def test_an_unsuitable_column_is_refused(data, name, column):
+    with pytest.raises(ValueError, match=column):
+        cs_report(data, name, column=column)
+
+
+def test_one_domain_is_reported_from_its_stored_tokens(spark, data, tables, output_dir):
+    load_planned_domains(spark, data.folder, output_dir=output_dir)
+    top = domain_reports.top_word_occurrences(
+        spark, tables(), top_n=1, domain="cs.AI", corpus_dir=f"{output_dir}/corpus"
+    )
+    assert_same_rows(top, [("cs.AI", "title", "dark", 4), ("cs.AI", "summary", "abstract", 3)])
+
+
+def test_a_loaded_table_is_reported_without_its_source(spark, data, tables, output_dir):
+    load_domain_table(spark, data.folder, domain="cs.AI", output_dir=output_dir)
+    found = domain_reports.reports_from_domain_table(
+        spark,
+        tables(),
+        domain="cs.AI",
+        load=False,
+        countings=["papers"],
+        distinct_columns=[],
+        length_columns=["cleaned_title"],
+        text_columns=["title"],
+        terms=["dark"],
+        top_n=1,
+        output_dir=output_dir,
+    )
+    assert_same_rows(
+        found,
+        [
+            ("papers", "mean_length", "cleaned_title", "2012-07", None, 3.0),
+            ("papers", "mean_length", "cleaned_title", "2013-01", None, 3.0),
+            ("papers", "top_words", "title", None, "dark", 3.0),
+            ("papers", "top_bigrams", "title", None, "dark matter", 3.0),
+            ("papers", "trends", "title", "2012", "dark", 2.0),
+            ("papers", "trends", "title", "2013", "dark", 1.0),
+        ],
+    )
+
+
+@pytest.mark.parametrize("option", ["countings", "distinct_columns", "text_columns"])
+def test_a_bad_option_is_refused_before_the_load(spark, data, output_dir, option):
+    with pytest.raises(ValueError):
+        domain_reports.reports_from_domain_table(
+            spark, data.folder, output_dir=output_dir, **{option: ["author"]}
+        )
+    assert not Location(spark, output_dir).exists()

@@ -5,12 +5,13 @@ from collections import Counter
 import pytest
 
 from paperpulse.plans.requests import (
+    answer_report_requests,
     answer_trend_requests,
     unmatchable_request_terms,
     validate_report_requests,
 )
 from tests import by_hand
-from tests.comparing import assert_same_rows
+from tests.comparing import STATEMENTS, assert_same_rows, run_sql, tuples
 from tests.tables import read_table
 
 
@@ -64,3 +65,25 @@ def test_trend_requests_are_answered(spark, data_dir):
         for year, ids in years.get((family, report, column, term), {}).items()
     ]
     assert_same_rows(answer_trend_requests(spark, data_dir), expected)
+
+
+def test_all_ten_types_are_answered_by_one_job(spark, data_dir, output_dir):
+    published = by_hand.sets_by_key(
+        ((family, report), (term or period, value))
+        for family, report, period, term, value in tuples(
+            run_sql(STATEMENTS["refresh_report_store"], data_dir)
+        )
+        if not report.endswith("_trends")
+    )
+    asked = [(row[0], *row[2:4]) for row in checked_by_hand(data_dir)]
+    expected = [(*request, *answer) for request in asked for answer in published[request[1:]]]
+    assert expected
+    assert_same_rows(answer_report_requests(spark, data_dir, output_dir=output_dir), expected)
+
+    trends = spark.read.parquet(f"{output_dir}/trend_answers")
+    assert_same_rows(trends, tuples(answer_trend_requests(spark, data_dir)))
+    for folder, report in (("monthly_trends", "avg_authors"), ("top_charts", "top_words_title")):
+        families = {family for _, family, name in asked if name == report}
+        rows = tuples(run_sql(STATEMENTS[f"report_{report}"], data_dir))
+        written = spark.read.parquet(f"{output_dir}/{folder}").where(f"report = '{report}'")
+        assert_same_rows(written.drop("report"), [row for row in rows if row[0] in families])
