@@ -5,7 +5,8 @@ from string import ascii_lowercase, ascii_uppercase, whitespace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperpulse.llm.rows import carrying, restored, row_key, text_or_empty, with_fields
+from paperpulse.functions.arrays import once
+from paperpulse.llm.rows import carrying, restored, row_key, text_or_empty
 from paperpulse.operators.sizing import shuffle_partitions
 from paperpulse.sources.workspace import materialize
 
@@ -33,7 +34,7 @@ def drop_repeated_lines(
         .agg(F.collect_set("position").alias("dropped"))
     )
     rows = carrying(docs, key=row_key(), text=text_or_empty()).join(dropped, "key", "left")
-    rows = with_fields(rows, F.struct(F.split("text", "\n").alias("lines")))
+    rows = rows.withColumn("lines", once(F.split("text", "\n")))
     rows = rows.withColumn("dropped", F.coalesce("dropped", F.array()))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     return restored(

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperpulse.functions.arrays import once
 from paperpulse.llm.rows import carrying, join_salted, restored, row_key, text_or_empty, uniform
 from paperpulse.operators.sizing import fan_out, shuffle_partitions
 from paperpulse.sources.workspace import materialize
@@ -48,7 +49,7 @@ def mix_sources(
     else:
         rows = join_salted(rows, rates, "source", "seed")
     draw = poisson_quantile(uniform(F.col("seed")), F.col("rate"))
-    rows = rows.select("*", F.explode(F.array(draw)).alias("copies")).where("copies > 0")
+    rows = rows.withColumn("copies", once(draw)).where("copies > 0")
 
     last = F.col("copies") - 1
     runs = rows.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperpulse.functions.arrays import let
 from paperpulse.llm.rows import text_or_empty, with_fields
 
 # The commonest function words of English, German, French and Spanish.
@@ -89,13 +90,8 @@ def judge_quality(
         F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
     )
-    counts = _let(parts, lambda part: _counts(text, part["words"], part["lines"], stop_words))
-    return with_fields(docs, _let(counts, verdict))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it in a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    counts = let(parts, lambda part: _counts(text, part["words"], part["lines"], stop_words))
+    return with_fields(docs, let(counts, verdict))
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> Column:
@@ -147,4 +143,4 @@ def _repeated_words(words: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(positions)))
 
     ordered = F.sort_array(F.transform(F.sequence(F.lit(0), windows - 1), window))
-    return F.when(windows >= 2, _let(ordered, covered)).otherwise(0)
+    return F.when(windows >= 2, let(ordered, covered)).otherwise(0)
