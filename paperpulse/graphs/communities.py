@@ -13,7 +13,7 @@ from paperpulse.functions.arrays import once
 from paperpulse.graphs.adjacency import Adjacency
 from paperpulse.graphs.components import with_component
 from paperpulse.operators.sizing import join_per_key
-from paperpulse.sources.workspace import materialize
+from paperpulse.sources.workspace import discard, materialize
 
 _OPENING_SWEEPS = 6
 _MOVING_PERCENT = 70
@@ -58,9 +58,11 @@ def _climb(adjacency: Adjacency, members: DataFrame, total: int) -> DataFrame:
     may_move = F.pmod("dice", 100) < _MOVING_PERCENT
 
     def sweep(current: DataFrame) -> DataFrame:
-        current = _with_mass(current)
-        moved = _best_moves(adjacency.join(_as_targets(current)), current, total, may_move)
-        return materialize(moved.withColumn("dice", F.xxhash64("dice")))
+        weighed = _with_mass(current)
+        moved = _best_moves(adjacency.join(_as_targets(weighed)), weighed, total, may_move)
+        moved = materialize(moved.withColumn("dice", F.xxhash64("dice")))
+        discard(current)
+        return moved
 
     for _ in range(_OPENING_SWEEPS):
         members = sweep(members)
@@ -72,6 +74,7 @@ def _climb(adjacency: Adjacency, members: DataFrame, total: int) -> DataFrame:
             return members if modularity > best_modularity else best
         best, best_modularity = members, modularity
         members = sweep(_merge(between, members, total))
+        discard(between)
 
 
 def _with_mass(members: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperpulse.operators.sizing import join_per_key
-from paperpulse.sources.workspace import materialize
+from paperpulse.sources.workspace import discard, materialize
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -17,11 +17,13 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = materialize(links.where("node != parent").distinct())
-    while True:
+    is_settled = False
+    while not is_settled:
         shortened = _large_star(links)
+        discard(links)
         links = _small_star(shortened)
-        if shortened.unionByName(links).where("is_new").isEmpty():
-            break
+        is_settled = shortened.unionByName(links).where("is_new").isEmpty()
+        discard(shortened)
     roots = links.select(F.col("node").alias(node), F.col("parent").alias("component"))
     return nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperpulse.graphs.adjacency import Adjacency
-from paperpulse.sources.workspace import materialize
+from paperpulse.sources.workspace import discard, materialize
 
 JUMP_PROBABILITY = 0.15
 TOLERANCE = 0.01
@@ -63,6 +63,7 @@ def _iterate(
     residual = jump + follow * F.sum("inflow") - F.max("score")
 
     state = guess.withColumns({"change": F.lit(0.0), "rate": F.lit(1 / centre)})
+    previous = state
     for _ in range(_MAX_STEPS):
         state = materialize(
             state.unionByName(_inflows(state, hops), allowMissingColumns=True)
@@ -72,6 +73,8 @@ def _iterate(
                 residual.alias("residual"),
             )
         )
+        discard(previous)
+        previous = state
         if state.where(F.abs("residual") > tolerance * jump).isEmpty():
             return state.selectExpr("node", "score + residual AS score")
         updates = {"score": F.col("score") + change, "change": change, "rate": next_rate}

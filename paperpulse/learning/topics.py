@@ -14,7 +14,7 @@ from paperpulse.functions.arrays import constant, once
 from paperpulse.functions.stats import comparable
 from paperpulse.operators.ranking import top_per_group
 from paperpulse.operators.sizing import fan_out, join_per_key
-from paperpulse.sources.workspace import materialize
+from paperpulse.sources.workspace import discard, materialize
 
 LEADING_WORDS = 10
 MAX_ROUNDS = 200
@@ -44,11 +44,11 @@ class Topics:
             raise ValueError("There must be at least one topic")
         postings = _postings(documents)
         members = postings.groupBy("id").agg(F.bit_xor(F.xxhash64("word")).alias("wording"))
-        members = members.selectExpr("*", "int(NULL) AS topic", "0D AS fit")
+        members = materialize(members.selectExpr("*", "int(NULL) AS topic", "0D AS fit"))
         opened, cohesion, founders = 0, 0.0, []
         for _ in range(MAX_ROUNDS):
             new = range(opened, min(opened + math.ceil(count / _SEEDING_ROUNDS), count))
-            members = materialize(members)
+            stored = members
             if new:
                 chosen = _founders(members.where(~F.col("wording").isin(founders)), new, seed)
                 members, founders = _moved(members, dict(zip(chosen, new))), founders + chosen
@@ -59,7 +59,8 @@ class Topics:
                 return cls(members.select("id", "topic"), centres)
             # Without each member's product with itself, a small topic's length is not inflated.
             lengths = [math.sqrt(max(square - size, 0) + 1) for square, size in zip(squares, sizes)]
-            members = _reassigned(postings, members, centres, lengths)
+            members = materialize(_reassigned(postings, members, centres, lengths))
+            discard(stored, centres)
         raise RuntimeError(f"The topics did not settle in {MAX_ROUNDS} rounds")
 
     def assign(self, documents: DataFrame) -> DataFrame:

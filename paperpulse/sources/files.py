@@ -37,6 +37,9 @@ class Location:
     def touch(self) -> None:
         self._system.create(self._path).close()
 
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

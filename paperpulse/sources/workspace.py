@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from functools import cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from paperpulse.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_step_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -49,7 +52,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{_temporary_folder(spark, shared_folder(spark))}/{unique_name('step')}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _step_folders[stored] = Location(spark, path)
+    return stored
+
+
+def discard(*steps: DataFrame) -> None:
+    """Free the tables that ``materialize`` made for ``steps``, which nothing may read any more.
+
+    Any other DataFrame is ignored, so only folders that this run created are ever removed.
+    """
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            folder.remove()
 
 
 def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:

@@ -20,8 +20,9 @@ from paperpulse.operators.selection import SliceSet, domain_years, within_plan
 from paperpulse.operators.sizing import join_per_key, split_crowded
 from paperpulse.plans import estimates
 from paperpulse.sources.feed_entries import newest_per_month
+from paperpulse.sources.files import Location
 from paperpulse.sources.stores import SliceStore
-from paperpulse.sources.workspace import materialize, shared_folder
+from paperpulse.sources.workspace import discard, materialize, shared_folder
 from tests.comparing import assert_same_rows, files_in, tuples
 from tests.tables import paper, write_file
 
@@ -179,6 +180,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_intermediate_tables_are_discarded(spark, awkward_dir):
+    step, papers = materialize(spark.range(3)), Dataset(spark, awkward_dir).papers
+    files = [step.inputFiles()[0], papers.inputFiles()[0]]
+    discard(step, papers)
+    assert [Location(spark, file).exists() for file in files] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
