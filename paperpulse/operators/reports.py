@@ -23,6 +23,7 @@ from paperpulse.operators.ranking import top_per_group, with_chart_shares
 from paperpulse.operators.regression import with_trend
 from paperpulse.operators.series import count_papers, monthly_per_paper
 from paperpulse.operators.terms import paper_terms, term_mentions
+from paperpulse.sources.workspace import materialize
 
 
 def report(
@@ -108,6 +109,10 @@ class ReportFigures:
         )
         return count_papers(yearly, [self._by, "report", "year", "term"], "count")
 
+    def all_term_reports(self) -> list[DataFrame]:
+        """Every top-term report and default trend, cleaning each text only once for all of them."""
+        return [figures for name in TREND_REPORTS for figures in self._trend_and_top_terms(name)]
+
     def as_one_table(self, reports: Sequence[DataFrame]) -> DataFrame:
         """Stack figures as ``(by, report, period, term, value)``, with nulls for what one lacks."""
 
@@ -125,6 +130,34 @@ class ReportFigures:
 
         return reduce(DataFrame.unionByName, map(uniform, reports))
 
+    def _trend_and_top_terms(self, trend_name: str) -> tuple[DataFrame, DataFrame]:
+        trend, by = TREND_REPORTS[trend_name], self._by
+        text, cleaner = self._tokens(trend.column)
+        rows = self._papers.select(by, "id", year_label("submission_date").alias("year"), text)
+        found = paper_terms(
+            rows, text, cleaner, by=[by, "year"], terms=words_and_bigrams, first_within=[by]
+        )
+        # A row without an id counts as no paper, but still gives its trend a point.
+        anonymous = term_mentions(rows.where("id IS NULL"), text, cleaner, listed(trend.terms))
+        is_followed = F.col("term").isin(*trend.terms)
+        counts = materialize(
+            found.unionByName(anonymous, allowMissingColumns=True)
+            .groupBy(by, "term", F.when(is_followed, F.col("year")).alias("year"))
+            .agg(F.count("id").alias("count"), F.count_if("is_first").alias("firsts"))
+        )
+        names = {r.on_bigrams: n for n, r in TOP_TERM_REPORTS.items() if r.column == trend.column}
+        name = F.when(is_bigram(F.col("term")), names[True]).otherwise(names[False])
+        followed = counts.where(is_followed)
+        totals = (
+            followed.groupBy(by, "term")
+            .agg(F.sum("firsts").alias("count"))
+            .union(counts.where(~is_followed).select(by, "term", "firsts"))
+            .where("count > 0")
+            .withColumn("report", name)
+        )
+        top = top_per_group(totals, [by, "report"], [F.desc("count")], "term", TOP_TERMS)
+        return followed.withColumn("report", F.lit(trend_name)), top
+
     def _term_counts(self, column: str, report_on_bigrams: dict[bool, str]) -> DataFrame:
         text, cleaner = self._tokens(column)
         word_report, bigram_report = report_on_bigrams.get(False), report_on_bigrams.get(True)

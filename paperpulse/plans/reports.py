@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperpulse.catalogue import MONTHLY_REPORTS, TOP_TERM_REPORTS, TOP_TERMS, TREND_REPORTS
+from paperpulse.catalogue import MONTHLY_REPORTS, TOP_TERMS
 from paperpulse.dataset import Dataset
 from paperpulse.functions.periods import period_start
 from paperpulse.operators.families import with_family
@@ -138,11 +138,7 @@ def refresh_report_store(
     """
     data = Dataset(spark, data_dir)
     figures = ReportFigures(with_family(data.papers, data.families), "family", data.cleaner)
-    reports = [
-        figures.monthly(MONTHLY_REPORTS),
-        figures.top_terms(TOP_TERM_REPORTS),
-        *(figures.trends(name) for name in TREND_REPORTS),
-    ]
+    reports = [figures.monthly(MONTHLY_REPORTS), *figures.all_term_reports()]
     store = VersionedTable(spark, f"{output_folder(spark, output_dir, 'report_store')}/reports")
     store.replace(figures.as_one_table(reports))
     return store.read()
