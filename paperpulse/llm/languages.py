@@ -17,6 +17,7 @@ from paperpulse.llm.sampling import bounded_sample
 
 UNDETERMINED = "und"
 MAX_TRAINING_BYTES = 16 * 1024 * 1024
+_WINDOW_BYTES = 3 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -28,13 +29,14 @@ class LanguageModels:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The exact bits of each whole text (rows) under each language (columns)."""
-        data, offsets = utf8_bytes(texts)
-        encoded = pa.array(grams_of(data, offsets, self.order)).dictionary_encode()
-        grams, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        filled = np.flatnonzero(np.diff(offsets))
         bits = np.zeros((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            bits[filled, column] = np.add.reduceat(tree.code_lengths(grams)[codes], offsets[filled])
+        for grams, offsets in _gram_windows(texts, self.order):
+            encoded = pa.array(grams).dictionary_encode()
+            distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+            filled = np.flatnonzero(np.diff(offsets))
+            for column, tree in enumerate(self.trees.values()):
+                per_byte = tree.code_lengths(distinct)[codes]
+                bits[filled, column] += np.add.reduceat(per_byte, offsets[filled])
         return bits
 
 
@@ -87,13 +89,23 @@ def _by_language(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[str, pa.Tabl
         yield language, rows.filter(pc.equal(rows["lang"], language))
 
 
+def _gram_windows(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams of all texts, and where each text lies among them, in windows of bounded size."""
+    data, offsets = utf8_bytes(texts)
+    for start in range(0, len(data), _WINDOW_BYTES):
+        first, stop = max(start - order, 0), start + _WINDOW_BYTES
+        grams = grams_of(data[first:stop], offsets.clip(first, stop) - first, order)
+        yield grams[start - first :], offsets.clip(start, stop) - start
+
+
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         for language, own in _by_language(batch):
-            grams, counts = pc.value_counts(grams_of(*utf8_bytes(own["text"]), order)).flatten()
-            yield pa.record_batch(
-                {"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts}
-            )
+            for window, _ in _gram_windows(own["text"], order):
+                grams, counts = pc.value_counts(window).flatten()
+                yield pa.record_batch(
+                    {"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts}
+                )
 
 
 def _predict(models: LanguageModels, texts: pa.Array) -> pa.Array:

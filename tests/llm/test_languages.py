@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from paperpulse.llm import languages
 from paperpulse.llm.languages import identify_languages, train_languages
 from paperpulse.llm.ppm import grams_of
 from paperpulse.llm.queries import document_languages
@@ -48,8 +49,9 @@ def bits_by_hand(training, text, order):
     return bits
 
 
-@pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_are_exact(spark, order):
+@pytest.mark.parametrize(("order", "window_bytes"), [(0, 1000), (3, 1000), (3, 7), (6, 4)])
+def test_code_lengths_are_exact(spark, monkeypatch, order, window_bytes):
+    monkeypatch.setattr(languages, "_WINDOW_BYTES", window_bytes)
     models = train_languages(frame(spark, LABELLED, TRAINING), order=order)
     texts = ["the theatre", "", "die Straße 😀", "t", "zzz then the", ""]
     training = [[text for _, lang, text in TRAINING if lang == own] for own in ("de", "en")]
@@ -87,11 +89,11 @@ def test_the_sample_keeps_its_budget_and_its_rare_labels(spark):
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
-    languages = {row["doc_id"]: row["lang"] for row in stored_rows(sample_dir, "documents")}
+    actual = {row["doc_id"]: row["lang"] for row in stored_rows(sample_dir, "documents")}
     rows = document_languages(spark, sample_dir).collect()
-    assert len(rows) == len(languages)
+    assert len(rows) == len(actual)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
-    assert np.mean([row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]) >= 0.97
+    assert np.mean([row.lang_pred == actual[row.doc_id] for row in rows if row.held_out]) >= 0.97
 
 
 def test_held_out_labels_are_not_learned(spark, tmp_path):
