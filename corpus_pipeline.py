@@ -15,7 +15,7 @@ from paperpulse.llm.quality import judge_quality
 from paperpulse.llm.rows import CARRIED, carrying, restored, text_or_empty
 from paperpulse.llm.simhash import drop_near_duplicates
 from paperpulse.llm.tables import read_table
-from paperpulse.sources.workspace import materialize
+from paperpulse.sources.workspace import discard, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,7 +79,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
     for stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
+        kept = materialize(stage(spark, docs, sf_dir))
+        discard(docs)
+        docs = kept
     return last(spark, docs, sf_dir)
 
 
