@@ -46,6 +46,7 @@ _MARKER = "▁"
 _MARKER_BYTES = _MARKER.encode()
 _SEPARATOR = b"\xff"  # in no UTF-8 text
 _IDS_AT_ONCE = 250_000
+_REQUEST_COMPRESSION = 9
 _BLOCK_COLUMNS = (
     "requests array<struct<shard int, chunks binary>>, shards binary, positions binary, "
     "lengths binary"
@@ -126,7 +127,7 @@ def _cut_blocks(
         order = np.argsort(homes, kind="stable")
         asked, firsts = np.unique(homes[order], return_index=True)
         requests = [
-            (shard, zstandard.compress(_SEPARATOR.join(some)))
+            (shard, zstandard.compress(_SEPARATOR.join(some), _REQUEST_COMPRESSION))
             for shard, some in zip(asked.tolist(), np.split(chunks[order], firsts[1:]))
         ]
         request_type = pa.struct({"shard": pa.int32(), "chunks": pa.binary()})
@@ -159,21 +160,23 @@ def _chunks(
     codes = encoded.indices.to_numpy()
     # Small numbers for common chunks make the positions compress well.
     by_count = np.argsort(-np.bincount(codes), kind="stable")
-    chunks = encoded.dictionary.take(by_count).to_numpy(zero_copy_only=False)
+    # Every chunk opens with a marker, which the model puts back.
+    chunks = pc.binary_replace_slice(encoded.dictionary.take(by_count), 0, len(_MARKER_BYTES), b"")
+    chunks = chunks.to_numpy(zero_copy_only=False)
     return chunks, np.argsort(by_count)[codes], np.diff(np.searchsorted(edges, offsets))
 
 
 def _segment(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer the requests to one shard, which stream past its part of the chunk table."""
     processor = SentencePieceProcessor(model_proto=model)
-    # The model puts the first marker back, but not before an empty text.
-    table = {_MARKER_BYTES: np.int32(processor.piece_to_id(_MARKER)).tobytes()}
+    # A lone marker arrives as an empty text, to which the model would add none.
+    table = {b"": np.int32(processor.piece_to_id(_MARKER)).tobytes()}
     for batch in batches:
         ids, lengths = [], []
         for request in batch["chunks"]:
             chunks = zstandard.decompress(request.as_py()).split(_SEPARATOR)
             new = [chunk for chunk in chunks if chunk not in table]
-            words = [chunk.removeprefix(_MARKER_BYTES).decode() for chunk in new]
+            words = [chunk.decode() for chunk in new]
             for chunk, pieces in zip(new, processor.encode(words, num_threads=1)):
                 table[chunk] = np.array(pieces, np.int32).tobytes()
             found = [table[chunk] for chunk in chunks]
@@ -200,7 +203,12 @@ def _join_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress 32-bit numbers byte plane by byte plane; their high planes are nearly all zero."""
     planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes(), 1)
+    frame = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
+    parts = [
+        frame.compress(plane.tobytes()) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for plane in planes
+    ]
+    return b"".join(parts) + frame.flush()
 
 
 def _unpack(packed: pa.ChunkedArray) -> np.ndarray:

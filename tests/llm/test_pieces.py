@@ -36,7 +36,7 @@ def test_a_chunk_is_segmented_once_however_many_blocks_ask(monkeypatch):
         return encode(self, words, **options)
 
     monkeypatch.setattr(SentencePieceProcessor, "encode", recording)
-    requests = [["▁the", "▁cat"], ["▁dog", "▁the"], ["▁the"]]
+    requests = [["the", "cat"], ["dog", "the"], ["the"]]
     packed = [zstandard.compress(b"\xff".join(map(str.encode, some))) for some in requests]
     batches = (pa.record_batch({"asker": [0], "shard": [0], "chunks": [one]}) for one in packed)
     assert len(list(pieces._segment(Path(default_model_path()).read_bytes(), batches))) == 3
