@@ -34,6 +34,7 @@ GENERALISED, REMOVED = "linked", "revealing"
 
 _SIEVE_BITS = 1 << 25
 _SPARK_HASH_SEED = 42
+_COUNT_BYTES_PER_TASK = 8 * 1024 * 1024
 _MENTIONS = (
     "array<struct<kind string, start int, end int, entity long, context long, terms array<string>>>"
 )
@@ -203,13 +204,21 @@ def _mentions(window: int, texts: pa.Array) -> pa.Array:
 
 
 def _count_documents(sieve: _Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents per term that passes, summed within the task for as long as they fit."""
+    totals = nothing = pa.schema({"term": pa.string(), "documents": pa.int64()}).empty_table()
     for batch in small_batches(batches):
         words = Words.of(batch["text"])
         places = sieve.passing(words)
         codes, owners = words.codes[places].astype(np.int64), words.owners()[places]
         pairs = pc.unique(codes * len(batch) + owners)
         codes, documents = pc.value_counts(pairs.to_numpy() // len(batch)).flatten()
-        yield pa.record_batch({"term": words.distinct.take(codes), "documents": documents})
+        counts = pa.table([words.distinct.take(codes), documents], schema=nothing.schema)
+        terms = pa.concat_tables([totals, counts]).group_by("term", use_threads=False)
+        totals = terms.aggregate([("documents", "sum")]).rename_columns(nothing.column_names)
+        if totals.nbytes > _COUNT_BYTES_PER_TASK:
+            yield from totals.to_batches()
+            totals = nothing
+    yield from totals.to_batches()
 
 
 def _occurrences(sieve: _Sieve, texts: pa.Array) -> pa.Array:
