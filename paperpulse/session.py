@@ -1,5 +1,8 @@
 """Session settings that suit the jobs. They only save time; any session gives the same results."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -15,3 +18,19 @@ SETTINGS = {
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder with those settings, and no master or resources of its own."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under other settings. The session gets its own back."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from paperpulse.dataset import Dataset
 from paperpulse.operators.sizing import shuffle_partitions
 from paperpulse.schema import TABLES, empty_frame
+from paperpulse.session import temporary_settings
 from paperpulse.sources.versioned import VersionedTable
 from paperpulse.sources.workspace import is_single_machine, output_folder
 
@@ -116,7 +117,7 @@ class FeedStream:
         """Run the named streams side by side until each has caught up."""
         queries = []
         try:
-            with self._state_settings():
+            with temporary_settings(self.spark, self._state_settings()):
                 for name, writer in writers.items():
                     checkpoint = f"{self.folder}/checkpoints/{name}"
                     catching_up = writer.trigger(availableNow=True)
@@ -136,9 +137,8 @@ class FeedStream:
             .parquet(pattern)
         )
 
-    @contextmanager
-    def _state_settings(self) -> Iterator[None]:
-        """Settings that a stream copies when it starts. The session gets its own back."""
+    def _state_settings(self) -> dict[str, str]:
+        """Settings that a stream copies when it starts."""
         conf = self.spark.conf
         settings = {
             name: conf.get(name, default) for name, default in _STATE_STORE_DEFAULTS.items()
@@ -147,17 +147,7 @@ class FeedStream:
             # Every partition opens a store of its own; more of them than cores only cost time.
             partitions = min(shuffle_partitions(self.spark), self.data.cores)
             settings["spark.sql.shuffle.partitions"] = str(partitions)
-        previous = {name: conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                conf.set(name, value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    conf.unset(name)
-                else:
-                    conf.set(name, value)
+        return settings
 
 
 @contextmanager
