@@ -1,7 +1,7 @@
 """Find e-mail addresses, IP addresses, card numbers and phone numbers in a text."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 
@@ -48,17 +48,30 @@ _PATTERNS: dict[str, tuple[re.Pattern, Callable[[str], str | None]]] = {
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _phone),
 }
 KINDS = tuple(_PATTERNS)
-
-# A text without a match of this pattern holds no identifier.
-TELLTALE = r"@|\+[0-9]|[0-9]\.[0-9]|(?:[0-9][ -]?){14}"
-
-
-def find_identifiers(text: str) -> list[Identifier]:
-    """The leftmost, non-overlapping matches of each kind that pass its check, by start and kind."""
-    found = [
-        Identifier(kind, *match.span(), value)
-        for kind, (pattern, check) in _PATTERNS.items()
-        for match in pattern.finditer(text)
-        if (value := check(match[0]))
-    ]
-    return sorted(found, key=lambda identifier: identifier.start)
+PROTECTED = "protected"
+
+_TELLTALE = r"@|\+[0-9]|[0-9]\.[0-9]|(?:[0-9][ -]?){14}"
+
+
+class Finder:
+    """Finds the four kinds of identifiers, and ``protected`` words or phrases in any case."""
+
+    def __init__(self, protected: Sequence[str] = ()):
+        self._patterns = dict(_PATTERNS)
+        # A text without a match of this pattern holds nothing to find.
+        self.telltale = _TELLTALE
+        if phrases := sorted(filter(None, protected), key=len, reverse=True):
+            listed = f"(?i:{'|'.join(map(re.escape, phrases))})"
+            self._patterns[PROTECTED] = re.compile(rf"(?<!\w){listed}(?!\w)"), str.lower
+            self.telltale += f"|{listed}"
+
+    def find(self, text: str) -> list[Identifier]:
+        """Each kind's leftmost, non-overlapping matches that pass its check, by start and kind."""
+        found = [
+            Identifier(kind, *match.span(), value)
+            for kind, (pattern, check) in self._patterns.items()
+            if kind != "email" or "@" in text
+            for match in pattern.finditer(text)
+            if (value := check(match[0]))
+        ]
+        return sorted(found, key=lambda identifier: identifier.start)

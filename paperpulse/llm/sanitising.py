@@ -6,7 +6,7 @@ for a surname that is only seen beside one e-mail address, and 0 or less for an
 Sánchez and Batet, "C-sanitized: A Privacy Model for Document Redaction and Sanitization" (2016).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import repeat
 
@@ -26,7 +26,7 @@ from paperpulse.llm.batches import (
     utf8_bytes,
     valid_text,
 )
-from paperpulse.llm.identifiers import KINDS, TELLTALE, Identifier, find_identifiers
+from paperpulse.llm.identifiers import KINDS, PROTECTED, Finder, Identifier
 from paperpulse.llm.rows import carrying, join_salted, restored, row_key
 from paperpulse.sources.workspace import materialize
 
@@ -44,6 +44,7 @@ _OCCURRENCES = "array<struct<term string, start int, end int, is_personal boolea
 def sanitise(
     docs: DataFrame,
     *,
+    protected: Sequence[str] = (),
     generalise_at: float = 0.8,
     remove_at: float = 0.97,
     window: int = 10,
@@ -57,6 +58,8 @@ def sanitise(
     (kind ``linked``). Spans have a ``kind``, ``start``, exclusive ``end`` (in code points) and
     ``replacement``. They are ordered by start, then kind; overlapping ones are all masked.
 
+    ``protected`` words and phrases, such as names or diagnoses, are identifiers of a fifth kind.
+
     A term and an entity occur together if at most ``window`` words apart. That must happen in
     ``min_evidence`` documents, each time in other words: copies of a passage are one observation,
     so deduplicate first for the sharpest estimates. All documents are counted, at any length.
@@ -64,16 +67,16 @@ def sanitise(
     Every row is returned, whatever its id, and repeated rows come out alike. A null text stays
     null and has no spans, a column called ``spans`` is replaced, and an empty table stays empty.
     """
-    texts = docs.select(row_key().alias("key"), "text")
+    texts, finder = docs.select(row_key().alias("key"), "text"), Finder(protected)
     mentions = materialize(
-        texts.select("key", F.inline(per_text(partial(_mentions, window), _MENTIONS)))
+        texts.select("key", F.inline(per_text(partial(_mentions, finder, window), _MENTIONS)))
     )
     terms = _term_disclosure(texts, mentions, min_evidence)
     terms = materialize(terms.where(F.col("disclosure") >= min(generalise_at, remove_at)))
 
     is_removed = F.col("disclosure") >= remove_at
     general_term = F.format_string("[%s-related]", "kind")
-    term_spans = _term_occurrences(texts, terms).where(is_removed | F.col("is_personal"))
+    term_spans = _term_occurrences(texts, terms, finder).where(is_removed | F.col("is_personal"))
     term_spans = term_spans.withColumns(
         {
             "kind": F.when(is_removed, REMOVED).otherwise(GENERALISED),
@@ -81,7 +84,7 @@ def sanitise(
         }
     )
     fields = ["kind", "start", "end", "replacement"]
-    place = F.array_position(F.lit([*KINDS, GENERALISED, REMOVED]), F.col("kind"))
+    place = F.array_position(F.lit([*KINDS, PROTECTED, GENERALISED, REMOVED]), F.col("kind"))
     ordered = F.sort_array(F.collect_set(F.struct("start", place, F.struct(*fields).alias("span"))))
     spans = materialize(
         mentions.withColumn("replacement", F.format_string("[%s]", "kind"))
@@ -122,9 +125,9 @@ def _term_disclosure(texts: DataFrame, mentions: DataFrame, min_evidence: int) -
     return pairs.groupBy("term").agg(worst.alias("worst")).select("term", "worst.*")
 
 
-def _term_occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
+def _term_occurrences(texts: DataFrame, terms: DataFrame, finder: Finder) -> DataFrame:
     """Where ``terms`` stand outside identifiers, and whether that text ``is_personal``."""
-    found = per_text(partial(_occurrences, _Sieve(terms)), _OCCURRENCES)
+    found = per_text(partial(_occurrences, finder, _Sieve(terms)), _OCCURRENCES)
     return join_salted(materialize(texts.select("key", F.inline(found))), terms, "term", "key")
 
 
@@ -153,7 +156,7 @@ class _Sieve:
 class _Layout:
     """The words and identifiers of some texts, in code points from the start of their text."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, finder: Finder):
         self.words = Words.of(texts)
         data, offsets = utf8_bytes(texts)
         continuations = np.flatnonzero(data & 0xC0 == 0x80)
@@ -163,7 +166,7 @@ class _Layout:
         )
         origins = origins[self.words.owners()]
         self.starts, self.ends = starts - origins, ends - origins
-        self.identifiers = [find_identifiers(text) for text in texts.to_pylist()]
+        self.identifiers = [finder.find(text) for text in texts.to_pylist()]
         self.is_free = np.ones(len(starts), bool)
         for row, identifiers in enumerate(self.identifiers):
             for identifier in identifiers:
@@ -185,10 +188,10 @@ def _digest(value: str) -> int:
     return xxhash.xxh64_intdigest(value.encode()) - 2**63
 
 
-def _mentions(window: int, texts: pa.Array) -> pa.Array:
+def _mentions(finder: Finder, window: int, texts: pa.Array) -> pa.Array:
     """Each text's identifiers with the terms around them. Of their values only a hash is kept."""
-    suspects = np.flatnonzero(pc.match_substring_regex(texts, TELLTALE))
-    layout = _Layout(texts.take(suspects))
+    suspects = np.flatnonzero(pc.match_substring_regex(texts, finder.telltale))
+    layout = _Layout(texts.take(suspects), finder)
     owners, mentions = [], []
     for row, identifiers in enumerate(layout.identifiers):
         for found in identifiers:
@@ -221,10 +224,10 @@ def _count_documents(sieve: _Sieve, batches: Iterator[pa.RecordBatch]) -> Iterat
     yield from totals.to_batches()
 
 
-def _occurrences(sieve: _Sieve, texts: pa.Array) -> pa.Array:
+def _occurrences(finder: Finder, sieve: _Sieve, texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
     suspects = np.unique(words.owners()[sieve.passing(words)])
-    layout = _Layout(texts.take(suspects))
+    layout = _Layout(texts.take(suspects), finder)
     places = sieve.passing(layout.words)
     places = places[layout.is_free[places]]
     rows = layout.words.owners()[places]

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paperpulse.llm import sanitising
-from paperpulse.llm.identifiers import KINDS, TELLTALE, find_identifiers
+from paperpulse.llm.identifiers import KINDS, Finder
 from paperpulse.llm.queries import personal_data
 from paperpulse.llm.sanitising import sanitise
 from tests.llm.corpus import by_id, numbered, prose, stored_rows
@@ -50,13 +50,13 @@ def spans_by_hand(text):
 )
 def test_identifiers_are_those_of_the_plain_patterns(text):
     expected = spans_by_hand(text)
-    assert [found[:3] for found in find_identifiers(text)] == expected
-    assert not expected or re.search(TELLTALE, text)
+    assert [found[:3] for found in Finder().find(text)] == expected
+    assert not expected or re.search(Finder().telltale, text)
 
 
 def test_long_runs_take_linear_time():
     text = "a" * 500_000 + " @ " + "1" * 500_000 + ".1.1.1 " + "0" * 5000 + ".0.0.0"
-    assert [found.value for found in find_identifiers(text)] == ["0.0.0.0"]
+    assert [found.value for found in Finder().find(text)] == ["0.0.0.0"]
 
 
 def test_identifiers_are_masked_by_code_points(spark):
@@ -83,6 +83,14 @@ def test_terms_are_removed_or_generalised_by_what_they_disclose(spark, monkeypat
     assert by_id(sanitise(numbered(spark, texts)), "text") == expected
 
 
+def test_a_protected_phrase_is_hidden_with_what_gives_it_away(spark):
+    cases = [f"{prose(n, 9)} Grey Pox needs zorvanil" for n in range(20)]
+    texts = [*cases, "zorvanil for grey poxes", *(f"{prose(n, 9)} needs" for n in range(20, 620))]
+    found = by_id(sanitise(numbered(spark, texts), protected=["grey pox", "c++", ""]), "text")
+    assert found[0] == f"{prose(0, 9)} [protected] needs "
+    assert found[20:] == [" for grey poxes", *texts[21:]]
+
+
 def test_copies_of_one_passage_are_no_evidence(spark):
     texts = ["write to Zöllner at ann@mail.example"] * 30 + [prose(n) for n in range(100)]
     assert by_id(sanitise(numbered(spark, texts)), "text")[0] == "write to Zöllner at [email]"
