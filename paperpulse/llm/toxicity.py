@@ -19,6 +19,7 @@ from paperpulse.sources.workspace import materialize
 _STEM_LENGTHS = (4, 5, 6)
 _TYPICAL_WORDS = 400
 _ADDED_WORDS = 100
+_RANKING_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,9 @@ def _telling_features(examples: DataFrame, count: int, mean_grade: float, limit:
         .agg(*(F.sum(name).alias(name) for name in ("x", "xx", "xy")))
     )
     strength = F.try_divide(F.col("xy") ** 2, F.col("xx") - F.col("x") ** 2 / count)
-    best = moments.orderBy(F.round(strength, 9).desc(), "feature").limit(limit)
+    # Every task sends its own best to the last one, and the bounded sample needs only a few.
+    order = F.round(strength, 9).desc(), "feature"
+    best = moments.coalesce(_RANKING_TASKS).orderBy(*order).limit(limit)
     return sorted(best.select("feature").toArrow()["feature"].to_pylist())
 
 
