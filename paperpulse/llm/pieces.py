@@ -17,6 +17,7 @@ import os
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from paperpulse.llm.batches import (
@@ -37,6 +38,7 @@ from paperpulse.llm.batches import (
     valid_text,
 )
 from paperpulse.operators.sizing import shuffle_partitions
+from paperpulse.session import temporary_settings
 from paperpulse.sources.workspace import materialize_bucketed
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -45,8 +47,10 @@ BLOCK_BYTES = 8 * 1024 * 1024
 _MARKER = "▁"
 _MARKER_BYTES = _MARKER.encode()
 _SEPARATOR = b"\xff"  # in no UTF-8 text
-_IDS_AT_ONCE = 250_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BYTES_AT_ONCE = 512 * 1024
 _REQUEST_COMPRESSION = 9
+_MAX_TABLE_BYTES = 128 * 1024 * 1024
 _BLOCK_COLUMNS = (
     "requests array<struct<shard int, chunks binary>>, shards binary, positions binary, "
     "lengths binary"
@@ -58,13 +62,18 @@ def default_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
 
 
-def encode_texts(docs: DataFrame, model_path: str, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, model_path: str, *, round_trip: bool = False, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Replace ``text`` by ``ids``: what the model gives for it, without begin and end ids.
 
+    ``round_trip`` adds the ``decoded`` text. That takes far less memory than ``decoded_text`` on
+    the result, which needs a second Python process for every task.
+
     There is one output row per input row, with its other columns unchanged, so null ids and
-    repeated rows are kept; a column called ``ids`` is replaced. A null or empty text has no ids,
-    a text longer than ``block_bytes`` is encoded whole, and an empty table stays empty. Rows keep
-    their order within a block, while blocks come in any order.
+    repeated rows are kept; the new columns replace their namesakes. A null or empty text has no
+    ids, a text longer than ``block_bytes`` is encoded whole, and an empty table stays empty. Rows
+    keep their order within a block, while blocks come in any order.
 
     Raises ``ValueError`` for a model whose pieces can cross white space.
     """
@@ -73,22 +82,32 @@ def encode_texts(docs: DataFrame, model_path: str, *, block_bytes: int = BLOCK_B
     shards = shuffle_partitions(docs.sparkSession)
     # The blank text keeps the struct from being empty when there is no other column.
     carried = F.struct("*").withField("text", F.lit(""))
-    texts = docs.drop("ids").select(carried.alias("row"), valid_text())
+    added = StructType.fromDDL("ids array<int>" + (", decoded string" if round_trip else ""))
+    docs = docs.drop(*added.names)
+    texts = docs.select(carried.alias("row"), valid_text())
     row_type = texts.schema["row"].dataType.toNullable()
 
     block_type = StructType.fromDDL(_BLOCK_COLUMNS).add("rows", ArrayType(row_type))
     blocks = texts.mapInArrow(partial(_cut_blocks, model, shards, block_bytes), block_type)
-    blocks = materialize_bucketed(
-        blocks.withColumn("block", F.monotonically_increasing_id()), "block"
-    )
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    with temporary_settings(docs.sparkSession, {_BATCH_BYTES_SETTING: str(block_bytes)}):
+        blocks = materialize_bucketed(blocks, "block")
     answers = (
         blocks.select(F.col("block").alias("asker"), F.inline("requests"))
         .repartitionById(shards, "shard")
         .mapInArrow(partial(_segment, model), "asker long, shard int, ids binary, lengths binary")
     )
-    result_type = docs.drop("text", "ids").schema.toNullable().add("ids", ArrayType(IntegerType()))
+    result_type = StructType([*docs.drop("text").schema.toNullable(), *added])
     positions = blocks.drop("requests").groupBy("block")
-    return positions.cogroup(answers.groupBy("asker")).applyInArrow(_join_ids, result_type)
+
+    def finish(block: pa.Table, own_answers: pa.Table) -> pa.Table:
+        rows = _join_ids(block, own_answers)
+        if not round_trip:
+            return rows
+        processor = SentencePieceProcessor(model_proto=model)
+        return rows.append_column("decoded", _decode(processor, rows["ids"].chunk(0)))
+
+    return positions.cogroup(answers.groupBy("asker")).applyInArrow(finish, result_type)
 
 
 def decoded_text(ids: Column, model_path: str) -> Column:
@@ -97,9 +116,7 @@ def decoded_text(ids: Column, model_path: str) -> Column:
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
-        for batch in batches:
-            parts = slices(pc.list_value_length(batch), _IDS_AT_ONCE)
-            yield pa.concat_arrays([_decode(processor, batch[part]) for part in parts])
+        return (_decode(processor, batch) for batch in batches)
 
     return F.arrow_udf(decode, "string")(ids)
 
@@ -107,7 +124,7 @@ def decoded_text(ids: Column, model_path: str) -> Column:
 def _decode(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
     ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
     ids = np.split(lists.flatten().to_numpy(), ends[:-1])
-    return pa.array([processor.decode(some.tolist()) for some in ids], pa.string())
+    return pa.array([processor.decode(some.tolist()).encode() for some in ids], pa.string())
 
 
 def _check_splits_at_markers(processor: SentencePieceProcessor) -> None:
@@ -146,6 +163,20 @@ def _chunks(
     processor: SentencePieceProcessor, texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct chunks, commonest first; the chunk at each position; the positions per text."""
+    parts = slices(pc.binary_length(texts), _BYTES_AT_ONCE)
+    in_order, lengths = zip(*(_split_at_markers(processor, texts[part]) for part in parts))
+    in_order = pa.chunked_array(in_order)
+    distinct, counts = pc.value_counts(in_order).flatten()
+    # Small numbers for common chunks make the positions compress well.
+    distinct = distinct.take(pc.array_sort_indices(counts, "descending"))
+    positions = pc.index_in(in_order, distinct).to_numpy()
+    return distinct.to_numpy(zero_copy_only=False), positions, np.concatenate(lengths)
+
+
+def _split_at_markers(
+    processor: SentencePieceProcessor, texts: pa.Array
+) -> tuple[pa.Array, np.ndarray]:
+    """All chunks, each without the opening marker that the model puts back; the chunks per text."""
     marked = [processor.normalize(text.as_py()).encode() for text in texts]
     data, offsets = utf8_bytes(pa.array(marked, pa.large_binary()))
     markers = np.flatnonzero(data == _MARKER_BYTES[0])
@@ -156,29 +187,30 @@ def _chunks(
     is_edge[markers + len(_MARKER_BYTES)] = False
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
-    encoded = cut_at(data, edges).dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    # Small numbers for common chunks make the positions compress well.
-    by_count = np.argsort(-np.bincount(codes), kind="stable")
-    # Every chunk opens with a marker, which the model puts back.
-    chunks = pc.binary_replace_slice(encoded.dictionary.take(by_count), 0, len(_MARKER_BYTES), b"")
-    chunks = chunks.to_numpy(zero_copy_only=False)
-    return chunks, np.argsort(by_count)[codes], np.diff(np.searchsorted(edges, offsets))
+    chunks = pc.binary_replace_slice(cut_at(data, edges), 0, len(_MARKER_BYTES), b"")
+    return chunks.cast(pa.binary()), np.diff(np.searchsorted(edges, offsets))
 
 
 def _segment(model: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer the requests to one shard, which stream past its part of the chunk table."""
+    """Answer the requests to one shard, which stream past its part of the chunk table.
+
+    With too few shards for the corpus, a full table starts afresh. That only costs time.
+    """
     processor = SentencePieceProcessor(model_proto=model)
     # A lone marker arrives as an empty text, to which the model would add none.
-    table = {b"": np.int32(processor.piece_to_id(_MARKER)).tobytes()}
+    lone_marker = {b"": np.int32(processor.piece_to_id(_MARKER)).tobytes()}
+    table, table_bytes = dict(lone_marker), 0
     for batch in batches:
         ids, lengths = [], []
         for request in batch["chunks"]:
+            if table_bytes > _MAX_TABLE_BYTES:
+                table, table_bytes = dict(lone_marker), 0
             chunks = zstandard.decompress(request.as_py()).split(_SEPARATOR)
             new = [chunk for chunk in chunks if chunk not in table]
             words = [chunk.decode() for chunk in new]
             for chunk, pieces in zip(new, processor.encode(words, num_threads=1)):
                 table[chunk] = np.array(pieces, np.int32).tobytes()
+                table_bytes += getsizeof(chunk) + getsizeof(table[chunk])
             found = [table[chunk] for chunk in chunks]
             ids.append(_pack(np.frombuffer(b"".join(found), np.int32)))
             lengths.append(_pack(np.fromiter(map(len, found), np.int32) // 4))

@@ -14,7 +14,7 @@ from paperpulse.llm.languages import identify_languages, train_languages
 from paperpulse.llm.licenses import scan_licenses
 from paperpulse.llm.line_dedup import drop_repeated_lines
 from paperpulse.llm.mixing import mix_sources
-from paperpulse.llm.pieces import decoded_text, default_model_path, encode_texts
+from paperpulse.llm.pieces import default_model_path, encode_texts
 from paperpulse.llm.quality import BASE_RULES, judge_quality
 from paperpulse.llm.sanitising import sanitise
 from paperpulse.llm.search import quantised, top_k
@@ -70,12 +70,11 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of the text they decode to."""
-    model_path = default_model_path()
-    return encode_texts(_texts(spark, data_dir), model_path).select(
+    return encode_texts(_texts(spark, data_dir), default_model_path(), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded_text(F.col("ids"), model_path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

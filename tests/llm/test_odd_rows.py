@@ -27,7 +27,7 @@ ROW_FOR_ROW = {
     "lines": drop_repeated_lines,
     "sanitising": sanitise,
     "toxicity": graded,
-    "pieces": lambda docs: encode_texts(docs, default_model_path()),
+    "pieces": lambda docs: encode_texts(docs, default_model_path(), round_trip=True),
     "languages": lambda docs: identify_languages(docs, train_languages(docs)),
     "quality": judge_quality,
     "licenses": scan_licenses,
