@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paperpulse.llm.line_dedup import drop_repeated_lines
 from paperpulse.llm.mixing import mix_sources
-from paperpulse.llm.pieces import decoded_text, default_model_path, encode_texts
+from paperpulse.llm.pieces import default_model_path, encode_texts
 from paperpulse.llm.quality import judge_quality
 from paperpulse.llm.rows import CARRIED, carrying, restored, text_or_empty
 from paperpulse.llm.simhash import drop_near_duplicates
@@ -55,13 +55,12 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     ``is_lossless`` is false where the model's normalisation changed the text. Copies each keep
     their row, a null text has no ids, and the three new columns replace their namesakes.
     """
-    model_path = default_model_path()
     rows = carrying(docs, text=F.col("text"), text_hash=F.xxhash64(text_or_empty()))
     return restored(
-        encode_texts(rows.drop(f"{CARRIED}text"), model_path),
+        encode_texts(rows.drop(f"{CARRIED}text"), default_model_path(), round_trip=True),
         ids=F.col("ids"),
         n_tokens=F.size("ids").cast("long"),
-        is_lossless=F.xxhash64(decoded_text(F.col("ids"), model_path)) == F.col("text_hash"),
+        is_lossless=F.xxhash64("decoded") == F.col("text_hash"),
     )
 
 
