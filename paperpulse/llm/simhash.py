@@ -50,7 +50,9 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     members = _members(docs, shingle_words, max_distance)
     keepers = members.groupBy("component").agg(first.alias("key"))
-    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    # With exactly the stored key's type, the grouping and the join share one shuffle of the texts.
+    key = row_key().cast(keepers.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     one_row = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
     return rows.groupBy("key").agg(one_row).join(keepers, "key", "left_semi").select("row.*")
 
