@@ -53,18 +53,14 @@ class FeedStream:
         return entries
 
     def prepared(self, step: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
-        """The stream of some ``columns`` after a ``step`` that treats each delivery on its own.
+        """The stream of what ``step`` makes of some ``columns`` of each delivery on its own.
 
         A step with long word lists needs joins that a stream cannot do. So it is applied batch by
         batch first, and what it wrote is streamed. That is the source whatever the lists' size,
         which keeps a checkpoint valid when they grow.
         """
-
-        def narrow_step(entries: DataFrame) -> DataFrame:
-            return step(entries).select(*columns)
-
-        self.run(staged=self.by_batch("staged", self.entries(spread=True), narrow_step))
-        schema = narrow_step(self.data.table("feed_entries")).schema
+        self.run(staged=self.by_batch("staged", self.entries(spread=True).select(*columns), step))
+        schema = step(self.data.table("feed_entries").select(*columns)).schema
         return self._files(f"{self.folder}/staged/*/*.parquet", schema)
 
     def by_batch(

@@ -131,14 +131,14 @@ def stream_new_words(
 def _watched(stream: FeedStream) -> DataFrame:
     cleaner, terms = stream.data.cleaner, stream.data.watched_terms
     return stream.prepared(
-        lambda entries: term_mentions(entries, "summary", cleaner, terms), *_DELIVERY, "term"
+        lambda rows: term_mentions(rows, "summary", cleaner, terms), *_DELIVERY, "summary"
     )
 
 
 def _title_words(stream: FeedStream) -> DataFrame:
     cleaner = stream.data.cleaner
     return stream.prepared(
-        lambda entries: term_occurrences(entries, "title", cleaner), *_DELIVERY, "word"
+        lambda rows: term_occurrences(rows, "title", cleaner).drop("bigram"), *_DELIVERY, "title"
     )
 
 
