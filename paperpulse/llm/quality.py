@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperpulse.functions.arrays import let
-from paperpulse.llm.rows import text_or_empty, with_fields
+from paperpulse.functions.arrays import let, once
+from paperpulse.llm.rows import carrying, restored, text_or_empty
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = tuple(
@@ -23,6 +23,8 @@ STOP_WORDS = tuple(
 )
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_USUAL_CHARACTERS = r"[a-z\x20\x09-\x0D]+"
+_START_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -86,26 +88,44 @@ def judge_quality(
         return counts.withField("broken_rules", names).withField("kept", F.size(names) == 0)
 
     text = text_or_empty()
-    parts = F.struct(
-        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+    rows = carrying(
+        docs,
+        unusual=F.regexp_replace(text, _USUAL_CHARACTERS, ""),
+        words=F.regexp_extract_all(text, F.lit(_WORD), 0),
+        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)),
     )
-    counts = let(parts, lambda part: _counts(text, part["words"], part["lines"], stop_words))
-    return with_fields(docs, let(counts, verdict))
+    # Outside a lambda, Spark sorts numbers in generated code instead of as boxed objects.
+    rows = rows.withColumn("windows", F.sort_array(_hashed_windows(F.col("words"))))
+    counts = _counts(*map(F.col, ("unusual", "words", "windows", "lines")), stop_words)
+    rows = rows.withColumn("verdict", once(let(counts, verdict)))
+    names = rows.schema["verdict"].dataType.names
+    return restored(rows, **{name: F.col("verdict")[name] for name in names})
 
 
-def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> Column:
+def _counts(
+    unusual: Column, words: Column, windows: Column, lines: Column, stop_words: Sequence[str]
+) -> Column:
+    """All counts of a text. Its ``unusual`` characters are those other than a-z and white space."""
+    longest_stop_word = max(map(len, stop_words), default=0)
+
     def how_many(items: Column, test: Callable[[Column], Column]) -> Column:
         return F.size(F.filter(items, test))
 
+    def is_stop_word(word: Column) -> Column:
+        return (F.length(word) <= longest_stop_word) & F.lower(word).isin(*stop_words)
+
+    def characters(kind: str) -> Column:
+        return F.length(F.regexp_replace(unusual, f"[^{kind}]+", ""))
+
+    word_chars = F.length(F.concat_ws("", words))
     counts = {
         "n_words": F.size(words),
-        "n_stop_words": how_many(words, lambda word: F.lower(word).isin(*stop_words)),
-        "n_repeat_words": _repeated_words(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_letters": F.length(F.regexp_replace(text, r"\P{L}+", "")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "n_stop_words": how_many(words, is_stop_word),
+        "n_repeat_words": _repeated_words(words, windows),
+        "word_chars": word_chars,
+        "n_letters": word_chars - characters(r"\P{L}"),
+        "n_capitals": characters(r"\p{Lu}"),
+        "n_symbols": characters("#*$%&|<>"),
         "n_lines": F.size(lines),
         "n_bullet_lines": how_many(lines, _is_bullet),
         "n_ellipsis_lines": how_many(lines, _is_cut_off),
@@ -123,24 +143,44 @@ def _is_cut_off(line: Column) -> Column:
     return line.endswith("...") | line.endswith("…")
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sort the three-word windows, so that equal ones are adjacent, and count what they cover."""
-    windows = F.size(words) - 2
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start], words[start + 1], words[start + 2]]
+
+
+def _hashed_windows(words: Column) -> Column:
+    """Each three-word window as one number, with its hash above its start."""
+
+    def hashed(start: Column) -> Column:
+        digest = F.hash(*_window(words, start)).cast("long")
+        return F.shiftleft(digest, _START_BITS).bitwiseOR(start)
+
+    last = F.size(words) - 3
+    return F.transform(F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array()), hashed)
+
+
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """Count the words that repeated windows cover, given the hashed ``windows`` in order.
+
+    The few windows that share a hash are spelt out and compared, so the count is exact.
+    """
+
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        wording = F.concat_ws(" ", *_window(words, start)).cast("binary")
+        return F.struct(wording.alias("wording"), start.alias("start"))
+
+    suspects = _tied(windows, lambda number: F.shiftright(number, _START_BITS))
+    spelt = F.sort_array(F.transform(F.array_distinct(suspects), spelt_out))
+    starts = let(spelt, lambda ordered: _tied(ordered, lambda window: window["wording"]))["start"]
+    covered = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
 
-    def window(start: Column) -> Column:
-        wording = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(wording.cast("binary").alias("wording"), start.alias("start"))
+def _tied(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """Both items of every two neighbours with the same ``key``, so some come twice."""
 
-    def covered(ordered: Column) -> Column:
-        repeats = F.filter(
-            F.sequence(F.lit(1), windows - 1),
-            lambda at: ordered[at]["wording"] == ordered[at - 1]["wording"],
-        )
-        positions = F.transform(
-            repeats,
-            lambda at: F.array(*(ordered[i]["start"] + n for i in (at - 1, at) for n in range(3))),
-        )
-        return F.size(F.array_distinct(F.flatten(positions)))
+    def pair(item: Column, following: Column) -> Column:
+        return F.when(key(item) == key(following), F.array(item, following))
 
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(0), windows - 1), window))
-    return F.when(windows >= 2, let(ordered, covered)).otherwise(0)
+    pairs = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), pair)
+    return F.flatten(F.array_compact(pairs))

@@ -2,8 +2,11 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from paperpulse.llm.quality import Rule, judge_quality
 from paperpulse.llm.queries import quality_verdicts
+from paperpulse.sources.workspace import materialize
 from tests.comparing import assert_same_rows, frame
 from tests.llm.corpus import assert_runs_no_python, by_id, numbered, plan_of, prose, stored_rows
 
@@ -32,6 +35,25 @@ def test_counts_match_brute_force(spark):
     )
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among this many different windows, some have the same 32-bit hash.
+    count = 400_000
+    numbers = spark.range(count - 2)
+    windows = numbers.select(F.hash(*((F.col("id") + n).cast("string") for n in range(3))))
+    assert windows.distinct().count() < count - 2
+    text = " ".join(map(str, range(count)))
+    judged = judge_quality(numbered(spark, [text, f"{text} 7 8 9"]))
+    assert by_id(judged, "n_repeat_words") == [0, 6]
+
+
+def test_letters_and_capitals_of_any_script(spark):
+    judged = judge_quality(numbered(spark, ["FÜR Éa 中 я1, 😀\xa0x", "plain", None]))
+    assert_same_rows(
+        judged.select("doc_id", "word_chars", "n_letters", "n_capitals", "n_stop_words"),
+        [(0, 12, 8, 4, 1), (1, 5, 5, 0, 0), (2, 0, 0, 0, 0)],
+    )
+
+
 def test_each_rule_catches_its_kind_of_junk(spark):
     words = prose(0, 100).split()
     lines = [prose(n, 12) for n in range(8)]
@@ -65,9 +87,11 @@ def test_own_rules_and_stop_words(spark):
 
 
 def test_filtering_splits_each_text_once_and_shuffles_nothing(spark):
-    kept = judge_quality(frame(spark, "text string", [("a",)])).where("kept AND n_words > 60")
+    stored = materialize(frame(spark, "text string", [("a",)]))
+    kept = judge_quality(stored).where("kept AND n_words > 60")
     assert_runs_no_python(kept)
     assert plan_of(kept).count("split(") == 1 and "Exchange" not in plan_of(kept)
+    assert plan_of(kept).count("regexp_extract_all(") == 1
 
 
 def test_sample_verdicts_agree_with_the_labels(spark, sample_dir):
