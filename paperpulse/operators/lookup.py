@@ -21,6 +21,7 @@ from paperpulse.sources.workspace import materialize, unique_name
 
 MAX_INLINE_ROWS = 50_000
 MAX_INLINE_KEY_BYTES = 1_000
+MAX_INLINE_TOTAL_KEY_BYTES = 2 * 1024 * 1024
 _MAX_LISTED_KEYS = 500
 _REPLICATION_BLOCKS = 256
 
@@ -172,7 +173,8 @@ def lookup(
     short_key = F.when(F.octet_length("key") <= MAX_INLINE_KEY_BYTES, F.col("key"))
     limit = min(max_rows or MAX_INLINE_ROWS, MAX_INLINE_ROWS)
     rows = collect_if_small(entries.select(short_key, "value"), limit)
-    if rows is None or any(name is None for name, _ in rows):
+    is_complete = rows is not None and all(name is not None for name, _ in rows)
+    if not is_complete or sum(len(name.encode()) for name, _ in rows) > MAX_INLINE_TOTAL_KEY_BYTES:
         return JoinedLookup(materialize(entries.distinct()))
     plain = {name: found.asDict() if isinstance(found, Row) else found for name, found in rows}
     return InlineLookup(plain, entries.schema["value"].dataType.simpleString())

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from paperpulse.functions.arrays import let
 from paperpulse.functions.text import words, words_and_bigrams
 from paperpulse.operators.enrichment import Cleaner
-from paperpulse.operators.lookup import InlineLookup, Lookup, listed
+from paperpulse.operators.lookup import InlineLookup, JoinedLookup, Lookup, listed, lookup
 from paperpulse.operators.sizing import split_crowded
 from paperpulse.schema import TEXT_COLUMNS, require_columns
 
 TermFunction = Callable[[Column], Column]
 
+_OPENING_LETTERS = 16
+
 
 def by_field(papers: DataFrame) -> DataFrame:
     """Two rows per paper, with ``field`` naming the title or summary that is now in ``text``."""
@@ -54,7 +56,7 @@ def term_mentions(rows: DataFrame, column: str, cleaner: Cleaner, wanted: Lookup
     if isinstance(wanted, InlineLookup):
         cleaner = cleaner.looking_for(_first_words(wanted).keys)
         return each_term(rows, column, cleaner, lambda tokens: terms_among(tokens, wanted))
-    return wanted.keep(each_term(rows, column, cleaner, words_and_bigrams), "term")
+    return wanted.keep(each_term(rows, column, cleaner, _possible_terms(wanted)), "term")
 
 
 def each_term(rows: DataFrame, column: str, cleaner: Cleaner, terms: TermFunction) -> DataFrame:
@@ -71,19 +73,39 @@ def _first_words(terms: InlineLookup) -> InlineLookup:
 
 def terms_among(tokens: Column, wanted: InlineLookup) -> Column:
     """The wanted terms among ``tokens``. A bigram is only built after a promising first word."""
-    first_words = _first_words(wanted)
+    promising = _terms_opened_by(tokens, _first_words(wanted).has)
+    return F.filter(promising, lambda term: wanted.has(term))
+
+
+def _possible_terms(wanted: JoinedLookup) -> TermFunction:
+    """The terms worth joining with ``wanted``: those whose first word opens like one of theirs.
+
+    The openings can travel with the plan even if the terms are too long or too many for that.
+    """
+
+    def opening(word: Column) -> Column:
+        return F.substring(word, 1, _OPENING_LETTERS)
+
+    table = wanted.table.select(opening(F.substring_index("key", " ", 1)).alias("opening"))
+    openings = lookup(table.distinct(), "opening")
+    if not isinstance(openings, InlineLookup):
+        return words_and_bigrams
+    return lambda tokens: _terms_opened_by(tokens, lambda word: openings.has(opening(word)))
+
+
+def _terms_opened_by(tokens: Column, is_promising: Callable[[Column], Column]) -> Column:
+    """Each promising word, and the bigram that it opens, which is null at the end of the text."""
 
     def candidates(bound: Column) -> Column:
         return F.transform(
             bound,
             lambda word, position: F.when(
-                first_words.has(word),
+                is_promising(word),
                 F.array(word, F.concat(word, F.lit(" "), F.get(bound, position + 1))),
             ),
         )
 
-    promising = F.filter(let(tokens, candidates), lambda pair: pair.isNotNull())
-    return F.filter(F.flatten(promising), lambda term: wanted.has(term))
+    return F.flatten(F.filter(let(tokens, candidates), lambda pair: pair.isNotNull()))
 
 
 def paper_terms(

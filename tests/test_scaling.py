@@ -11,19 +11,20 @@ from paperpulse.dataset import Dataset
 from paperpulse.graphs import adjacency
 from paperpulse.jobs import all_jobs
 from paperpulse.operators import sizing
-from paperpulse.operators.enrichment import enrich
+from paperpulse.operators.enrichment import PlainCleaner, enrich
 from paperpulse.operators.families import with_family
 from paperpulse.operators.lookup import InlineLookup, JoinedLookup, listed, lookup
 from paperpulse.operators.postings import id_boundaries
 from paperpulse.operators.ranking import near_the_top, top_per_group
 from paperpulse.operators.selection import SliceSet, domain_years, within_plan
 from paperpulse.operators.sizing import join_per_key, split_crowded
+from paperpulse.operators.terms import term_mentions
 from paperpulse.plans import estimates
 from paperpulse.sources.feed_entries import newest_per_month
 from paperpulse.sources.files import Location
 from paperpulse.sources.stores import SliceStore
 from paperpulse.sources.workspace import discard, materialize, shared_folder
-from tests.comparing import assert_same_rows, files_in, tuples
+from tests.comparing import assert_same_rows, files_in, frame, tuples
 from tests.tables import paper, write_file
 
 
@@ -175,6 +176,24 @@ def test_only_small_tables_travel_with_the_plan(spark):
     )
 
 
+def test_keys_that_are_large_only_together_are_joined(spark):
+    table = spark.range(5_000).selectExpr("lpad(string(id), 900, 'x') AS word")
+    assert isinstance(lookup(table, "word"), JoinedLookup)
+
+
+def test_one_long_term_does_not_send_every_word_into_the_join(spark, monkeypatch):
+    cleaner, long_word = PlainCleaner.english(), "z" * 5_000
+    wanted = lookup(frame(spark, "term string", [(long_word,), ("dark matter",)]), "term")
+    texts = frame(spark, "text string", [(f"cold dark matter {long_word} halo {long_word}s",)])
+
+    def mentions():
+        return [term for (term,) in tuples(term_mentions(texts, "text", cleaner, wanted))]
+
+    assert sorted(mentions()) == ["dark matter", long_word]
+    monkeypatch.setattr(JoinedLookup, "keep", lambda self, rows, key: rows)
+    assert {term[:4] for term in mentions()} == {"dark", "zzzz"}
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
