@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperpulse.functions.arrays import once
+from paperpulse.functions.arrays import let, once
 from paperpulse.functions.periods import utc_date
 
 ENTRY_SCHEMA = """struct<
@@ -35,6 +35,13 @@ _FEED_START = rf"{_PROLOG}<{_FEED}[\s/>]"
 _FEED_END = rf"(?s)<(?:/{_FEED}\s*|{_FEED}(?:\s[^<>]*)?/)>{_FILLER}\z"
 _ENVELOPE = "paperpulse-envelope"
 
+# Spark's parser also skips the DOCTYPE, so entities declared there are expanded beforehand.
+_VERBATIM = r"<!--.*?(?:-->|\z)|<\?.*?(?:\?>|\z)|<!\[CDATA\[.*?(?:\]\]>|\z)"
+_ENTITY = rf"(?s)<!ENTITY\s++([^\s%]++)\s++({_QUOTED})|{_VERBATIM}|{_QUOTED}"
+_REFERENCE_OR_TEXT = rf"(?s)&[^\s&<;]++;|{_VERBATIM}|.[^&<]*+"
+MAX_ENTITY_DEPTH = 8
+MAX_ENTITY_BYTES = 1024 * 1024
+
 _ZONED_TIME = (
     r"\A(\d{4})(-?)(\d\d)\2(\d\d)"
     r"T(\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,]\d+)?)?)?"
@@ -48,10 +55,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A page is good, and its ``problem`` null, if it came with status 200 and is well-formed XML
     with the root ``feed``; prefixes of names play no part. Nothing is taken from other pages.
     ``announced`` is the number of entries that the page claims for its whole fetch.
+
+    Entities that a page declares for itself are expanded. A page counts as malformed if they nest
+    deeper than ``MAX_ENTITY_DEPTH``, add more than ``MAX_ENTITY_BYTES`` or name an outside source,
+    which is never opened.
     """
     body, document = F.col("body"), F.col("_document")
+    expanded = F.when(body.contains("<!ENTITY"), _with_entities_expanded(body)).otherwise(body)
     enveloped = F.concat(
-        F.regexp_replace(body, _PROLOG, f"$1<{_ENVELOPE}>"), F.lit(f"</{_ENVELOPE}>")
+        F.regexp_replace(expanded, _PROLOG, f"$1<{_ENVELOPE}>"), F.lit(f"</{_ENVELOPE}>")
     )
     ends_plainly = body.endswith("</feed>\n") | body.endswith("</feed>")
     obvious_problem = (
@@ -103,6 +115,41 @@ def page_papers(parsed_pages: DataFrame, *page_columns: str) -> DataFrame:
     )
 
 
+def _with_entities_expanded(body: Column) -> Column:
+    """Replace each reference after the prolog by the first value that is declared for it."""
+    prolog = F.regexp_extract(body, _PROLOG, 1)
+    names, values = (F.regexp_extract_all(prolog, F.lit(_ENTITY), group) for group in (1, 2))
+    references = F.transform(names, lambda name: F.format_string("&%s;", name))
+    declared = F.struct(references.alias("old"), F.transform(values, _unquoted).alias("new"))
+
+    def expand(text: Column, entities: Column) -> Column:
+        def replaced(part: Column) -> Column:
+            place = F.array_position(entities["old"], part).cast("int") - 1
+            return F.coalesce(F.when(part.startswith("&"), F.get(entities["new"], place)), part)
+
+        def joined(parts: Column) -> Column:
+            zero = F.lit(0).cast("long")
+            size = F.aggregate(parts, zero, lambda total, part: total + F.octet_length(part))
+            fits = size - F.octet_length(body) <= MAX_ENTITY_BYTES
+            return F.when(fits, F.concat_ws("", parts)).otherwise(text)
+
+        found = F.regexp_extract_all(text, F.lit(_REFERENCE_OR_TEXT), 0)
+        return let(F.transform(found, replaced), joined)
+
+    def content(entities: Column) -> Column:
+        levels, start = F.array_repeat(F.lit(0), MAX_ENTITY_DEPTH), F.length(prolog) + 1
+        return F.aggregate(levels, F.substr(body, start), lambda text, _: expand(text, entities))
+
+    return F.concat(prolog, let(declared, content))
+
+
+def _unquoted(literal: Column) -> Column:
+    """An entity's value, or null for none. Plain text is made safe to stand in an attribute."""
+    value = F.when(literal != "", F.substr(literal, F.lit(2), F.length(literal) - 2))
+    escaped = F.regexp_replace(F.regexp_replace(value, '"', "&quot;"), "'", "&apos;")
+    return F.when(value.contains("<"), value).otherwise(escaped)
+
+
 def _text(raw: Column) -> Column:
     trimmed = F.btrim(raw, F.lit(_XML_SPACE))
     return F.when(trimmed != "", trimmed)

@@ -34,6 +34,20 @@ PAGE_BODIES = [
     "<feed/>",
     '<!DOCTYPE feed [<!ELEMENT feed ANY><!-- it\'s ]> --><!ENTITY unused "]>">]>'
     "<feed><entry><id>declared</id></entry></feed>",
+    """<!DOCTYPE feed [<!-- <!ENTITY lab "hidden"> --><!ENTITY team 'the "&lab;" team'>"""
+    '<!ENTITY lab "R&amp;D"><!ENTITY lab "later"><!ENTITY ada "<name>Ada</name>">]>'
+    "<feed><entry><id>expanded</id><title>By &team;</title><author>&ada;</author>"
+    '<summary><![CDATA[&lab;]]></summary><category term="&team;"/></entry></feed>',
+    # Hostile pages, made up for the test: a loop, an outside source and a billionfold expansion.
+    *(
+        f"<!DOCTYPE feed [{entities}]><feed><entry><id>&e9;</id></entry></feed>"
+        for entities in (
+            '<!ENTITY e9 "x&e9;">',
+            '<!ENTITY e9 SYSTEM "file:///no/such/file">',
+            '<!ENTITY e0 "x">'
+            + "".join(f'<!ENTITY e{n + 1} "{f"&e{n};" * 10}">' for n in range(9)),
+        )
+    ),
     '<f:feed xmlns:f="urn:example:feed"><f:entry><f:id>prefixed</f:id></f:entry></f:feed>',
     feed_xml(
         "<id>basic</id><published>20120704T100000Z</published>",
