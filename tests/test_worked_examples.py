@@ -1,13 +1,13 @@
 """Analyses of five papers, with every expected figure worked out by hand."""
 
 from datetime import date
-from math import log, log2, sqrt
+from math import log, log2, pi, sqrt, tan
 
 import pytest
 
 from paperpulse.jobs import all_jobs
 from tests.comparing import assert_same_rows
-from tests.tables import paper, write_tables
+from tests.tables import entry, paper, write_tables
 
 JOBS = all_jobs()
 CROSS_LISTED = {
@@ -103,6 +103,38 @@ EXPECTED = {
         ("decay", 2022, "cs.AI", 0.0, 0.5),
     ],
     "conflicting_paper_copies": [],
+    "term_trend_correlation": [("cs", "dark matter", "decay", 3, -1.0)],
+    "report_word_trends": [("cs", year, "decay", 1) for year in ("2020", "2021", "2022")],
+    "report_top_words_title": [
+        ("cs", "decay", 3, 60.0, 1, False),
+        ("cs", "net", 2, 40.0, 2, False),
+    ],
+    "report_top_bigrams_summary": [
+        ("cs", "deep net", 2, 100 / 3, 1, False),
+        ("cs", "dark matter", 2, 100 / 3, 2, False),
+        ("cs", "net decay", 1, 100 / 6, 3, False),
+        ("cs", "net dark", 1, 100 / 6, 4, False),
+    ],
+    "bigram_occurrence_trends": [
+        ("hep-ex", "summary", "2019", "dark matter", 1),
+        ("cs.AI", "summary", "2020", "dark matter", 1),
+        ("cs.SI", "summary", "2020", "dark matter", 1),
+        ("cs.SI", "summary", "2021", "dark matter", 1),
+    ],
+    "domain_monthly_averages": [
+        ("hep-ex", "2019-12", 1, 1, 1.0, 2.0, 1.0),
+        ("cs.AI", "2020-01", 1, 1, 1.0, 2.0, 2.0),
+        ("cs.AI", "2021-01", 1, 1, 2.0, 3.0, 1.0),
+        ("cs.AI", "2022-01", 1, 1, 1.0, 1.0, 1.0),
+        ("cs.SI", "2020-01", 1, 1, 1.0, 2.0, 2.0),
+        ("cs.SI", "2021-03", 1, 1, 1.0, 4.0, 2.0),
+    ],
+    # Of all five abstracts, two have decay and three have dark and matter.
+    "distinctive_domain_words": [
+        ("cs.AI", 1, "decay", 2, 2 / 3 * log(5 / 3)),
+        ("cs.SI", 1, "dark", 2, log(5 / 3)),
+        ("cs.SI", 2, "matter", 2, log(5 / 3)),
+    ],
 }
 
 
@@ -116,6 +148,93 @@ def test_five_papers(spark, data_dir, name):
     assert_same_rows(JOBS[name](spark, data_dir), EXPECTED[name])
 
 
+def test_lines_and_bands_through_three_months(spark, tables):
+    # Sizes 1, 2 and 6, each 31 days apart, leave the residuals 1/2, -1 and 1/2.
+    words = {f"2020-0{7 + n}": ["w"] * size for n, size in enumerate((1, 2, 6))}
+    data_dir = tables(
+        papers=[
+            paper(month, f"{month}-15", title=" ".join(some), summary=" ".join(some), author=some)
+            for month, some in words.items()
+        ]
+    )
+    slope, student_t = 5 / 62, tan(0.475 * pi)
+    middle, edge = student_t * sqrt(1.5 / 3), student_t * sqrt(1.5 * (1 / 3 + 1 / 2))
+    expected = [
+        ("hep-ex", "2020-07", 1.0, slope, 0.5, 0.5 - edge, 0.5 + edge),
+        ("hep-ex", "2020-08", 2.0, slope, 3.0, 3.0 - middle, 3.0 + middle),
+        ("hep-ex", "2020-09", 6.0, slope, 5.5, 5.5 - edge, 5.5 + edge),
+    ]
+    for name in ("report_avg_title_length", "report_avg_summary_length", "report_avg_authors"):
+        assert_same_rows(JOBS[name](spark, data_dir), expected)
+    line = slope, 3 - slope * (date(2020, 8, 1) - date(1970, 1, 1)).days
+    rising = [("hep-ex", name, 3, *line) for name in ("title_words", "summary_words", "authors")]
+    assert_same_rows(
+        JOBS["monthly_trend_fit"](spark, data_dir), [("hep-ex", "papers", 3, 0.0, 1.0), *rising]
+    )
+
+
+def test_a_plural_counts_only_after_lemmatising(spark, tables):
+    data_dir = tables(papers=[paper("a", summary="Rare decays"), paper("b", summary="A decay.")])
+    assert_same_rows(JOBS["lemmatised_term_trends"](spark, data_dir), [("decay", 2012, 1, 2)])
+    assert_same_rows(
+        JOBS["watchlist_filter"](spark, data_dir), [("decay", "summary", "b", date(2012, 7, 4))]
+    )
+
+
+def test_audits_find_the_gaps_in_a_planned_domain(spark, tables):
+    both = {"categories": ["hep-ex", "cs.AI"]}
+    papers = [
+        paper("landed", **both),
+        paper("landed", domain="cs.AI", **both),
+        paper("lost", domain="cs.AI", **both),
+        paper("misfiled", "2011-03-01", slice_year=2012),
+        paper("undated", None),
+    ]
+    data_dir = tables(papers=papers, load_plan=[("hep-ex", 2012, 2014)])
+    all_but_july = [*range(1, 7), *range(8, 13)]
+    assert_same_rows(
+        JOBS["slice_coverage_audit"](spark, data_dir),
+        [
+            ("hep-ex", 2012, "partial", 3, all_but_july, 1, 1),
+            ("hep-ex", 2013, "missing", 0, [*range(1, 13)], 0, 0),
+            ("cs.AI", 2012, "unplanned", 2, all_but_july, 0, 0),
+        ],
+    )
+    assert_same_rows(
+        JOBS["missing_cross_listed_copies"](spark, data_dir), [("hep-ex", "2012-07", 2, 1)]
+    )
+
+
+def test_a_late_old_version_and_a_redelivery(spark, tables):
+    # 5 May 2021 was a Wednesday, and 10 May the Monday after it.
+    data_dir = tables(
+        feed_entries=[
+            entry(1, "pv10", "2021-05-05", title="Dark jets"),
+            entry(2, "pv9", "2021-05-05", title="Jets"),
+            entry(3, "qv1", "2021-05-10", title="Old"),
+            entry(4, "qv1", "2021-05-10", title="Jets"),
+        ]
+    )
+    assert_same_rows(
+        JOBS["latest_papers_per_category"](spark, data_dir).select("rank", "id", "title"),
+        [(1, "qv1", "Jets"), (2, "pv10", "Dark jets"), (3, "pv9", "Jets")],
+    )
+    assert_same_rows(
+        JOBS["stream_latest_versions"](spark, data_dir).select("paper_key", "version", "title"),
+        [("p", 10, "Dark jets"), ("q", 1, "Jets")],
+    )
+    overlap = [("jets", 3), ("dark", 1), ("old", 1)]
+    charts = {
+        date(2021, 4, 12): [("jets", 2), ("dark", 1)],
+        **dict.fromkeys((date(2021, 4, 19), date(2021, 4, 26), date(2021, 5, 3)), overlap),
+        date(2021, 5, 10): [("jets", 1), ("old", 1)],
+    }
+    assert_same_rows(
+        JOBS["stream_trending_words"](spark, data_dir),
+        [(day, rank, *row) for day, chart in charts.items() for rank, row in enumerate(chart, 1)],
+    )
+
+
 def test_a_surge_is_measured_against_the_grown_field(spark, tables):
     papers = [paper(f"old{n}", "2020-01-01", summary="jet") for n in range(2)]
     papers += [paper(f"new{n}", "2021-01-01", summary="higgs boson") for n in range(4)]
