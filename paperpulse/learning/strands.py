@@ -8,18 +8,18 @@ keeps chance from looking like change.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperpulse.functions.stats import comparable
 from paperpulse.graphs.components import with_component
-from paperpulse.operators.sizing import fan_out, join_per_key
+from paperpulse.learning.pairs import shared_papers
+from paperpulse.operators.sizing import join_per_key
 from paperpulse.sources.workspace import materialize
 
 # Two words are only a phrase, and one word in a paper may be a passing mention.
 _WORDS_OF_A_STRAND = 3
 _WORDS_OF_A_USE = 2
-_PARTNERS = 8
 _FADED_SHARE = 0.25
 _BOUND_OVERLAP = 0.5
 
@@ -30,7 +30,8 @@ def word_strands(words: DataFrame, periods: Sequence[int], min_lift: float) -> D
     Each word joins the commoner word that it is most closely tied to, if they occur together at
     least ``min_lift`` times as often as by chance and do not part in any period.
     """
-    pairs = _pairs(words.withColumnRenamed("word", "item"), periods)
+    papers = words.select(F.count_distinct("id")).first()[0]
+    pairs = _pairs(words.withColumnRenamed("word", "item"), periods, min_lift, papers)
     together = _total("together")
     product = _total("a_papers").cast("double") * _total("b_papers")
     closeness = _surely(together) / F.sqrt(product)
@@ -39,10 +40,8 @@ def word_strands(words: DataFrame, periods: Sequence[int], min_lift: float) -> D
         "b_papers",
         lambda a, b: together * F.least(a / _total("a_papers"), b / _total("b_papers")),
     )
-    papers = words.select(F.count_distinct("id")).first()[0]
     ties = (
-        pairs.where(_surely(together) * papers >= min_lift * product)
-        .where(~F.array_contains(F.zip_with("together", expected, _has_faded), True))
+        pairs.where(~F.array_contains(F.zip_with("together", expected, _has_faded), True))
         .groupBy("a")
         .agg(F.max_by("b", F.struct(comparable(closeness), "b")).alias("b"))
     )
@@ -98,24 +97,21 @@ def period_topics(uses: DataFrame, papers_by_period: dict[int, int]) -> DataFram
     return materialize(grouped.select("node.*", F.col("component.strand").alias("topic")))
 
 
-def _pairs(items: DataFrame, periods: Sequence[int]) -> DataFrame:
+def _pairs(
+    items: DataFrame, periods: Sequence[int], min_lift: float = 0.0, papers: int = 0
+) -> DataFrame:
     """Items ``a`` and ``b``, with ``a_papers``, ``b_papers`` and those ``together`` by period.
 
-    A paper pairs each item only with its next few commoner ones. Items that belong together are
-    about equally common, and the work stays in proportion to the length of the paper.
+    Each item is paired with every commoner one that it surely occurs with, at least ``min_lift``
+    times as often as by chance among so many ``papers``.
     """
     counts = materialize(_paper_counts(items, ["item"], periods, "papers"))
-    rarest_first = Window.partitionBy("id").orderBy("total", "item")
-    partners = (F.lead("item", step + 1).over(rarest_first) for step in range(_PARTNERS))
-    pairs = (
-        fan_out(items.join(counts.select("item", _total("papers").alias("total")), "item"), "id")
-        .select("period", F.col("item").alias("a"), F.array(*partners).alias("partners"))
-        .select("period", "a", F.explode("partners").alias("b"))
-        .where("b IS NOT NULL")
-    )
+    total = _total("papers")
+    # A pair is in no more papers than either item, which bounds both its count and its lift.
+    can_pair = counts.where((_surely(total) > 0) & (min_lift * total <= papers))
+    items = items.join(can_pair.select("item", total.alias("total")), "item")
     return (
-        _paper_counts(pairs, ["a", "b"], periods, "together")
-        .where(_surely(_total("together")) > 0)
+        shared_papers(items, periods, min_lift, papers)
         .join(counts.toDF("a", "a_papers"), "a")
         .join(counts.toDF("b", "b_papers"), "b")
     )

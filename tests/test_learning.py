@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date
-from itertools import product
+from itertools import combinations, product
 from string import ascii_lowercase
 
 import numpy as np
@@ -12,6 +12,7 @@ import pytest
 
 from paperpulse.learning import topics as topic_model
 from paperpulse.learning.naive_bayes import NaiveBayes
+from paperpulse.learning.strands import word_strands
 from paperpulse.operators.lookup import listed
 from paperpulse.plans.categories import predict_primary_category, suggest_cross_listings
 from paperpulse.plans.keywords import suggest_related_terms
@@ -219,6 +220,36 @@ def test_planted_topics_are_born_split_merge_and_die(spark, tables):
     }
 
 
+def strands_by_hand(abstracts, min_lift):
+    uses = by_hand.sets_by_key((word, n) for n, words in enumerate(abstracts) for word in words)
+    ties = {}
+    for a, b in combinations(sorted(uses, key=lambda word: (len(uses[word]), word)), 2):
+        together, chance = len(uses[a] & uses[b]), len(uses[a]) * len(uses[b])
+        surely = together - 2 * math.sqrt(together)
+        if surely * len(abstracts) >= min_lift * chance:
+            ties[a] = max(ties.get(a, ()), (round(surely / math.sqrt(chance), 9), b))
+
+    def root(word):
+        return root(ties[word][1]) if word in ties else word
+
+    strands = by_hand.sets_by_key((root(word), word) for word in uses)
+    return sorted(sorted(words) for words in strands.values() if len(words) >= 3)
+
+
+def test_strands_of_long_abstracts_match_brute_force(spark):
+    dice = random.Random(3)
+    # The filler is commoner than the first two words of a subject, and rarer than its last.
+    filler = [f"filler{n}" for n in range(400)]
+    abstracts = [dice.sample(filler, 60) for _ in range(400)]
+    for n, words in enumerate(abstracts):
+        words += [f"field{n % 5}"] + [f"method{n % 5}", f"tool{n % 5}"][n // 200 :][:1]
+    rows = [(f"p{n}", 2010, word) for n, words in enumerate(abstracts) for word in words]
+    strands = word_strands(frame(spark, "id string, period int, word string", rows), [2010], 3.0)
+    found = by_hand.sets_by_key(tuples(strands.select("strand", "word"))).values()
+    assert sorted(map(sorted, found)) == strands_by_hand(abstracts, 3.0)
+    assert {"field0", "method0", "tool0"} in found
+
+
 def spread(shapes, clusters):
     return sum(
         ((shapes[clusters == c] - shapes[clusters == c].mean(0)) ** 2).sum() for c in set(clusters)
