@@ -27,7 +27,7 @@ from paperpulse.llm.batches import (
     valid_text,
 )
 from paperpulse.llm.identifiers import KINDS, PROTECTED, Finder, Identifier
-from paperpulse.llm.rows import carrying, join_salted, restored, row_key
+from paperpulse.llm.rows import carrying, join_salted, restored, row_key, text_or_empty
 from paperpulse.sources.workspace import materialize
 
 GENERALISED, REMOVED = "linked", "revealing"
@@ -61,8 +61,8 @@ def sanitise(
     ``protected`` words and phrases, such as names or diagnoses, are identifiers of a fifth kind.
 
     A term and an entity occur together if at most ``window`` words apart. That must happen in
-    ``min_evidence`` documents, each time in other words: copies of a passage are one observation,
-    so deduplicate first for the sharpest estimates. All documents are counted, at any length.
+    ``min_evidence`` documents, each time in other words. Copies of a text are one document in every
+    count, so adding copies changes no result. All texts are counted, at any length.
 
     Every row is returned, whatever its id, and repeated rows come out alike. A null text stays
     null and has no spans, a column called ``spans`` is replaced, and an empty table stays empty.
@@ -101,14 +101,14 @@ def sanitise(
 
 def _term_disclosure(texts: DataFrame, mentions: DataFrame, min_evidence: int) -> DataFrame:
     """Each ``term``'s highest ``disclosure`` of any entity, and that entity's ``kind``."""
-    evidence = F.least(F.countDistinct("key"), F.countDistinct("context"))
+    texts, holders = _distinct_texts(texts), F.countDistinct("key.text_hash")
     pairs = materialize(
         mentions.select("key", "kind", "entity", "context", F.explode("terms").alias("term"))
         .groupBy("kind", "entity", "term")
-        .agg(evidence.alias("together"))
-        .where(F.col("together") >= min_evidence)
+        .agg(holders.alias("together"), F.countDistinct("context").alias("contexts"))
+        .where(F.least("together", "contexts") >= min_evidence)
     )
-    entities = mentions.groupBy("entity").agg(F.countDistinct("key").alias("with_entity"))
+    entities = mentions.groupBy("entity").agg(holders.alias("with_entity"))
     terms = (
         texts.select(valid_text())
         .mapInArrow(partial(_count_documents, _Sieve(pairs)), "term string, documents long")
@@ -125,6 +125,15 @@ def _term_disclosure(texts: DataFrame, mentions: DataFrame, min_evidence: int) -
     return pairs.groupBy("term").agg(worst.alias("worst")).select("term", "worst.*")
 
 
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each ``text`` once, with its ``text_hash``. Only texts that have copies are regrouped."""
+    texts = texts.select("key.text_hash", text_or_empty().alias("text"))
+    copied = texts.groupBy("text_hash").count().where(F.col("count") > 1)
+    copied = materialize(copied.select("text_hash"))
+    originals = materialize(texts.join(copied, "text_hash", "left_semi").distinct())
+    return texts.join(copied, "text_hash", "left_anti").unionByName(originals)
+
+
 def _term_occurrences(texts: DataFrame, terms: DataFrame, finder: Finder) -> DataFrame:
     """Where ``terms`` stand outside identifiers, and whether that text ``is_personal``."""
     found = per_text(partial(_occurrences, finder, _Sieve(terms)), _OCCURRENCES)

@@ -96,6 +96,15 @@ def test_copies_of_one_passage_are_no_evidence(spark):
     assert by_id(sanitise(numbered(spark, texts)), "text")[0] == "write to Zöllner at [email]"
 
 
+def test_adding_copies_never_unmasks_a_term(spark):
+    about_ann = [f"{prose(n, 9)} Zöllner ann@mail.example" for n in range(20)]
+    texts = [*about_ann, "ask Zöllner now", *(prose(n, 30) for n in range(100, 700))]
+    expected = [*(f"{prose(n, 9)}  [email]" for n in range(20)), "ask  now", *texts[21:]]
+    places = [*range(len(texts)), *[0, 20, 21] * 300]
+    found = by_id(sanitise(numbered(spark, [texts[at] for at in places])), "text")
+    assert found == [expected[at] for at in places]
+
+
 def test_sample_matches_brute_force_and_spares_clean_documents(spark, sample_dir):
     rows = {row.doc_id: row for row in personal_data(spark, sample_dir).collect()}
     documents = stored_rows(sample_dir, "documents")
