@@ -35,9 +35,7 @@ GENERALISED, REMOVED = "linked", "revealing"
 _SIEVE_BITS = 1 << 25
 _SPARK_HASH_SEED = 42
 _COUNT_BYTES_PER_TASK = 8 * 1024 * 1024
-_MENTIONS = (
-    "array<struct<kind string, start int, end int, entity long, context long, terms array<string>>>"
-)
+_MENTIONS = "array<struct<kind string, start int, end int, entity long>>"
 _OCCURRENCES = "array<struct<term string, start int, end int, is_personal boolean>>"
 
 
@@ -47,7 +45,6 @@ def sanitise(
     protected: Sequence[str] = (),
     generalise_at: float = 0.8,
     remove_at: float = 0.97,
-    window: int = 10,
     min_evidence: int = 2,
 ) -> DataFrame:
     """Rewrite ``text`` without personal data, and add the ``spans`` of the old text that changed.
@@ -60,18 +57,19 @@ def sanitise(
 
     ``protected`` words and phrases, such as names or diagnoses, are identifiers of a fifth kind.
 
-    A term and an entity occur together if at most ``window`` words apart. That must happen in
-    ``min_evidence`` documents, each time in other words. Copies of a text are one document in every
-    count, so adding copies changes no result. All texts are counted, at any length.
+    A term and an entity occur together if one text holds both, however far apart, and that must
+    happen in ``min_evidence`` texts. Words inside identifiers are no terms. Copies of a text are
+    one text in every count, so adding copies changes no result. Near copies are different texts:
+    deduplicate them first, or their rare words are masked along with their identifiers.
 
     Every row is returned, whatever its id, and repeated rows come out alike. A null text stays
     null and has no spans, a column called ``spans`` is replaced, and an empty table stays empty.
     """
     texts, finder = docs.select(row_key().alias("key"), "text"), Finder(protected)
     mentions = materialize(
-        texts.select("key", F.inline(per_text(partial(_mentions, finder, window), _MENTIONS)))
+        texts.select("key", F.inline(per_text(partial(_mentions, finder), _MENTIONS)))
     )
-    terms = _term_disclosure(texts, mentions, min_evidence)
+    terms = _term_disclosure(_distinct_texts(texts), mentions, finder, min_evidence)
     terms = materialize(terms.where(F.col("disclosure") >= min(generalise_at, remove_at)))
 
     is_removed = F.col("disclosure") >= remove_at
@@ -99,23 +97,34 @@ def sanitise(
     return rows.withColumn("text", F.when(F.col("text").isNotNull(), rewritten))
 
 
-def _term_disclosure(texts: DataFrame, mentions: DataFrame, min_evidence: int) -> DataFrame:
+def _term_disclosure(
+    texts: DataFrame, mentions: DataFrame, finder: Finder, min_evidence: int
+) -> DataFrame:
     """Each ``term``'s highest ``disclosure`` of any entity, and that entity's ``kind``."""
-    texts, holders = _distinct_texts(texts), F.countDistinct("key.text_hash")
+    holders = materialize(mentions.select("key.text_hash", "kind", "entity").distinct())
+    entities = holders.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    entities = materialize(entities.where(F.col("with_entity") >= min_evidence))
+    held = materialize(
+        join_salted(holders, entities, "entity", "text_hash")
+        .groupBy("text_hash")
+        .agg(F.collect_list(F.struct("kind", "entity", "with_entity")).alias("entities"))
+    )
+    # Each task sums its own pairs first, and the terms spread a hot entity over the shuffle.
     pairs = materialize(
-        mentions.select("key", "kind", "entity", "context", F.explode("terms").alias("term"))
-        .groupBy("kind", "entity", "term")
-        .agg(holders.alias("together"), F.countDistinct("context").alias("contexts"))
-        .where(F.least("together", "contexts") >= min_evidence)
+        texts.join(held, "text_hash")
+        .select("entities", per_text(partial(_terms, finder), "array<string>").alias("terms"))
+        .select("terms", F.inline("entities"))
+        .select("kind", "entity", "with_entity", F.explode_outer("terms").alias("term"))
+        .groupBy("kind", "entity", "with_entity", "term")
+        .agg(F.count("*").alias("together"))
+        .where(F.col("term").isNotNull() & (F.col("together") >= min_evidence))
     )
-    entities = mentions.groupBy("entity").agg(holders.alias("with_entity"))
     terms = (
         texts.select(valid_text())
-        .mapInArrow(partial(_count_documents, _Sieve(pairs)), "term string, documents long")
+        .mapInArrow(partial(_count_documents, finder, _Sieve(pairs)), "term string, documents long")
         .groupBy("term")
         .agg(F.sum("documents").alias("with_term"))
     )
-    pairs = materialize(join_salted(pairs, entities, "entity", "term"))
     pairs = join_salted(pairs, terms, "term", "entity")
     # One imagined document, with the term but not the entity, keeps thin evidence from certainty.
     prior = F.col("with_entity") / (texts.count() + 1)
@@ -175,18 +184,18 @@ class _Layout:
         )
         origins = origins[self.words.owners()]
         self.starts, self.ends = starts - origins, ends - origins
-        self.identifiers = [finder.find(text) for text in texts.to_pylist()]
+        self.identifiers = _identifiers(finder, texts)
         self.is_free = np.ones(len(starts), bool)
         for row, identifiers in enumerate(self.identifiers):
             for identifier in identifiers:
                 self.is_free[self.words_in(row, identifier)] = False
 
-    def words_in(self, row: int, identifier: Identifier, margin: int = 0) -> np.ndarray:
-        """The places of the words that overlap an identifier, and ``margin`` more on each side."""
+    def words_in(self, row: int, identifier: Identifier) -> np.ndarray:
+        """The places of the words that overlap an identifier."""
         first, last = self.words.bounds[row : row + 2]
         start = first + np.searchsorted(self.ends[first:last], identifier.start, "right")
         stop = first + np.searchsorted(self.starts[first:last], identifier.end)
-        return np.arange(max(start - margin, first), min(stop + margin, last))
+        return np.arange(start, stop)
 
 
 def _by_text(texts: pa.Array, owners: np.ndarray, items: pa.Array) -> pa.Array:
@@ -197,34 +206,46 @@ def _digest(value: str) -> int:
     return xxhash.xxh64_intdigest(value.encode()) - 2**63
 
 
-def _mentions(finder: Finder, window: int, texts: pa.Array) -> pa.Array:
-    """Each text's identifiers with the terms around them. Of their values only a hash is kept."""
-    suspects = np.flatnonzero(pc.match_substring_regex(texts, finder.telltale))
-    layout = _Layout(texts.take(suspects), finder)
-    owners, mentions = [], []
-    for row, identifiers in enumerate(layout.identifiers):
-        for found in identifiers:
-            near = layout.words_in(row, found, window)
-            codes = layout.words.codes[near[layout.is_free[near]]]
-            terms = layout.words.distinct.take(codes).to_pylist()
-            entity, context = _digest(f"{found.kind} {found.value}"), _digest(" ".join(terms))
-            owners.append(suspects[row])
-            mentions.append((found.kind, found.start, found.end, entity, context, sorted({*terms})))
-    fields = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}
-    fields |= {"entity": pa.int64(), "context": pa.int64(), "terms": pa.list_(pa.string())}
-    return _by_text(texts, np.array(owners), pa.array(mentions, pa.struct(fields)))
-
-
-def _count_documents(sieve: _Sieve, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _identifiers(finder: Finder, texts: pa.Array) -> list[list[Identifier]]:
+    suspects = pc.match_substring_regex(texts, finder.telltale).to_pylist()
+    return [finder.find(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects)]
+
+
+def _mentions(finder: Finder, texts: pa.Array) -> pa.Array:
+    """Each text's identifiers. Of their values only a hash is kept."""
+    mentions = [
+        [(kind, start, end, _digest(f"{kind} {value}")) for kind, start, end, value in identifiers]
+        for identifiers in _identifiers(finder, texts)
+    ]
+    fields = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "entity": pa.int64()}
+    return pa.array(mentions, pa.list_(pa.struct(fields)))
+
+
+def _once_per_text(words: Words, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts, in order, and the codes of the words at ``places``, without repeats."""
+    size = max(len(words.distinct), 1)
+    pairs = np.sort(words.owners()[places] * size + words.codes[places])
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
+
+
+def _terms(finder: Finder, texts: pa.Array) -> pa.Array:
+    """Each text's distinct words outside its identifiers."""
+    layout = _Layout(texts, finder)
+    owners, codes = _once_per_text(layout.words, np.flatnonzero(layout.is_free))
+    return _by_text(texts, owners, layout.words.distinct.take(codes))
+
+
+def _count_documents(
+    finder: Finder, sieve: _Sieve, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The documents per term that passes, summed within the task for as long as they fit."""
     totals = nothing = pa.schema({"term": pa.string(), "documents": pa.int64()}).empty_table()
     for batch in small_batches(batches):
-        words = Words.of(batch["text"])
-        places = sieve.passing(words)
-        codes, owners = words.codes[places].astype(np.int64), words.owners()[places]
-        pairs = pc.unique(codes * len(batch) + owners)
-        codes, documents = pc.value_counts(pairs.to_numpy() // len(batch)).flatten()
-        counts = pa.table([words.distinct.take(codes), documents], schema=nothing.schema)
+        layout = _Layout(batch["text"], finder)
+        places = sieve.passing(layout.words)
+        _, codes = _once_per_text(layout.words, places[layout.is_free[places]])
+        codes, documents = pc.value_counts(codes).flatten()
+        counts = pa.table([layout.words.distinct.take(codes), documents], schema=nothing.schema)
         terms = pa.concat_tables([totals, counts]).group_by("term", use_threads=False)
         totals = terms.aggregate([("documents", "sum")]).rename_columns(nothing.column_names)
         if totals.nbytes > _COUNT_BYTES_PER_TASK:

@@ -105,6 +105,14 @@ def test_adding_copies_never_unmasks_a_term(spark):
     assert found == [expected[at] for at in places]
 
 
+def test_a_name_far_from_a_fixed_signature_is_removed(spark):
+    signature = prose("signature", 30)
+    letters = [f"Zöllner {prose(n, 9)} {signature} ann@mail.example" for n in range(20)]
+    others = [f"{prose(n, 30)} {signature}" for n in range(100, 700)]
+    expected = [*(f" {prose(n, 9)} {signature} [email]" for n in range(20)), *others]
+    assert by_id(sanitise(numbered(spark, [*letters, *others])), "text") == expected
+
+
 def test_sample_matches_brute_force_and_spares_clean_documents(spark, sample_dir):
     rows = {row.doc_id: row for row in personal_data(spark, sample_dir).collect()}
     documents = stored_rows(sample_dir, "documents")
