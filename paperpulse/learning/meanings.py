@@ -13,7 +13,6 @@ from paperpulse.operators.sizing import join_per_key
 from paperpulse.sources.workspace import materialize
 
 WINDOW = 2
-MIN_OCCURRENCES = 2
 _CONTEXT_SMOOTHING = 0.75
 
 # A term with few contexts can resemble any other by chance. With this many, it is half believed.
@@ -23,17 +22,13 @@ _STEM_LETTERS = 3
 _MAX_VARIANT_EDITS = 3
 
 
-def context_vectors(texts: DataFrame, min_occurrences: int = MIN_OCCURRENCES) -> DataFrame:
+def context_vectors(texts: DataFrame) -> DataFrame:
     """``(term, context, weight)`` for the words and bigrams of ``tokens``.
 
-    A neighbour seen fewer than ``min_occurrences`` times beside a term is taken for chance.
+    Every neighbour counts, even if seen once; ``similar_terms`` discounts thin evidence.
     """
     counts = materialize(
-        _in_context(texts, 1)
-        .unionByName(_in_context(texts, 2))
-        .groupBy("term", "context")
-        .count()
-        .where(F.col("count") >= min_occurrences)
+        _in_context(texts, 1).unionByName(_in_context(texts, 2)).groupBy("term", "context").count()
     )
     per_term = counts.groupBy("term").agg(F.sum("count").alias("term_count"))
     per_context = materialize(

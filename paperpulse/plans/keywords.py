@@ -9,12 +9,7 @@ from paperpulse.functions.stats import comparable
 from paperpulse.graphs.communities import find_communities
 from paperpulse.graphs.random_walk import long_run_scores, numbered
 from paperpulse.graphs.word_links import word_links
-from paperpulse.learning.meanings import (
-    MIN_OCCURRENCES,
-    context_vectors,
-    similar_terms,
-    spelling_variants,
-)
+from paperpulse.learning.meanings import context_vectors, similar_terms, spelling_variants
 from paperpulse.operators.ranking import top_per_group
 from paperpulse.operators.sizing import join_per_key
 from paperpulse.operators.terms import paper_terms
@@ -77,9 +72,7 @@ def keyword_communities(spark: SparkSession, data_dir: str, *, min_papers: int =
     return find_communities(links).selectExpr("name AS word", "community", "strength")
 
 
-def suggest_related_terms(
-    spark: SparkSession, data_dir: str, *, top_n: int = 10, min_occurrences: int = MIN_OCCURRENCES
-) -> DataFrame:
+def suggest_related_terms(spark: SparkSession, data_dir: str, *, top_n: int = 10) -> DataFrame:
     """Suggest synonyms and variants to add to each watched term's trend, most similar first.
 
     ``similarity`` is the mean of two: whether the abstracts use the terms amid the same words, and
@@ -89,7 +82,7 @@ def suggest_related_terms(
     data = Dataset(spark, data_dir)
     abstracts, tokens = data.cleaner.apply(data.papers.select("summary").distinct(), "summary")
     texts = materialize(abstracts.select(tokens.alias("tokens")))
-    vectors = context_vectors(texts, min_occurrences)
+    vectors = context_vectors(texts)
     watched, cleaned = data.cleaner.apply(data.table("watch_terms"), "term")
     spellings = watched.select("term", F.array_join(cleaned, " ").alias("query"))
     queries = materialize(spellings.distinct())

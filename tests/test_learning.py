@@ -322,6 +322,16 @@ def test_terms_used_amid_the_same_words_are_suggested(spark, tables):
     assert (first["dark matter"], first["Decay"]) == ("hidden mass", "decay")
 
 
+def test_a_term_seen_once_is_suggested_by_its_meaning(spark, tables):
+    abstracts = ["rare meson decay width", "rare meson breakdown width", "cold halo galaxy lensing"]
+    data_dir = tables(
+        papers=[paper(f"p{n}", summary=text) for n, text in enumerate(abstracts)],
+        watch_terms=[("decay", "list")],
+    )
+    best = suggest_related_terms(spark, data_dir, top_n=1)
+    assert tuples(best.select("suggestion", "is_variant")) == [("breakdown", False)]
+
+
 def test_inflected_forms_are_suggested(spark, large_sample_dir, tables):
     papers, tokenize = read_table(large_sample_dir, "papers"), by_hand.tokenizer(large_sample_dir)
     counts = Counter(word for row in papers for word in tokenize(row["summary"]))
