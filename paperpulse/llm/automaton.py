@@ -3,7 +3,7 @@
 The markup is that of the SPDX license templates:
 
 - ``<<beginOptional>>...<<endOptional>>`` may be left out, and can be nested.
-- ``<<var;name="holder";match=".+">>`` stands for any few words, or none. If ``match`` only lists
+- ``<<var;name="holder";match=".+">>`` stands for any words, or none. If ``match`` only lists
   wordings, as in ``"version 2|v2"``, one of those must stand there.
 
 All other words must match exactly, apart from the case of A-Z, punctuation and spacing.
@@ -12,6 +12,8 @@ All other words must match exactly, apart from the case of A-Z, punctuation and
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,9 @@ _LISTED_WORDINGS = re.compile(r'match="([\w |-]+)"')
 _START = 0
 _OTHER_WORD = 0
 
+_Moment = tuple[int, frozenset[tuple[int, int]]]
+_Ends = dict[int, tuple[int, int]]
+
 
 class Match(NamedTuple):
     """A template accepted over ``n_words``, of which ``n_exact`` are its own wording."""
@@ -36,9 +41,12 @@ class Match(NamedTuple):
 
 
 class Automaton:
-    """A nondeterministic automaton that accepts any of ``templates``. It has no cycles."""
+    """A nondeterministic automaton that accepts any of ``templates``.
+
+    A replaceable region takes any number of words, unless ``max_replaced_words`` is given.
+    """
 
-    def __init__(self, templates: Sequence[str], max_replaced_words: int):
+    def __init__(self, templates: Sequence[str], max_replaced_words: int | None = None):
         self._max_replaced_words = max_replaced_words
         self._vocabulary = {"": _OTHER_WORD}
         self._on_word: dict[tuple[int, int], list[int]] = defaultdict(list)
@@ -59,23 +67,40 @@ class Automaton:
         can_open = np.isin(tokens, self._openers) | np.isin(pairs, self._opening_pairs)
         starts = np.flatnonzero(can_open)
         texts = np.searchsorted(words.bounds, starts, "right") - 1
-        for start, text in zip(starts.tolist(), texts.tolist()):
+        for text, own in groupby(zip(texts.tolist(), starts.tolist()), itemgetter(0)):
             first, last = words.bounds[text : text + 2].tolist()
-            for template, (exact, length) in sorted(self._run(tokens[start:last]).items()):
-                yield text, Match(template, start - first, length, exact)
-
-    def _run(self, tokens: np.ndarray) -> dict[int, tuple[int, int]]:
-        """By template, the exact words and the length of the shortest match with most of them."""
-        best: dict[int, tuple[int, int]] = {}
-        states = self._initial
-        for length, token in enumerate(map(int, tokens), 1):
-            states = self._step(states, token)
+            known: dict[_Moment, _Ends] = {}
+            for start in (place - first for _, place in own):
+                best = self._run(tokens[first:last], can_open[first:last], start, known)
+                for template, (exact, end) in sorted(best.items()):
+                    yield text, Match(template, start, end - start, exact)
+
+    def _run(
+        self, tokens: np.ndarray, can_open: np.ndarray, start: int, known: dict[_Moment, _Ends]
+    ) -> _Ends:
+        """By template, the exact words and the end of the shortest match with most of them.
+
+        Runs that reach an opening in the same states end alike. ``known`` keeps those ends, so a
+        text is not read to its end again for each replaceable region that opens in it.
+        """
+        best: _Ends = {}
+        states, moments = self._initial, []
+        for at in range(start, len(tokens)):
+            states = self._step(states, int(tokens[at]))
             if not states:
                 break
-            for state in states.keys() & self._accepted.keys():
-                template = self._accepted[state]
-                if states[state] > best.get(template, (0, 0))[0]:
-                    best[template] = states[state], length
+            if can_open[at] or any(state in self._accepted for state in states):
+                moment = at, frozenset(states.items())
+                if moment in known:
+                    best = known[moment]
+                    break
+                moments.append(moment)
+        for at, reached in reversed(moments):
+            for state, exact in reached:
+                template = self._accepted.get(state)
+                if template is not None and exact >= best.get(template, (0, 0))[0]:
+                    best = best | {template: (exact, at + 1)}
+            known[at, reached] = best
         return best
 
     def _step(self, states: dict[int, int], token: int) -> dict[int, int]:
@@ -140,6 +165,10 @@ class Automaton:
     def _replaceable(self, state: int, attributes: str) -> int:
         if listed := _LISTED_WORDINGS.search(attributes):
             return self._join([self._wording(state, choice) for choice in listed[1].split("|")])
+        if self._max_replaced_words is None:
+            loop = self._join([state])
+            self._on_any_word[loop] = loop
+            return self._join([loop])
         chain = [self._join([state]), *(self._join([]) for _ in range(self._max_replaced_words))]
         self._on_any_word.update(zip(chain, chain[1:]))
         return self._join(chain)

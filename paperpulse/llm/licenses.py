@@ -18,15 +18,18 @@ _RESULT = (
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *, max_replaced_words: int = 20
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    *,
+    max_replaced_words: int | None = None,
 ) -> DataFrame:
     """Add ``n_words``, and as ``licenses`` every place where a template accepts the text.
 
     Words are runs of ASCII letters, digits and any non-ASCII characters. A find has its template's
     ``label`` and ``is_mention``, its ``first_word`` (from 0), its ``n_words``, and ``n_exact``:
-    those outside replaceable regions, each of which takes up to ``max_replaced_words``. Finds are
-    ordered by place, then by template. Of those of one template that end together, only the
-    longest is listed.
+    those outside replaceable regions, which have any length unless ``max_replaced_words`` is given.
+    Finds are ordered by place, then by template. Of those of one template that end together, only
+    the shortest with the most exact words is listed.
 
     Each row is scanned by its own whole text, so ids, repeated rows and empty tables need no care.
     A null text is empty and has no finds. The new columns replace their namesakes.
@@ -38,11 +41,16 @@ def scan_licenses(
 def _scan(automaton: Automaton, templates: Sequence[Template], texts: pa.Array) -> pa.Array:
     words = Words.of(texts, ascii_rules=True)
     finds: list[dict] = [{} for _ in range(len(texts))]
-    for text, (number, first_word, n_words, n_exact) in automaton.matches(words):
-        template = templates[number]
-        find = template.label, template.is_mention, first_word, n_words, n_exact
-        finds[text].setdefault((number, first_word + n_words), find)
+    for text, match in automaton.matches(words):
+        ending = match.template, match.first_word + match.n_words
+        if match.n_exact >= finds[text].get(ending, match).n_exact:
+            finds[text][ending] = match
+
+    def listed(own: dict) -> list[tuple]:
+        ordered = sorted(own.values(), key=lambda match: (match.first_word, match.template))
+        return [(templates[n].label, templates[n].is_mention, *place) for n, *place in ordered]
+
     fields = {"label": pa.string(), "is_mention": pa.bool_()}
     fields |= dict.fromkeys(("first_word", "n_words", "n_exact"), pa.int64())
-    licenses = pa.array([list(own.values()) for own in finds], pa.list_(pa.struct(fields)))
+    licenses = pa.array([listed(own) for own in finds], pa.list_(pa.struct(fields)))
     return pa.record_batch({"n_words": words.counts(), "licenses": licenses}).to_struct_array()

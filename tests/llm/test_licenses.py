@@ -6,6 +6,7 @@ import pytest
 
 from paperpulse.llm.automaton import Automaton
 from paperpulse.llm.batches import Words
+from paperpulse.llm.license_templates import TEMPLATES
 from paperpulse.llm.licenses import scan_licenses
 from paperpulse.llm.queries import license_labels
 from tests.llm.corpus import by_id, numbered, stored_rows
@@ -77,6 +78,21 @@ def test_a_notice_is_listed_once_with_its_replaced_words(spark):
     assert (row.n_words, row.licenses) == (8, [("all-rights-reserved", False, 1, 7, 4)])
 
 
+def test_a_holder_may_have_a_name_of_any_length(spark):
+    # The holders are made up for the test.
+    markup = next(template.markup for template in TEMPLATES if template.label == "bsd-3-clause")
+    texts = [re.sub("<<.*?>>", "", re.sub("<<var.*?>>", "Acme " * n, markup)) for n in (21, 5000)]
+    found = by_id(scan_licenses(numbered(spark, texts)), "licenses")
+    assert [[find["label"] for find in own] for own in found] == [["bsd-3-clause"]] * 2
+
+
+def test_a_notice_starts_at_the_nearest_of_many_openings(spark):
+    # The notice is made up for the test.
+    text = "copyright law " * 20_000 + "Copyright Acme. All rights reserved"
+    row = scan_licenses(numbered(spark, [text])).first()
+    assert row.licenses == [("all-rights-reserved", False, 40_000, 5, 4)]
+
+
 def test_sample_matches_brute_force(spark, sample_dir):
     rows = {row.doc_id: row for row in license_labels(spark, sample_dir).collect()}
     assert any(row.labels != row.base_labels for row in rows.values())
