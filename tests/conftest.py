@@ -1,9 +1,10 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from paperpulse.session import session_builder
 from paperpulse.sources.workspace import SHARED_FOLDER_SETTING
@@ -79,3 +80,25 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def shuffled_bytes(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[], int]:
+    """The size of the test's shuffle files so far, noted after each write, before they expire."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, sizes = [Path(folder) for folder in disks.localDirsString()], {}
+    write = DataFrameWriter.parquet
+
+    def total() -> int:
+        for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = sizes.get(file) or file.stat().st_size
+        return sum(sizes.values())
+
+    def write_and_note(*arguments: object, **options: object) -> None:
+        write(*arguments, **options)
+        total()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    before = total()
+    return lambda: total() - before

@@ -156,3 +156,8 @@ def feed_xml(*entries: str, total: object = 1) -> str:
 
 def request(request_id: int, body: str | None) -> dict:
     return {"request_id": request_id, "received_at": instant("2025-06-01"), "body": body}
+
+
+def made_up_words(count: int) -> list[str]:
+    """Different words that every cleaner keeps."""
+    return ["x" + "".join(chr(ord("a") + int(digit)) for digit in f"{n:04}") for n in range(count)]
