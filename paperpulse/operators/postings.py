@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperpulse.functions.arrays import constant
+from paperpulse.operators.sizing import fan_out
 from paperpulse.sources.workspace import materialize
 
-ROWS_PER_RANGE = 1_000_000
+ROWS_PER_RANGE = 100_000
+POSTINGS_PER_TASK = 1_000_000
+_PORTIONS_PER_TASK = 4
 _MAX_RANGES = 20_000
 _CANDIDATES_PER_BOUNDARY = 5
 
@@ -56,16 +59,34 @@ def posting_blocks(postings: DataFrame, by: Sequence[str], block_size: int) -> D
 def ranged_posting_blocks(postings: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
     """The same blocks for any number of ids, given each one's ``id_range``.
 
-    Each range of a group is numbered by its own task and shifted by the sizes of the ranges
-    before it, so no task has to sort a whole group.
+    Each range of a group is sorted on its own, shifted by the sizes of the ranges before it, and
+    cut where blocks end, so no task has to sort a whole group. The tasks grow in number with the
+    postings, and not in size.
     """
     postings, part = materialize(postings), [*by, "id_range"]
+    sizes = materialize(postings.groupBy(*part).count())
+    total, ranges = sizes.select(F.sum("count"), F.count_distinct("id_range")).first()
+    tasks = math.ceil((total or 1) / POSTINGS_PER_TASK)
     so_far = F.sum("count").over(Window.partitionBy(*by).orderBy("id_range"))
-    offsets = postings.groupBy(*part).count().withColumn("offset", so_far - F.col("count"))
-    position = F.col("offset") + F.row_number().over(Window.partitionBy(*part).orderBy("id")) - 1
+    offsets = sizes.select(*part, (so_far - F.col("count")).alias("offset"))
+    # A range goes to few tasks, so the postings of an id stay side by side and compress well.
+    portion = F.pmod(F.xxhash64(*by), math.ceil(_PORTIONS_PER_TASK * tasks / max(ranges, 1)))
+    rows = postings.unionByName(offsets, allowMissingColumns=True).withColumn("portion", portion)
+
+    offset, block = F.col("offset"), F.col("block")
+    ends = (F.floor(at / block_size) for at in (offset, offset + F.size("ids") - 1))
+    start = F.greatest(block * block_size - offset, F.lit(0))
+    length = (block + 1) * block_size - offset - start
+    piece = F.slice("ids", (start + 1).cast("int"), length.cast("int"))
+    pieces = (
+        fan_out(rows, "id_range", "portion", min_tasks=tasks)
+        .groupBy(*part, "portion")
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"), F.max("offset").alias("offset"))
+        .withColumn("block", F.explode(F.sequence(*ends)))
+        .select(*by, block.cast("int"), piece.alias("ids"))
+    )
     return (
-        postings.join(offsets, part)
-        .withColumn("block", F.floor(position / block_size).cast("int"))
+        fan_out(pieces, *by, "block", min_tasks=tasks)
         .groupBy(*by, "block")
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .agg(F.sort_array(F.flatten(F.collect_list("ids"))).alias("ids"))
     )

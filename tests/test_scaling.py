@@ -10,11 +10,11 @@ from paperpulse import dataset
 from paperpulse.dataset import Dataset
 from paperpulse.graphs import adjacency
 from paperpulse.jobs import all_jobs
-from paperpulse.operators import sizing
+from paperpulse.operators import postings, sizing
 from paperpulse.operators.enrichment import PlainCleaner, enrich
 from paperpulse.operators.families import with_family
 from paperpulse.operators.lookup import InlineLookup, JoinedLookup, listed, lookup
-from paperpulse.operators.postings import id_boundaries
+from paperpulse.operators.postings import id_boundaries, ranged_posting_blocks
 from paperpulse.operators.ranking import near_the_top, top_per_group
 from paperpulse.operators.selection import SliceSet, domain_years, within_plan
 from paperpulse.operators.sizing import join_per_key, split_crowded
@@ -147,6 +147,23 @@ def test_index_boundaries_are_picked_before_they_are_collected(spark, monkeypatc
     assert "TakeOrdered" not in plan_of(plans[0]) and plans[0].count() <= 150
 
 
+def test_more_postings_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(postings, "POSTINGS_PER_TASK", 1_000, raising=False)
+    rows = spark.range(40_000).selectExpr(
+        "if(id % 2 = 0, 0, id % 50) AS term",
+        "format_string('%06d', id) AS id",
+        "int(id / 777) AS id_range",
+    )
+    blocks = ranged_posting_blocks(rows, ["term"], 30)
+    found = tuples(blocks.select("term", "block", "ids", F.spark_partition_id()))
+    tasks = Counter(task for *_, ids, task in found for _ in ids)
+    assert tasks.total() == 40_000 and max(tasks.values()) < 2_000
+    common = [f"{number:06}" for number in range(0, 40_000, 2)]
+    assert sorted((block, list(ids)) for term, block, ids, _ in found if term == 0) == [
+        (start // 30, common[start : start + 30]) for start in range(0, len(common), 30)
+    ]
+
+
 @pytest.mark.parametrize("by", [["year"], ["domain", "year"]])
 def test_abstracts_are_sketched_where_they_are_read(spark, sample_dir, by):
     assert "Exchange" not in plan_of(estimates._occurrences_by(Dataset(spark, sample_dir), *by))
