@@ -13,6 +13,7 @@ from paperpulse.operators.sizing import fan_out
 from paperpulse.operators.weighted_texts import sum_papers, weighted_texts
 from paperpulse.sources.workspace import materialize
 
+SIEVE_BUCKETS = 2**19
 _MAX_LENGTHS_PER_TASK = 16
 
 
@@ -30,7 +31,8 @@ def mine_phrases(
     shortest = longest = min_words
     found = []
     while True:
-        counts = _count_phrases(texts, shortest, longest)
+        phrases = _each_phrase(texts, shortest, longest)
+        counts = sum_papers(phrases if found else _sieved(phrases, min_papers), ["phrase", "words"])
         found.append(materialize(counts.where(F.col("papers") >= min_papers)))
         extensible = found[-1].where(F.col("words") == longest)
         if extensible.isEmpty():
@@ -43,17 +45,28 @@ def _phrases(length: Column | int) -> Column:
     return F.flatten(F.transform("passages", lambda passage: ngrams(passage, length)))
 
 
-def _count_phrases(texts: DataFrame, shortest: int, longest: int) -> DataFrame:
+def _each_phrase(texts: DataFrame, shortest: int, longest: int) -> DataFrame:
     searches = texts.withColumn("words", F.explode(F.sequence(F.lit(shortest), F.lit(longest))))
     if longest - shortest > _MAX_LENGTHS_PER_TASK:
         searches = fan_out(searches, "passages", "words")
     length = shortest if shortest == longest else F.col("words")
-    phrases = (
+    return (
         searches.select("id", "papers", "words", F.array_distinct(_phrases(length)).alias("phrase"))
         .withColumn("phrase", F.explode_outer("phrase"))
         .where("phrase IS NOT NULL")
     )
-    return sum_papers(phrases, ["phrase", "words"])
+
+
+def _sieved(phrases: DataFrame, min_papers: int) -> DataFrame:
+    """The rows of all phrases that may be frequent, which in whole texts are very few.
+
+    Phrases are first counted in a fixed number of hashed buckets. A phrase has no more papers than
+    its bucket, so those of a light bucket need no count of their own.
+    """
+    hashed = phrases.withColumn("bucket", F.pmod(F.xxhash64("phrase"), SIEVE_BUCKETS))
+    buckets = hashed.groupBy("bucket").agg(F.sum("papers").alias("papers"))
+    heavy = materialize(buckets.where(F.col("papers") >= min_papers).select("bucket"))
+    return hashed.join(F.broadcast(heavy), "bucket", "left_semi").drop("bucket")
 
 
 def _cut_down(texts: DataFrame, phrases: DataFrame, length: int) -> DataFrame:

@@ -1,12 +1,14 @@
 """Frequent phrases against counting every run of tokens."""
 
+import random
+
 import pytest
 
-from paperpulse.operators import lookup
+from paperpulse.operators import lookup, phrases
 from paperpulse.plans.vocabulary import frequent_phrases
 from tests import by_hand
 from tests.comparing import assert_same_rows
-from tests.tables import paper, read_table
+from tests.tables import made_up_words, paper, read_table
 
 
 def phrases_by_hand(data_dir):
@@ -44,3 +46,19 @@ def test_long_and_self_repeating_phrases_through_joins(spark, tables, monkeypatc
     expected = phrases_by_hand(data_dir)
     assert (notice, 26, 3, True) in expected
     assert_same_rows(frequent_phrases(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(("buckets", "most_counted"), [(2**19, 100), (1, 20_000)])
+def test_rare_phrases_are_sieved_out_and_collisions_change_nothing(
+    spark, tables, monkeypatch, buckets, most_counted
+):
+    dice, words = random.Random(1), made_up_words(1_000)
+    texts = [dice.sample(words, 50) + ["cold dark matter"] * (n < 3) for n in range(200)]
+    data_dir = tables(papers=[paper(f"p{n}", summary=" ".join(t)) for n, t in enumerate(texts)])
+    counted, sum_papers = [], phrases.sum_papers
+    monkeypatch.setattr(phrases, "SIEVE_BUCKETS", buckets, raising=False)
+    monkeypatch.setattr(
+        phrases, "sum_papers", lambda rows, by: counted.append(rows.count()) or sum_papers(rows, by)
+    )
+    assert_same_rows(frequent_phrases(spark, data_dir), [("cold dark matter", 3, 3, True)])
+    assert sum(counted) <= most_counted
