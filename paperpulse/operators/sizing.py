term_surges: move bigrams once, in tasks sized by the text

Symptom: On large inputs, all three stages that handle bigrams spilled to disk.
Evidence: Tasks were sized by compressed bytes. Their map-side tables merged only 14.1 million rows into 13.0 million, and 10.8 million counts were shuffled again to meet the year before.
Fix: The number of tasks now follows the measured length of the abstracts. One shuffle by family and bigram serves both the count and the comparison of years.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1260 -> 986 s, shuffle 6.58 -> 4.89 GB, spill 0.19 -> 0.00 GB, read 0.66 -> 1.26 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 906 -> 134 MB; at 6 GB of input CPU 4909 -> 4054 s, shuffle 36.18 -> 29.02 GB, spill 0.71 -> 0.00 GB, read 3.95 -> 7.57 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 885 -> 419 MB; with hot keys, at 1 GB of input CPU 1163 -> 964 s, shuffle 6.58 -> 4.89 GB, spill 0.19 -> 0.00 GB, read 0.66 -> 1.26 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 906 -> 134 MB.

@@ -1,5 +1,6 @@
 """Guards against data that is larger, or more lopsided, than it usually is."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 MAX_ORDINARY_ROWS = 64
 MAX_CROWDED_KEYS = 1_000
+TEXT_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -18,6 +20,16 @@ def fan_out(rows: DataFrame, *keys: str, min_tasks: int = 1) -> DataFrame:
     return rows.repartition(max(shuffle_partitions(rows.sparkSession), min_tasks), *keys)
 
 
+def tasks_for_text(rows: DataFrame, column: str) -> int:
+    """Enough tasks to give each a bounded share of a text ``column``, and to keep all cores busy.
+
+    Spark would go by the compressed text, whose rows of terms take over ten times as much memory.
+    """
+    (size,) = rows.select(F.sum(F.octet_length(column))).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil((size or 0) / TEXT_BYTES_PER_TASK), cores)
+
+
 def collect_if_small(table: DataFrame, max_rows: int) -> list[Row] | None:
     """All rows of ``table``, or ``None`` if there are more than ``max_rows``."""
     rows = table.limit(max_rows + 1).collect()

@@ -116,6 +116,7 @@ def paper_terms(
     by: Sequence[str] = (),
     terms: TermFunction = words,
     first_within: Sequence[str] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The distinct ``(id, *by, term)`` combinations, so that counting rows counts papers.
 
@@ -126,10 +127,13 @@ def paper_terms(
     Exploding first and deduplicating afterwards would shuffle the id once for every token. Here
     the copies of a paper meet in one shuffle of their text, and the terms come out distinct, ready
     to be counted on the map side. Only ids with too many copies to gather go the long way.
+    ``tasks`` sets how many tasks gather the papers; by default Spark decides.
     """
     require_columns(rows, ["id", column, *by])
     rows = rows.where(F.col("id").isNotNull()).select("id", *by, column)
     ordinary, crowded = split_crowded(rows, "id")
+    if tasks is not None:
+        ordinary = ordinary.repartition(tasks, "id")
     sets = gathered_terms(ordinary, column, cleaner, by, terms)
     parts = [_explode_sets(sets, by, first_within)]
     if crowded is not None:

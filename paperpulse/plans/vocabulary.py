@@ -14,12 +14,15 @@ from paperpulse.operators.families import with_family
 from paperpulse.operators.phrases import mine_phrases
 from paperpulse.operators.ranking import top_per_group
 from paperpulse.operators.series import count_papers, dated, paper_total, year_before
-from paperpulse.operators.sizing import join_per_key
+from paperpulse.operators.sizing import join_per_key, tasks_for_text
 from paperpulse.operators.terms import TermFunction, paper_terms
 from paperpulse.sources.workspace import materialize
 
 _FAMILY_YEAR = ["family", "year"]
 
+# Counting and sorting hold several copies of a row, where the task that made it held at most one.
+_COUNTING_TASKS_PER_TEXT_TASK = 4
+
 
 def emerging_terms(
     spark: SparkSession,
@@ -71,8 +74,9 @@ def term_surges(
     totals = count_papers(family_papers, _FAMILY_YEAR, "total").withColumn(
         "total_before", year_before("total", "family")
     )
+    tasks = tasks_for_text(family_papers, "summary")
     counts = (
-        _yearly_counts(data, family_papers, "summary", bigrams)
+        _yearly_counts(data, family_papers, "summary", bigrams, tasks)
         .withColumn("previous", F.zeroifnull(year_before("papers", "family", "term")))
         .where(F.col("papers") >= min_papers)
     )
@@ -234,6 +238,16 @@ def _family_papers(data: Dataset) -> DataFrame:
     return with_family(dated(data.papers), data.families)
 
 
-def _yearly_counts(data: Dataset, papers: DataFrame, column: str, terms: TermFunction) -> DataFrame:
-    found = paper_terms(papers, column, data.cleaner, by=_FAMILY_YEAR, terms=terms)
+def _yearly_counts(
+    data: Dataset, papers: DataFrame, column: str, terms: TermFunction, tasks: int | None = None
+) -> DataFrame:
+    """The ``papers`` per family, year and ``term``.
+
+    ``tasks`` is for terms that seldom repeat within a year, so that summing them before the shuffle
+    saves little. That many tasks split the texts, and the terms move once, to where all years of a
+    family's term are counted and can be compared.
+    """
+    found = paper_terms(papers, column, data.cleaner, by=_FAMILY_YEAR, terms=terms, tasks=tasks)
+    if tasks is not None:
+        found = found.repartition(tasks * _COUNTING_TASKS_PER_TEXT_TASK, "family", "term")
     return found.groupBy(*_FAMILY_YEAR, "term").agg(F.count("*").alias("papers"))
