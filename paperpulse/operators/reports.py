refresh_report_store: keep no counter for terms that cannot lead

Symptom: On large inputs, counting and ranking the terms of the abstracts spilled to disk.
Evidence: To publish 20 terms per report from 328,547 rows, tasks held 12.1 million counters, then stored and sorted 7.6 million counts.
Fix: Tasks sized by the text store each paper's terms once. The terms are counted in hashed buckets, and then exactly in every bucket that is heavy enough to hold a leader.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1629 -> 1428 s, shuffle 4.86 -> 2.42 GB, spill 0.08 -> 0.00 GB, read 4.45 -> 8.19 GB, longest task 42 -> 16 s, peak JVM execution memory of a task 772 -> 302 MB; at 6 GB of input CPU 7251 -> 6776 s, shuffle 30.47 -> 13.93 GB, spill 2.45 -> 0.00 GB, read 21.87 -> 49.05 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 705 -> 419 MB; with hot keys, at 1 GB of input CPU 1731 -> 1737 s, shuffle 4.86 -> 2.42 GB, spill 0.08 -> 0.00 GB, read 4.45 -> 8.19 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 772 -> 302 MB.

@@ -18,12 +18,14 @@ from paperpulse.functions.periods import month_label, year_label
 from paperpulse.functions.text import bigrams, is_bigram, words, words_and_bigrams
 from paperpulse.operators.enrichment import Cleaner, StoredTokens
 from paperpulse.operators.families import with_family
+from paperpulse.operators.frequent_terms import most_frequent
 from paperpulse.operators.lookup import Lookup, listed
 from paperpulse.operators.ranking import top_per_group, with_chart_shares
 from paperpulse.operators.regression import with_trend
 from paperpulse.operators.series import count_papers, monthly_per_paper
+from paperpulse.operators.sizing import tasks_for_text
 from paperpulse.operators.terms import paper_terms, term_mentions
-from paperpulse.sources.workspace import materialize
+from paperpulse.sources.workspace import discard, materialize
 
 
 def report(
@@ -135,28 +137,31 @@ class ReportFigures:
         text, cleaner = self._tokens(trend.column)
         rows = self._papers.select(by, "id", year_label("submission_date").alias("year"), text)
         found = paper_terms(
-            rows, text, cleaner, by=[by, "year"], terms=words_and_bigrams, first_within=[by]
+            rows,
+            text,
+            cleaner,
+            by=[by, "year"],
+            terms=words_and_bigrams,
+            first_within=[by],
+            tasks=tasks_for_text(rows, text),
         )
+        found = materialize(found.drop("id"))
         # A row without an id counts as no paper, but still gives its trend a point.
         anonymous = term_mentions(rows.where("id IS NULL"), text, cleaner, listed(trend.terms))
-        is_followed = F.col("term").isin(*trend.terms)
-        counts = materialize(
-            found.unionByName(anonymous, allowMissingColumns=True)
-            .groupBy(by, "term", F.when(is_followed, F.col("year")).alias("year"))
-            .agg(F.count("id").alias("count"), F.count_if("is_first").alias("firsts"))
+        point = [by, "term", "year"]
+        followed = materialize(
+            found.where(F.col("term").isin(*trend.terms))
+            .select(*point, F.lit(1).alias("papers"))
+            .union(anonymous.select(*point, F.lit(0)))
+            .groupBy(*point)
+            .agg(F.sum("papers").alias("count"))
         )
+        firsts = found.where("is_first").withColumn("is_bigram", is_bigram(F.col("term")))
+        top = materialize(most_frequent(firsts, [by, "is_bigram"], "term", TOP_TERMS))
+        discard(found)
         names = {r.on_bigrams: n for n, r in TOP_TERM_REPORTS.items() if r.column == trend.column}
-        name = F.when(is_bigram(F.col("term")), names[True]).otherwise(names[False])
-        followed = counts.where(is_followed)
-        totals = (
-            followed.groupBy(by, "term")
-            .agg(F.sum("firsts").alias("count"))
-            .union(counts.where(~is_followed).select(by, "term", "firsts"))
-            .where("count > 0")
-            .withColumn("report", name)
-        )
-        top = top_per_group(totals, [by, "report"], [F.desc("count")], "term", TOP_TERMS)
-        return followed.withColumn("report", F.lit(trend_name)), top
+        name = F.when(F.col("is_bigram"), names[True]).otherwise(names[False])
+        return followed.withColumn("report", F.lit(trend_name)), top.withColumn("report", name)
 
     def _term_counts(self, column: str, report_on_bigrams: dict[bool, str]) -> DataFrame:
         text, cleaner = self._tokens(column)
