top_bigram_occurrences: keep no counter for bigrams that cannot lead

Symptom: On large inputs, both counting the bigrams and ranking them spilled to disk.
Evidence: Each task held a counter for every distinct bigram that it read. For 328,547 rows, 9.2 million counters were shuffled, merged and sorted to return 1,400.
Fix: A first pass over the texts counts bigrams in hashed buckets. A second counts those of the heaviest buckets exactly, and a third runs only if another bucket could still hold a leader.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 841 -> 747 s, shuffle 1.68 -> 0.18 GB, spill 0.42 -> 0.00 GB, read 0.65 -> 1.31 GB, longest task 66 -> 31 s, peak JVM execution memory of a task 885 -> 92 MB; at 6 GB of input CPU 4349 -> 3339 s, shuffle 8.12 -> 0.85 GB, spill 6.49 -> 0.00 GB, read 3.89 -> 7.80 GB, longest task 93 -> 47 s, peak JVM execution memory of a task 885 -> 336 MB; with hot keys, at 1 GB of input CPU 910 -> 730 s, shuffle 1.68 -> 0.18 GB, spill 0.42 -> 0.00 GB, read 0.65 -> 1.31 GB, longest task 71 -> 31 s, peak JVM execution memory of a task 885 -> 92 MB.

@@ -15,6 +15,7 @@ from paperpulse.catalogue import TOKEN_COLUMNS, TOP_TERMS, TREND_REPORTS
 from paperpulse.dataset import Dataset
 from paperpulse.functions.periods import month_label, year_label
 from paperpulse.operators.enrichment import Cleaner, StoredTokens
+from paperpulse.operators.frequent_terms import most_frequent
 from paperpulse.operators.lookup import listed
 from paperpulse.operators.ranking import top_per_group
 from paperpulse.operators.regression import fit_lines
@@ -162,6 +163,9 @@ class _Rows:
     def most_often(self, term: str, top_n: int) -> DataFrame:
         texts, cleaner = self._texts()
         occurrences = term_occurrences(texts, "text", cleaner).where(F.isnotnull(term))
+        if term == "bigram":
+            # Unlike words, bigrams are so many that a second pass costs less than counting each.
+            return most_frequent(occurrences, _TEXT_GROUP, term, top_n).drop("rank")
         counts = occurrences.groupBy(*_TEXT_GROUP, term).count()
         return top_per_group(counts, _TEXT_GROUP, [F.desc("count")], term, top_n).drop("rank")
 

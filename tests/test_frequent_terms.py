@@ -8,6 +8,8 @@ import pytest
 from paperpulse.operators import frequent_terms, reports
 from paperpulse.operators.frequent_terms import most_frequent
 from paperpulse.operators.ranking import top_per_group
+from paperpulse.plans import domain_reports
+from paperpulse.plans.domain_reports import top_bigram_occurrences
 from paperpulse.plans.reports import refresh_report_store
 from tests.comparing import assert_matches_sql, assert_same_rows, frame
 from tests.tables import made_up_words, paper
@@ -84,3 +86,16 @@ def test_a_refresh_does_not_rank_every_term(spark, long_tail_dir, monkeypatch):
 def test_a_refresh_of_odd_rows_or_of_none(spark, tables, papers):
     data_dir = tables(papers=papers)
     assert_matches_sql(refresh_report_store(spark, data_dir), "refresh_report_store", data_dir)
+
+
+def test_top_bigrams_do_not_rank_every_bigram(spark, long_tail_dir, monkeypatch):
+    ranked = note_ranked_rows(monkeypatch, domain_reports)
+    top = top_bigram_occurrences(spark, long_tail_dir)
+    assert_matches_sql(top, "top_bigram_occurrences", long_tail_dir)
+    assert max(ranked) < 0.6 * RARE_BIGRAMS
+
+
+@pytest.mark.parametrize("papers", [ODD_PAPERS, []])
+def test_top_bigrams_of_odd_rows_or_of_none(spark, tables, papers):
+    data_dir = tables(papers=papers)
+    assert_matches_sql(top_bigram_occurrences(spark, data_dir), "top_bigram_occurrences", data_dir)
