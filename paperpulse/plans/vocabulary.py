term_surges: rank the remaining counts in tasks of their own

Symptom: The memory of the largest task changed from run to run on the same input.
Evidence: For 328,547 rows it was 126 MB if the yearly totals were ready early, as one task then counted and ranked. Otherwise it was 92 MB, but each family's year was gathered in one partition.
Fix: The totals are stored first, so Spark knows their size. The counts that pass the minimum are ranked in tasks whose number follows the text.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1260 -> 986 s, shuffle 6.58 -> 4.89 GB, spill 0.19 -> 0.00 GB, read 0.66 -> 1.26 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 906 -> 134 MB; at 6 GB of input CPU 4909 -> 4054 s, shuffle 36.18 -> 29.02 GB, spill 0.71 -> 0.00 GB, read 3.95 -> 7.57 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 885 -> 419 MB; with hot keys, at 1 GB of input CPU 1163 -> 964 s, shuffle 6.58 -> 4.89 GB, spill 0.19 -> 0.00 GB, read 0.66 -> 1.26 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 906 -> 134 MB.

@@ -81,8 +81,11 @@ def term_surges(
         .where(F.col("papers") >= min_papers)
     )
     papers, expected = F.col("papers"), F.col("expected")
+    # The few counts that are left get tasks of their own. Spark sends the totals there, given
+    # their size, instead of gathering a family's year in one task.
     surges = (
-        counts.join(totals, _FAMILY_YEAR)
+        counts.repartition(tasks, "family", "term")
+        .join(materialize(totals), _FAMILY_YEAR)
         .withColumn("expected", (F.col("previous") + 1.0) * F.col("total") / F.col("total_before"))
         .where(papers > expected)
         .withColumn("score", (papers - expected) / F.sqrt(expected))

@@ -23,8 +23,16 @@ def test_bigrams_move_once_and_more_text_makes_more_tasks(spark, tables, monkeyp
     data_dir = tables(papers=[paper(f"p{n}", summary="dark matter") for n in range(papers)])
     surges = term_surges(spark, data_dir)
     assert papers in shuffles_by("id", surges)
-    (counting_tasks,) = shuffles_by("term", surges)
-    assert counting_tasks >= papers
+    ranking_tasks, counting_tasks = shuffles_by("term", surges)
+    assert counting_tasks >= ranking_tasks >= papers
+    from_filter_to_count = re.search(r"papers#\d+L >= 2.*?HashAggregate", plan_of(surges), re.S)[0]
+    assert "Window" in from_filter_to_count and "Exchange" not in from_filter_to_count
+
+
+def test_a_year_is_not_gathered_to_meet_its_total(spark, sample_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "16k")
+    plan = plan_of(term_surges(spark, sample_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_copies_and_incomplete_rows_add_no_papers(spark, tables):
